@@ -9,7 +9,7 @@ from seatsweep.functions.frames import catalog_pairs, join_summary
 from seatsweep.functions.money import total_money
 from seatsweep.operators.overlaps import OVERLAP_GROUP, active_with_tools
 from seatsweep.schema import MONEY
-from seatsweep.session import checkpoint
+from seatsweep.scratch import materialize
 
 
 def overlap_consolidation(subscriptions: DataFrame, tools: DataFrame, states: DataFrame) -> DataFrame:
@@ -18,7 +18,7 @@ def overlap_consolidation(subscriptions: DataFrame, tools: DataFrame, states: Da
     The most used one is kept, or else the cheapest. Each cost counts once, unlike in the pairs.
     """
     members = _overlapping(subscriptions, tools)
-    seats = checkpoint(_seats_of(members, states))
+    seats = materialize(_seats_of(members, states))
     in_use = seats.groupBy("subscription_id").agg(F.count_if("in_use").alias("in_use"))
     merit = F.struct(-F.zeroifnull("in_use"), "monthly_cost", "subscription_id")
     groups = (

@@ -27,7 +27,7 @@ from seatsweep.functions.ordering import in_order, next_value, running_sum
 from seatsweep.operators.activity import recent_use
 from seatsweep.policy import CANCELLED, IdleRule, has_status
 from seatsweep.schema import MONEY, SEAT_KEY
-from seatsweep.session import checkpoint
+from seatsweep.scratch import materialize
 from seatsweep.sources.tables import Tables
 
 CLOSE_CALLS = 256
@@ -58,7 +58,7 @@ def cheapest_consolidation_plan(
         .join(tables.tools, "tool_id")
         .select("subscription_id", "team_id", "tool_id", "category", "monthly_cost", "seats_purchased")
     )
-    active = checkpoint(
+    active = materialize(
         tables.seats.join(recent_use(tables.events, rule), SEAT_KEY)
         .join(live, "subscription_id")
         .select(*SEAT_KEY, "category")
@@ -70,7 +70,7 @@ def cheapest_consolidation_plan(
         .drop("count", "seats_purchased")
     )
     demand = active.groupBy("category").agg(F.count_distinct("user_id").alias("demand"))
-    chosen = checkpoint(_choose(join_summary(offers, demand, "category", "left"), close_calls))
+    chosen = materialize(_choose(join_summary(offers, demand, "category", "left"), close_calls))
     placements = _place(active, chosen.where("keep"), tables.users)
 
     headcounts = (
@@ -118,7 +118,7 @@ def _choose(offers: DataFrame, close_calls: int) -> DataFrame:
     cost, capacity = F.col("monthly_cost"), F.col("capacity")
     price = F.when(cost <= 0, 0.0).otherwise(F.try_divide(cost.cast("double"), capacity))
     needed = F.col("seats_so_far") - capacity < F.zeroifnull("demand")
-    greedy = checkpoint(
+    greedy = materialize(
         in_order(offers, [price.asc_nulls_last(), "subscription_id"], within=["category"])
         .scan(seats_so_far=running_sum(capacity))
         .rows.withColumn("keep", (cost <= 0) | needed)
@@ -166,7 +166,7 @@ def _place(active: DataFrame, kept: DataFrame, users: DataFrame) -> DataFrame:
     queue. The nth mover gets the subscription that holds the nth spare seat.
     """
     homes = kept.select("subscription_id", F.col("subscription_id").alias("home"))
-    needs = checkpoint(
+    needs = materialize(
         active.join(homes, "subscription_id", "left")
         .groupBy("category", "user_id")
         .agg(F.min("home").alias("subscription_id"))

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from seatsweep.session import checkpoint
+from seatsweep.scratch import materialize
 
 COVERAGE = Fraction(4, 5)
 
@@ -33,7 +33,7 @@ def standard_tool_shortlist(
     """
     by_id = Window.partitionBy("category").orderBy("tool_id")
     catalog = tools.select("tool_id", "category", (F.row_number().over(by_id) - 1).alias("slot"))
-    toolkits = checkpoint(
+    toolkits = materialize(
         audiences.join(catalog, "tool_id")
         .groupBy("category", "user_id")
         .agg(F.sort_array(F.collect_set("slot")).alias("slots"))

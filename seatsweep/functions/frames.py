@@ -59,6 +59,12 @@ def join_summary(
     return rows.join(summary.hint("rebalance"), key, how)
 
 
+def sharing_key_with(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The ``rows`` whose key occurs in ``other``. The same key may be hot on both sides."""
+    keys = other.select(*key).distinct()
+    return join_summary(rows, keys, list(key), "left_semi").select(*rows.columns)
+
+
 def catalog_pairs(rows: DataFrame, within: Sequence[str], lower: str) -> DataFrame:
     """Each unordered pair in a group, with columns suffixed ``_a`` (smaller ``lower``) and ``_b``.
 

@@ -15,7 +15,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from seatsweep.session import checkpoint
+from seatsweep.scratch import checkpoint
 
 _SLICE = "_slice"
 _POSITION = "_position"

@@ -55,7 +55,8 @@ def json_fields(text: Column) -> Column:
 
 def _one_object(text: Column) -> Column:
     # from_json ignores whatever follows the first value. Inside a list, it has to read on.
-    listed = F.concat(F.lit("["), F.when(text.rlike(r"\}\s*\z"), text), F.lit(",{}]"))
+    is_closed = F.rtrim(text, F.lit(" \t\r\n")).endswith("}")
+    listed = F.concat(F.lit("["), F.when(is_closed, text), F.lit(",{}]"))
     objects = F.from_json(listed, "array<map<string,string>>", _STRICT_JSON)
     return F.get(F.get(F.filter(F.array(objects), lambda found: F.size(found) == 2), 0), 0)
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from seatsweep.functions.frames import join_summary
 from seatsweep.functions.money import total_money
-from seatsweep.session import checkpoint
+from seatsweep.scratch import materialize
 from seatsweep.sources.tables import Tables
 
 
@@ -15,7 +15,7 @@ def team_sharing_clusters(tables: Tables) -> DataFrame:
     """Every team's cluster, named after its lowest team id, with the cluster's size and spend."""
     spend = tables.subscriptions.groupBy("team_id").agg(F.sum("monthly_cost").alias("spend"))
     teams = tables.teams.select("team_id").join(spend, "team_id", "left")
-    members = checkpoint(with_components(teams, "team_id", sharing_links(tables)))
+    members = materialize(with_components(teams, "team_id", sharing_links(tables)))
     clusters = members.groupBy("component").agg(
         F.min("team_id").alias("cluster_id"),
         F.count("*").alias("cluster_teams"),
@@ -49,11 +49,11 @@ def with_components(nodes: DataFrame, node_id: str, links: DataFrame) -> DataFra
     logarithmically many passes, and a hub costs no more than a partial aggregate.
     """
     renamings: list[DataFrame] = []
-    links = checkpoint(_simplified(links))
+    links = materialize(_simplified(links))
     while not links.isEmpty():
-        names = checkpoint(_lowest_neighbours(links, seed=len(renamings)))
+        names = materialize(_lowest_neighbours(links, seed=len(renamings)))
         renamings.append(names)
-        links = checkpoint(_simplified(_renamed(_renamed(links, "a", names), "b", names)))
+        links = materialize(_simplified(_renamed(_renamed(links, "a", names), "b", names)))
 
     members = nodes.withColumn("component", F.col(node_id))
     if not renamings:

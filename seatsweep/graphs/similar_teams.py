@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from seatsweep.functions.frames import join_summary, stack
 from seatsweep.policy import ACTIVE, has_status
-from seatsweep.session import checkpoint
+from seatsweep.scratch import materialize
 
 MIN_TOOLS = 5
 MIN_SIMILARITY = Fraction(3, 5)
@@ -35,13 +35,13 @@ def similar_teams(
     held = subscriptions.where(has_status(ACTIVE)).select("team_id", "tool_id")
     popularity = held.groupBy("tool_id").count()
     rarest_first = F.sort_array(F.collect_list(F.struct("count", "tool_id")))["tool_id"]
-    teams = checkpoint(
+    teams = materialize(
         join_summary(held, popularity, "tool_id")
         .groupBy("team_id")
         .agg(rarest_first.alias("tools"))
         .where(F.size("tools") >= min_tools)
     )
-    stacks = checkpoint(
+    stacks = materialize(
         teams.groupBy("tools").agg(F.min("team_id").alias("stack"), F.count("*").alias("teams"))
     )
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from seatsweep.functions.frames import catalog_pairs
 from seatsweep.schema import SEAT_KEY
-from seatsweep.session import checkpoint
+from seatsweep.scratch import materialize
 
 DAMPING = 0.85
 TOLERANCE = 1e-14
@@ -29,7 +29,7 @@ def tool_switches(events: DataFrame, subscriptions: DataFrame, tools: DataFrame)
         .agg(F.min("first").alias("first"), F.max("last").alias("last"))
     )
     return (
-        catalog_pairs(checkpoint(spans), ["user_id", "category"], "first")
+        catalog_pairs(materialize(spans), ["user_id", "category"], "first")
         .where(F.col("last_a") < F.col("first_b"))
         .groupBy(F.col("tool_id_a").alias("source"), F.col("tool_id_b").alias("target"))
         .agg(F.count("*").alias("users"))
@@ -45,7 +45,7 @@ def rank_tools(switches: DataFrame, tools: DataFrame, damping: float = DAMPING)
     """
     by_id = Window.partitionBy("category").orderBy("tool_id")
     catalog = tools.select("tool_id", "category", (F.row_number().over(by_id) - 1).alias("slot"))
-    switches = checkpoint(switches)
+    switches = materialize(switches)
     outgoing = switches.groupBy(F.col("source").alias("tool_id")).agg(F.sum("users").alias("out"))
     nodes = catalog.join(outgoing, "tool_id", "left")
     link = F.struct("slot", (F.col("users") / F.col("out")).alias("share"))
@@ -60,7 +60,7 @@ def rank_tools(switches: DataFrame, tools: DataFrame, damping: float = DAMPING)
         F.zeroifnull("out").alias("switches_out"),
         F.coalesce("links", F.array()).alias("links"),
     )
-    weights = checkpoint(
+    weights = materialize(
         nodes.join(incoming, "tool_id", "left")
         .groupBy("category")
         .agg(F.sort_array(F.collect_list(node)).alias("node"))

@@ -9,7 +9,8 @@ from seatsweep.functions.frames import mark_matches, stack
 from seatsweep.models.training import feature_array, fit_risk, with_risk
 from seatsweep.policy import CANCELLED, UNDER_REVIEW, has_status, mostly_idle
 from seatsweep.schema import TEAM_TOOL_KEY
-from seatsweep.session import checkpoint, map_concurrently
+from seatsweep.scratch import materialize
+from seatsweep.session import map_concurrently
 
 FOLDS = 4
 
@@ -30,7 +31,7 @@ def predict_cancellations(waste: DataFrame, changes: DataFrame, folds: int = FOL
         F.log1p(F.greatest("monthly_cost", F.lit(0))),
         F.log1p("total_seats"),
     )
-    examples = checkpoint(
+    examples = materialize(
         mark_matches(waste.where(~has_status(CANCELLED)), decided, TEAM_TOOL_KEY, "cancelled").select(
             "subscription_id",
             idle_share.alias("idle_share"),

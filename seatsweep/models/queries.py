@@ -21,7 +21,7 @@ from seatsweep.models.training import risk_quality
 from seatsweep.models.usage_outlook import Outlook
 from seatsweep.operators.activity import seat_states, subscription_waste
 from seatsweep.policy import SNAPSHOT_RULE, IdleRule
-from seatsweep.session import scratch_folder
+from seatsweep.scratch import scratch_folder
 from seatsweep.sources.store import Replace, Store, open_tables, scratch_store
 
 log = logging.getLogger(__name__)

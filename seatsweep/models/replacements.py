@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from seatsweep.policy import UNDER_REVIEW, has_status
 from seatsweep.schema import SEAT_KEY
-from seatsweep.session import checkpoint
+from seatsweep.scratch import materialize
 from seatsweep.sources.tables import Tables
 
 # A tool's audience is padded with this many average users, so that a rare tool proves little.
@@ -49,8 +49,8 @@ def best_rivals(requests: DataFrame, toolkits: DataFrame, tools: DataFrame) -> D
     The score is the share of a tool's users who also use the rival, averaged over the tools in
     the user's toolkit. For a user without any, it is the rival's share of all users.
     """
-    toolkits = checkpoint(toolkits)
-    together = checkpoint(
+    toolkits = materialize(toolkits)
+    together = materialize(
         toolkits.withColumn("own", F.explode("toolkit"))
         .withColumn("rival", F.explode("toolkit"))
         .groupBy("own", "rival")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from seatsweep.functions.frames import first_that_applies
 from seatsweep.policy import IdleRule
 from seatsweep.schema import SEAT_KEY
-from seatsweep.session import checkpoint
+from seatsweep.scratch import materialize
 
 # The event types that software sends without anyone at the keyboard.
 BACKGROUND_TYPES = ("API_CALL", "BACKGROUND_SYNC_PUSH", "PING", "SSO_REFRESH")
@@ -44,7 +44,7 @@ def detect_scripted_usage(
         .agg(F.count("*").alias("events"), F.count_if(is_background).alias("background"))
     )
     # Each day is one observation, so a burst of repeated events adds no evidence.
-    profiles = checkpoint(
+    profiles = materialize(
         days.groupBy(SEAT_KEY)
         .agg(
             F.sum("events").alias("recent_events"),

@@ -7,7 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seatsweep.session import checkpoint
+from seatsweep.scratch import materialize
 
 SEGMENTS = 5
 TRAITS = ["seats", "idle_seats", "event_count"]
@@ -25,10 +25,10 @@ def segment_users(
         F.count("*").alias("seats"), F.count_if(~F.col("in_use")).alias("idle_seats")
     )
     activity = events.groupBy("user_id").agg(F.count("*").alias("event_count"))
-    users = checkpoint(held.join(activity, "user_id", "left").fillna(0, ["event_count"]))
+    users = materialize(held.join(activity, "user_id", "left").fillna(0, ["event_count"]))
 
     point = array_to_vector(F.array(*map(F.log1p, TRAITS)))
-    points = checkpoint(users.groupBy(TRAITS).count().orderBy(TRAITS).withColumn("features", point))
+    points = materialize(users.groupBy(TRAITS).count().orderBy(TRAITS).withColumn("features", point))
     if points.isEmpty():
         return users.withColumn("segment", F.lit(0))
     learner = KMeans(

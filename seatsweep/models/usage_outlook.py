@@ -19,7 +19,7 @@ from seatsweep.functions.frames import bit_mask
 from seatsweep.models.training import feature_array, fit_risk, for_fitting, linear_score, with_risk
 from seatsweep.policy import IdleRule
 from seatsweep.schema import SEAT_KEY
-from seatsweep.session import checkpoint
+from seatsweep.scratch import materialize
 
 # Added to a seat's span of use, so that a single busy day doesn't pass for a daily habit.
 _HABIT_PRIOR_DAYS = 14
@@ -93,7 +93,7 @@ def predict_idle_seats(
         F.least(missed, F.lit(3 * _GIVEN_UP_AFTER)),
         F.log1p(F.least("days_since_first_use", F.lit(180))),
     )
-    examples = checkpoint(
+    examples = materialize(
         usage_snapshots(events, outlook)
         .where(silence < outlook.period_days)
         .join(seats, SEAT_KEY)
@@ -127,7 +127,7 @@ def forecast_seat_demand(events: DataFrame, outlook: Outlook) -> DataFrame:
         F.count_if(_days_used(61) >= 3),
         F.sum(F.when(F.col("missed_events") < _GIVEN_UP_AFTER, comes_back).otherwise(0)),
     ]
-    examples = checkpoint(
+    examples = materialize(
         usage_snapshots(events, outlook)
         .groupBy("subscription_id", "viewpoint")
         .agg(

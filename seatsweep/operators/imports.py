@@ -8,21 +8,23 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
 from datetime import datetime
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seatsweep.functions.frames import first_that_applies, mark_matches, not_yet_in, stack
+from seatsweep.functions.frames import first_that_applies, mark_matches, stack
 from seatsweep.functions.text import json_fields, parse_as
 from seatsweep.operators.integrity import (
     DUPLICATE,
     ORPHAN,
+    broken_columns,
     broken_rule,
-    column_verdicts,
     default_text,
 )
 from seatsweep.schema import GENERATIONS, ID, STORED_TABLES, Field, Table
-from seatsweep.session import checkpoint, map_concurrently
+from seatsweep.scratch import materialize
+from seatsweep.session import map_concurrently
 
 MALFORMED = "MALFORMED"
 BAD_COLUMN = "BAD_COLUMN"
@@ -52,11 +54,7 @@ def defaulted_values(batch: DataFrame, loaded_at: datetime) -> DataFrame:
 
 def column_failures(batch: DataFrame, loaded_at: datetime) -> DataFrame:
     """Each column of a well-formed raw row that is missing, too long or not of its type."""
-    return (
-        _parsed(batch)
-        .select("row_id", "target_table", F.inline(_column_verdicts(loaded_at)))
-        .dropna(subset=["rule"])
-    )
+    return _parsed(batch).select("row_id", "target_table", F.inline(_broken_columns(loaded_at)))
 
 
 def with_incoming_ids(stored: Mapping[str, DataFrame], batch: DataFrame) -> dict[str, DataFrame]:
@@ -80,7 +78,7 @@ def with_incoming_keys(stored: Mapping[str, DataFrame], batch: DataFrame) -> dic
         for fields in key_fields.values()
         for field in fields
     }
-    incoming = checkpoint(
+    incoming = materialize(
         _parsed(batch).select(
             F.when(F.col("fields").isNotNull(), F.col("target_table")).alias("target_table"),
             *(value.alias(name) for name, value in values.items()),
@@ -103,7 +101,7 @@ def admit_batch(
     ``row_id``. Parents are judged before their children, so a refusal passes down: the children
     of a refused row are orphans.
     """
-    typed = checkpoint(_typed(batch, loaded_at))
+    typed = materialize(_typed(batch, loaded_at))
     sound = typed.where(F.col("outcome").isNull())
     verdicts = [typed.dropna(subset=["outcome"])]
     admitted: dict[str, DataFrame] = {}
@@ -114,7 +112,7 @@ def admit_batch(
             field.name: stack([stored[field.parent], admitted[field.parent]])
             for field in table.foreign_keys
         }
-        return checkpoint(_judged(rows, table, stored[table.name], parents))
+        return materialize(_judged(rows, table, stored[table.name], parents))
 
     for generation in GENERATIONS:
         for table, judged in map_concurrently(batch.sparkSession, judge, generation).items():
@@ -126,37 +124,42 @@ def admit_batch(
 def _typed(batch: DataFrame, loaded_at: datetime) -> DataFrame:
     """The batch with the typed columns of all tables, and an ``outcome`` for rows faulty as such."""
     fields = {field.name: field for table in STORED_TABLES.values() for field in table.fields}
-    outcome = first_that_applies(
-        {
-            MALFORMED: _by_table(lambda _: F.lit(True), STORED_TABLES.values()).isNull(),
-            BAD_COLUMN: _column_verdicts(loaded_at).isNotNull(),
-        }
-    )
+    faults = F.col("faults")
+    outcome = first_that_applies({MALFORMED: faults.isNull(), BAD_COLUMN: F.size(faults) > 0})
     values = {
         name: parse_as(_raw_value(field, loaded_at), field.dtype)
         for name, field in fields.items()
         if field.dtype != ID
     }
-    return _parsed(batch).withColumns({"outcome": outcome, **values}).drop("payload", "fields")
+    return (
+        _parsed(batch)
+        .withColumns({"faults": _broken_columns(loaded_at), **values})
+        .withColumn("outcome", outcome)
+        .drop("payload", "fields", "faults")
+    )
 
 
 def _judged(
     rows: DataFrame, table: Table, stored: DataFrame, parents: Mapping[str, DataFrame]
 ) -> DataFrame:
     """One table's sound rows with their outcome. Of rows that share a key, the first may load."""
-    columns = rows.columns
-    has_parents = F.lit(True)
+    marked, has_parents, owns_keys = rows, F.lit(True), F.lit(True)
     for column, parent in parents.items():
-        rows = mark_matches(rows, parent, [column], f"known_{column}")
+        marked = mark_matches(marked, parent, [column], f"known_{column}")
         has_parents &= F.col(f"known_{column}")
-    contenders = rows.where(has_parents)
-    owns_keys = F.lit(True)
+    contenders = marked.where(has_parents)
     for index, key in enumerate(table.keys):
-        first_claims = contenders.groupBy(key).agg(F.min("row_id").alias("row_id"))
-        rows = mark_matches(rows, not_yet_in(first_claims, stored, key), ["row_id"], f"owns_{index}")
+        taken = stored.select(key).join(rows.select(key).distinct(), key, "left_semi")
+        owners = (
+            stack([contenders.select(*key, "row_id"), taken])
+            .groupBy(key)
+            .agg(F.min("row_id").alias("row_id"), F.bool_and(F.isnotnull("row_id")).alias("free"))
+            .where("free")
+        )
+        marked = mark_matches(marked, owners, ["row_id"], f"owns_{index}")
         owns_keys &= F.col(f"owns_{index}")
     outcome = F.when(~has_parents, ORPHAN).when(~owns_keys, DUPLICATE).otherwise(LOADED)
-    return rows.select(*columns, outcome.alias("outcome"))
+    return marked.select(*rows.columns, outcome.alias("outcome"))
 
 
 def _parsed(batch: DataFrame) -> DataFrame:
@@ -181,11 +184,15 @@ def _raw_value(field: Field, loaded_at: datetime) -> Column:
     return F.when(_is_given(field), given).otherwise(default_text(field, loaded_at))
 
 
-def _column_verdicts(loaded_at: datetime) -> Column:
-    def rule_of(field: Field) -> Column:
+def _broken_columns(loaded_at: datetime) -> Column:
+    @cache
+    def rule(field: Field) -> Column:
         return broken_rule(field, _raw_value(field, loaded_at), is_text=field.dtype != ID)
 
-    return _by_table(lambda table: column_verdicts(table, rule_of), STORED_TABLES.values())
+    def of_table(table: Table) -> Column:
+        return broken_columns({field.name: rule(field) for field in table.fields})
+
+    return _by_table(of_table, STORED_TABLES.values())
 
 
 def _by_table(expression: Callable[[Table], Column], tables: Iterable[Table]) -> Column:

@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seatsweep.functions.frames import first_that_applies, stack
+from seatsweep.functions.frames import bit_mask, first_that_applies, stack
 from seatsweep.functions.ordering import number_rows
 from seatsweep.functions.text import parse_as
-from seatsweep.schema import LOAD_TIME, STORED_TABLES, TEXT, Field, Table
+from seatsweep.schema import EVENTS, LOAD_TIME, STORED_TABLES, TEXT, Field, Table
+from seatsweep.scratch import materialize
 
 MISSING = "MISSING"
 TOO_LONG = "TOO_LONG"
@@ -60,14 +61,12 @@ def broken_rule(field: Field, value: Column, is_text: bool) -> Column:
     return first_that_applies(rules)
 
 
-def column_verdicts(table: Table, rule_of: Callable[[Field], Column]) -> Column:
-    """An array of ``column_name`` and ``rule`` for a faulty row, null for a sound one."""
-    rules = {field.name: rule_of(field) for field in table.fields}
-    verdicts = [
-        F.struct(F.lit(name).alias("column_name"), rule.alias("rule"))
-        for name, rule in rules.items()
-    ]
-    return F.when(F.coalesce(*rules.values()).isNotNull(), F.array(*verdicts))
+def broken_columns(rules: Mapping[str, Column]) -> Column:
+    """From each column's `broken_rule`, an array of ``column_name`` and ``rule`` for the faults."""
+    verdicts = F.arrays_zip(
+        F.lit(list(rules)).alias("column_name"), F.array(*rules.values()).alias("rule")
+    )
+    return F.filter(verdicts, lambda verdict: verdict["rule"].isNotNull())
 
 
 def check_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -76,39 +75,47 @@ def check_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     A column that doesn't have its declared type yet is judged by its text.
     """
 
-    def failures(table: Table, rows: DataFrame) -> DataFrame:
-        def rule_of(field: Field) -> Column:
-            is_text = rows.schema[field.name].dataType != field.dtype
-            value = F.col(field.name).cast(TEXT) if is_text else F.col(field.name)
-            return broken_rule(field, value, is_text)
-
-        verdicts = F.inline(column_verdicts(table, rule_of))
-        return rows.select(F.lit(table.name).alias("table_name"), verdicts)
+    def failures(name: str, rows: DataFrame) -> DataFrame:
+        rules = _broken_rules(rows, STORED_TABLES[name])
+        faulty = rows.where(F.coalesce(*rules.values()).isNotNull())
+        return faulty.select(F.lit(name).alias("table_name"), F.inline(broken_columns(rules)))
 
     return (
-        stack(failures(STORED_TABLES[name], rows) for name, rows in tables.items())
-        .dropna(subset=["rule"])
+        stack(failures(name, rows) for name, rows in tables.items())
         .groupBy("table_name", "column_name", "rule")
         .agg(F.count("*").alias("n_rows"))
     )
 
 
+def failing_on_bad_columns(rows: DataFrame, table: Table) -> DataFrame:
+    """The same rows, but the job that reads them fails on the first that `check_columns` counts."""
+    rules = _broken_rules(rows, table)
+    fault = F.coalesce(
+        *(F.concat(F.lit(f"{table.name}.{name} is "), rule) for name, rule in rules.items())
+    )
+    return rows.where(F.assert_true(fault.isNull(), fault).isNull())
+
+
 def check_unique(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The values of primary and unique keys that several rows hold; keys with a null are skipped."""
-    return stack(
-        rows.dropna(subset=key)
-        .groupBy(key)
-        .agg(F.count("*").alias("n_rows"))
-        .where(F.col("n_rows") > 1)
-        .select(
-            F.lit(name).alias("table_name"),
-            F.lit(",".join(key)).alias("key_name"),
-            F.concat_ws(",", *key).alias("key_value"),
-            "n_rows",
+    """The values of primary and unique keys that several rows hold. Keys with a null don't count."""
+
+    def repeats(name: str, key: list[str]) -> DataFrame:
+        holders = tables[name].dropna(subset=key)
+        if name == EVENTS.name:
+            holders = _near_repeated_ids(holders, EVENTS.primary_key)
+        return (
+            holders.groupBy(key)
+            .agg(F.count("*").alias("n_rows"))
+            .where(F.col("n_rows") > 1)
+            .select(
+                F.lit(name).alias("table_name"),
+                F.lit(",".join(key)).alias("key_name"),
+                F.concat_ws(",", *key).alias("key_value"),
+                "n_rows",
+            )
         )
-        for name, rows in tables.items()
-        for key in STORED_TABLES[name].keys
-    )
+
+    return stack(repeats(name, key) for name in tables for key in STORED_TABLES[name].keys)
 
 
 def check_foreign_keys(
@@ -151,11 +158,20 @@ def find_violations(tables: Mapping[str, DataFrame]) -> DataFrame:
     ).select("table_name", "column_name", "rule", "value", "n_rows")
 
 
-def failing_on_bad_columns(rows: DataFrame, table: Table) -> DataFrame:
-    """The same typed rows, but the job that reads them fails on a missing or over-long value."""
-    verdicts = column_verdicts(
-        table, lambda field: broken_rule(field, F.col(field.name), is_text=False)
-    )
-    broken = F.to_json(F.filter(verdicts, lambda verdict: verdict["rule"].isNotNull()))
-    message = F.concat(F.lit(f"A row doesn't fit {table.name}: "), broken)
-    return rows.where(F.assert_true(verdicts.isNull(), message).isNull())
+def _broken_rules(rows: DataFrame, table: Table) -> dict[str, Column]:
+    def rule(field: Field) -> Column:
+        value, is_text = F.col(field.name), rows.schema[field.name].dataType != field.dtype
+        return broken_rule(field, value.cast(TEXT) if is_text else value, is_text)
+
+    return {field.name: rule(field) for field in table.fields}
+
+
+def _near_repeated_ids(rows: DataFrame, id_column: str) -> DataFrame:
+    """Keep only the blocks of 64 ids that hold more rows than different ids.
+
+    The log's ids come in long runs, so a count and a bit mask per block is all that is shuffled.
+    """
+    blocks = rows.withColumn("block", F.shiftright(id_column, 6))
+    repeated = F.count("*") > F.bit_count(bit_mask(F.col(id_column).bitwiseAND(63)))
+    crowded = blocks.groupBy("block").agg(repeated.alias("repeated")).where("repeated")
+    return blocks.join(materialize(crowded), "block", "left_semi")

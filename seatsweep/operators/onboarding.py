@@ -21,7 +21,7 @@ from seatsweep.operators.provisioning import (
 )
 from seatsweep.policy import ACTIVE
 from seatsweep.schema import COST, INT, SEATS, SUBSCRIPTIONS, TEAM_TOOL_KEY, TEAMS, USERS, Table
-from seatsweep.session import checkpoint
+from seatsweep.scratch import materialize
 from seatsweep.sources.tables import Tables
 
 ONBOARDED_TABLES = (TEAMS, USERS, SUBSCRIPTIONS, SEATS)
@@ -67,7 +67,7 @@ def plan_onboarding(
     users = assign_keys(accepted, "user_id", ["team_id", "member_no"], after=last_ids[USERS])
 
     screened = _screened_picks(picks, teams, tables.tools)
-    offers = checkpoint(_offers(screened, teams, tables.tools, users, terms))
+    offers = materialize(_offers(screened, teams, tables.tools, users, terms))
     subscriptions = _numbered(offers.where(F.col("reason").isNull()), last_ids)
     # A team's users have consecutive ids, so seats are numbered without sorting them.
     seats = join_summary(users.select("team_id", "user_id"), subscriptions, "team_id").withColumn(

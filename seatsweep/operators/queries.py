@@ -18,7 +18,7 @@ from seatsweep.operators import (
     reports,
 )
 from seatsweep.policy import SNAPSHOT_RULE, SNAPSHOT_TIME, IdleRule
-from seatsweep.session import scratch_folder
+from seatsweep.scratch import scratch_folder
 from seatsweep.sources.store import open_tables
 
 

@@ -44,7 +44,7 @@ def effective_changes(seats: DataFrame, changes: DataFrame) -> DataFrame:
     After any ASSIGN a seat exists, and after any REMOVE it doesn't. So a change has an effect
     exactly if it differs from the one before it, with a stored seat as an opening ASSIGN.
     """
-    stored = seats.join(changes, SEAT_KEY, "left_semi").select(
+    stored = seats.join(changes.select(SEAT_KEY).distinct(), SEAT_KEY, "left_semi").select(
         *SEAT_KEY, F.lit(ASSIGN).alias("change_type")
     )
     log = stack([changes.select(*SEAT_KEY, "change_type", *CHANGE_ORDER), stored])

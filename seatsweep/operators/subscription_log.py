@@ -14,7 +14,7 @@ from seatsweep.functions.ordering import in_order, next_value, position, previou
 from seatsweep.operators.integrity import assign_keys, largest_id
 from seatsweep.operators.seat_log import CHANGE_ORDER
 from seatsweep.schema import INT, SUBSCRIPTIONS, TEAM_TOOL_KEY
-from seatsweep.session import checkpoint
+from seatsweep.scratch import materialize
 
 EDITABLE = ["plan_name", "monthly_cost", "seats_purchased", "status"]
 VERSIONED = ["monthly_cost", "seats_purchased", "status"]
@@ -38,13 +38,13 @@ def merge_changes(
     ``reason``. The log is first folded to one row per subscription, so a long run of edits costs
     the join nothing.
     """
-    screened = checkpoint(_screened(changes, teams, tools))
+    screened = materialize(_screened(changes, teams, tools))
     valid = screened.where(F.col("reason").isNull())
     folded = valid.groupBy(TEAM_TOOL_KEY).agg(
         F.struct(*(latest_value(column).alias(column) for column in EDITABLE)).alias("edit"),
         utc_date(F.min("changed_at")).alias("first_changed_on"),
     )
-    merged = checkpoint(_edited(subscriptions.join(folded, TEAM_TOOL_KEY, "full")))
+    merged = materialize(_edited(subscriptions.join(folded, TEAM_TOOL_KEY, "full")))
 
     is_new, has_cost = F.col("outcome") == INSERTED, F.col("monthly_cost").isNotNull()
     last_id = largest_id(subscriptions, "subscription_id")

@@ -21,7 +21,7 @@ from seatsweep.plans import audit, intake, loading, seats, subscriptions, transf
 from seatsweep.plans.drills import run_until
 from seatsweep.policy import SNAPSHOT_RULE, SNAPSHOT_TIME, IdleRule
 from seatsweep.schema import EVENTS, SEATS
-from seatsweep.session import scratch_folder
+from seatsweep.scratch import scratch_folder
 from seatsweep.sources.clustered import buckets_for, read_clustered
 from seatsweep.sources.jdbc import embedded_database
 from seatsweep.sources.store import Store, open_tables, scratch_store, working_copy

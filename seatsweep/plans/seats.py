@@ -10,7 +10,7 @@ from seatsweep.operators import activity, lifecycle, seat_log
 from seatsweep.operators.integrity import assign_keys, largest_id
 from seatsweep.policy import ACTIVE, IdleRule, has_status
 from seatsweep.schema import SEAT_KEY, SEATS, SUBSCRIPTIONS
-from seatsweep.session import checkpoint
+from seatsweep.scratch import materialize
 from seatsweep.sources.store import Append, Replace, Store
 
 REJECTED_CHANGES = "rejected_seat_changes"
@@ -34,7 +34,7 @@ def reclaim_idle_seats(store: Store, rule: IdleRule) -> DataFrame:
     """
     seats = store.seats.join(activity.last_use(store.events), SEAT_KEY, "left")
     active = store.subscriptions.where(has_status(ACTIVE))
-    marked = checkpoint(mark_matches(seats, active, ["subscription_id"], "is_active"))
+    marked = materialize(mark_matches(seats, active, ["subscription_id"], "is_active"))
     reclaimed = F.col("is_active") & rule.is_idle()
     subscriptions = _delete_seats(store, marked, reclaimed)
     return (
@@ -54,9 +54,9 @@ def apply_seat_changes(store: Store, changes: DataFrame, batch_name: str) -> Dat
     if store.mark(applied) is None:
         seats, subscriptions = store.seats, store.subscriptions
         last_id = largest_id(seats, "seat_id")
-        screened = checkpoint(seat_log.screen_seat_changes(changes, subscriptions, store.users))
+        screened = materialize(seat_log.screen_seat_changes(changes, subscriptions, store.users))
         valid = screened.where(F.col("reason").isNull())
-        effective = checkpoint(seat_log.effective_changes(seats, valid))
+        effective = materialize(seat_log.effective_changes(seats, valid))
         emptied = seat_log.last_seat_removals(seats, effective)
         flagged = lifecycle.put_under_review(subscriptions, emptied)
         store.commit(
@@ -76,7 +76,7 @@ def append_seat_batches(store: Store, changes: DataFrame) -> DataFrame:
     Returns each batch's verdict and the seats that its subscription has afterwards.
     """
     seats = store.seats
-    assignments = checkpoint(
+    assignments = materialize(
         seat_log.screen_assignments(changes, seats, store.subscriptions, store.users)
     )
     verdicts = seat_log.batch_verdicts(assignments)
@@ -93,7 +93,7 @@ def append_seat_batches(store: Store, changes: DataFrame) -> DataFrame:
 
 
 def _delete_seats(store: Store, seats: DataFrame, removed: Column) -> DataFrame:
-    subscriptions = checkpoint(lifecycle.flag_emptied(store.subscriptions, seats, removed))
+    subscriptions = materialize(lifecycle.flag_emptied(store.subscriptions, seats, removed))
     store.commit(
         {
             SEATS.name: Replace(seats.where(~removed).select(SEATS.columns)),

@@ -12,7 +12,7 @@ from seatsweep.functions.frames import not_yet_in
 from seatsweep.operators import activity, lifecycle, reports, subscription_log
 from seatsweep.policy import UNDER_REVIEW, IdleRule, has_status
 from seatsweep.schema import SUBSCRIPTIONS
-from seatsweep.session import checkpoint
+from seatsweep.scratch import materialize
 from seatsweep.sources.store import Append, Replace, Store
 
 log = logging.getLogger(__name__)
@@ -48,7 +48,7 @@ def reset_and_reflag(store: Store, rule: IdleRule) -> DataFrame:
     is_flagged = has_status(UNDER_REVIEW)
     waste = activity.subscription_waste(store, rule).withColumn("was_flagged", is_flagged)
     cleared = lifecycle.reset_status(waste, UNDER_REVIEW)
-    reflagged = checkpoint(lifecycle.flag_idle_subscriptions(cleared))
+    reflagged = materialize(lifecycle.flag_idle_subscriptions(cleared))
     store.commit({SUBSCRIPTIONS.name: Replace(reflagged.select(SUBSCRIPTIONS.columns))})
 
     flagged = reflagged.where(lifecycle.status_changed()).count()

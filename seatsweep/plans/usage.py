@@ -13,7 +13,7 @@ from seatsweep.functions.frames import stack
 from seatsweep.operators import activity, pings
 from seatsweep.operators.integrity import assign_keys, largest_id
 from seatsweep.schema import EVENTS, SCHEMAS, SEAT_KEY
-from seatsweep.session import checkpoint
+from seatsweep.scratch import materialize
 from seatsweep.sources.csv_files import read_csv, write_csv
 from seatsweep.sources.folders import Folder
 from seatsweep.sources.store import Append, Replace, Store, Upsert
@@ -48,7 +48,7 @@ def ingest_usage_files(store: Store, landing: str) -> DataFrame:
     if waiting or INGEST_LOG not in store:
         paths = [f"{landing}/{folder}" for folder in waiting]
         feed = read_csv(store.spark, SCHEMAS["usage_feed"], paths)
-        screened = checkpoint(pings.screen_pings(feed, store.subscriptions, store.users))
+        screened = materialize(pings.screen_pings(feed, store.subscriptions, store.users))
         seen = store.read(INGESTED_PINGS) if INGESTED_PINGS in store else None
         fresh = assign_keys(
             pings.new_pings(screened, seen),
@@ -80,10 +80,11 @@ def merge_last_used(store: Store, feed: DataFrame) -> DataFrame:
     Only seats with a later date are written, and marked ``advanced``. Late and repeated pings,
     or a whole batch merged twice, therefore change nothing.
     """
-    pinged = activity.last_use(pings.dated_pings(feed))
-    known = store.read(LAST_USED).select(*SEAT_KEY, F.col("last_used_date").alias("known"))
+    pinged = materialize(activity.last_use(pings.dated_pings(feed)))
     advanced = (
-        known.join(pinged, SEAT_KEY)
+        store.read(LAST_USED, only=pinged.select(SEAT_KEY))
+        .select(*SEAT_KEY, F.col("last_used_date").alias("known"))
+        .join(pinged, SEAT_KEY)
         .where(F.col("known").isNull() | (F.col("known") < F.col("last_used_date")))
         .select(*SEAT_KEY, "last_used_date", F.lit(True).alias("advanced"))
     )

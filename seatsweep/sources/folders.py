@@ -15,27 +15,28 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path.rstrip("/")
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self.location = self._hadoop_path(self.path)
+        self.file_system = self.location.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __contains__(self, name: str) -> bool:
-        return self._files.exists(self._child(name))
+        return self.file_system.exists(self._child(name))
 
     def matching(self, pattern: str) -> list[str]:
         """The sorted names of the entries that match a glob pattern."""
-        found = self._files.globStatus(self._child(pattern)) or []
+        found = self.file_system.globStatus(self._child(pattern)) or []
         return sorted(status.getPath().getName() for status in found)
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
-        with closing(self._files.open(self._child(name))) as stream:
+        with closing(self.file_system.open(self._child(name))) as stream:
             return bytes(stream.readAllBytes()).decode()
 
     def publish_text(self, name: str, text: str) -> None:
         """Make a new file appear whole or not at all; raise `FileExistsError` if it is taken."""
         draft = self._child(f"_draft-{uuid.uuid4().hex}")
-        with closing(self._files.create(draft, False)) as stream:
+        with closing(self.file_system.create(draft, False)) as stream:
             stream.write(text.encode())
-        if name in self or not self._files.rename(draft, self._child(name)):
+        if name in self or not self.file_system.rename(draft, self._child(name)):
             raise FileExistsError(f"{self.path}/{name}")
 
     def _child(self, name: str) -> JavaObject:

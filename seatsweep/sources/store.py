@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from seatsweep.schema import STORED_TABLES
-from seatsweep.session import map_concurrently, scratch_folder
+from seatsweep.scratch import scratch_folder
+from seatsweep.session import map_concurrently
 from seatsweep.sources.folders import Folder
 from seatsweep.sources.tables import DELETED, REVISION, ParquetTables, TableFiles, Tables
 

@@ -24,6 +24,7 @@ from seatsweep.schema import (
 # Bookkeeping columns of upserted rows: the commit that wrote them, and whether they delete a key.
 REVISION = "_revision"
 DELETED = "_deleted"
+_BOOKKEEPING = [StructField(REVISION, ID), StructField(DELETED, BooleanType())]
 
 
 @dataclass(frozen=True)
@@ -37,21 +38,22 @@ class TableFiles:
     folders: tuple[str, ...] = ()
     key: tuple[str, ...] = ()
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """Scan the table with its declared schema."""
+    def read(self, spark: SparkSession, only: DataFrame | None = None) -> DataFrame:
+        """Scan the table with its declared schema, or ``only`` the rows with some distinct keys."""
         if not self.folders:
             blanks = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
             return spark.range(0).select(*blanks).where(F.lit(False))
+        schema = StructType(self.schema.fields + (_BOOKKEEPING if self.key else []))
+        rows = spark.read.schema(schema).parquet(*self.folders)
+        if only is not None:
+            rows = rows.join(only, only.columns, "left_semi").select(schema.names)
         if not self.key:
-            return spark.read.schema(self.schema).parquet(*self.folders)
-        bookkeeping = [StructField(REVISION, ID), StructField(DELETED, BooleanType())]
+            return rows
         newest_first = Window.partitionBy(*self.key).orderBy(F.desc_nulls_last(REVISION))
         return (
-            spark.read.schema(StructType(self.schema.fields + bookkeeping))
-            .parquet(*self.folders)
-            .withColumn("_age", F.rank().over(newest_first))
+            rows.withColumn("_age", F.rank().over(newest_first))
             .where((F.col("_age") == 1) & ~F.col(DELETED).eqNullSafe(True))
-            .select(*self.schema.names)
+            .select(self.schema.names)
         )
 
 
@@ -66,9 +68,9 @@ class Tables(ABC):
     def files(self, name: str) -> TableFiles:
         """Where the table's rows lie."""
 
-    def read(self, name: str) -> DataFrame:
-        """Scan any table by name."""
-        return self.files(name).read(self.spark)
+    def read(self, name: str, only: DataFrame | None = None) -> DataFrame:
+        """Scan any table by name, or ``only`` its rows with some distinct keys."""
+        return self.files(name).read(self.spark, only)
 
     def stored(self) -> dict[str, DataFrame]:
         """The six stored tables by name, parents first."""

@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from seatsweep.functions.frames import stack
+from seatsweep.functions.frames import sharing_key_with, stack
 from seatsweep.policy import IdleRule
 from seatsweep.schema import SCHEMAS
+from seatsweep.scratch import materialize, short_lived_intermediates
 from seatsweep.sources.store import Change, Store, Upsert
 from seatsweep.sources.tables import TableFiles
 
@@ -28,6 +29,7 @@ class StreamJob(ABC):
 
     inputs: ClassVar[tuple[str, ...]]
     table: ClassVar[str]
+    is_stateful: ClassVar[bool] = False
     output_mode: ClassVar[str] = "append"
 
     def __init__(self, store: Store, rule: IdleRule | None = None) -> None:
@@ -68,18 +70,30 @@ class StreamJob(ABC):
         """The job's main table as it stands."""
         return self.store.read(self.table)
 
+    def write_now(self, name: str, rows: DataFrame) -> tuple[DataFrame, TableFiles]:
+        """Write rows that the batch both builds on and stores, and return them with their files."""
+        files = self.store.stage(name, rows)
+        return files.read(self.store.spark), files
+
+    def stored_for(self, rows: DataFrame, name: str, key: Sequence[str]) -> DataFrame:
+        """What earlier batches appended to a table shaped like ``rows``, for the keys in ``rows``."""
+        return sharing_key_with(self.store.read_or_empty(name, like=rows), rows, key)
+
     @property
     def _last_batch(self) -> str:
         return f"stream:{self.table}"
 
     def _commit(self, batch: DataFrame, number: int) -> None:
+        # Spark's state only moves on when the batch is computed in full, so that must happen even
+        # if the batch is a repeat, or if a join could do without it because its other side is empty.
         if number <= self.store.mark(self._last_batch):
-            # Spark's own state only moves on if the batch is computed.
             batch.write.format("noop").mode("append").save()
             return
         # A stream's session turns adaptive execution off; the union moves the batch to ours.
-        changes = self.changes(TableFiles(batch.schema).read(self.store.spark).union(batch))
-        self.store.commit(changes, marks={self._last_batch: number})
+        batch = TableFiles(batch.schema).read(self.store.spark).union(batch)
+        with short_lived_intermediates():
+            changes = self.changes(materialize(batch) if self.is_stateful else batch)
+            self.store.commit(changes, marks={self._last_batch: number})
         for name, change in changes.items():
             if isinstance(change, Upsert) and len(self.store.files(name).folders) > COMPACT_AFTER:
                 self.store.compact(name)

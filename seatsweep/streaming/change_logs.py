@@ -1,30 +1,39 @@
 """Jobs on the change logs, where a late row can alter what earlier rows meant.
 
 Each keeps the rows it has seen in a table, and recomputes only the seats or subscriptions that a
-batch touches.
+batch touches. The logs apply to the tables as they were when the job first started.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from seatsweep.functions.dates import SECONDS_PER_HOUR, utc_date
-from seatsweep.functions.frames import stack
+from seatsweep.functions.dates import utc_date
+from seatsweep.functions.frames import sharing_key_with, stack
 from seatsweep.functions.money import total_money
 from seatsweep.functions.ordering import in_order, next_value
-from seatsweep.operators import lifecycle, seat_log
+from seatsweep.operators import seat_log
 from seatsweep.operators.subscription_log import latest_value
 from seatsweep.policy import CANCELLED, UNDER_REVIEW, has_status
-from seatsweep.schema import DATE, MONEY, SEAT_KEY, SUBSCRIPTIONS, TEAM_TOOL_KEY
-from seatsweep.session import checkpoint
+from seatsweep.schema import DATE, MONEY, SEAT_KEY, SEATS, SUBSCRIPTIONS, TEAM_TOOL_KEY
+from seatsweep.scratch import materialize
 from seatsweep.sources.store import Append, Change, Replace, Upsert
 from seatsweep.sources.tables import DELETED
 from seatsweep.streaming.base import StreamJob
 
-ACTIVATION_HOURS = 168
+ACTIVATION_PERIOD = timedelta(hours=168)
+
+_SUBSCRIPTION = ["subscription_id"]
+# The columns of the spend summary, and the status that each is limited to.
+_SPENDS = {
+    "total_monthly_spend": None,
+    "flagged_monthly_spend": UNDER_REVIEW,
+    "cancelled_monthly_spend": CANCELLED,
+}
 
 
 class LastSeatFlags(StreamJob):
@@ -36,37 +45,54 @@ class LastSeatFlags(StreamJob):
     inputs = ("seat_changes",)
     table = "last_seat_removals"
     log = "streamed_seat_changes"
-    subscriptions_at_start = "subscriptions_before_seat_stream"
+    opening_seats = "seats_before_seat_stream"
+    opening_subscriptions = "subscriptions_before_seat_stream"
 
     def opening_tables(self) -> Mapping[str, Change]:
-        return {self.subscriptions_at_start: Replace(self.store.files(SUBSCRIPTIONS.name))}
+        return {
+            self.opening_seats: Replace(self.store.files(SEATS.name)),
+            self.opening_subscriptions: Replace(self.store.files(SUBSCRIPTIONS.name)),
+        }
 
     def changes(self, batch: DataFrame) -> Mapping[str, Change]:
-        key = ["subscription_id"]
-        at_start = self.store.read(self.subscriptions_at_start)
-        screened = seat_log.screen_seat_changes(batch, at_start, self.store.users)
-        valid = checkpoint(screened.where(F.col("reason").isNull()).drop("reason"))
-
-        def touched(rows: DataFrame) -> DataFrame:
-            return rows.join(valid.select(key).distinct(), key, "left_semi")
-
-        seats = self.store.seats
-        log = stack([touched(self.store.read_or_empty(self.log, like=valid)), valid])
-        removals = seat_log.last_seat_removals(seats, seat_log.effective_changes(seats, log))
-        withdrawn = valid.select(key).distinct().withColumn(DELETED, F.lit(True))
-        flagged = lifecycle.put_under_review(touched(at_start), removals)
+        known, seats = self.store.read(self.opening_subscriptions), self.store.read(self.opening_seats)
+        screened = seat_log.screen_seat_changes(batch, known, self.store.users)
+        valid, valid_files = self.write_now(self.log, screened.where(F.isnull("reason")).drop("reason"))
+        log = stack([self.stored_for(valid, self.log, _SUBSCRIPTION), valid])
+        removals = materialize(
+            seat_log.last_seat_removals(seats, seat_log.effective_changes(seats, log))
+        )
+        touched = valid.select(_SUBSCRIPTION).distinct()
         return {
-            self.table: Upsert(stack([removals, withdrawn]), key),
-            SUBSCRIPTIONS.name: Upsert(flagged.select(SUBSCRIPTIONS.columns), key),
-            self.log: Append(valid),
+            self.table: Upsert(stack([removals, touched.withColumn(DELETED, F.lit(True))]), _SUBSCRIPTION),
+            SUBSCRIPTIONS.name: Upsert(self._new_statuses(removals, touched), _SUBSCRIPTION),
+            self.log: Append(valid_files),
         }
 
+    def _new_statuses(self, removals: DataFrame, touched: DataFrame) -> DataFrame:
+        """The subscriptions that gained a record or lost their last, with the status that follows."""
+        records = removals.withColumn("is_current", F.lit(True))
+        if self.table in self.store:
+            records = stack([records, self.store.read(self.table, only=touched)])
+        now, before = F.count("is_current"), F.count_if(F.isnull("is_current"))
+        status = F.when(F.col("gained"), UNDER_REVIEW).otherwise(F.col("status"))
+        return (
+            records.groupBy(_SUBSCRIPTION)
+            .agg((now > before).alias("gained"), (now == 0).alias("lost_all"))
+            .where(F.col("gained") | F.col("lost_all"))
+            .join(self.store.read(self.opening_subscriptions), _SUBSCRIPTION)
+            .select("subscription_id", status.alias("status"))
+            .join(self.store.read(SUBSCRIPTIONS.name, only=touched).drop("status"), _SUBSCRIPTION)
+            .select(SUBSCRIPTIONS.columns)
+        )
+
 
 class SeatActivation(StreamJob):
     """Matches each seat assignment with the first ping of that seat in the week after it.
 
     Assignments and pings go on one timeline per seat, where an assignment looks at the next ping
-    only. A range join would pair it with every ping of the week.
+    only; a range join would pair it with every ping of the week. A batch revisits only the stretch
+    of the timeline within a week of its own rows.
     """
 
     inputs = ("seat_changes", "usage_feed")
@@ -74,31 +100,41 @@ class SeatActivation(StreamJob):
     timeline = "seat_timeline"
 
     def transform(self, rows: DataFrame) -> DataFrame:
+        micros = F.unix_micros(F.coalesce("changed_at", "received_at"))
         return (
             rows.where(seat_log.is_change(seat_log.ASSIGN) | F.isnotnull("received_at"))
             .dropna(subset=SEAT_KEY)
-            .select("change_id", *SEAT_KEY, "changed_at", "received_at")
+            .select("change_id", *SEAT_KEY, micros.alias("at"))
         )
 
     def changes(self, batch: DataFrame) -> Mapping[str, Change]:
-        is_assignment = F.isnotnull("change_id")
-        timeline = stack([self.store.read_or_empty(self.timeline, like=batch), batch])
-        assigned = timeline.where(is_assignment).select(SEAT_KEY).distinct()
-        touched = assigned.join(batch.select(SEAT_KEY).distinct(), SEAT_KEY)
-        relevant = timeline.join(touched, SEAT_KEY, "left_semi").distinct()
-
-        order = [F.coalesce("changed_at", "received_at"), F.asc_nulls_last("change_id")]
-        waited = F.unix_micros("next_ping_at") - F.unix_micros("changed_at")
-        in_time = waited <= ACTIVATION_HOURS * SECONDS_PER_HOUR * 1_000_000
+        at, is_assignment = F.col("at"), F.isnotnull("change_id")
+        period = ACTIVATION_PERIOD // timedelta(microseconds=1)
+        batch, batch_files = self.write_now(self.timeline, batch)
+        first, last = batch.agg(F.zeroifnull(F.min(at)), F.zeroifnull(F.max(at))).first()
+        earlier = self.stored_for(batch, self.timeline, SEAT_KEY).where(
+            at.between(first - period, last + period) & ~(is_assignment & (at > last))
+        )
+        timeline = stack([earlier, batch])
+        relevant = (
+            sharing_key_with(timeline, timeline.where(is_assignment), SEAT_KEY)
+            .distinct()
+            .withColumn("pinged_at", F.when(~is_assignment, at))
+        )
+        first_ping = F.when(F.col("next_ping") - at <= period, F.timestamp_micros("next_ping"))
         matched = (
-            in_order(relevant, order, within=SEAT_KEY)
-            .scan(next_ping_at=next_value("received_at"))
+            in_order(relevant, [at, F.asc_nulls_last("change_id")], within=SEAT_KEY)
+            .scan(next_ping=next_value("pinged_at"))
             .rows.where(is_assignment)
-            .withColumn("first_ping_at", F.when(in_time, F.col("next_ping_at")))
-            .select("change_id", *SEAT_KEY, "changed_at", "first_ping_at")
-            .withColumn("activated", F.isnotnull("first_ping_at"))
+            .select(
+                "change_id",
+                *SEAT_KEY,
+                F.timestamp_micros(at).alias("changed_at"),
+                first_ping.alias("first_ping_at"),
+                first_ping.isNotNull().alias("activated"),
+            )
         )
-        return {self.table: Upsert(matched, ["change_id"]), self.timeline: Append(batch)}
+        return {self.table: Upsert(matched, ["change_id"]), self.timeline: Append(batch_files)}
 
 
 class SpendSummary(StreamJob):
@@ -106,85 +142,72 @@ class SpendSummary(StreamJob):
 
     The summary is a running sum of daily movements. A batch takes back the movements that its
     subscriptions had caused so far and adds those they cause now, so a late change corrects its
-    own day and all later ones without a pass over the other subscriptions.
+    own day and all later ones without recomputing the other subscriptions.
     """
 
     inputs = ("subscription_changes",)
     table = "daily_spend"
     log = "streamed_subscription_changes"
     movements = "daily_spend_movements"
-
-    _SPENDS = {
-        "total_monthly_spend": None,
-        "flagged_monthly_spend": UNDER_REVIEW,
-        "cancelled_monthly_spend": CANCELLED,
-    }
+    opening_subscriptions = "subscriptions_before_spend_stream"
 
     def opening_tables(self) -> Mapping[str, Change]:
-        opening = self._with_spends(self._opening(self.store.subscriptions))
-        return {self.movements: Replace(self._by_day(opening))}
+        opening = self.store.subscriptions.withColumn("change_day", F.lit(None).cast(DATE))
+        return {
+            self.opening_subscriptions: Replace(self.store.files(SUBSCRIPTIONS.name)),
+            self.movements: Replace(_sum_by_day(_with_spends(opening))),
+        }
 
     def changes(self, batch: DataFrame) -> Mapping[str, Change]:
-        subscriptions = self.store.subscriptions
-        matched = checkpoint(
-            batch.join(subscriptions.select("subscription_id", *TEAM_TOOL_KEY), TEAM_TOOL_KEY).select(
-                "subscription_id", *seat_log.CHANGE_ORDER, "monthly_cost", "status"
-            )
-        )
-        touched = matched.select("subscription_id").distinct()
-        known = stack([self._opening(subscriptions), self.store.read_or_empty(self.log, like=matched)])
-        before = known.join(touched, "subscription_id", "left_semi")
-        taken_back_and_redone = stack(
-            [
-                before.withColumn("sign", F.explode(F.lit([-1, 1]))),
-                matched.withColumn("sign", F.lit(1)),
-            ]
-        )
-        corrections = self._movements(taken_back_and_redone)
-        movements = checkpoint(self._by_day(stack([self.store.read(self.movements), corrections])))
+        state = ["subscription_id", "monthly_cost", "status"]
+        opening = self.store.read(self.opening_subscriptions)
+        named = batch.join(opening.select("subscription_id", *TEAM_TOOL_KEY), TEAM_TOOL_KEY)
+        new, new_files = self.write_now(self.log, named.select(*state, *seat_log.CHANGE_ORDER))
+
+        known = stack([opening.select(state), self.store.read_or_empty(self.log, like=new)])
+        old = sharing_key_with(known, new, _SUBSCRIPTION)
+        logs = stack([old.withColumn("sign", F.explode(F.lit([-1, 1]))), new]).fillna({"sign": 1})
+        corrected = _sum_by_day(stack([self.store.read(self.movements), _daily_movements(logs)]))
+        movements, movement_files = self.write_now(self.movements, corrected)
 
         # There is one row per day, after one without a day for the opening spend.
         so_far = Window.orderBy("change_day")
         summary = movements.withColumns(
-            {spend: F.sum(spend).over(so_far).cast(MONEY) for spend in self._SPENDS}
+            {spend: F.sum(spend).over(so_far).cast(MONEY) for spend in _SPENDS}
         )
         return {
             self.table: Replace(summary.dropna(subset=["change_day"])),
-            self.movements: Replace(movements),
-            self.log: Append(matched),
+            self.movements: Replace(movement_files),
+            self.log: Append(new_files),
         }
 
-    def _movements(self, log: DataFrame) -> DataFrame:
-        """How each subscription's spends move from day to day, times the ``sign`` of its log."""
-        by_day = Window.partitionBy("subscription_id", "sign").orderBy("change_day")
-        values = ("monthly_cost", "status")
-        days = (
-            log.groupBy("subscription_id", "sign", utc_date("changed_at").alias("change_day"))
-            .agg(*(latest_value(value).alias(value) for value in values))
-            .withColumns({value: F.last(value, ignorenulls=True).over(by_day) for value in values})
-        )
-        return self._with_spends(days).withColumns(
-            {
-                spend: F.col("sign") * (F.col(spend) - F.zeroifnull(F.lag(spend).over(by_day)))
-                for spend in self._SPENDS
-            }
-        )
 
-    def _opening(self, subscriptions: DataFrame) -> DataFrame:
-        return subscriptions.select(
-            "subscription_id", "monthly_cost", "status", F.lit(None).cast(DATE).alias("change_day")
-        )
+def _daily_movements(logs: DataFrame) -> DataFrame:
+    """How each subscription's spends move from day to day, times the ``sign`` of its log."""
+    by_day = Window.partitionBy("subscription_id", "sign").orderBy("change_day")
+    values = ("monthly_cost", "status")
+    day_ends = (
+        logs.groupBy("subscription_id", "sign", utc_date("changed_at").alias("change_day"))
+        .agg(*(latest_value(value).alias(value) for value in values))
+        .withColumns({value: F.last(value, ignorenulls=True).over(by_day) for value in values})
+    )
+    return _with_spends(day_ends).withColumns(
+        {
+            spend: F.col("sign") * (F.col(spend) - F.zeroifnull(F.lag(spend).over(by_day)))
+            for spend in _SPENDS
+        }
+    )
 
-    def _with_spends(self, states: DataFrame) -> DataFrame:
-        cost = F.col("monthly_cost")
-        return states.withColumns(
-            {
-                spend: F.when(has_status(status), cost).otherwise(0) if status else cost
-                for spend, status in self._SPENDS.items()
-            }
-        )
 
-    def _by_day(self, movements: DataFrame) -> DataFrame:
-        return movements.groupBy("change_day").agg(
-            *(total_money(spend).alias(spend) for spend in self._SPENDS)
-        )
+def _with_spends(subscriptions: DataFrame) -> DataFrame:
+    cost = F.col("monthly_cost")
+    return subscriptions.withColumns(
+        {
+            spend: F.when(has_status(status), cost).otherwise(0) if status else cost
+            for spend, status in _SPENDS.items()
+        }
+    )
+
+
+def _sum_by_day(movements: DataFrame) -> DataFrame:
+    return movements.groupBy("change_day").agg(*(total_money(name).alias(name) for name in _SPENDS))

@@ -12,7 +12,7 @@ from seatsweep.functions.frames import first_that_applies, mark_matches, not_yet
 from seatsweep.operators import pings
 from seatsweep.policy import CANCELLED, has_status
 from seatsweep.schema import SEAT_KEY
-from seatsweep.session import checkpoint
+from seatsweep.scratch import materialize
 from seatsweep.sources.store import Append, Change, Replace, Upsert
 from seatsweep.streaming.base import StreamJob
 
@@ -25,7 +25,7 @@ class UsageIngest(StreamJob):
     quarantine = "rejected_usage_pings"
 
     def changes(self, batch: DataFrame) -> Mapping[str, Change]:
-        screened = checkpoint(pings.screen_pings(batch, self.store.subscriptions, self.store.users))
+        screened = materialize(pings.screen_pings(batch, self.store.subscriptions, self.store.users))
         seen = self.result() if self.table in self.store else None
         return {
             self.table: Append(pings.new_pings(screened, seen).select(pings.PING_KEY)),
@@ -52,7 +52,7 @@ class DailyToolUsage(StreamJob):
 
     def changes(self, batch: DataFrame) -> Mapping[str, Change]:
         tool_ids = self.store.subscriptions.select("subscription_id", "tool_id")
-        usable = checkpoint(batch.join(tool_ids, "subscription_id"))
+        usable = materialize(batch.join(tool_ids, "subscription_id"))
         day = ["tool_id", "event_date"]
         on_time = usable.where(F.col("reason").isNull())
         fresh = on_time.unpivot(day, ["ping_id", "user_id"], "kind", "id").distinct()
@@ -60,6 +60,7 @@ class DailyToolUsage(StreamJob):
             open_days = on_time.agg(F.min("event_date"), F.max("event_date")).first()
             counted = self.store.read(self.counted).where(F.col("event_date").between(*open_days))
             fresh = not_yet_in(fresh, counted, fresh.columns)
+        fresh, fresh_files = self.write_now(self.counted, fresh)
         gains = fresh.groupBy(day).agg(
             F.count_if(F.col("kind") == "ping_id").alias("pings"),
             F.count_if(F.col("kind") == "user_id").alias("active_users"),
@@ -71,7 +72,7 @@ class DailyToolUsage(StreamJob):
         )
         return {
             self.table: Replace(totals),
-            self.counted: Append(fresh),
+            self.counted: Append(fresh_files),
             self.set_aside: Append(usable.dropna(subset=["reason"])),
         }
 
@@ -90,15 +91,14 @@ class UnseatedUsage(StreamJob):
             .agg(F.min("received_at").alias("first"), F.max("received_at").alias("last"))
         )
         reason = first_that_applies({CANCELLED: has_status(CANCELLED), "NO_SEAT": ~F.col("seated")})
-        suspect = checkpoint(
+        judged = (
             mark_matches(received, self.store.seats, SEAT_KEY, "seated")
             .join(self.store.subscriptions, "subscription_id")
             .select(*received.columns, reason.alias("reason"))
-            .dropna(subset=["reason"])
         )
-        earlier = self.store.read_or_empty(self.evidence, like=suspect)
+        suspect, suspect_files = self.write_now(self.evidence, judged.dropna(subset=["reason"]))
         alerts = (
-            stack([earlier.join(suspect, SEAT_KEY, "left_semi"), suspect])
+            stack([self.stored_for(suspect, self.evidence, SEAT_KEY), suspect])
             .groupBy(*SEAT_KEY, "reason")
             .agg(
                 F.count_distinct("ping_id").alias("pings"),
@@ -106,7 +106,7 @@ class UnseatedUsage(StreamJob):
                 F.max("last").alias("last_received_at"),
             )
         )
-        return {self.table: Upsert(alerts, SEAT_KEY), self.evidence: Append(suspect)}
+        return {self.table: Upsert(alerts, SEAT_KEY), self.evidence: Append(suspect_files)}
 
 
 class FeedHealth(StreamJob):
@@ -114,6 +114,7 @@ class FeedHealth(StreamJob):
 
     inputs = ("usage_feed",)
     table = "feed_health"
+    is_stateful = True
     output_mode = "complete"
 
     def transform(self, rows: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from seatsweep.functions.money import cost_of_seats
 from seatsweep.operators import activity, pings
 from seatsweep.policy import deserves_review
 from seatsweep.schema import DATE, SEAT_KEY
-from seatsweep.session import checkpoint
+from seatsweep.scratch import materialize
 from seatsweep.sources.store import Change, Replace, Upsert
 from seatsweep.sources.tables import DELETED
 from seatsweep.streaming.base import StreamJob
@@ -22,6 +22,7 @@ class SeatLastUsed(StreamJob):
 
     inputs = ("usage_events",)
     table = "live_seat_use"
+    is_stateful = True
     output_mode = "update"
 
     def opening_tables(self) -> Mapping[str, Change]:
@@ -47,10 +48,11 @@ class IdleWaste(StreamJob):
     inputs = ("usage_feed",)
     table = "live_idle_waste"
     idle_at_start = "seats_idle_at_start"
+    is_stateful = True
 
     def opening_tables(self) -> Mapping[str, Change]:
         seats = self.store.seats.select(SEAT_KEY)
-        states = checkpoint(activity.seat_states(seats, self.store.events, self.rule))
+        states = materialize(activity.seat_states(seats, self.store.events, self.rule))
         return {
             self.table: Replace(self._report(activity.count_seats(states))),
             self.idle_at_start: Replace(states.where(~F.col("in_use")).select(SEAT_KEY)),
@@ -66,7 +68,7 @@ class IdleWaste(StreamJob):
             .agg(F.count("*").alias("woken"))
         )
         counts = (
-            self.result()
+            self.store.read(self.table, only=woken.select("subscription_id"))
             .join(woken, "subscription_id")
             .select("subscription_id", "total_seats", F.expr("idle_seats - woken AS idle_seats"))
         )
@@ -89,6 +91,7 @@ class IdleAlerts(StreamJob):
 
     inputs = ("usage_events",)
     table = "idle_alerts"
+    is_stateful = True
     output_mode = "update"
 
     def transform(self, rows: DataFrame) -> DataFrame:

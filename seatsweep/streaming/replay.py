@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seatsweep.policy import IdleRule
-from seatsweep.session import scratch_folder
+from seatsweep.scratch import scratch_folder
 from seatsweep.sources.store import Store, working_copy
 from seatsweep.sources.tables import Tables
 from seatsweep.streaming.base import StreamJob
