@@ -73,16 +73,15 @@ def cheapest_consolidation_plan(
     chosen = materialize(_choose(join_summary(offers, demand, "category", "left"), close_calls))
     placements = _place(active, chosen.where("keep"), tables.users)
 
-    headcounts = (
-        placements.join(chosen, "subscription_id")
-        .groupBy("subscription_id")
-        .agg(
-            F.count("*").alias("users_after"),
-            F.count_if("moves").alias("users_moved_in"),
-            F.bool_or(F.col("moves") & (F.col("user_team_id") != F.col("team_id"))).alias("pools"),
-        )
+    movers_team = F.when(F.col("moves"), F.col("user_team_id"))
+    headcounts = placements.groupBy("subscription_id").agg(
+        F.count("*").alias("users_after"),
+        F.count(movers_team).alias("users_moved_in"),
+        F.min(movers_team).alias("lowest_team"),
+        F.max(movers_team).alias("highest_team"),
     )
-    action = F.when(~F.col("keep"), "CANCEL").when(F.col("pools"), "POOL").otherwise("KEEP")
+    pools = (F.col("lowest_team") != F.col("team_id")) | (F.col("highest_team") != F.col("team_id"))
+    action = F.when(~F.col("keep"), "CANCEL").when(pools, "POOL").otherwise("KEEP")
     saving = F.when(~F.col("keep"), F.col("monthly_cost")).otherwise(0)
     decisions = chosen.join(headcounts, "subscription_id", "left").select(
         *offers.columns,

@@ -99,15 +99,21 @@ class Ordered:
             name: measure.over(measure.value, piece, _POSITION, measure.includes_own_row)
             for name, measure in measures.items()
         }
-        scanned = self.sliced.withColumns(in_slice)
-        if self.slices > 1:
-            whole = {
-                name: measure.add_carry(F.col(name), F.col("_carried")[name])
-                for name, measure in measures.items()
-            }
-            # Only a slice's first and last group can continue elsewhere: two rows per slice at most.
-            carried = F.broadcast(self._carried(measures))
-            scanned = scanned.join(carried, piece, "left").withColumns(whole).drop("_carried")
+        if self.slices <= 1:
+            return replace(self, sliced=self.sliced.withColumns(in_slice))
+        whole = {
+            name: measure.add_carry(F.col(name), F.col("_carried")[name])
+            for name, measure in measures.items()
+        }
+        # Only the first and last group of a slice can go on elsewhere: at most two rows per slice.
+        carried = F.broadcast(self._carried(measures))
+        scanned = (
+            self.sliced.repartitionById(self.slices, _SLICE)
+            .withColumns(in_slice)
+            .join(carried, piece, "left")
+            .withColumns(whole)
+            .select(*self.sliced.columns, *measures)
+        )
         return replace(self, sliced=scanned)
 
     def _carried(self, measures: dict[str, Measure]) -> DataFrame:

@@ -50,7 +50,8 @@ class Outlook:
 def usage_snapshots(events: DataFrame, outlook: Outlook) -> DataFrame:
     """Each user's past on each subscription as seen from every ``viewpoint``, in one shuffle.
 
-    Only ``used_next``, whether they used it in the period that followed, looks ahead.
+    Only ``used_next``, whether they used it in the period that followed, looks ahead. For someone
+    who had not used it yet, the counts of days are null.
     """
 
     def snapshot(viewpoint: date) -> Column:
@@ -58,7 +59,7 @@ def usage_snapshots(events: DataFrame, outlook: Outlook) -> DataFrame:
         return F.struct(
             F.lit(viewpoint).alias("viewpoint"),
             F.min(F.when(ago >= 0, ago)).alias("days_since_use"),
-            F.datediff(F.lit(viewpoint), F.min("event_date")).alias("days_since_first_use"),
+            F.max(F.when(ago >= 0, ago)).alias("days_since_first_use"),
             F.count_if(ago >= 0).alias("events"),
             bit_mask(F.when(ago.between(0, 63), ago)).alias("recent_days"),
             F.bool_or(ago.between(-outlook.period_days, -1)).alias("used_next"),
@@ -69,7 +70,6 @@ def usage_snapshots(events: DataFrame, outlook: Outlook) -> DataFrame:
         events.groupBy(SEAT_KEY)
         .agg(F.array(*map(snapshot, outlook.viewpoints)).alias("snapshots"))
         .select(*SEAT_KEY, F.inline("snapshots"))
-        .where(F.col("events") > 0)
         .withColumn("events_per_day", F.col("events") / span)
         .withColumn("missed_events", F.col("events_per_day") * F.col("days_since_use"))
     )
@@ -121,7 +121,7 @@ def forecast_seat_demand(events: DataFrame, outlook: Outlook) -> DataFrame:
     silence, period = F.col("days_since_use"), outlook.period_days
     comes_back = 1 - F.exp(-period * F.col("events_per_day"))
     headcounts = [
-        F.count("*"),
+        F.count(silence),
         *(F.count_if(silence < days) for days in (14, 30, period)),
         F.count_if(F.col("days_since_first_use") < period),
         F.count_if(_days_used(61) >= 3),
@@ -131,10 +131,12 @@ def forecast_seat_demand(events: DataFrame, outlook: Outlook) -> DataFrame:
         usage_snapshots(events, outlook)
         .groupBy("subscription_id", "viewpoint")
         .agg(
+            F.count(silence).alias("users_so_far"),
             F.count_if(silence < period).alias("recent_users"),
             F.count_if("used_next").alias("actual_users"),
             feature_array(*map(F.log1p, headcounts)),
         )
+        .where(F.col("users_so_far") > 0)
     )
     past = examples.where(F.col("viewpoint") < outlook.today)
     current = examples.where(F.col("viewpoint") == outlook.today)

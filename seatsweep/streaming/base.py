@@ -29,6 +29,7 @@ class StreamJob(ABC):
 
     inputs: ClassVar[tuple[str, ...]]
     table: ClassVar[str]
+    depends_on_rule: ClassVar[bool] = False
     is_stateful: ClassVar[bool] = False
     output_mode: ClassVar[str] = "append"
 
@@ -50,8 +51,7 @@ class StreamJob(ABC):
 
     def start(self, landing: str, every: str | None = None) -> StreamingQuery:
         """Start or resume, with a batch ``every`` so often, or else until what is there is done."""
-        if self.store.mark(self._last_batch) is None:
-            self.store.commit(self.opening_tables(), marks={self._last_batch: -1})
+        self._open()
         streams = (
             self.store.spark.readStream.schema(SCHEMAS[name]).parquet(f"{landing}/{name}")
             for name in self.inputs
@@ -83,6 +83,15 @@ class StreamJob(ABC):
     def _last_batch(self) -> str:
         return f"stream:{self.table}"
 
+    def _open(self) -> None:
+        """Store the opening tables on a first start. Later starts must keep to the same rule."""
+        opened = f"stream-rule:{self.table}"
+        rule = [self.rule.as_of.isoformat(), self.rule.idle_days] if self.depends_on_rule else []
+        if self.store.mark(opened) is None:
+            self.store.commit(self.opening_tables(), marks={opened: rule, self._last_batch: -1})
+        elif self.store.mark(opened) != rule:
+            raise ValueError(f"{self.table} was begun for {self.store.mark(opened)}, not {rule}")
+
     def _commit(self, batch: DataFrame, number: int) -> None:
         # Spark's state only moves on when the batch is computed in full, so that must happen even
         # if the batch is a repeat, or if a join could do without it because its other side is empty.

@@ -1,4 +1,4 @@
-"""Jobs that follow the use of seats. Their state holds at most one entry per user and subscription."""
+"""Jobs that follow the use of seats."""
 
 from __future__ import annotations
 
@@ -42,37 +42,39 @@ class IdleWaste(StreamJob):
     """Keeps each subscription's idle seats, waste and need for review current under a fixed rule.
 
     The log is read once, to find the seats that start out idle. From then on a ping can only
-    wake one of them, and only a seat's first ping since the cutoff gets past the stream's state.
+    wake one of them, which strikes it off that list and updates its subscription's row.
     """
 
     inputs = ("usage_feed",)
     table = "live_idle_waste"
-    idle_at_start = "seats_idle_at_start"
-    is_stateful = True
+    idle_seats = "live_idle_seats"
+    depends_on_rule = True
 
     def opening_tables(self) -> Mapping[str, Change]:
         seats = self.store.seats.select(SEAT_KEY)
         states = materialize(activity.seat_states(seats, self.store.events, self.rule))
         return {
             self.table: Replace(self._report(activity.count_seats(states))),
-            self.idle_at_start: Replace(states.where(~F.col("in_use")).select(SEAT_KEY)),
+            self.idle_seats: Replace(states.where(~F.col("in_use")).select(SEAT_KEY)),
         }
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        return activity.recent_use(pings.dated_pings(rows), self.rule)
+        return pings.dated_pings(rows)
 
     def changes(self, batch: DataFrame) -> Mapping[str, Change]:
-        woken = (
-            batch.join(self.store.read(self.idle_at_start), SEAT_KEY)
-            .groupBy("subscription_id")
-            .agg(F.count("*").alias("woken"))
-        )
+        pinged = activity.recent_use(batch, self.rule)
+        woken = materialize(self.store.read(self.idle_seats, only=pinged))
+        gains = woken.groupBy("subscription_id").count()
+        still_idle = (F.col("idle_seats") - F.col("count")).alias("idle_seats")
         counts = (
-            self.store.read(self.table, only=woken.select("subscription_id"))
-            .join(woken, "subscription_id")
-            .select("subscription_id", "total_seats", F.expr("idle_seats - woken AS idle_seats"))
+            self.store.read(self.table, only=gains.select("subscription_id"))
+            .join(gains, "subscription_id")
+            .select("subscription_id", "total_seats", still_idle)
         )
-        return {self.table: Upsert(self._report(counts), ["subscription_id"])}
+        return {
+            self.table: Upsert(self._report(counts), ["subscription_id"]),
+            self.idle_seats: Upsert(woken.withColumn(DELETED, F.lit(True)), SEAT_KEY),
+        }
 
     def _report(self, counts: DataFrame) -> DataFrame:
         return counts.join(self.store.subscriptions, "subscription_id").select(
@@ -91,6 +93,7 @@ class IdleAlerts(StreamJob):
 
     inputs = ("usage_events",)
     table = "idle_alerts"
+    depends_on_rule = True
     is_stateful = True
     output_mode = "update"
 

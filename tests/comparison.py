@@ -1,7 +1,9 @@
-"""Comparing a Spark result with a DuckDB statement over the same Parquet tables."""
+"""Comparing Spark results with DuckDB statements and with each other, and reading their plans."""
 
 from __future__ import annotations
 
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -10,6 +12,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from seatsweep.schema import SCHEMAS
+from seatsweep.sources.tables import Tables
 
 
 def connect(folder: str | Path) -> duckdb.DuckDBPyConnection:
@@ -22,9 +25,9 @@ def connect(folder: str | Path) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def assert_matches_sql(result: DataFrame, sql: str, folder: str | Path) -> None:
+def assert_matches_sql(result: pa.Table, sql: str, folder: str | Path) -> None:
     """Same column names, types and rows, in any order. Only doubles may differ, by a hair."""
-    actual = _normalised(result.toArrow())
+    actual = _normalised(result)
     with connect(folder) as connection:
         expected = _normalised(connection.sql(sql).to_arrow_table())
     assert actual.schema == expected.schema, f"\n{actual.schema}\n-- is not --\n{expected.schema}"
@@ -39,6 +42,19 @@ def assert_matches_sql(result: DataFrame, sql: str, folder: str | Path) -> None:
             )
 
 
+def assert_same_tables(actual: Tables, expected: Tables) -> None:
+    """The six stored tables are equal in types and rows."""
+    for name, rows in expected.stored().items():
+        assert _normalised(actual.read(name).toArrow()) == _normalised(rows.toArrow()), name
+
+
+def plan_of(frame: DataFrame) -> str:
+    """The frame's physical plan as Spark explains it."""
+    with redirect_stdout(StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
 def _normalised(table: pa.Table) -> pa.Table:
     def plain(dtype: pa.DataType) -> pa.DataType:
         return pa.timestamp("us", "UTC") if pa.types.is_timestamp(dtype) else dtype
