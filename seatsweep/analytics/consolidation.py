@@ -12,7 +12,9 @@ from seatsweep.schema import MONEY
 from seatsweep.scratch import materialize
 
 
-def overlap_consolidation(subscriptions: DataFrame, tools: DataFrame, states: DataFrame) -> DataFrame:
+def overlap_consolidation(
+    subscriptions: DataFrame, tools: DataFrame, states: DataFrame
+) -> DataFrame:
     """Per group of overlapping subscriptions: the one to keep, the saving, and who must move.
 
     The most used one is kept, or else the cheapest. Each cost counts once, unlike in the pairs.
@@ -20,15 +22,15 @@ def overlap_consolidation(subscriptions: DataFrame, tools: DataFrame, states: Da
     members = _overlapping(subscriptions, tools)
     seats = materialize(_seats_of(members, states))
     in_use = seats.groupBy("subscription_id").agg(F.count_if("in_use").alias("in_use"))
-    merit = F.struct(-F.zeroifnull("in_use"), "monthly_cost", "subscription_id")
+    kept = F.min(F.struct(-F.zeroifnull("in_use"), "monthly_cost", "subscription_id"))
     groups = (
         members.join(in_use, "subscription_id", "left")
         .groupBy(OVERLAP_GROUP)
         .agg(
             F.count("*").alias("subscription_count"),
             total_money("monthly_cost").alias("group_cost"),
-            F.min(merit)["subscription_id"].alias("keep_subscription_id"),
-            (F.sum("monthly_cost") - F.min(merit)["monthly_cost"]).cast(MONEY).alias("monthly_saving"),
+            kept["subscription_id"].alias("keep_subscription_id"),
+            (F.sum("monthly_cost") - kept["monthly_cost"]).cast(MONEY).alias("monthly_saving"),
         )
     )
     is_kept = F.col("subscription_id") == F.col("keep_subscription_id")
@@ -42,7 +44,9 @@ def overlap_consolidation(subscriptions: DataFrame, tools: DataFrame, states: Da
     return groups.join(movers, OVERLAP_GROUP, "left").fillna(0, ["users_to_move"])
 
 
-def overlap_shared_users(subscriptions: DataFrame, tools: DataFrame, states: DataFrame) -> DataFrame:
+def overlap_shared_users(
+    subscriptions: DataFrame, tools: DataFrame, states: DataFrame
+) -> DataFrame:
     """Per overlapping pair: the users seated on both, by which of the two they really use.
 
     Seats are paired per user, so a subscription's size doesn't matter to the pairing.

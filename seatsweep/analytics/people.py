@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from seatsweep.functions.frames import join_summary
 from seatsweep.functions.money import cost_of_seats, total_money
 from seatsweep.functions.ordering import in_order, position
-from seatsweep.policy import ACTIVE, IdleRule, has_status
+from seatsweep.policy import ACTIVE, CANCELLED, IdleRule, has_status
 from seatsweep.schema import SEAT_KEY
+from seatsweep.scratch import materialize
 from seatsweep.sources.tables import Tables
 
 
@@ -51,6 +53,32 @@ def dormant_users(tables: Tables, rule: IdleRule) -> DataFrame:
     )
 
 
+def redundant_seats(subscriptions: DataFrame, states: DataFrame) -> DataFrame:
+    """Seats whose holder has another seat for the very same tool, and what each costs.
+
+    ``states`` is `activity.seat_states`. The seat to keep is one in use, or else the cheapest. The
+    idle report misses a redundant seat whenever its holder signs in through both subscriptions.
+    """
+    holding = ["user_id", "tool_id"]
+    seats = materialize(
+        states.join(subscriptions.where(~has_status(CANCELLED)), "subscription_id").select(
+            *holding,
+            "subscription_id",
+            "in_use",
+            F.zeroifnull(cost_of_seats(F.lit(1))).alias("monthly_saving"),
+        )
+    )
+    best = F.min(F.struct(~F.col("in_use"), "monthly_saving", "subscription_id"))
+    kept = (
+        seats.groupBy(holding)
+        .agg(F.count("*").alias("seats"), best["subscription_id"].alias("kept_subscription_id"))
+        .where(F.col("seats") > 1)
+        .drop("seats")
+    )
+    is_spare = F.col("subscription_id") != F.col("kept_subscription_id")
+    return join_summary(seats, kept, holding).where(is_spare)
+
+
 def reassign_idle_seats(tables: Tables, rule: IdleRule) -> DataFrame:
     """Pair each active subscription's longest-idle seats with its busiest unseated users.
 

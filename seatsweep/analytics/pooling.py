@@ -26,7 +26,7 @@ from seatsweep.functions.frames import join_summary, stack
 from seatsweep.functions.ordering import in_order, next_value, running_sum
 from seatsweep.operators.activity import recent_use
 from seatsweep.policy import CANCELLED, IdleRule, has_status
-from seatsweep.schema import MONEY, SEAT_KEY
+from seatsweep.schema import MONEY, SEAT_KEY, TEAM_TOOL_KEY
 from seatsweep.scratch import materialize
 from seatsweep.sources.tables import Tables
 
@@ -53,21 +53,20 @@ def cheapest_consolidation_plan(
     tables: Tables, rule: IdleRule, close_calls: int = CLOSE_CALLS
 ) -> ConsolidationPlan:
     """Choose the subscriptions to keep across all teams, and reseat the users of the others."""
-    live = (
-        tables.subscriptions.where(~has_status(CANCELLED))
-        .join(tables.tools, "tool_id")
-        .select("subscription_id", "team_id", "tool_id", "category", "monthly_cost", "seats_purchased")
-    )
+    live = tables.subscriptions.where(~has_status(CANCELLED)).join(tables.tools, "tool_id")
     active = materialize(
         tables.seats.join(recent_use(tables.events, rule), SEAT_KEY)
         .join(live, "subscription_id")
         .select(*SEAT_KEY, "category")
     )
-    offers = (
-        live.join(active.groupBy("subscription_id").count(), "subscription_id", "left")
-        .withColumn("active_users", F.zeroifnull("count"))
-        .withColumn("capacity", F.greatest("seats_purchased", "active_users"))
-        .drop("count", "seats_purchased")
+    in_use = active.groupBy("subscription_id").count()
+    offers = live.join(in_use, "subscription_id", "left").select(
+        "subscription_id",
+        *TEAM_TOOL_KEY,
+        "category",
+        "monthly_cost",
+        F.zeroifnull("count").alias("active_users"),
+        F.greatest("seats_purchased", F.zeroifnull("count")).alias("capacity"),
     )
     demand = active.groupBy("category").agg(F.count_distinct("user_id").alias("demand"))
     chosen = materialize(_choose(join_summary(offers, demand, "category", "left"), close_calls))
@@ -149,7 +148,8 @@ def _choose(offers: DataFrame, close_calls: int) -> DataFrame:
 def _decide_close_calls(calls: pd.DataFrame) -> pd.DataFrame:
     """Cover what the kept ones among a category's close calls must, more cheaply if possible."""
     calls = calls.sort_values("subscription_id")
-    costs, capacities, keep = (calls[name].to_numpy() for name in ("monthly_cost", "capacity", "keep"))
+    costs, capacities = calls["monthly_cost"].to_numpy(), calls["capacity"].to_numpy()
+    keep = calls["keep"].to_numpy()
     need = max(int(capacities[keep].sum() - calls["spare"].iloc[0]), 0)
     bundle = need // MAX_SEAT_STEPS + 1
     better = cheapest_cover(costs, capacities // bundle, -(-need // bundle))

@@ -6,7 +6,16 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from seatsweep.analytics import consolidation, people, pooling, review, shortlist, spend, trends, waste
+from seatsweep.analytics import (
+    consolidation,
+    people,
+    pooling,
+    review,
+    shortlist,
+    spend,
+    trends,
+    waste,
+)
 from seatsweep.functions.dates import add_months, past_month_ends
 from seatsweep.operators.activity import seat_states, subscription_waste, tool_audiences
 from seatsweep.policy import SNAPSHOT_RULE, IdleRule
@@ -83,6 +92,15 @@ def review_queue(spark: SparkSession, data_dir: str, rule: IdleRule = SNAPSHOT_R
     return review.review_queue(open_tables(spark, data_dir), rule)
 
 
+def premature_flags(
+    spark: SparkSession, data_dir: str, rule: IdleRule = SNAPSHOT_RULE
+) -> DataFrame:
+    """The flags that would not be raised if new seats were given time to be used."""
+    tables = open_tables(spark, data_dir)
+    states = seat_states(tables.seats, tables.events, rule)
+    return review.premature_flags(tables.subscriptions, states, rule)
+
+
 def renewals_due(spark: SparkSession, data_dir: str, rule: IdleRule = SNAPSHOT_RULE) -> DataFrame:
     """What renews in the next 30 days, while there is still time to shrink it."""
     tables = open_tables(spark, data_dir)
@@ -109,6 +127,15 @@ def dormant_users(spark: SparkSession, data_dir: str, rule: IdleRule = SNAPSHOT_
     return people.dormant_users(open_tables(spark, data_dir), rule)
 
 
+def redundant_seats(
+    spark: SparkSession, data_dir: str, rule: IdleRule = SNAPSHOT_RULE
+) -> DataFrame:
+    """Seats that pay a second time for a tool their holder already has."""
+    tables = open_tables(spark, data_dir)
+    states = seat_states(tables.seats, tables.events, rule)
+    return people.redundant_seats(tables.subscriptions, states)
+
+
 def reassign_idle_seats(
     spark: SparkSession, data_dir: str, rule: IdleRule = SNAPSHOT_RULE
 ) -> DataFrame:

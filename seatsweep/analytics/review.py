@@ -10,7 +10,16 @@ from pyspark.sql import functions as F
 from seatsweep.functions.frames import all_that_apply
 from seatsweep.operators import activity, lifecycle
 from seatsweep.operators.overlaps import OVERLAP_GROUP
-from seatsweep.policy import ACTIVE, CANCELLED, KNOWN_STATUSES, UNDER_REVIEW, IdleRule, has_status
+from seatsweep.policy import (
+    ACTIVE,
+    CANCELLED,
+    KNOWN_STATUSES,
+    UNDER_REVIEW,
+    IdleRule,
+    deserves_review,
+    has_status,
+    mostly_idle,
+)
 from seatsweep.schema import SEAT_KEY
 from seatsweep.sources.tables import Tables
 
@@ -51,6 +60,27 @@ def review_queue(tables: Tables, rule: IdleRule) -> DataFrame:
     )
 
 
+def premature_flags(subscriptions: DataFrame, states: DataFrame, rule: IdleRule) -> DataFrame:
+    """Subscriptions that the audit flags only because of seats too new to have been used.
+
+    ``states`` is `activity.seat_states`. The audit gives no grace period, so a rollout can look
+    like waste. Here idle seats assigned after the cutoff are left out, and the rule applied again.
+    """
+    is_idle, is_new = ~F.col("in_use"), F.col("assigned_at") > rule.cutoff
+    counts = states.groupBy("subscription_id").agg(
+        F.count("*").alias("total_seats"),
+        F.count_if(is_idle).alias("idle_seats"),
+        F.count_if(is_idle & is_new).alias("new_idle_seats"),
+    )
+    return (
+        counts.join(subscriptions, "subscription_id")
+        .withColumn("settled_seats", F.col("total_seats") - F.col("new_idle_seats"))
+        .withColumn("settled_idle", F.col("idle_seats") - F.col("new_idle_seats"))
+        .where(deserves_review() & ~mostly_idle("settled_idle", "settled_seats"))
+        .select(*counts.columns, "team_id", "monthly_cost")
+    )
+
+
 def renewals_due(
     waste: DataFrame, tools: DataFrame, as_of: date, notice_days: int = RENEWAL_NOTICE_DAYS
 ) -> DataFrame:

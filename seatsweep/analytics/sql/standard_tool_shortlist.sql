@@ -7,7 +7,8 @@ WITH RECURSIVE toolkits AS (
 picks(category, picked, new_users, covered_users, category_users) AS (
     SELECT category, []::BIGINT[], 0::BIGINT, 0::BIGINT, count(*) FROM toolkits GROUP BY category
     UNION ALL
-    SELECT category, list_append(picked, tool_id), count(*), covered_users + count(*), category_users
+    SELECT category, list_append(picked, tool_id),
+           count(*), covered_users + count(*), category_users
     FROM (
         SELECT picks.*, unnest(toolkit) AS tool_id
         FROM picks JOIN toolkits USING (category)

@@ -42,9 +42,10 @@ def backfill_nightly_flags(
             F.inline(F.array(_step(in_use_from, idle_seats=-1), _step(idle_from, idle_seats=1))),
         )
     )
-    assigned = seats.withColumns({"total_seats": F.lit(1), "idle_seats": F.lit(1)})
+    counts = ["total_seats", "idle_seats"]
+    assigned = seats.withColumns(dict.fromkeys(counts, F.lit(1)))
     return (
-        _levels(stack([assigned, use]), "subscription_id", ["total_seats", "idle_seats"], rule.as_of)
+        _levels(stack([assigned, use]), "subscription_id", counts, rule.as_of)
         .where(mostly_idle())
         .groupBy("subscription_id")
         .agg(
@@ -127,9 +128,10 @@ def rolling_active_users(
         _step(F.least(F.date_add("day", length), "next_day"), **{**none, count: -1})
         for count, length in lengths.items()
     ]
+    changes = days.select("tool_id", F.inline(F.array(*steps)))
     report_dates = F.sequence(F.greatest("day", F.lit(first_day)), "last_day")
     return (
-        _levels(days.select("tool_id", F.inline(F.array(*steps))), "tool_id", [*lengths], rule.as_of)
+        _levels(changes, "tool_id", list(lengths), rule.as_of)
         .where((F.col("users_window") > 0) & (F.col("last_day") >= first_day))
         .select("tool_id", F.explode(report_dates).alias("report_date"), *lengths)
     )
@@ -208,5 +210,6 @@ def _levels(steps: DataFrame, key: str, counts: Sequence[str], until: date) -> D
         steps.where(F.col("day") <= until)
         .groupBy(key, "day")
         .agg(*(F.sum(count).alias(count) for count in counts))
-        .withColumns({"last_day": last_day, **{count: F.sum(count).over(by_day) for count in counts}})
+        .withColumns({count: F.sum(count).over(by_day) for count in counts})
+        .withColumn("last_day", last_day)
     )

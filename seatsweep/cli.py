@@ -192,6 +192,13 @@ def compact(store: Store, table: str) -> None:
     store.compact(table)
 
 
+@command
+def unused_folders(store: Store) -> None:
+    """List the store's folders that only older versions or stopped jobs have used."""
+    for folder in store.unused_folders():
+        print(folder)
+
+
 @command
 def dump(source: Tables, folder: str) -> None:
     """Write the six tables as CSV."""
@@ -257,8 +264,9 @@ def _parser() -> argparse.ArgumentParser:
 
 def _add_argument(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     if parameter.name == "rule":
-        today = utc_now().date()
-        parser.add_argument("--as-of", type=date.fromisoformat, default=today, help="default: today")
+        parser.add_argument(
+            "--as-of", type=date.fromisoformat, default=utc_now().date(), help="default: today"
+        )
         parser.add_argument(
             "--idle-days", type=int, default=DEFAULT_IDLE_DAYS, help="default: %(default)s"
         )

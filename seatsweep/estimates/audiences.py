@@ -17,8 +17,9 @@ PERIODS = ("MONTH", "QUARTER", "YEAR")
 
 def monthly_user_sketches(events: DataFrame, subscriptions: DataFrame) -> DataFrame:
     """One HyperLogLog ``sketch`` of users per tool and ``month_start``."""
+    month = F.trunc("event_date", "month").alias("month_start")
     return (
-        events.select("subscription_id", "user_id", F.trunc("event_date", "month").alias("month_start"))
+        events.select("subscription_id", "user_id", month)
         .distinct()
         .join(subscriptions, "subscription_id")
         .groupBy("tool_id", "month_start")
@@ -29,8 +30,8 @@ def monthly_user_sketches(events: DataFrame, subscriptions: DataFrame) -> DataFr
 def active_users_by_period(sketches: DataFrame) -> DataFrame:
     """Estimated users per tool and month, quarter and year, from the monthly sketches alone."""
     periods = [
-        F.struct(F.lit(period).alias("period"), F.trunc("month_start", period).alias("period_start"))
-        for period in PERIODS
+        F.struct(F.lit(unit).alias("period"), F.trunc("month_start", unit).alias("period_start"))
+        for unit in PERIODS
     ]
     return (
         sketches.select("tool_id", "sketch", F.inline(F.array(*periods)))

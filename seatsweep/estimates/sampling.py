@@ -33,7 +33,8 @@ def sampled_waste_estimate(
         ]
     )
     price = F.col("monthly_cost").cast("double") / F.col("seats_purchased")
-    loss, squared_loss = (F.zeroifnull(F.sum(F.col("idle_seats") * x)) for x in (price, price * price))
+    loss = F.zeroifnull(F.sum(F.col("idle_seats") * price))
+    squared_loss = F.zeroifnull(F.sum(F.col("idle_seats") * price * price))
     return counts.join(tables.subscriptions.where("seats_purchased <> 0"), "subscription_id").agg(
         F.zeroifnull(F.sum("total_seats")).alias("total_seats"),
         F.zeroifnull(F.sum("sampled_seats")).alias("sampled_seats"),

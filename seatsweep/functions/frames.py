@@ -75,4 +75,5 @@ def catalog_pairs(rows: DataFrame, within: Sequence[str], lower: str) -> DataFra
     def side(suffix: str) -> DataFrame:
         return rows.toDF(*(name if name in within else name + suffix for name in rows.columns))
 
-    return side("_a").join(side("_b"), list(within)).where(F.col(f"{lower}_a") < F.col(f"{lower}_b"))
+    is_ordered = F.col(f"{lower}_a") < F.col(f"{lower}_b")
+    return side("_a").join(side("_b"), list(within)).where(is_ordered)

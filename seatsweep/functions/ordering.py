@@ -144,11 +144,14 @@ def in_order(rows: DataFrame, by: Sequence[Column | str], within: Sequence[str]
     return Ordered(sliced, tuple(within), sliced.rdd.getNumPartitions())
 
 
-def number_rows(rows: DataFrame, name: str, by: Sequence[Column | str], start: int = 1) -> DataFrame:
+def number_rows(
+    rows: DataFrame, name: str, by: Sequence[Column | str], start: int = 1
+) -> DataFrame:
     """Add ``name``, counting all rows from ``start`` without gaps. The result stays in order."""
     ordered = in_order(rows, by)
     sizes = dict(ordered.sliced.groupBy(_SLICE).count().collect()) if ordered.slices > 1 else {}
     firsts = accumulate((sizes.get(index, 0) for index in range(ordered.slices)), initial=start)
-    first_of_slice = F.lit(list(firsts)).cast("array<bigint>")[F.col(_SLICE)]
-    number = first_of_slice + F.col(_POSITION).bitwiseAND(_INDEX_MASK)
+    # One text literal stays cheap to build when there are tens of thousands of slices.
+    first_numbers = F.split(F.lit(",".join(map(str, firsts))), ",").cast("array<bigint>")
+    number = first_numbers[F.col(_SLICE)] + F.col(_POSITION).bitwiseAND(_INDEX_MASK)
     return ordered.sliced.withColumn(name, number).drop(_SLICE, _POSITION)

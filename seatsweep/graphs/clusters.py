@@ -29,7 +29,8 @@ def sharing_links(tables: Tables) -> DataFrame:
 
     Subscriptions with holders from more than half of all teams are company-wide and link no one.
     """
-    holders = tables.seats.join(tables.users, "user_id").select("subscription_id", "team_id").distinct()
+    seats = tables.seats.join(tables.users, "user_id")
+    holders = seats.select("subscription_id", "team_id").distinct()
     payers = (
         holders.groupBy("subscription_id")
         .count()

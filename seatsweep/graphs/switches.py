@@ -20,7 +20,7 @@ TOLERANCE = 1e-14
 
 
 def tool_switches(events: DataFrame, subscriptions: DataFrame, tools: DataFrame) -> DataFrame:
-    """How many ``users`` last used the tool ``source`` before they first used its rival ``target``."""
+    """How many ``users`` last used a tool ``source`` before first using its rival ``target``."""
     spans = (
         events.groupBy(SEAT_KEY)
         .agg(F.min("event_date").alias("first"), F.max("event_date").alias("last"))

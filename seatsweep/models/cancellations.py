@@ -22,6 +22,7 @@ def predict_cancellations(waste: DataFrame, changes: DataFrame, folds: int = FOL
     subscriptions are dealt into folds, and each fold is scored by a model fitted on the others,
     so every risk is a held-out one.
     """
+    live = waste.where(~has_status(CANCELLED))
     decided = changes.where(has_status(CANCELLED)).select(TEAM_TOOL_KEY).distinct()
     idle_share = F.coalesce(F.try_divide("idle_seats", "total_seats"), F.lit(1.0))
     features = feature_array(
@@ -32,7 +33,7 @@ def predict_cancellations(waste: DataFrame, changes: DataFrame, folds: int = FOL
         F.log1p("total_seats"),
     )
     examples = materialize(
-        mark_matches(waste.where(~has_status(CANCELLED)), decided, TEAM_TOOL_KEY, "cancelled").select(
+        mark_matches(live, decided, TEAM_TOOL_KEY, "cancelled").select(
             "subscription_id",
             idle_share.alias("idle_share"),
             "cancelled",

@@ -28,11 +28,15 @@ log = logging.getLogger(__name__)
 
 
 def predict_idle_seats(
-    spark: SparkSession, data_dir: str, rule: IdleRule = SNAPSHOT_RULE, model_path: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    rule: IdleRule = SNAPSHOT_RULE,
+    model_path: str | None = None,
 ) -> DataFrame:
     """Each used seat's risk of going idle as it looked two months ago, and whether it did."""
-    tables, path = open_tables(spark, data_dir), model_path or scratch_folder(spark, "idle-model")
-    return usage_outlook.predict_idle_seats(tables.seats, tables.events, Outlook.backtest(rule), path)
+    tables, outlook = open_tables(spark, data_dir), Outlook.backtest(rule)
+    path = model_path or scratch_folder(spark, "idle-model")
+    return usage_outlook.predict_idle_seats(tables.seats, tables.events, outlook, path)
 
 
 def forecast_seat_demand(

@@ -28,13 +28,14 @@ def segment_users(
     users = materialize(held.join(activity, "user_id", "left").fillna(0, ["event_count"]))
 
     point = array_to_vector(F.array(*map(F.log1p, TRAITS)))
-    points = materialize(users.groupBy(TRAITS).count().orderBy(TRAITS).withColumn("features", point))
+    points = materialize(users.groupBy(TRAITS).count().orderBy(TRAITS))
     if points.isEmpty():
         return users.withColumn("segment", F.lit(0))
     learner = KMeans(
         k=segments, weightCol="count", predictionCol="segment", seed=seed, maxIter=100, tol=5e-3
     )
-    return learner.fit(points).transform(users.withColumn("features", point)).drop("features")
+    model = learner.fit(points.withColumn("features", point))
+    return model.transform(users.withColumn("features", point)).drop("features")
 
 
 def describe_segments(users: DataFrame) -> DataFrame:

@@ -50,7 +50,7 @@ def risk_quality(scored: DataFrame, risk: str, outcome: str) -> DataFrame:
 
     The area under the ROC curve comes from a histogram of fixed size, not from sorting all rows.
     """
-    hits, misses = F.col("hits"), F.col("misses")
+    hits, misses, outranked = F.col("hits"), F.col("misses"), F.col("outranked")
     return (
         scored.groupBy(F.floor(F.col(risk) * _RISK_LEVELS).alias("level"))
         .agg(
@@ -61,7 +61,7 @@ def risk_quality(scored: DataFrame, risk: str, outcome: str) -> DataFrame:
         .withColumn("outranked", F.sum(misses).over(Window.orderBy("level")) - misses / 2)
         .agg(
             F.zeroifnull(F.sum(hits + misses)).cast("bigint").alias("rows"),
-            F.try_divide(F.sum(hits * F.col("outranked")), F.sum(hits) * F.sum(misses)).alias("auc"),
+            F.try_divide(F.sum(hits * outranked), F.sum(hits) * F.sum(misses)).alias("auc"),
             F.try_divide(F.sum("risk"), F.sum(hits + misses)).alias("mean_risk"),
             F.try_divide(F.sum(hits), F.sum(hits + misses)).alias("observed_share"),
         )

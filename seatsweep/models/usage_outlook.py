@@ -109,7 +109,8 @@ def predict_idle_seats(
     if model is not None:
         model.save(model_path)
         model = LogisticRegressionModel.load(model_path)
-    return with_risk(examples.where("is_current"), model, "idle_risk").drop("is_current", "features")
+    scored = with_risk(examples.where("is_current"), model, "idle_risk")
+    return scored.drop("is_current", "features")
 
 
 def forecast_seat_demand(events: DataFrame, outlook: Outlook) -> DataFrame:
@@ -157,7 +158,8 @@ def forecast_errors(forecast: DataFrame) -> DataFrame:
         return F.avg((F.log1p(estimate) - F.log1p("actual_users")) ** 2)
 
     return forecast.agg(
-        error("forecast_users").alias("forecast_error"), error("recent_users").alias("no_change_error")
+        error("forecast_users").alias("forecast_error"),
+        error("recent_users").alias("no_change_error"),
     )
 
 

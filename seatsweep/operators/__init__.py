@@ -1 +1 @@
-"""The audit's own logic as functions from DataFrames to DataFrames. Nothing here changes a table."""
+"""The audit's logic as functions from DataFrames to DataFrames. Nothing here changes a table."""

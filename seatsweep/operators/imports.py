@@ -32,7 +32,7 @@ LOADED = "LOADED"
 
 
 def defaulted_values(batch: DataFrame, loaded_at: datetime) -> DataFrame:
-    """For each raw row and column with a default: the text it ends up with, and whether by default."""
+    """Per raw row and column with a default: its final text, and whether that is the default."""
 
     def outcomes(table: Table) -> Column:
         return F.array(
@@ -87,7 +87,7 @@ def with_incoming_keys(stored: Mapping[str, DataFrame], batch: DataFrame) -> dic
 
     def combined(table: Table) -> DataFrame:
         keys = [field.name for field in key_fields[table.name]]
-        return stack([stored[table.name].select(keys), incoming.where(_targets(table)).select(keys)])
+        return stack([stored[table.name], incoming.where(_targets(table))]).select(keys)
 
     return {name: combined(STORED_TABLES[name]) for name in stored}
 
@@ -122,7 +122,7 @@ def admit_batch(
 
 
 def _typed(batch: DataFrame, loaded_at: datetime) -> DataFrame:
-    """The batch with the typed columns of all tables, and an ``outcome`` for rows faulty as such."""
+    """The batch with all tables' columns typed. Rows faulty in themselves get an ``outcome``."""
     fields = {field.name: field for table in STORED_TABLES.values() for field in table.fields}
     faults = F.col("faults")
     outcome = first_that_applies({MALFORMED: faults.isNull(), BAD_COLUMN: F.size(faults) > 0})

@@ -8,7 +8,7 @@ from datetime import datetime, timezone
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seatsweep.functions.frames import bit_mask, first_that_applies, stack
+from seatsweep.functions.frames import bit_mask, first_that_applies, mark_matches, stack
 from seatsweep.functions.ordering import number_rows
 from seatsweep.functions.text import parse_as
 from seatsweep.schema import EVENTS, LOAD_TIME, STORED_TABLES, TEXT, Field, Table
@@ -69,6 +69,21 @@ def broken_columns(rules: Mapping[str, Column]) -> Column:
     return F.filter(verdicts, lambda verdict: verdict["rule"].isNotNull())
 
 
+def screen(
+    rows: DataFrame, parents: Mapping[str, DataFrame], faults: Mapping[str, Column]
+) -> DataFrame:
+    """Add the first ``reason`` to refuse each raw row, which is null for a sound one.
+
+    ``parents`` gives the table that each id column must be found in: a ``user_id`` that isn't
+    makes an UNKNOWN_USER. After that come the ``faults``, by their labels.
+    """
+    marked, unknown = rows, {}
+    for column, parent in parents.items():
+        marked = mark_matches(marked, parent, [column], f"known_{column}")
+        unknown[f"UNKNOWN_{column.removesuffix('_id').upper()}"] = ~F.col(f"known_{column}")
+    return marked.select(*rows.columns, first_that_applies({**unknown, **faults}).alias("reason"))
+
+
 def check_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Count missing, over-long and ill-formed values by table, column and rule.
 
@@ -97,7 +112,7 @@ def failing_on_bad_columns(rows: DataFrame, table: Table) -> DataFrame:
 
 
 def check_unique(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The values of primary and unique keys that several rows hold. Keys with a null don't count."""
+    """The primary and unique keys that several rows hold. Keys with a null don't count."""
 
     def repeats(name: str, key: list[str]) -> DataFrame:
         holders = tables[name].dropna(subset=key)

@@ -146,8 +146,8 @@ def _offers(
 def _numbered(offers: DataFrame, last_ids: Mapping[Table, int]) -> DataFrame:
     """Give each new subscription its id and set a block of seat ids aside for it."""
     seats = F.col("seats_purchased")
-    ordered = in_order(offers, TEAM_TOOL_KEY).scan(place=position(), seats_so_far=running_sum(seats))
-    return ordered.rows.withColumns(
+    ordered = in_order(offers, TEAM_TOOL_KEY)
+    return ordered.scan(place=position(), seats_so_far=running_sum(seats)).rows.withColumns(
         {
             "subscription_id": F.col("place") + last_ids[SUBSCRIPTIONS],
             "first_seat_id": F.col("seats_so_far") - seats + last_ids[SEATS] + 1,

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seatsweep.functions.frames import first_that_applies, mark_matches, not_yet_in
+from seatsweep.functions.frames import not_yet_in
 from seatsweep.functions.text import parse_as
-from seatsweep.operators.integrity import assign_keys, largest_id
+from seatsweep.operators.integrity import assign_keys, largest_id, screen
 from seatsweep.schema import DATE, EVENTS, SEAT_KEY
 
 # Senders reuse ping ids, so two rows are the same ping only if all of these agree.
@@ -29,17 +29,11 @@ def dated_pings(feed: DataFrame) -> DataFrame:
 
 def screen_pings(feed: DataFrame, subscriptions: DataFrame, users: DataFrame) -> DataFrame:
     """The raw pings, unchanged, with the ``reason`` to refuse each: null for a valid one."""
-    marked = mark_matches(feed, subscriptions, ["subscription_id"], "known_subscription")
-    marked = mark_matches(marked, users, ["user_id"], "known_user")
-    reason = first_that_applies(
-        {
-            "UNKNOWN_SUBSCRIPTION": ~F.col("known_subscription"),
-            "UNKNOWN_USER": ~F.col("known_user"),
-            "BAD_DATE": ping_date().isNull(),
-            "TYPE_TOO_LONG": F.length("event_type") > EVENTS["event_type"].max_length,
-        }
-    )
-    return marked.select(*feed.columns, reason.alias("reason"))
+    faults = {
+        "BAD_DATE": ping_date().isNull(),
+        "TYPE_TOO_LONG": F.length("event_type") > EVENTS["event_type"].max_length,
+    }
+    return screen(feed, {"subscription_id": subscriptions, "user_id": users}, faults)
 
 
 def distinct_pings(screened: DataFrame) -> DataFrame:

@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seatsweep.functions.dates import utc_date
-from seatsweep.functions.frames import first_that_applies, mark_matches, stack
+from seatsweep.functions.frames import mark_matches, stack
 from seatsweep.functions.ordering import in_order, previous_value, running_sum
-from seatsweep.operators.integrity import assign_keys
+from seatsweep.operators.integrity import assign_keys, screen
 from seatsweep.schema import SEAT_KEY, SEATS
 
 ASSIGN = "ASSIGN"
@@ -24,18 +24,12 @@ def is_change(change_type: str) -> Column:
     return F.col("change_type").eqNullSafe(change_type)
 
 
-def screen_seat_changes(changes: DataFrame, subscriptions: DataFrame, users: DataFrame) -> DataFrame:
+def screen_seat_changes(
+    changes: DataFrame, subscriptions: DataFrame, users: DataFrame
+) -> DataFrame:
     """Each change once, with the ``reason`` to refuse it: null for a valid one."""
-    marked = mark_matches(changes.distinct(), subscriptions, ["subscription_id"], "known_subscription")
-    marked = mark_matches(marked, users, ["user_id"], "known_user")
-    reason = first_that_applies(
-        {
-            "UNKNOWN_TYPE": ~(is_change(ASSIGN) | is_change(REMOVE)),
-            "UNKNOWN_SUBSCRIPTION": ~F.col("known_subscription"),
-            "UNKNOWN_USER": ~F.col("known_user"),
-        }
-    )
-    return marked.select(*changes.columns, reason.alias("reason"))
+    faults = {"UNKNOWN_TYPE": ~(is_change(ASSIGN) | is_change(REMOVE))}
+    return screen(changes.distinct(), {"subscription_id": subscriptions, "user_id": users}, faults)
 
 
 def effective_changes(seats: DataFrame, changes: DataFrame) -> DataFrame:
@@ -100,18 +94,11 @@ def screen_assignments(
             utc_date(F.min("changed_at")).alias("assigned_at"),
         )
     )
-    marked = mark_matches(requested, seats, SEAT_KEY, "seated")
-    marked = mark_matches(marked, subscriptions, ["subscription_id"], "known_subscription")
-    marked = mark_matches(marked, users, ["user_id"], "known_user")
-    reason = first_that_applies(
-        {
-            "UNKNOWN_SUBSCRIPTION": ~F.col("known_subscription"),
-            "UNKNOWN_USER": ~F.col("known_user"),
-            "ALREADY_SEATED": F.col("seated"),
-            "REPEATED_IN_BATCH": F.col("requests") > 1,
-        }
-    )
-    return marked.select(*requested.columns, reason.alias("reason"))
+    return screen(
+        mark_matches(requested, seats, SEAT_KEY, "seated"),
+        {"subscription_id": subscriptions, "user_id": users},
+        {"ALREADY_SEATED": F.col("seated"), "REPEATED_IN_BATCH": F.col("requests") > 1},
+    ).drop("seated")
 
 
 def batch_verdicts(assignments: DataFrame) -> DataFrame:

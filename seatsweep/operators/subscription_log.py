@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seatsweep.functions.dates import utc_date
-from seatsweep.functions.frames import first_that_applies, mark_matches, stack
+from seatsweep.functions.frames import stack
 from seatsweep.functions.ordering import in_order, next_value, position, previous_value
-from seatsweep.operators.integrity import assign_keys, largest_id
+from seatsweep.operators.integrity import assign_keys, largest_id, screen
 from seatsweep.operators.seat_log import CHANGE_ORDER
 from seatsweep.schema import INT, SUBSCRIPTIONS, TEAM_TOOL_KEY
 from seatsweep.scratch import materialize
@@ -38,7 +38,11 @@ def merge_changes(
     ``reason``. The log is first folded to one row per subscription, so a long run of edits costs
     the join nothing.
     """
-    screened = materialize(_screened(changes, teams, tools))
+    faults = {
+        "PLAN_NAME_TOO_LONG": F.length("plan_name") > SUBSCRIPTIONS["plan_name"].max_length,
+        "STATUS_TOO_LONG": F.length("status") > SUBSCRIPTIONS["status"].max_length,
+    }
+    screened = materialize(screen(changes.distinct(), {"team_id": teams, "tool_id": tools}, faults))
     valid = screened.where(F.col("reason").isNull())
     folded = valid.groupBy(TEAM_TOOL_KEY).agg(
         F.struct(*(latest_value(column).alias(column) for column in EDITABLE)).alias("edit"),
@@ -48,7 +52,9 @@ def merge_changes(
 
     is_new, has_cost = F.col("outcome") == INSERTED, F.col("monthly_cost").isNotNull()
     last_id = largest_id(subscriptions, "subscription_id")
-    inserted = assign_keys(merged.where(is_new & has_cost), "subscription_id", TEAM_TOOL_KEY, last_id)
+    inserted = assign_keys(
+        merged.where(is_new & has_cost), "subscription_id", TEAM_TOOL_KEY, after=last_id
+    )
     never_priced = valid.join(merged.where(~has_cost), TEAM_TOOL_KEY, "left_semi")
     refused = stack(
         [screened.dropna(subset=["reason"]), never_priced.withColumn("reason", F.lit("NO_COST"))]
@@ -87,20 +93,6 @@ def subscription_history(subscriptions: DataFrame, changes: DataFrame) -> DataFr
     )
 
 
-def _screened(changes: DataFrame, teams: DataFrame, tools: DataFrame) -> DataFrame:
-    marked = mark_matches(changes.distinct(), teams, ["team_id"], "known_team")
-    marked = mark_matches(marked, tools, ["tool_id"], "known_tool")
-    reason = first_that_applies(
-        {
-            "UNKNOWN_TEAM": ~F.col("known_team"),
-            "UNKNOWN_TOOL": ~F.col("known_tool"),
-            "PLAN_NAME_TOO_LONG": F.length("plan_name") > SUBSCRIPTIONS["plan_name"].max_length,
-            "STATUS_TOO_LONG": F.length("status") > SUBSCRIPTIONS["status"].max_length,
-        }
-    )
-    return marked.select(*changes.columns, reason.alias("reason"))
-
-
 def _edited(paired: DataFrame) -> DataFrame:
     """Apply each ``edit`` to its stored row, or to the table's defaults where there is none."""
     values = {

@@ -28,7 +28,7 @@ from seatsweep.sources.store import Store, open_tables, scratch_store, working_c
 
 
 def audit_run(spark: SparkSession, data_dir: str, rule: IdleRule = SNAPSHOT_RULE) -> DataFrame:
-    """Load a store, report on it, flag its wasteful subscriptions, and give the headline figures."""
+    """Load a store, report on it, flag wasteful subscriptions, and give the headline figures."""
     record = audit.run_audit(scratch_store(spark), rule, source=open_tables(spark, data_dir))
     return record.drop("run_no", "as_of", "idle_days")
 

@@ -13,10 +13,11 @@ class Folder:
     """A folder reached through Hadoop's file system interface. It need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.path = path.rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        self.location = self._hadoop_path(self.path)
-        self.file_system = self.location.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        given = self._hadoop_path(str(path))
+        self.file_system = given.getFileSystem(spark._jsc.hadoopConfiguration())
+        self.location = self.file_system.makeQualified(given)
+        self.path: str = self.location.toString()
 
     def __contains__(self, name: str) -> bool:
         return self.file_system.exists(self._child(name))
@@ -37,7 +38,8 @@ class Folder:
         with closing(self.file_system.create(draft, False)) as stream:
             stream.write(text.encode())
         if name in self or not self.file_system.rename(draft, self._child(name)):
-            raise FileExistsError(f"{self.path}/{name}")
+            failure = FileExistsError if name in self else OSError
+            raise failure(f"Could not publish {self.path}/{name}")
 
     def _child(self, name: str) -> JavaObject:
         return self._hadoop_path(f"{self.path}/{name}")

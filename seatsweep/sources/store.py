@@ -7,8 +7,8 @@ folders make up each table::
     <root>/<table>/<random name>/part-*.parquet
     <root>/_versions/<number>.json
 
-A stopped job leaves only folders that no version lists. Nothing is overwritten or deleted. A
-store has one writing process at a time; a writer whose view is out of date is refused.
+A stopped job leaves only folders that no version lists. Nothing is overwritten or deleted. Jobs
+that write different tables may share a store; of two that write the same, the later is refused.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from threading import Lock
 from typing import Any
 
@@ -32,7 +32,7 @@ from seatsweep.sources.tables import DELETED, REVISION, ParquetTables, TableFile
 
 
 class StaleStoreError(RuntimeError):
-    """Another writer has committed since this store was opened."""
+    """Another writer has changed what this one was about to change."""
 
 
 @dataclass(frozen=True)
@@ -63,34 +63,74 @@ class Upsert:
 Change = Replace | Append | Upsert
 
 
+@dataclass(frozen=True)
+class _Version:
+    """The content of one version file. Folders inside the store are kept relative to its root."""
+
+    number: int = 0
+    tables: Mapping[str, TableFiles] = field(default_factory=dict)
+    marks: Mapping[str, Any] = field(default_factory=dict)
+
+    def to_json(self, root: str) -> str:
+        def relative(folder: str) -> str:
+            return "." + folder.removeprefix(root) if folder.startswith(f"{root}/") else folder
+
+        tables = {
+            name: {
+                "schema": files.schema.jsonValue(),
+                "folders": [relative(folder) for folder in files.folders],
+                "key": files.key,
+            }
+            for name, files in self.tables.items()
+        }
+        return json.dumps({"number": self.number, "tables": tables, "marks": self.marks})
+
+    @classmethod
+    def from_json(cls, text: str, root: str) -> _Version:
+        def absolute(folder: str) -> str:
+            return root + folder.removeprefix(".") if folder.startswith("./") else folder
+
+        content = json.loads(text)
+        tables = {
+            name: TableFiles(
+                StructType.fromJson(entry["schema"]),
+                tuple(map(absolute, entry["folders"])),
+                tuple(entry["key"]),
+            )
+            for name, entry in content["tables"].items()
+        }
+        return cls(content["number"], tables, content["marks"])
+
+
 class Store(Tables):
-    """The latest version of the store at ``root``, which is empty if nothing is there yet."""
+    """The store at ``root`` as of its opening or its own last commit. It starts out empty."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
         self._versions = Folder(spark, f"{self.root}/_versions")
         self._committing = Lock()
-        self._tables: dict[str, TableFiles] = {}
-        self._marks: dict[str, Any] = {}
-        self.version = self._latest_version()
-        if self.version:
-            self._tables, self._marks = _decode(self._versions.read_text(f"{self.version}.json"))
+        self._current = self._latest()
 
     def __contains__(self, name: str) -> bool:
-        return name in self._tables
+        return name in self._current.tables
+
+    @property
+    def version(self) -> int:
+        """The number of commits that led to this state."""
+        return self._current.number
 
     def files(self, name: str) -> TableFiles:
         if name not in self:
             raise KeyError(f"The store at {self.root} has no table {name!r}")
-        return self._tables[name]
+        return self._current.tables[name]
 
     def read_or_empty(self, name: str, like: DataFrame) -> DataFrame:
         """A table that its first append creates: until then, no rows in the shape of ``like``."""
-        return self._tables.get(name, TableFiles(like.schema)).read(self.spark)
+        return self._current.tables.get(name, TableFiles(like.schema)).read(self.spark)
 
     def mark(self, name: str, default: Any = None) -> Any:
         """A note of progress that a job committed together with its changes."""
-        return self._marks.get(name, default)
+        return self._current.marks.get(name, default)
 
     def stage(self, name: str, rows: DataFrame, folder_per: str | None = None) -> TableFiles:
         """Write rows for a later commit. Readers of the store don't see them until then.
@@ -109,44 +149,73 @@ class Store(Tables):
     def commit(self, changes: Mapping[str, Change], marks: Mapping[str, Any] | None = None) -> None:
         """Write the changes side by side, then publish them and the marks as one new version."""
         with self._committing:
-            version = self.version + 1
-            tables = self._tables | map_concurrently(
-                self.spark, lambda name: self._changed(name, changes[name], version), changes
+            tables = map_concurrently(
+                self.spark, lambda name: self._changed(name, changes[name]), changes
             )
-            all_marks = {**self._marks, **(marks or {})}
-            try:
-                self._versions.publish_text(f"{version}.json", _encode(tables, all_marks))
-            except FileExistsError as taken:
-                raise StaleStoreError(f"{self.root} changed; open it again and retry") from taken
-            self._tables, self._marks, self.version = tables, all_marks, version
+            self._publish(tables, marks or {})
 
     def compact(self, name: str) -> None:
         """Rewrite a table that many appends or upserts have scattered into a single folder."""
         self.commit({name: Replace(self.read(name))})
 
-    def _changed(self, name: str, change: Change, version: int) -> TableFiles:
+    def unused_folders(self) -> list[str]:
+        """The data folders that this version doesn't need, which may go while no job is running."""
+        in_use = {
+            folder.partition("/part=")[0]
+            for files in self._current.tables.values()
+            for folder in files.folders
+        }
+        written = (
+            f"{self.root}/{table}/{folder}"
+            for table in Folder(self.spark, self.root).matching("[!_]*")
+            for folder in Folder(self.spark, f"{self.root}/{table}").matching("[0-9a-f]" * 32)
+        )
+        return [folder for folder in written if folder not in in_use]
+
+    def _changed(self, name: str, change: Change) -> TableFiles:
         rows, key = change.rows, ()
         if isinstance(change, Upsert):
-            rows, key = rows.withColumn(REVISION, F.lit(version).cast("bigint")), tuple(change.key)
+            revision = F.lit(self.version + 1).cast("bigint")
+            rows, key = rows.withColumn(REVISION, revision), tuple(change.key)
         written = rows if isinstance(rows, TableFiles) else self.stage(name, rows)
         if isinstance(change, Replace):
             return written
-        before = self._tables.get(name, TableFiles(written.schema))
+        before = self._current.tables.get(name, TableFiles(written.schema))
         if _column_types(before) != _column_types(written):
             raise ValueError(
                 f"{name} holds {before.schema.simpleString()}, not {written.schema.simpleString()}"
             )
         return TableFiles(before.schema, before.folders + written.folders, key or before.key)
 
-    def _latest_version(self) -> int:
+    def _publish(self, tables: Mapping[str, TableFiles], marks: Mapping[str, Any]) -> None:
+        """Add a version on top of the latest, unless others have changed these tables or marks."""
+
+        def affected(version: _Version) -> tuple[list, list]:
+            return [*map(version.tables.get, tables)], [*map(version.marks.get, marks)]
+
+        base = self._current
+        while affected(base) == affected(self._current):
+            new = _Version(base.number + 1, {**base.tables, **tables}, {**base.marks, **marks})
+            try:
+                self._versions.publish_text(f"{new.number}.json", new.to_json(self.root))
+            except FileExistsError:
+                base = self._latest()
+            else:
+                self._current = new
+                return
+        raise StaleStoreError(f"{self.root} has changed; open it again and repeat the job")
+
+    def _latest(self) -> _Version:
         # Versions have no gaps, so a doubling search finds the last without listing them all.
-        version, step = 0, 1
+        number, step = 0, 1
         while step:
-            if f"{version + step}.json" in self._versions:
-                version, step = version + step, step * 2
+            if f"{number + step}.json" in self._versions:
+                number, step = number + step, step * 2
             else:
                 step //= 2
-        return version
+        if number == 0:
+            return _Version()
+        return _Version.from_json(self._versions.read_text(f"{number}.json"), self.root)
 
 
 def open_tables(spark: SparkSession, path: str) -> Tables:
@@ -171,23 +240,4 @@ def working_copy(source: Tables) -> Store:
 
 
 def _column_types(files: TableFiles) -> dict[str, str]:
-    return {field.name: field.dataType.simpleString() for field in files.schema}
-
-
-def _encode(tables: Mapping[str, TableFiles], marks: Mapping[str, Any]) -> str:
-    listed = {
-        name: {"schema": files.schema.jsonValue(), "folders": files.folders, "key": files.key}
-        for name, files in tables.items()
-    }
-    return json.dumps({"tables": listed, "marks": marks})
-
-
-def _decode(text: str) -> tuple[dict[str, TableFiles], dict[str, Any]]:
-    content = json.loads(text)
-    tables = {
-        name: TableFiles(
-            StructType.fromJson(entry["schema"]), tuple(entry["folders"]), tuple(entry["key"])
-        )
-        for name, entry in content["tables"].items()
-    }
-    return tables, content["marks"]
+    return {column.name: column.dataType.simpleString() for column in files.schema}

@@ -20,6 +20,7 @@ from seatsweep.schema import (
     TOOLS,
     USERS,
 )
+from seatsweep.sources.folders import Folder
 
 # Bookkeeping columns of upserted rows: the commit that wrote them, and whether they delete a key.
 REVISION = "_revision"
@@ -62,7 +63,7 @@ class Tables(ABC):
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
-        self.root = str(root).rstrip("/")
+        self.root = Folder(spark, root).path
 
     @abstractmethod
     def files(self, name: str) -> TableFiles:

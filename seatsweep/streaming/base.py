@@ -76,7 +76,7 @@ class StreamJob(ABC):
         return files.read(self.store.spark), files
 
     def stored_for(self, rows: DataFrame, name: str, key: Sequence[str]) -> DataFrame:
-        """What earlier batches appended to a table shaped like ``rows``, for the keys in ``rows``."""
+        """What earlier batches appended to a table shaped like ``rows``, for the same keys."""
         return sharing_key_with(self.store.read_or_empty(name, like=rows), rows, key)
 
     @property
@@ -93,8 +93,8 @@ class StreamJob(ABC):
             raise ValueError(f"{self.table} was begun for {self.store.mark(opened)}, not {rule}")
 
     def _commit(self, batch: DataFrame, number: int) -> None:
-        # Spark's state only moves on when the batch is computed in full, so that must happen even
-        # if the batch is a repeat, or if a join could do without it because its other side is empty.
+        # Spark's state only moves on when the batch is computed in full. So that must happen even
+        # if the batch is a repeat, or if it is joined to an empty table.
         if number <= self.store.mark(self._last_batch):
             batch.write.format("noop").mode("append").save()
             return

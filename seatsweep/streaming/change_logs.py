@@ -55,22 +55,25 @@ class LastSeatFlags(StreamJob):
         }
 
     def changes(self, batch: DataFrame) -> Mapping[str, Change]:
-        known, seats = self.store.read(self.opening_subscriptions), self.store.read(self.opening_seats)
+        known = self.store.read(self.opening_subscriptions)
         screened = seat_log.screen_seat_changes(batch, known, self.store.users)
-        valid, valid_files = self.write_now(self.log, screened.where(F.isnull("reason")).drop("reason"))
-        log = stack([self.stored_for(valid, self.log, _SUBSCRIPTION), valid])
+        new, new_files = self.write_now(self.log, screened.where(F.isnull("reason")).drop("reason"))
+
+        seats = self.store.read(self.opening_seats)
+        log = stack([self.stored_for(new, self.log, _SUBSCRIPTION), new])
         removals = materialize(
             seat_log.last_seat_removals(seats, seat_log.effective_changes(seats, log))
         )
-        touched = valid.select(_SUBSCRIPTION).distinct()
+        touched = new.select(_SUBSCRIPTION).distinct()
+        earlier_records = touched.withColumn(DELETED, F.lit(True))
         return {
-            self.table: Upsert(stack([removals, touched.withColumn(DELETED, F.lit(True))]), _SUBSCRIPTION),
+            self.table: Upsert(stack([removals, earlier_records]), _SUBSCRIPTION),
             SUBSCRIPTIONS.name: Upsert(self._new_statuses(removals, touched), _SUBSCRIPTION),
-            self.log: Append(valid_files),
+            self.log: Append(new_files),
         }
 
     def _new_statuses(self, removals: DataFrame, touched: DataFrame) -> DataFrame:
-        """The subscriptions that gained a record or lost their last, with the status that follows."""
+        """The subscriptions that gained a record or lost their last one, with their new status."""
         records = removals.withColumn("is_current", F.lit(True))
         if self.table in self.store:
             records = stack([records, self.store.read(self.table, only=touched)])

@@ -18,15 +18,16 @@ from seatsweep.streaming.base import StreamJob
 
 
 class UsageIngest(StreamJob):
-    """Stores every valid ping once, however much later it is sent again, and quarantines the rest."""
+    """Stores each valid ping once, however much later it is resent, and quarantines the rest."""
 
     inputs = ("usage_feed",)
     table = "usage_pings"
     quarantine = "rejected_usage_pings"
 
     def changes(self, batch: DataFrame) -> Mapping[str, Change]:
-        screened = materialize(pings.screen_pings(batch, self.store.subscriptions, self.store.users))
-        seen = self.result() if self.table in self.store else None
+        store = self.store
+        screened = materialize(pings.screen_pings(batch, store.subscriptions, store.users))
+        seen = self.result() if self.table in store else None
         return {
             self.table: Append(pings.new_pings(screened, seen).select(pings.PING_KEY)),
             self.quarantine: Append(screened.dropna(subset=["reason"])),

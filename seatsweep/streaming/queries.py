@@ -1,4 +1,4 @@
-"""The streaming jobs as named queries: each replays its recorded input and returns the final table."""
+"""The streaming jobs as named queries: each replays its input and returns the final table."""
 
 from __future__ import annotations
 

@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 from seatsweep import build_session
 from seatsweep.sources.store import Store, working_copy
 from seatsweep.sources.tables import ParquetTables, Tables
-from tests.builders import write_tables
+from tests.builders import Record, write_tables
 from tests.companies import edge_company, sample_company
 from tests.messy_company import messy_company
 
@@ -19,11 +19,12 @@ from tests.messy_company import messy_company
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     """A session in a time zone far from UTC, which no result may depend on."""
     # Test data is too small for the optimising JIT compiler to earn back its cost.
-    os.environ.setdefault("JAVA_TOOL_OPTIONS", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
+    java_options = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
     session = build_session(
         "local[*]",
         {
             "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": java_options,
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.session.timeZone": "America/Los_Angeles",
             "spark.sql.ui.retainedExecutions": "10",
@@ -59,9 +60,15 @@ def many_partitions(configure: Callable[[str, object], None]) -> None:
 
 
 @pytest.fixture(scope="session")
-def make_tables(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Callable[..., Tables]:
+def make_tables(
+    spark: SparkSession, tmp_path_factory: pytest.TempPathFactory
+) -> Callable[..., Tables]:
     """Write the given rows as a folder of tables and open it."""
-    return lambda **rows: ParquetTables(spark, write_tables(tmp_path_factory.mktemp("tables"), **rows))
+
+    def make(**rows: list[Record]) -> Tables:
+        return ParquetTables(spark, write_tables(tmp_path_factory.mktemp("tables"), **rows))
+
+    return make
 
 
 @pytest.fixture(scope="session")

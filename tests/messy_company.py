@@ -16,11 +16,13 @@ from typing import Any
 from seatsweep.schema import COST, DATE, ID, INT, STORED_TABLES, TEXT, TIME, Field
 from tests.builders import Record, days_ago, utc
 
-ODD_TEXT = ["", " ", " padded ", 'say "hi", ok', "two\nlines", "cr\r\nlf", "\\N", "100%s", "é😀", "#1"]
+ODD_TEXT = ["", " ", " padded ", 'say "hi", ok', "two\nlines", "cr\r\nlf", "\\N"]
+ODD_TEXT += ["100%s", "é😀", "#1"]
 STATUSES = ["ACTIVE"] * 12 + ["UNDER_REVIEW", "CANCELLED"] * 2 + ["ACTIVE ", "active", "Àctive", ""]
-CATEGORIES = ["chat"] * 4 + ["café", "café", "CAFE", "cafe ", "bøard", "board", "😀"]
+CATEGORIES = ["chat"] * 4 + ["café", "cafe\u0301", "CAFE", "cafe ", "bøard", "board", "😀"]
 COSTS = ["100.00", "100.00", "100.01", "0.05", "0.00", "-33.35", "1234.56", "99999999.99"]
 EVENT_TYPES = ["LOGIN", "LOGIN", "PING", "", "😀" * 20]
+START_DATES = ["2020-02-29", "2021-07-30", "2021-07-31", "2023-06-29", "2023-06-30", "2024-07-01"]
 # Days before the as-of date, many of them on or next to a threshold.
 AGES = [-200, -1, 0, 1, 13, 14, 15, 30, 31, 32, 33, 53, 54, 59, 60, 61, 62, 90, 91, 121, 122, 123]
 AGES += [150, 151, 180, 181, 182, 183, 241, 242, 274, 334, 335, 365, 366, 20_000]
@@ -51,13 +53,13 @@ class _Company:
         self.seated = [(company_wide, user_id) for user_id in self.user_ids] + [
             (subscription_id, user_id)
             for subscription_id, user_id in product(others, self.user_ids)
-            if self.chance(0.6 if self.team_of[user_id] == self.bought[subscription_id][0] else 0.003)
+            if self.chance(0.6 if self.is_colleague(subscription_id, user_id) else 0.003)
         ]
         self.unseated = self.random.sample(list(product(list(self.bought)[:20], self.user_ids)), 40)
 
     def tables(self) -> dict[str, list[Record]]:
         stored = self.stored_tables()
-        names = ["Red Team", "RedTeam", "red team", "Études", "Zed", "😀", "￿", "", "x" * 100]
+        names = ["Red Team", "RedTeam", "red team", "Études", "Zed", "😀", "\uffff", "", "x" * 100]
         names += ["x" * 101, None]
         tool_names = [tool["tool_name"] for tool in stored["tools"][:5]] + ["ombrivex chat", None]
         return {
@@ -89,8 +91,12 @@ class _Company:
         events = [(pair, self.pick(AGES)) for pair in self.with_hot_key(used, 900)]
         return {
             "teams": [
-                {"team_id": n, "team_name": self.pick(ODD_TEXT), "created_at": self.maybe(self.time())}
-                for n in self.team_ids
+                {
+                    "team_id": team_id,
+                    "team_name": self.pick(ODD_TEXT),
+                    "created_at": self.maybe(self.time()),
+                }
+                for team_id in self.team_ids
             ],
             "users": [
                 {"user_id": n, "team_id": team_id, "full_name": self.pick(ODD_TEXT), "email": email}
@@ -113,9 +119,7 @@ class _Company:
                     "plan_name": self.maybe(self.pick([*ODD_TEXT, "😀" * 100])),
                     "monthly_cost": self.pick(COSTS),
                     "seats_purchased": self.pick([-2, 0, 1, 2, 2, 3, 6, 7, 2**31 - 1]),
-                    "start_date": self.pick(["2020-02-29", "2023-06-29", "2023-06-30", "2024-07-01"])
-                    if self.chance(0.6)
-                    else self.pick(["2021-07-30", "2021-07-31", "2024-06-30"]),
+                    "start_date": self.pick(START_DATES),
                     "status": self.pick(STATUSES),
                 }
                 for subscription_id, (team_id, tool_id) in self.bought.items()
@@ -157,7 +161,8 @@ class _Company:
         }
 
     def edit(self, change_id: int) -> Record:
-        team_id, tool_id = self.pick([*self.team_ids[5:10], None]), self.pick([*self.tool_ids[6:], 7])
+        team_id = self.pick([*self.team_ids[5:10], None])
+        tool_id = self.pick([*self.tool_ids[6:], 7])
         if self.chance(1 / 3):
             team_id, tool_id = next(iter(self.bought.values()))
         return {
@@ -190,7 +195,7 @@ class _Company:
         broken = [None, "", "null", f"[{payload}]", payload[:-1], payload + "}", "{'a': 'b'}"]
         return {
             "row_id": row_id,
-            "target_table": table.name if self.chance(0.95) else self.pick([None, "TEAMS", "notes"]),
+            "target_table": table.name if self.chance(0.95) else self.pick([None, "TEAMS"]),
             **ids,
             "payload": payload if self.chance(0.93) else self.pick(broken),
         }
@@ -228,6 +233,9 @@ class _Company:
             copies += [{**row, "received_at": self.time()} for row in copies]
         return self.random.sample(rows + copies, len(rows) + len(copies))
 
+    def is_colleague(self, subscription_id: int, user_id: int) -> bool:
+        return self.team_of[user_id] == self.bought[subscription_id][0]
+
     def chance(self, share: float) -> bool:
         return self.random.random() < share
 

@@ -35,17 +35,23 @@ def test_the_cost_of_seats_is_exact_to_the_cent(spark, deals):
     assert [row[0] for row in rows.select(cost_of_seats(F.col("seats"))).collect()] == expected
 
 
-@pytest.mark.parametrize(
-    ("dtype", "accepted", "refused"),
-    [
-        (DATE, {"2024-02-29": date(2024, 2, 29)}, ["2023-02-29", "2024-2-9", "2024-02-29\n", "2024"]),
-        (TIME, {"2024-03-10 02:30:00": utc("2024-03-10 02:30")}, ["2024-03-10", "2024-03-10 2:30:00"]),
-        (INT, {"-2147483648": -(2**31), "007": 7}, ["2147483648", "+1", " 1", "1.0", "٣", ""]),
-        (COST, {"-1.005": "-1.01", "0." + "4" * 60: "0.44"}, ["99999999.995", "1e2", "5.", "9" * 60]),
-    ],
-)
-def test_only_the_exact_text_form_parses(spark, dtype, accepted, refused):
-    expected = accepted | dict.fromkeys(refused)
+ACCEPTED_TEXT = {
+    DATE: {"2024-02-29": date(2024, 2, 29)},
+    TIME: {"2024-03-10 02:30:00": utc("2024-03-10 02:30")},
+    INT: {"-2147483648": -(2**31), "007": 7},
+    COST: {"-1.005": "-1.01", "0." + "4" * 60: "0.44"},
+}
+REFUSED_TEXT = {
+    DATE: ["2023-02-29", "2024-2-9", "2024-02-29\n", "2024"],
+    TIME: ["2024-03-10", "2024-03-10 2:30:00"],
+    INT: ["2147483648", "+1", " 1", "1.0", "٣", ""],
+    COST: ["99999999.995", "1e2", "5.", "9" * 60],
+}
+
+
+@pytest.mark.parametrize("dtype", ACCEPTED_TEXT, ids=str)
+def test_only_the_exact_text_form_parses(spark, dtype):
+    expected = ACCEPTED_TEXT[dtype] | dict.fromkeys(REFUSED_TEXT[dtype])
     assert apply(spark, lambda text: parse_as(text, dtype), expected) == expected
 
 
@@ -53,7 +59,8 @@ def test_json_fields_keep_their_text(spark):
     expected = {
         ' {"a": null, "b": ""}\n': [("a", None), ("b", "")],
         '{"a": 12345678.50, "b": true}': [("a", "12345678.50"), ("b", "true")],
-        r'{"a": "x\": 1,", "b": {"c":2}, "d": 1e2}': [("a", 'x": 1,'), ("b", '{"c":2}'), ("d", "1e2")],
+        r'{"a": "x\": 1,", "b": 1e2}': [("a", 'x": 1,'), ("b", "1e2")],
+        '{"a": {"b":2}}': [("a", '{"b":2}')],
         "{}": [],
     }
     assert apply(spark, json_fields, expected) == expected
@@ -66,7 +73,7 @@ def test_anything_but_one_json_object_has_no_fields(spark):
 
 
 def test_loose_matching_ignores_case_and_accents_only(spark):
-    same, different = ["café", "café", "CAFE", "Çafè"], ["cafe ", "ca-fe", "cafø", "cafo"]
+    same, different = ["café", "cafe\u0301", "CAFE", "Çafè"], ["cafe ", "ca-fe", "cafø", "cafo"]
     forms = apply(spark, loose_form, same + different)
     assert len({forms[text] for text in same}) == 1
     assert len(set(forms.values())) == 1 + len(different)

@@ -19,8 +19,9 @@ def test_components_of_a_long_chain_a_hub_and_loners(spark):
     chain, star, pair, loners = sorted(ids[:400]), ids[400:690], ids[690:692], ids[692:]
     links = [*pairwise(chain), *((star[0], leaf) for leaf in star), pair, pair[::-1]]
     nodes = frame(spark, "id bigint", [(node,) for node in ids])
+    labelled = with_components(nodes, "id", frame(spark, "a bigint, b bigint", links))
     found = defaultdict(list)
-    for node, component in values(with_components(nodes, "id", frame(spark, "a long, b long", links))):
+    for node, component in values(labelled):
         found[component].append(node)
     expected = [chain, star, pair, *([loner] for loner in loners)]
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, expected))
@@ -32,7 +33,7 @@ def test_switch_rank_solves_the_pagerank_equations(spark, request, company):
     category = dict(sorted_values(tables.tools, "tool_id category"))
     tool_of = dict(values(tables.subscriptions, "subscription_id tool_id"))
     days = defaultdict(lambda: defaultdict(list))
-    for subscription_id, user_id, day in values(tables.events, "subscription_id user_id event_date"):
+    for _, subscription_id, user_id, day, _ in values(tables.events):
         days[user_id][tool_of[subscription_id]].append(day)
     switches = Counter(
         (a, b)

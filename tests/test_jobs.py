@@ -36,8 +36,11 @@ def test_a_restarted_audit_reports_the_state_before_its_own_flags(store):
 def test_a_later_audit_first_finishes_the_stopped_one(store):
     restarted = stop_after_flagging(store)
     audit.run_audit(restarted, IdleRule(date(2024, 8, 1)))
-    runs = sorted_values(restarted.read(audit.RUNS), "run_no as_of newly_flagged under_review_after")
-    assert runs == [(1, RULE.as_of, 3, 4), (2, date(2024, 8, 1), 1, 5)]
+    runs = restarted.read(audit.RUNS)
+    assert sorted_values(runs, "run_no as_of newly_flagged under_review_after") == [
+        (1, RULE.as_of, 3, 4),
+        (2, date(2024, 8, 1), 1, 5),
+    ]
 
 
 def test_flagging_stores_only_statuses_and_only_once(edge, store):
@@ -156,7 +159,8 @@ def test_onboarding_keeps_the_store_sound_and_happens_once(messy):
     assert len(refused) + new_users.count() == roster.distinct().count()
     assert set(refused) == {("INCOMPLETE",), ("NAME_TOO_LONG",), ("EMAIL_TAKEN",)}
     reasons = {row[0] for row in values(store.read(intake.REJECTED_PICKS), "reason")}
-    assert {"UNKNOWN_TEAM", "UNKNOWN_TOOL", "NO_PRICE", "REPEATED_PICK", "COST_TOO_LARGE"} <= reasons
+    expected = {"UNKNOWN_TEAM", "UNKNOWN_TOOL", "NO_PRICE", "REPEATED_PICK", "COST_TOO_LARGE"}
+    assert expected <= reasons
 
 
 def pings(make_tables, *rows):
@@ -179,7 +183,10 @@ def test_ingesting_remembers_folders_and_pings(make_tables, store, tmp_path):
         for _ in range(2):
             store = Store(store.spark, store.root)
             figures = usage.ingest_usage_files(store, str(tmp_path / "landing"))
-    assert sorted_values(figures) == [(date(2024, 7, 1), 2, 1, 1, 0), (date(2024, 7, 2), 2, 0, 1, 1)]
+    assert sorted_values(figures) == [
+        (date(2024, 7, 1), 2, 1, 1, 0),
+        (date(2024, 7, 2), 2, 0, 1, 1),
+    ]
     assert sorted_values(store.events.where("event_id > 11")) == [
         (12, 1, 4, date(2024, 7, 1), "LOGIN"),
         (13, 2, 3, date(2024, 7, 2), "LOGIN"),

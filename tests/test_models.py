@@ -51,7 +51,8 @@ def test_the_demand_forecast_beats_assuming_no_change(spark, medium):
         medium.root,
     )
     logs = np.log1p(result.drop("subscription_id").toPandas())
-    errors = [((logs[name] - logs.actual_users) ** 2).mean() for name in ("forecast_users", "recent_users")]
+    estimates = (logs.forecast_users, logs.recent_users)
+    errors = [((estimate - logs.actual_users) ** 2).mean() for estimate in estimates]
     assert errors[0] < 0.9 * errors[1] and (logs.forecast_users >= 0).all()
     assert values(store.read("demand_forecast_errors")) == [pytest.approx(tuple(errors))]
 
@@ -138,7 +139,8 @@ def test_suggestions_find_a_hidden_tool_more_often_than_popularity_does(spark):
 def test_every_flagged_seat_gets_at_most_one_rival_of_its_category(spark, messy):
     category = dict(values(messy.tools, "tool_id category"))
     result = queries.recommend_replacement_tools(spark, messy.root)
-    flagged = messy.seats.join(messy.subscriptions.where("status = 'UNDER_REVIEW'"), "subscription_id")
+    under_review = messy.subscriptions.where("status = 'UNDER_REVIEW'")
+    flagged = messy.seats.join(under_review, "subscription_id")
     rows = sorted_values(result, "subscription_id user_id tool_id recommended_tool_id")
     assert [row[:2] for row in rows] == sorted_values(flagged, "subscription_id user_id")
     suggestions = [row[2:] for row in rows if row[3] is not None]

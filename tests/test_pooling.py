@@ -46,8 +46,8 @@ def test_a_cheap_price_per_seat_doesnt_win_if_the_subscription_is_too_big(make_t
         subscription_seats=seats,
         usage_events=[{**seat, "event_date": "2024-06-01"} for seat in seats],
     )
-    plan = cheapest_consolidation_plan(tables, RULE)
-    assert sorted_values(plan.decisions, "subscription_id action users_moved_in monthly_saving") == [
+    decisions = cheapest_consolidation_plan(tables, RULE).decisions
+    assert sorted_values(decisions, "subscription_id action users_moved_in monthly_saving") == [
         (1, "CANCEL", 0, "100.00"),
         (2, "POOL", 2, "0.00"),
         (3, "CANCEL", 0, "20.00"),
@@ -55,7 +55,9 @@ def test_a_cheap_price_per_seat_doesnt_win_if_the_subscription_is_too_big(make_t
 
 
 @pytest.mark.usefixtures("many_partitions")
-@pytest.mark.parametrize(("company", "close_calls"), [("medium", 256), ("messy", 256), ("medium", 2)])
+@pytest.mark.parametrize(
+    ("company", "close_calls"), [("medium", 256), ("messy", 256), ("medium", 2)]
+)
 def test_every_active_user_keeps_a_tool_at_least_cost(request, company, close_calls):
     tables = request.getfixturevalue(company)
     plan = cheapest_consolidation_plan(tables, RULE, close_calls)

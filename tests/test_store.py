@@ -1,6 +1,7 @@
 """Commits are all or nothing, and nothing that was there before is ever touched."""
 
 from pathlib import Path
+from shutil import copytree, ignore_patterns
 from unittest.mock import Mock
 from urllib.parse import urlparse
 
@@ -24,8 +25,9 @@ def test_a_reopened_store_has_the_latest_tables_and_marks(spark, store):
 
 def test_a_failed_write_changes_no_table(spark, store):
     failing = store.seats.withColumn("user_id", F.raise_error("disk full").cast("bigint"))
+    changes = {"teams": Replace(store.teams.limit(0)), "subscription_seats": Replace(failing)}
     with pytest.raises(SparkRuntimeException, match="disk full"):
-        store.commit({"teams": Replace(store.teams.limit(0)), "subscription_seats": Replace(failing)})
+        store.commit(changes)
     reopened = Store(spark, store.root)
     assert (reopened.teams.count(), reopened.seats.count()) == (2, 16)
 
@@ -36,12 +38,29 @@ def test_readers_and_the_source_keep_their_rows(edge, store):
     assert (store.seats.count(), reading.count(), edge.seats.count()) == (4, 16, 16)
 
 
-def test_a_writer_that_missed_a_commit_is_refused(spark, store):
-    stale = Store(spark, store.root)
-    store.commit({}, marks={"winner": "first"})
+def test_writers_may_share_a_store_but_not_a_table_or_mark(spark, store):
+    other = Store(spark, store.root)
+    store.commit({"teams": Replace(store.teams.limit(1))}, marks={"winner": "first"})
     with pytest.raises(StaleStoreError):
-        stale.commit({}, marks={"winner": "second"})
-    assert Store(spark, store.root).mark("winner") == "first"
+        other.commit({"teams": Append(other.teams)})
+    with pytest.raises(StaleStoreError):
+        other.commit({}, marks={"winner": "second"})
+    other.commit({"users": Replace(other.users.limit(2))})
+    reopened = Store(spark, store.root)
+    assert (reopened.teams.count(), reopened.users.count()) == (1, 2)
+    assert reopened.mark("winner") == "first"
+
+
+def test_a_store_can_be_copied_without_its_unused_folders(spark, tmp_path):
+    store = Store(spark, str(tmp_path / "here"))
+    store.commit({"numbers": Replace(spark.range(9))})
+    store.stage("abandoned", spark.range(9))
+    store.commit({"numbers": Replace(store.stage("numbers", spark.range(2), folder_per="id"))})
+    unused = [Path(folder).name for folder in store.unused_folders()]
+    copytree(tmp_path / "here", tmp_path / "there", ignore=ignore_patterns(*unused))
+    numbers = Store(spark, str(tmp_path / "there")).read("numbers")
+    assert len(unused) == 2 and sorted_values(numbers) == [(0,), (1,)]
+    assert all("/there/" in file for file in numbers.inputFiles())
 
 
 def test_appended_rows_must_have_the_tables_types(store):

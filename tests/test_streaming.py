@@ -7,11 +7,13 @@ from pyspark.errors import StreamingQueryException
 
 from seatsweep.policy import SNAPSHOT_RULE as RULE
 from seatsweep.policy import IdleRule
-from seatsweep.sources.store import Store
+from seatsweep.sources.store import Store, Upsert
 from seatsweep.streaming import base, change_logs, feed, idleness
 from seatsweep.streaming.replay import split_by_arrival
 from tests.builders import records, sorted_values, utc, values, write_rows
 
+SEAT_CHANGE = "change_id subscription_id user_id change_type changed_at"
+
 
 @pytest.fixture
 def deliver(store, tmp_path):
@@ -35,20 +37,19 @@ def events(*days):
 @pytest.mark.parametrize("stops_after_commit", [False, True])
 def test_a_batch_cut_short_takes_effect_exactly_once(deliver, monkeypatch, stops_after_commit):
     def interrupted(store, changes, marks):
-        if stops_after_commit:
+        is_opening = not isinstance(changes[idleness.SeatLastUsed.table], Upsert)
+        if is_opening or stops_after_commit:
             commit(store, changes, marks)
-        raise OSError("power cut")
-
-    def pings(*user_ids):
-        return [{"subscription_id": 3, "user_id": n, "event_date": "2024-07-01"} for n in user_ids]
+        if not is_opening:
+            raise OSError("power cut")
 
     commit = Store.commit
-    deliver(idleness.IdleWaste)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
         patch.setattr(Store, "commit", interrupted)
-        deliver(idleness.IdleWaste, usage_feed=pings(1))
-    report = deliver(idleness.IdleWaste, usage_feed=pings(1, 2)).result()
-    assert values(report.where("subscription_id = 3")) == [(3, 3, 1, "16.67", False)]
+        deliver(idleness.SeatLastUsed, usage_events=events("2024-06-01"))
+    job = deliver(idleness.SeatLastUsed, usage_events=events("2024-06-02"))
+    assert values(job.result().where("event_count > 0")) == [(1, 4, date(2024, 6, 2), 2)]
+    assert len(job.store.files(job.table).folders) == 3
 
 
 def test_a_stream_cannot_resume_under_another_rule(deliver):
@@ -79,12 +80,13 @@ def test_alerts_are_raised_closed_corrected_and_withdrawn(deliver):
 
 def test_a_late_assignment_withdraws_the_last_seat_flag(deliver):
     def after(*changes):
-        log = records("change_id subscription_id user_id change_type changed_at", *changes)
+        log = records(SEAT_CHANGE, *changes)
         job = deliver(change_logs.LastSeatFlags, seat_changes=log)
         statuses = dict(values(job.store.subscriptions, "subscription_id status"))
         return sorted_values(job.result(), "change_id"), [statuses[n] for n in (4, 7, 8)]
 
-    removals = [(n, *seat, "REMOVE", "2024-07-02") for n, seat in enumerate([(4, 1), (7, 5), (8, 5)])]
+    seats = [(4, 1), (7, 5), (8, 5)]
+    removals = [(n, *seat, "REMOVE", "2024-07-02") for n, seat in enumerate(seats)]
     assert after(*removals) == ([(0,), (1,)], ["UNDER_REVIEW", "UNDER_REVIEW", "ACTIVE"])
     assignments = [(3, 4, 2, "ASSIGN", "2024-07-01"), (4, 7, 6, "ASSIGN", "2024-07-03")]
     assert after(*assignments) == ([(1,)], ["CANCELLED", "UNDER_REVIEW", "ACTIVE"])
@@ -109,7 +111,7 @@ def test_pings_and_assignments_meet_in_either_order(deliver):
         assignment = (assigned_user, 5, assigned_user, "ASSIGN", "2024-07-01")
         job = deliver(
             change_logs.SeatActivation,
-            seat_changes=records("change_id subscription_id user_id change_type changed_at", assignment),
+            seat_changes=records(SEAT_CHANGE, assignment),
             usage_feed=records("subscription_id user_id received_at", (5, pinging_user, pinged_at)),
         )
         return sorted_values(job.result(), "user_id first_ping_at")
