@@ -12,6 +12,7 @@ from seatsweep.operators.overlaps import OVERLAP_GROUP, active_with_tools, pairs
 from seatsweep.operators.reports import spend_with_status
 from seatsweep.policy import ACTIVE, UNDER_REVIEW, has_status
 from seatsweep.schema import MONEY
+from seatsweep.scratch import materialize
 
 # The groupings of the rollup, in the order of the cube's grouping ids.
 _GROUPINGS = ["CATEGORY_VENDOR", "CATEGORY", "VENDOR", "TOTAL"]
@@ -126,7 +127,7 @@ def seat_price_benchmark(subscriptions: DataFrame) -> DataFrame:
         .agg(F.min("seat_price").alias("median_price"))
     )
     premium = (F.col("seat_price") - F.col("median_price")) * F.col("seats_purchased")
-    return join_summary(priced, medians, "tool_id").select(
+    return priced.join(materialize(medians), "tool_id").select(
         "subscription_id",
         "tool_id",
         "seat_price",

@@ -16,7 +16,7 @@ from itertools import takewhile
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seatsweep.functions.frames import join_summary, stack
+from seatsweep.functions.frames import stack
 from seatsweep.policy import ACTIVE, has_status
 from seatsweep.scratch import materialize
 
@@ -33,10 +33,10 @@ def similar_teams(
 ) -> DataFrame:
     """Pairs of teams with ``min_tools`` or more each and at least this Jaccard similarity."""
     held = subscriptions.where(has_status(ACTIVE)).select("team_id", "tool_id")
-    popularity = held.groupBy("tool_id").count()
+    popularity = materialize(held.groupBy("tool_id").count())
     rarest_first = F.sort_array(F.collect_list(F.struct("count", "tool_id")))["tool_id"]
     teams = materialize(
-        join_summary(held, popularity, "tool_id")
+        held.join(popularity, "tool_id")
         .groupBy("team_id")
         .agg(rarest_first.alias("tools"))
         .where(F.size("tools") >= min_tools)

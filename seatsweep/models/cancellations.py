@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seatsweep.functions.frames import mark_matches, stack
-from seatsweep.models.training import feature_array, fit_risk, with_risk
+from seatsweep.functions.frames import mark_matches
+from seatsweep.models.training import feature_array, fit_linear, risk
 from seatsweep.policy import CANCELLED, UNDER_REVIEW, has_status, mostly_idle
 from seatsweep.schema import TEAM_TOOL_KEY
 from seatsweep.scratch import materialize
@@ -42,10 +42,10 @@ def predict_cancellations(waste: DataFrame, changes: DataFrame, folds: int = FOL
         )
     )
 
-    def score(fold: int) -> DataFrame:
+    def risk_in(fold: int) -> Column:
         held_out = F.col("fold") == fold
-        model = fit_risk(examples.where(~held_out), "cancelled", penalty=1e-2)
-        return with_risk(examples.where(held_out), model, "cancel_risk")
+        model = fit_linear(examples.where(~held_out), F.col("cancelled"), "binomial")
+        return F.when(held_out, risk(model))
 
-    scored = map_concurrently(waste.sparkSession, score, range(folds))
-    return stack(scored.values()).drop("features", "fold")
+    risks = map_concurrently(waste.sparkSession, risk_in, range(folds)).values()
+    return examples.withColumn("cancel_risk", F.coalesce(*risks)).drop("features", "fold")

@@ -1,13 +1,16 @@
-"""What the supervised models share: feature vectors, fitting, and measuring a risk score."""
+"""What the supervised models share: features, fitting, and measuring a risk score."""
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegressionModel
+from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+LinearModel = GeneralizedLinearRegressionModel
+
+# A slight ridge penalty keeps the fit stable when features repeat each other.
+_PENALTY = 1e-3
 # Risks closer together than one over this count as tied when their ranking is measured.
 _RISK_LEVELS = 10_000
 
@@ -17,46 +20,42 @@ def feature_array(*features: Column) -> Column:
     return F.array(*(feature.cast("double") for feature in features)).alias("features")
 
 
-def for_fitting(examples: DataFrame, *columns: Column | str) -> DataFrame:
-    """The examples' features as the vector that Spark ML expects, with some further columns."""
-    return examples.select(array_to_vector(F.col("features")).alias("features"), *columns)
+def fit_linear(examples: DataFrame, label: Column, family: str) -> LinearModel | None:
+    """Fit a "gaussian" or "binomial" (logistic) model on ``features``; None without examples.
+
+    With so few features, Newton steps need far fewer passes over the data than gradient steps.
+    """
+    if examples.isEmpty():
+        return None
+    labelled = examples.select(
+        array_to_vector(F.col("features")).alias("features"), label.cast("double").alias("label")
+    )
+    return GeneralizedLinearRegression(family=family, regParam=_PENALTY, tol=1e-3).fit(labelled)
 
 
-def linear_score(model: LogisticRegressionModel | GeneralizedLinearRegressionModel) -> Column:
+def linear_score(model: LinearModel) -> Column:
     """A linear model's weighted sum as plain arithmetic, which stays inside generated code."""
     terms = (F.col("features")[at] * float(weight) for at, weight in enumerate(model.coefficients))
     return sum(terms, F.lit(model.intercept))
 
 
-def fit_risk(examples: DataFrame, outcome: str, penalty: float) -> LogisticRegressionModel | None:
-    """Learn the chance of a boolean ``outcome`` from ``features``; None without any examples."""
-    if examples.isEmpty():
-        return None
-    labelled = for_fitting(examples, F.col(outcome).cast("double").alias("label"))
-    two_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
-    learner = LogisticRegression(family="binomial", regParam=penalty, tol=1e-5)
-    return learner.fit(labelled.withMetadata("label", two_classes))
-
-
-def with_risk(rows: DataFrame, model: LogisticRegressionModel | None, name: str) -> DataFrame:
-    """Add the model's probability. Where nothing could be learned, the odds are even."""
-    if model is None:
-        return rows.withColumn(name, F.lit(0.5))
-    return rows.withColumn(name, 1 / (1 + F.exp(-linear_score(model))))
+def risk(model: LinearModel | None) -> Column:
+    """A binomial model's probability. Where nothing could be learned, the odds are even."""
+    return F.lit(0.5) if model is None else 1 / (1 + F.exp(-linear_score(model)))
 
 
-def risk_quality(scored: DataFrame, risk: str, outcome: str) -> DataFrame:
+def risk_quality(scored: DataFrame, score: str, outcome: str) -> DataFrame:
     """One row: how well a risk ranks (``auc``), and its mean against the share that came true.
 
     The area under the ROC curve comes from a histogram of fixed size, not from sorting all rows.
     """
     hits, misses, outranked = F.col("hits"), F.col("misses"), F.col("outranked")
     return (
-        scored.groupBy(F.floor(F.col(risk) * _RISK_LEVELS).alias("level"))
+        scored.groupBy(F.floor(F.col(score) * _RISK_LEVELS).alias("level"))
         .agg(
             F.count_if(outcome).cast("double").alias("hits"),
             F.count_if(~F.col(outcome)).cast("double").alias("misses"),
-            F.sum(risk).alias("risk"),
+            F.sum(score).alias("risk"),
         )
         .withColumn("outranked", F.sum(misses).over(Window.orderBy("level")) - misses / 2)
         .agg(

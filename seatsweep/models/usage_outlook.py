@@ -10,21 +10,19 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import date, timedelta
 
-from pyspark.ml.classification import LogisticRegressionModel
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seatsweep.functions.frames import bit_mask
-from seatsweep.models.training import feature_array, fit_risk, for_fitting, linear_score, with_risk
+from seatsweep.models.training import LinearModel, feature_array, fit_linear, linear_score, risk
 from seatsweep.policy import IdleRule
 from seatsweep.schema import SEAT_KEY
 from seatsweep.scratch import materialize
 
 # Added to a seat's span of use, so that a single busy day doesn't pass for a daily habit.
 _HABIT_PRIOR_DAYS = 14
-# A seat that has missed this many of its usual events has probably been given up.
-_GIVEN_UP_AFTER = 4
+# A seat or subscription that has missed this many of its usual events has probably been given up.
+_GIVEN_UP_AFTER = 6
 
 
 @dataclass(frozen=True)
@@ -65,13 +63,11 @@ def usage_snapshots(events: DataFrame, outlook: Outlook) -> DataFrame:
             F.bool_or(ago.between(-outlook.period_days, -1)).alias("used_next"),
         )
 
-    span = F.col("days_since_first_use") - F.col("days_since_use") + _HABIT_PRIOR_DAYS
     return (
         events.groupBy(SEAT_KEY)
         .agg(F.array(*map(snapshot, outlook.viewpoints)).alias("snapshots"))
         .select(*SEAT_KEY, F.inline("snapshots"))
-        .withColumn("events_per_day", F.col("events") / span)
-        .withColumn("missed_events", F.col("events_per_day") * F.col("days_since_use"))
+        .transform(_with_habit)
     )
 
 
@@ -90,7 +86,7 @@ def predict_idle_seats(
         *(F.log1p(_days_used(within)) for within in (14, 30, 61)),
         F.log("events_per_day"),
         F.log1p(missed),
-        F.least(missed, F.lit(3 * _GIVEN_UP_AFTER)),
+        F.least(missed, F.lit(2 * _GIVEN_UP_AFTER)),
         F.log1p(F.least("days_since_first_use", F.lit(180))),
     )
     examples = materialize(
@@ -105,12 +101,13 @@ def predict_idle_seats(
             features,
         )
     )
-    model = fit_risk(examples.where(~F.col("is_current")), "went_idle", penalty=1e-3)
+    model = fit_linear(examples.where(~F.col("is_current")), F.col("went_idle"), "binomial")
     if model is not None:
         model.save(model_path)
-        model = LogisticRegressionModel.load(model_path)
-    scored = with_risk(examples.where("is_current"), model, "idle_risk")
-    return scored.drop("is_current", "features")
+        model = LinearModel.load(model_path)
+    return examples.where("is_current").select(
+        *SEAT_KEY, silence, "went_idle", risk(model).alias("idle_risk")
+    )
 
 
 def forecast_seat_demand(events: DataFrame, outlook: Outlook) -> DataFrame:
@@ -121,32 +118,37 @@ def forecast_seat_demand(events: DataFrame, outlook: Outlook) -> DataFrame:
     """
     silence, period = F.col("days_since_use"), outlook.period_days
     comes_back = 1 - F.exp(-period * F.col("events_per_day"))
-    headcounts = [
-        F.count(silence),
-        *(F.count_if(silence < days) for days in (14, 30, period)),
-        F.count_if(F.col("days_since_first_use") < period),
-        F.count_if(_days_used(61) >= 3),
-        F.sum(F.when(F.col("missed_events") < _GIVEN_UP_AFTER, comes_back).otherwise(0)),
-    ]
+    headcounts = {
+        "users_so_far": F.count(silence),
+        "recent_users": F.count_if(silence < period),
+        "users_of_last_month": F.count_if(silence < 30),
+        "users_of_last_fortnight": F.count_if(silence < 14),
+        "new_users": F.count_if(F.col("days_since_first_use") < period),
+        "regular_users": F.count_if(_days_used(61) >= 3),
+        "expected_back": F.sum(F.when(~_is_given_up(), comes_back).otherwise(0)),
+    }
+    just_rolled_out = F.exp(-F.col("days_since_first_use") / _HABIT_PRIOR_DAYS)
+    users_gone_together = F.when(_is_given_up(), F.log1p("recent_users")).otherwise(0)
+    features = feature_array(*map(F.log1p, headcounts), just_rolled_out, users_gone_together)
     examples = materialize(
         usage_snapshots(events, outlook)
         .groupBy("subscription_id", "viewpoint")
         .agg(
-            F.count(silence).alias("users_so_far"),
-            F.count_if(silence < period).alias("recent_users"),
             F.count_if("used_next").alias("actual_users"),
-            feature_array(*map(F.log1p, headcounts)),
+            F.min(silence).alias("days_since_use"),
+            F.max("days_since_first_use").alias("days_since_first_use"),
+            F.sum("events").alias("events"),
+            *(count.alias(name) for name, count in headcounts.items()),
         )
         .where(F.col("users_so_far") > 0)
+        .transform(_with_habit)
+        .select("subscription_id", "viewpoint", "recent_users", "actual_users", features)
     )
     past = examples.where(F.col("viewpoint") < outlook.today)
-    current = examples.where(F.col("viewpoint") == outlook.today)
-    forecast = F.col("recent_users").cast("double")
-    if not past.isEmpty():
-        learner = GeneralizedLinearRegression(family="gaussian", regParam=1e-4)
-        model = learner.fit(for_fitting(past, F.log1p("actual_users").alias("label")))
-        forecast = F.greatest(F.expm1(linear_score(model)), F.lit(0.0))
-    return current.select(
+    model = fit_linear(past, F.log1p("actual_users"), "gaussian")
+    estimate = F.col("recent_users") if model is None else F.expm1(linear_score(model))
+    forecast = F.greatest(estimate, F.lit(0.0))
+    return examples.where(F.col("viewpoint") == outlook.today).select(
         "subscription_id", "recent_users", "actual_users", forecast.alias("forecast_users")
     )
 
@@ -163,5 +165,18 @@ def forecast_errors(forecast: DataFrame) -> DataFrame:
     )
 
 
+def _with_habit(history: DataFrame) -> DataFrame:
+    """Add the usual ``events_per_day``, and the ``missed_events`` of the current silence."""
+    span = F.col("days_since_first_use") - F.col("days_since_use") + _HABIT_PRIOR_DAYS
+    rate = F.col("events") / span
+    return history.withColumns(
+        {"events_per_day": rate, "missed_events": rate * F.col("days_since_use")}
+    )
+
+
+def _is_given_up() -> Column:
+    return F.col("missed_events") > _GIVEN_UP_AFTER
+
+
 def _days_used(within: int) -> Column:
     return F.bit_count(F.col("recent_days").bitwiseAND((1 << within) - 1))

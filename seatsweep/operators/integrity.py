@@ -13,6 +13,7 @@ from seatsweep.functions.ordering import number_rows
 from seatsweep.functions.text import parse_as
 from seatsweep.schema import EVENTS, LOAD_TIME, STORED_TABLES, TEXT, Field, Table
 from seatsweep.scratch import materialize
+from seatsweep.session import map_concurrently
 
 MISSING = "MISSING"
 TOO_LONG = "TOO_LONG"
@@ -160,17 +161,18 @@ def check_foreign_keys(
 
 def find_violations(tables: Mapping[str, DataFrame]) -> DataFrame:
     """All three checks of the six tables in one list, which is empty if they are sound."""
-    repeats = check_unique(tables).withColumnsRenamed(
-        {"key_name": "column_name", "key_value": "value"}
+    spark = next(iter(tables.values())).sparkSession
+    checks = (check_columns, check_unique, check_foreign_keys)
+    found = map_concurrently(spark, lambda check: materialize(check(tables)), checks)
+    repeats = found[check_unique].withColumns(
+        {"column_name": F.col("key_name"), "rule": F.lit(DUPLICATE), "value": F.col("key_value")}
+    )
+    orphans = found[check_foreign_keys].withColumns(
+        {"rule": F.lit(ORPHAN), "value": F.col("missing_id").cast(TEXT)}
+    )
+    return stack([found[check_columns], repeats, orphans]).select(
+        "table_name", "column_name", "rule", "value", "n_rows"
     )
-    orphans = check_foreign_keys(tables).withColumn("value", F.col("missing_id").cast(TEXT))
-    return stack(
-        [
-            check_columns(tables),
-            repeats.withColumn("rule", F.lit(DUPLICATE)),
-            orphans.withColumn("rule", F.lit(ORPHAN)),
-        ]
-    ).select("table_name", "column_name", "rule", "value", "n_rows")
 
 
 def _broken_rules(rows: DataFrame, table: Table) -> dict[str, Column]:

@@ -32,14 +32,18 @@ class Folder:
         with closing(self.file_system.open(self._child(name))) as stream:
             return bytes(stream.readAllBytes()).decode()
 
-    def publish_text(self, name: str, text: str) -> None:
-        """Make a new file appear whole or not at all; raise `FileExistsError` if it is taken."""
-        draft = self._child(f"_draft-{uuid.uuid4().hex}")
-        with closing(self.file_system.create(draft, False)) as stream:
-            stream.write(text.encode())
-        if name in self or not self.file_system.rename(draft, self._child(name)):
+    def publish(self, draft: str, name: str) -> None:
+        """Give a finished file or folder its name; raise `FileExistsError` if that is taken."""
+        if name in self or not self.file_system.rename(self._child(draft), self._child(name)):
             failure = FileExistsError if name in self else OSError
             raise failure(f"Could not publish {self.path}/{name}")
 
+    def publish_text(self, name: str, text: str) -> None:
+        """Make a new UTF-8 file appear whole or not at all."""
+        draft = f"_draft-{uuid.uuid4().hex}"
+        with closing(self.file_system.create(self._child(draft), False)) as stream:
+            stream.write(text.encode())
+        self.publish(draft, name)
+
     def _child(self, name: str) -> JavaObject:
         return self._hadoop_path(f"{self.path}/{name}")

@@ -23,6 +23,8 @@ COMPACT_AFTER = 32
 class StreamJob(ABC):
     """Reads Parquet files arriving in ``<landing>/<input>`` and maintains tables of a store.
 
+    Files, or folders of them, must arrive whole; names that begin with "_" are not read yet.
+
     Each batch's changes are committed together with its number. A batch that Spark delivers
     again after a stop is recognised by that number, so every row takes effect exactly once.
     """
@@ -53,7 +55,9 @@ class StreamJob(ABC):
         """Start or resume, with a batch ``every`` so often, or else until what is there is done."""
         self._open()
         streams = (
-            self.store.spark.readStream.schema(SCHEMAS[name]).parquet(f"{landing}/{name}")
+            self.store.spark.readStream.schema(SCHEMAS[name])
+            .option("recursiveFileLookup", True)
+            .parquet(f"{landing}/{name}")
             for name in self.inputs
         )
         trigger = {"processingTime": every} if every else {"availableNow": True}

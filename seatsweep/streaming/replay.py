@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from seatsweep.policy import IdleRule
 from seatsweep.scratch import scratch_folder
+from seatsweep.session import map_concurrently
+from seatsweep.sources.folders import Folder
 from seatsweep.sources.store import Store, working_copy
 from seatsweep.sources.tables import Tables
 from seatsweep.streaming.base import StreamJob
@@ -25,14 +27,24 @@ def replay(
     The job stops after each delivery, and a new one resumes from what is on disk, as it would
     when run on a schedule. Returns the last of them.
     """
-    spark = tables.spark
-    root, landing = working_copy(tables).root, scratch_folder(spark, "landing")
-    parts = {name: split_by_arrival(tables.read(name), deliveries) for name in job_type.inputs}
+    spark, root = tables.spark, working_copy(tables).root
+    landing = Folder(spark, scratch_folder(spark, "landing"))
+    parts = {
+        (name, delivery): rows
+        for name in job_type.inputs
+        for delivery, rows in enumerate(split_by_arrival(tables.read(name), deliveries))
+    }
+
+    def write_hidden(part: tuple[str, int]) -> None:
+        name, delivery = part
+        parts[part].write.parquet(f"{landing.path}/{name}/_{delivery}")
+
+    map_concurrently(spark, write_hidden, parts)
     for delivery in range(deliveries):
         for name in job_type.inputs:
-            parts[name][delivery].write.mode("append").parquet(f"{landing}/{name}")
+            landing.publish(f"{name}/_{delivery}", f"{name}/{delivery}")
         job = job_type(Store(spark, root), rule)
-        job.start(landing).awaitTermination()
+        job.start(landing.path).awaitTermination()
     return job
 
 
