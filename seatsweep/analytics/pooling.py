@@ -42,7 +42,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 class ConsolidationPlan:
     """What to do with each subscription, and where each active user sits afterwards.
 
-    ``action`` is CANCEL, POOL (kept, and takes in users of other teams) or KEEP.
+    ``action`` is CANCEL, POOL (kept, and takes in users of other teams) or KEEP. No plan can cost
+    less in a category than its ``category_cost_floor``.
     """
 
     decisions: DataFrame
@@ -88,6 +89,7 @@ def cheapest_consolidation_plan(
         F.zeroifnull("users_after").alias("users_after"),
         F.zeroifnull("users_moved_in").alias("users_moved_in"),
         saving.cast(MONEY).alias("monthly_saving"),
+        "category_cost_floor",
     )
     return ConsolidationPlan(decisions, placements)
 
@@ -112,7 +114,7 @@ def cheapest_cover(costs: np.ndarray, capacities: np.ndarray, need: int) -> np.n
 
 
 def _choose(offers: DataFrame, close_calls: int) -> DataFrame:
-    """Add ``keep``. A subscription that costs nothing, or earns a credit, is always kept."""
+    """Add ``keep`` and the cost floor. What costs nothing, or earns a credit, is always kept."""
     cost, capacity = F.col("monthly_cost"), F.col("capacity")
     price = F.when(cost <= 0, 0.0).otherwise(F.try_divide(cost.cast("double"), capacity))
     needed = F.col("seats_so_far") - capacity < F.zeroifnull("demand")
@@ -121,19 +123,19 @@ def _choose(offers: DataFrame, close_calls: int) -> DataFrame:
         .scan(seats_so_far=running_sum(capacity))
         .rows.withColumn("keep", (cost <= 0) | needed)
     )
-    margins = (
+    spare = F.sum(capacity) - F.zeroifnull(F.max("demand"))
+    cost_floor = F.floor(F.sum(cost) - spare * F.max(price), 2).cast(MONEY)
+    margins = materialize(
         greedy.where("keep")
         .groupBy("category")
-        .agg(
-            F.max(price).alias("last_price"),
-            (F.sum(capacity) - F.zeroifnull(F.max("demand"))).alias("spare"),
-        )
+        .agg(F.max(price).alias("last_price"), spare.alias("spare"), cost_floor.alias("cost_floor"))
     )
+    greedy = greedy.join(margins, "category", "left")
     closest = Window.partitionBy("category").orderBy(
         F.abs(cost - F.col("last_price") * capacity), "subscription_id"
     )
     verdicts = (
-        join_summary(greedy.where((cost > 0) & (capacity > 0)), margins, "category")
+        greedy.where((cost > 0) & (capacity > 0) & F.isnotnull("demand"))
         .withColumn("closeness", F.row_number().over(closest))
         .where(F.col("closeness") <= close_calls)
         .select("category", "subscription_id", cost.cast("double"), capacity, "keep", "spare")
@@ -141,7 +143,9 @@ def _choose(offers: DataFrame, close_calls: int) -> DataFrame:
         .applyInPandas(_decide_close_calls, "subscription_id bigint, verdict boolean")
     )
     return greedy.join(verdicts, "subscription_id", "left").select(
-        *offers.columns, F.coalesce("verdict", "keep").alias("keep")
+        *offers.columns,
+        F.coalesce("verdict", "keep").alias("keep"),
+        F.zeroifnull("cost_floor").cast(MONEY).alias("category_cost_floor"),
     )
 
 

@@ -21,7 +21,7 @@ from seatsweep.policy import DEFAULT_IDLE_DAYS, IdleRule, utc_now
 from seatsweep.queries import named_queries
 from seatsweep.session import build_session
 from seatsweep.sources.jdbc import Database
-from seatsweep.sources.store import Store, open_tables
+from seatsweep.sources.store import MissingTableError, StaleStoreError, Store, open_tables
 from seatsweep.sources.tables import Tables
 from seatsweep.streaming import change_logs, feed, idleness
 
@@ -247,7 +247,10 @@ def main(argv: Sequence[str] | None = None) -> None:
         if arguments.get(name):
             spark = SparkSession.getActiveSession() or build_session()
             arguments[name] = opened(spark, arguments[name])
-    arguments.pop("run")(**arguments)
+    try:
+        arguments.pop("run")(**arguments)
+    except (MissingTableError, StaleStoreError, loading.IntegrityError) as refusal:
+        raise SystemExit(str(refusal)) from refusal
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -41,26 +41,26 @@ def similar_teams(
         .agg(rarest_first.alias("tools"))
         .where(F.size("tools") >= min_tools)
     )
-    stacks = materialize(
-        teams.groupBy("tools").agg(F.min("team_id").alias("stack"), F.count("*").alias("teams"))
-    )
+    stacks = materialize(teams.groupBy("tools").count())
 
-    def tools_of(rows: DataFrame, key: str, side: str) -> DataFrame:
-        return rows.select(F.col(key).alias(f"{key}_{side}"), F.col("tools").alias(f"tools_{side}"))
+    def members(side: str) -> DataFrame:
+        return teams.toDF(f"team_{side}", f"tools_{side}")
 
-    twins = stacks.where(F.col("teams") > 1).selectExpr("stack AS stack_a", "stack AS stack_b")
     shared = F.size(F.array_intersect("tools_a", "tools_b"))
     either = F.size("tools_a") + F.size("tools_b") - shared
-    team_a, team_b = F.col("team_id_a"), F.col("team_id_b")
+    similar = (
+        _candidates(stacks, min_similarity, min_tools)
+        .where(shared >= _least_shared(min_similarity, F.size("tools_a"), F.size("tools_b")))
+        .distinct()
+    )
+    twins = stacks.where(F.col("count") > 1).select("tools", "tools").toDF(*similar.columns)
+    team_a, team_b = F.col("team_a"), F.col("team_b")
     return (
-        stack([_candidates(stacks, min_similarity, min_tools), twins])
-        .join(tools_of(stacks, "stack", "a"), "stack_a")
-        .join(tools_of(stacks, "stack", "b"), "stack_b")
-        .where(shared >= _at_least(min_similarity, either))
+        stack([similar, twins])
         .withColumns({"shared_tools": shared.cast("bigint"), "similarity": shared / either})
-        .join(tools_of(teams, "team_id", "a"), "tools_a")
-        .join(tools_of(teams, "team_id", "b"), "tools_b")
-        .where((F.col("stack_a") != F.col("stack_b")) | (team_a < team_b))
+        .join(members("a"), "tools_a")
+        .join(members("b"), "tools_b")
+        .where((F.col("similarity") < 1) | (team_a < team_b))
         .select(
             F.least(team_a, team_b).alias("team_a"),
             F.greatest(team_a, team_b).alias("team_b"),
@@ -71,7 +71,7 @@ def similar_teams(
 
 
 def _candidates(stacks: DataFrame, similarity: Fraction, min_tools: int) -> DataFrame:
-    """Pairs of a stack ``a`` and a no larger one ``b`` that have a signature in common.
+    """Pairs of a stack ``tools_a`` and a no larger one ``tools_b`` with a signature in common.
 
     The larger stack sets the signatures' width, so as the smaller one a stack offers them in the
     width of every size that its partner could have.
@@ -79,26 +79,23 @@ def _candidates(stacks: DataFrame, similarity: Fraction, min_tools: int) -> Data
     size = F.size("tools")
     smallest_partner = F.greatest(_at_least(similarity, size), F.lit(min_tools))
     largest_partner = F.floor(size * similarity.denominator / similarity.numerator)
-    share_of_both_sizes = similarity / (1 + similarity)
-    max_width = min(_MAX_WIDTH, math.ceil(share_of_both_sizes * 2 * min_tools))
+    max_width = min(_MAX_WIDTH, math.ceil(2 * min_tools * similarity / (1 + similarity)))
 
     def signatures(side: str, widths: Column, partner_size: Column) -> DataFrame:
-        unshared = size - _at_least(share_of_both_sizes, size + partner_size)
-        rows = stacks.select("stack", "tools", unshared.alias("unshared"), widths.alias("width"))
-        return _with_signatures(rows, max_width).select(
-            "signature", F.col("stack").alias(f"stack_{side}"), size.alias(f"size_{side}")
-        )
+        unshared = size - _least_shared(similarity, size, partner_size)
+        rows = stacks.select("tools", unshared.alias("unshared"), widths.alias("width"))
+        return _with_signatures(rows, max_width).select("signature", F.col("tools").alias(side))
 
     own_width, narrowest = (_width(n, similarity, max_width) for n in (size, largest_partner))
-    larger = signatures("a", own_width, smallest_partner)
-    smaller = signatures("b", F.explode(F.sequence(narrowest, own_width)), size)
-    size_a, size_b = F.col("size_a"), F.col("size_b")
+    larger = signatures("tools_a", own_width, smallest_partner)
+    smaller = signatures("tools_b", F.explode(F.sequence(narrowest, own_width)), size)
+    size_a, size_b = F.size("tools_a"), F.size("tools_b")
+    # Spark cannot foresee how many signatures there are, so it must not choose to broadcast them.
     return (
         larger.join(smaller.hint("merge"), "signature")
-        .where((size_b < size_a) | ((size_b == size_a) & (F.col("stack_b") < F.col("stack_a"))))
+        .where((size_b < size_a) | ((size_b == size_a) & (F.col("tools_b") < F.col("tools_a"))))
         .where(size_b >= _at_least(similarity, size_a))
-        .select("stack_a", "stack_b")
-        .distinct()
+        .drop("signature")
     )
 
 
@@ -128,6 +125,11 @@ def _width(size: Column, similarity: Fraction, max_width: int) -> Column:
     return sum(wider, F.lit(1))
 
 
+def _least_shared(similarity: Fraction, size: Column, other_size: Column) -> Column:
+    """How many tools two stacks of these sizes must have in common to be similar."""
+    return _at_least(similarity / (1 + similarity), size + other_size)
+
+
 def _at_least(share: Fraction, count: Column) -> Column:
     """The smallest whole number that is at least this share of ``count``."""
     return F.ceil(count * share.numerator / share.denominator).cast("int")

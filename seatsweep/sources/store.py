@@ -16,7 +16,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from threading import Lock
 from typing import Any
 
@@ -31,6 +31,10 @@ from seatsweep.sources.folders import Folder
 from seatsweep.sources.tables import DELETED, REVISION, ParquetTables, TableFiles, Tables
 
 
+class MissingTableError(LookupError):
+    """The store has no table of that name."""
+
+
 class StaleStoreError(RuntimeError):
     """Another writer has changed what this one was about to change."""
 
@@ -121,7 +125,7 @@ class Store(Tables):
 
     def files(self, name: str) -> TableFiles:
         if name not in self:
-            raise KeyError(f"The store at {self.root} has no table {name!r}")
+            raise MissingTableError(f"The store at {self.root} has no table {name!r}")
         return self._current.tables[name]
 
     def read_or_empty(self, name: str, like: DataFrame) -> DataFrame:
@@ -154,9 +158,16 @@ class Store(Tables):
             )
             self._publish(tables, marks or {})
 
-    def compact(self, name: str) -> None:
-        """Rewrite a table that many appends or upserts have scattered into a single folder."""
-        self.commit({name: Replace(self.read(name))})
+    def compact(self, name: str, newest: int | None = None) -> None:
+        """Rewrite a table that many commits have scattered, or its ``newest`` folders, as one.
+
+        An upserted table is always rewritten whole, because its folders override each other.
+        """
+        files = self.files(name)
+        split = 0 if newest is None or files.key else -newest
+        merged = self.stage(name, replace(files, folders=files.folders[split:]).read(self.spark))
+        compacted = TableFiles(files.schema, files.folders[:split] + merged.folders)
+        self.commit({name: Replace(compacted)})
 
     def unused_folders(self) -> list[str]:
         """The data folders that this version doesn't need, which may go while no job is running."""

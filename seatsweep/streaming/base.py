@@ -3,21 +3,26 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from typing import ClassVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from seatsweep.functions.frames import sharing_key_with, stack
 from seatsweep.policy import IdleRule
 from seatsweep.schema import SCHEMAS
 from seatsweep.scratch import materialize, short_lived_intermediates
-from seatsweep.sources.store import Change, Store, Upsert
+from seatsweep.sources.store import Change, Replace, Store
 from seatsweep.sources.tables import TableFiles
 
-# A table that has gathered this many upserts is rewritten, so that reading it stays cheap.
-COMPACT_AFTER = 32
+# The folders of this many batches are merged into one, then this many of those, and so on. A table
+# thus stays quick to read however long its stream runs.
+MERGED_AT_ONCE = 32
+
+# By default Spark would pass over a file that was written a week before the newest it has seen.
+_ANY_FILE = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
 
 
 class StreamJob(ABC):
@@ -54,21 +59,21 @@ class StreamJob(ABC):
     def start(self, landing: str, every: str | None = None) -> StreamingQuery:
         """Start or resume, with a batch ``every`` so often, or else until what is there is done."""
         self._open()
+        spark = self.store.spark
         streams = (
-            self.store.spark.readStream.schema(SCHEMAS[name])
-            .option("recursiveFileLookup", True)
-            .parquet(f"{landing}/{name}")
+            spark.readStream.schema(SCHEMAS[name]).options(**_ANY_FILE).parquet(f"{landing}/{name}")
             for name in self.inputs
         )
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
+        writer = (
             self.transform(stack(streams))
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.store.root}/_streams/{self.table}")
             .trigger(**trigger)
             .foreachBatch(self._commit)
-            .start()
         )
+        with _one_partition_per_core_by_default(spark):
+            return writer.start()
 
     def result(self) -> DataFrame:
         """The job's main table as it stands."""
@@ -107,6 +112,25 @@ class StreamJob(ABC):
         with short_lived_intermediates():
             changes = self.changes(materialize(batch) if self.is_stateful else batch)
             self.store.commit(changes, marks={self._last_batch: number})
-        for name, change in changes.items():
-            if isinstance(change, Upsert) and len(self.store.files(name).folders) > COMPACT_AFTER:
-                self.store.compact(name)
+        self._compact([name for name in changes if not isinstance(changes[name], Replace)], number)
+
+    def _compact(self, growing: Sequence[str], number: int) -> None:
+        batches = number + 1
+        while batches % MERGED_AT_ONCE == 0:
+            batches //= MERGED_AT_ONCE
+            for name in growing:
+                self.store.compact(name, newest=MERGED_AT_ONCE)
+
+
+@contextmanager
+def _one_partition_per_core_by_default(spark: SparkSession) -> Iterator[None]:
+    """A stream's state keeps the shuffle partitions it starts with, and 200 suit few machines."""
+    setting = "spark.sql.shuffle.partitions"
+    if spark.conf.get(setting, None) is not None:
+        yield
+        return
+    spark.conf.set(setting, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        spark.conf.unset(setting)

@@ -18,7 +18,10 @@ from seatsweep.streaming.base import StreamJob
 
 
 class SeatLastUsed(StreamJob):
-    """Keeps every seat's last use and number of events. Only seats with new events are written."""
+    """Keeps every seat's last use and number of events. Only seats with new events are written.
+
+    ``event_id`` is the log's primary key and each file is read once, so no ids need be remembered.
+    """
 
     inputs = ("usage_events",)
     table = "live_seat_use"

@@ -28,6 +28,11 @@ def test_flags_follow_the_given_threshold(spark, store, capsys):
     assert Store(spark, store.root).teams.isEmpty()
 
 
+def test_a_folder_that_is_no_store_is_reported_plainly(spark, tmp_path):
+    with pytest.raises(SystemExit, match="has no table 'subscriptions'"):
+        main(["flag", str(tmp_path)])
+
+
 def test_the_database_audit_wants_a_password(edge, monkeypatch):
     monkeypatch.delenv(PASSWORD_VARIABLE, raising=False)
     with pytest.raises(ValueError, match="password"):

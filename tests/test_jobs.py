@@ -155,12 +155,41 @@ def test_onboarding_keeps_the_store_sound_and_happens_once(messy):
     owed = new_users.join(store.subscriptions, "team_id")
     seat = "subscription_id user_id"
     assert sorted_values(store.seats.exceptAll(messy.seats), seat) == sorted_values(owed, seat)
-    refused = values(store.read(intake.REJECTED_MEMBERS), "reason")
-    assert len(refused) + new_users.count() == roster.distinct().count()
-    assert set(refused) == {("INCOMPLETE",), ("NAME_TOO_LONG",), ("EMAIL_TAKEN",)}
-    reasons = {row[0] for row in values(store.read(intake.REJECTED_PICKS), "reason")}
-    expected = {"UNKNOWN_TEAM", "UNKNOWN_TOOL", "NO_PRICE", "REPEATED_PICK", "COST_TOO_LARGE"}
-    assert expected <= reasons
+    refused = store.read(intake.REJECTED_MEMBERS)
+    assert refused.count() + new_users.count() == roster.distinct().count()
+
+
+def test_onboarding_gives_a_reason_for_everything_it_refuses(make_tables, store):
+    members = [("A B", 0), ("A B", 1), ("ab", 0), ("A B", None), ("x" * 101, 2)]
+    inputs = make_tables(
+        team_roster=records("team_name member_no", *members),
+        tool_picks=records(
+            "team_name tool_name seat_price",
+            ("A B", "PlanA", None),
+            ("A B", "PlanA", "5.00"),
+            ("A B", "PlanA", "4.00"),
+            ("A B", "PlanB", "50000000.00"),
+            ("A B", "plana", "5.00"),
+            ("a b", "PlanA", "5.00"),
+            ("ab", "PlanA", "5.00"),
+        ),
+    )
+    roster, picks = inputs.read("team_roster"), inputs.read("tool_picks")
+    added = intake.onboard_teams(store, roster, picks, "spring", Terms(SNAPSHOT_TIME, RULE.as_of))
+    assert values(added) == [(3, "A B", 1, 2, "10.00", 2, RULE.as_of, "ACTIVE")]
+    assert sorted_values(store.read(intake.REJECTED_MEMBERS), "member_no reason") == [
+        (None, "INCOMPLETE"),
+        (0, "EMAIL_TAKEN"),
+        (2, "NAME_TOO_LONG"),
+    ]
+    assert sorted_values(store.read(intake.REJECTED_PICKS), "pick_id reason") == [
+        (1, "NO_PRICE"),
+        (3, "REPEATED_PICK"),
+        (4, "COST_TOO_LARGE"),
+        (5, "UNKNOWN_TOOL"),
+        (6, "UNKNOWN_TEAM"),
+        (7, "NO_MEMBERS"),
+    ]
 
 
 def pings(make_tables, *rows):

@@ -79,5 +79,6 @@ def test_every_active_user_keeps_a_tool_at_least_cost(request, company, close_ca
     demand = Counter(category for category, _ in needs)
     for category, offers in decisions.groupby("category"):
         best = least_cost(offers.monthly_cost, offers.capacity, demand[category])
+        assert (offers.category_cost_floor <= best).all()
         allowance = 0 if len(offers) <= close_calls else offers.monthly_cost.max()
         assert best <= offers.monthly_cost[offers.action != "CANCEL"].sum() <= best + allowance

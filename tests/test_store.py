@@ -18,7 +18,9 @@ from tests.builders import frame, sorted_values
 def test_a_reopened_store_has_the_latest_tables_and_marks(spark, store):
     for number in range(5):
         store.commit({"numbers": Append(spark.range(number, number + 1))}, marks={"last": number})
+    store.compact("numbers", newest=3)
     reopened = open_tables(spark, store.root)
+    assert len(reopened.files("numbers").folders) == 3
     assert sorted_values(reopened.read("numbers")) == [(0,), (1,), (2,), (3,), (4,)]
     assert (reopened.mark("last"), reopened.version) == (4, store.version)
 
@@ -69,7 +71,7 @@ def test_appended_rows_must_have_the_tables_types(store):
 
 
 def test_an_unknown_table_is_named(store):
-    with pytest.raises(KeyError, match="invoices"):
+    with pytest.raises(LookupError, match="invoices"):
         store.read("invoices")
 
 

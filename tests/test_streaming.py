@@ -1,5 +1,6 @@
 """The streaming jobs batch by batch: late rows, repeated batches and stops at awkward moments."""
 
+import os
 from datetime import date
 
 import pytest
@@ -59,7 +60,7 @@ def test_a_stream_cannot_resume_under_another_rule(deliver):
 
 
 def test_a_late_event_counts_without_moving_the_date_back(deliver, monkeypatch):
-    monkeypatch.setattr(base, "COMPACT_AFTER", 2)
+    monkeypatch.setattr(base, "MERGED_AT_ONCE", 2)
     deliver(idleness.SeatLastUsed, usage_events=events("2024-06-01"))
     job = deliver(idleness.SeatLastUsed, usage_events=events("2024-01-01"))
     assert values(job.result().where("event_count > 0")) == [(1, 4, date(2024, 6, 1), 2)]
@@ -120,7 +121,8 @@ def test_pings_and_assignments_meet_in_either_order(deliver):
     assert after(2, 1, "2024-07-08") == [(1, utc("2024-07-08")), (2, utc("2024-07-01"))]
 
 
-def test_ingest_drops_repeats_across_batches_and_quarantines_the_invalid(deliver):
+def test_ingest_drops_repeats_across_batches_and_quarantines_the_invalid(deliver, monkeypatch):
+    monkeypatch.setattr(base, "MERGED_AT_ONCE", 2)
     ping = {"ping_id": 1, "subscription_id": 1, "user_id": 1, "event_date": "2024-07-01"}
     deliver(feed.UsageIngest, usage_feed=[ping, {**ping, "user_id": 999}])
     resent = {**ping, "event_type": "LOGIN", "received_at": "2025-01-01"}
@@ -138,9 +140,10 @@ def test_pings_outside_the_open_week_are_set_aside(deliver):
     ]
 
 
-def test_a_running_stream_picks_up_files_as_they_come(store, tmp_path):
-    def land(name, received_at):
+def test_a_running_stream_picks_up_files_however_old(store, tmp_path):
+    def land(name, received_at, written_at):
         write_rows(tmp_path / name, "usage_feed", [{"received_at": received_at}])
+        os.utime(tmp_path / name, (written_at, written_at))
         (tmp_path / name).rename(tmp_path / "usage_feed" / name)
         running.processAllAvailable()
         return [row[1] for row in sorted_values(job.result(), "hour_start silent_hours_before")]
@@ -149,8 +152,8 @@ def test_a_running_stream_picks_up_files_as_they_come(store, tmp_path):
     job = feed.FeedHealth(store)
     running = job.start(str(tmp_path), every="100 milliseconds")
     try:
-        assert land("first.parquet", "2024-07-01 09:59") == [0]
-        assert land("second.parquet", "2024-07-01 03:00") == [0, 5]
+        assert land("first.parquet", "2024-07-01 09:59", written_at=10**9) == [0]
+        assert land("second.parquet", "2024-07-01 03:00", written_at=10**8) == [0, 5]
     finally:
         running.stop()
 
