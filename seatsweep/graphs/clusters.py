@@ -45,15 +45,14 @@ def with_components(nodes: DataFrame, node_id: str, links: DataFrame) -> DataFra
     """Add ``component``: the id of some node, the same for all that links ``a``-``b`` connect.
 
     This is randomised contraction (Bögeholz, Brand and Todor, 2020). In each pass every node
-    points to whichever of itself and its neighbours hashes lowest, and is named after the node two
-    such steps away. Links within a name vanish. The graph shrinks by a constant factor each time,
-    so even a chain takes few passes, and a hub costs no more than a partial aggregate.
+    takes the name of whichever of itself and its neighbours hashes lowest, and links within a
+    name vanish. The graph shrinks by a constant factor each time, so even a chain takes only
+    logarithmically many passes, and a hub costs no more than a partial aggregate.
     """
     renamings: list[DataFrame] = []
     links = materialize(_simplified(links))
     while not links.isEmpty():
-        nearest = _lowest_neighbours(links, seed=len(renamings))
-        names = materialize(_renamed(nearest, "name", nearest.hint("rebalance")))
+        names = _lowest_neighbours(links, seed=len(renamings))
         renamings.append(names)
         links = materialize(_simplified(_renamed(_renamed(links, "a", names), "b", names)))
 
@@ -85,7 +84,7 @@ def _renamed(rows: DataFrame, column: str, names: DataFrame) -> DataFrame:
     """Replace the nodes in ``column`` by their names; a node without one keeps its own."""
     lookup = names.select(F.col("node").alias(column), F.col("name").alias("new_name"))
     return (
-        rows.join(lookup, column, "left")
+        join_summary(rows, lookup, column, "left")
         .withColumn(column, F.coalesce("new_name", column))
         .select(rows.columns)
     )

@@ -95,13 +95,14 @@ def merge_last_used(store: Store, feed: DataFrame) -> DataFrame:
 def compact_usage_log(store: Store, month: date | None = None) -> DataFrame:
     """Store the log as one row per seat and month, a folder per month, and return that table.
 
-    Given any day of a ``month``, as after late events, only that month is read and replaced.
+    Given any day of a ``month``, as after late events, only that month is read and replaced. That
+    needs the table to exist with its monthly folders; otherwise it is built whole.
     """
     events, kept = store.events, ()
-    if month is not None:
+    folders = store.files(MONTHLY_USAGE).folders if MONTHLY_USAGE in store else ()
+    if month and folders and all("/part=" in folder for folder in folders):
         first_day = month.replace(day=1)
         events = events.where(F.col("event_date").between(first_day, month_end(month)))
-        folders = store.files(MONTHLY_USAGE).folders
         kept = tuple(folder for folder in folders if not folder.endswith(f"={first_day}"))
     months = activity.monthly_usage(events).hint("rebalance", "month_start")
     built = store.stage(MONTHLY_USAGE, months, folder_per="month_start")

@@ -250,3 +250,10 @@ def test_rebuilding_a_month_leaves_the_others_untouched(make_tables, store):
     assert values(months.agg(F.sum("event_count"))) == [(12,)]
     (replaced,) = before - set(store.files(usage.MONTHLY_USAGE).folders)
     assert len(before) == 6 and replaced.endswith("2024-01-01")
+
+
+def test_a_month_is_not_doubled_when_the_table_has_lost_its_monthly_folders(store):
+    expected = sorted_values(usage.compact_usage_log(store, month=date(2024, 1, 15)))
+    store.compact(usage.MONTHLY_USAGE)
+    assert sorted_values(usage.compact_usage_log(store, month=date(2024, 1, 15))) == expected
+    assert sum(row[3] for row in expected) == 11
