@@ -3,25 +3,29 @@
 Picking one tool per pass over the users would take as many passes as the longest list has tools.
 Instead a pass tests a whole guessed order. It counts each tool's users by the first tool of that
 order to cover them, which tells the exact gain of every tool after every prefix of the guess.
-The guess is then right up to its first mistake, plus one pick, and a few passes settle it. Only
-those counts, at most one per pair of catalog tools, leave the cluster.
+The guess is then right up to its first mistake, plus one pick, and a few passes settle it. A
+category's guess is revised from those counts alone, at most one per pair of its tools.
 """
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
+import sys
+from collections import Counter
 from fractions import Fraction
 
-import pyarrow as pa
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from seatsweep.functions.frames import stack
+from seatsweep.operators.overlaps import with_category_slots
 from seatsweep.scratch import materialize
 
 COVERAGE = Fraction(4, 5)
 
-# A tool's slot is its place in its category by id. Overlaps maps (first, slot) to users.
-Overlaps = Counter[tuple[int, int]]
+# Send this module's task code along with the job, so that executors don't need the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def standard_tool_shortlist(
@@ -31,8 +35,7 @@ def standard_tool_shortlist(
 
     ``audiences`` is `activity.tool_audiences`. Ties go to the lower tool id.
     """
-    by_id = Window.partitionBy("category").orderBy("tool_id")
-    catalog = tools.select("tool_id", "category", (F.row_number().over(by_id) - 1).alias("slot"))
+    catalog = with_category_slots(tools)
     toolkits = materialize(
         audiences.join(catalog, "tool_id")
         .groupBy("category", "user_id")
@@ -40,22 +43,11 @@ def standard_tool_shortlist(
         .groupBy("category", "slots")
         .agg(F.count("*").alias("users"))
     )
-
-    orders: dict[str, list[int]] = {}
-    settled = False
-    while not settled:
-        revised = {
-            category: _revise(orders.get(category, []), overlaps, coverage)
-            for category, overlaps in _overlaps(toolkits, orders).items()
-        }
-        orders = {category: order for category, (order, _) in revised.items()}
-        settled = all(is_final for _, is_final in revised.values())
-
     category = Window.partitionBy("category")
     covered_before = F.col("covered_users") - F.col("new_users")
     return (
-        _with_first_cover(toolkits, orders)
-        .groupBy("category", "pick_no", F.col("first").alias("slot"))
+        _with_first_cover(toolkits, _greedy_orders(toolkits, catalog, coverage))
+        .groupBy("category", "pick_no", F.col("first_slot").alias("slot"))
         .agg(F.sum("users").alias("new_users"))
         .withColumn("covered_users", F.sum("new_users").over(category.orderBy("pick_no")))
         .withColumn("category_users", F.sum("new_users").over(category))
@@ -65,41 +57,45 @@ def standard_tool_shortlist(
     )
 
 
-def _with_first_cover(toolkits: DataFrame, orders: dict[str, list[int]]) -> DataFrame:
-    """Add ``first``, the toolkit's earliest tool in its category's order, and its ``pick_no``."""
-    columns = {
-        "category": pa.array(list(orders), pa.string()),
-        "order": pa.array(list(orders.values()), pa.list_(pa.int32())),
-    }
-    guesses = toolkits.sparkSession.createDataFrame(pa.table(columns))
+def _greedy_orders(toolkits: DataFrame, catalog: DataFrame, coverage: Fraction) -> DataFrame:
+    """Each category's slots in the ``order`` of picking. Passes skip finished categories."""
+    is_final = F.col("is_final")
+    orders = catalog.groupBy("category").agg(
+        F.sequence(F.lit(0), F.max("slot")).alias("order"), F.lit(False).alias("is_final")
+    )
+    while True:
+        revised = (
+            _with_first_cover(toolkits, orders.where(~is_final))
+            .withColumn("slot", F.explode("slots"))
+            .groupBy("category", "pick_no", "first_slot", "slot")
+            .agg(F.sum("users").alias("users"))
+            .groupBy("category")
+            .applyInPandas(
+                lambda counts: _revise(counts, coverage),
+                "category string, order array<int>, is_final boolean",
+            )
+        )
+        orders = materialize(stack([orders.where(is_final), revised]))
+        if orders.where(~is_final).isEmpty():
+            return orders
+
+
+def _with_first_cover(toolkits: DataFrame, orders: DataFrame) -> DataFrame:
+    """Add the ``first_slot`` of a toolkit in its category's order, and that slot's ``pick_no``."""
     places = F.transform("slots", lambda slot: F.array_position("order", slot).cast("int"))
-    # The guesses hold each tool of the catalog at most once.
     return (
-        toolkits.join(F.broadcast(guesses), "category", "left")
+        toolkits.join(orders, "category")
         .withColumn("pick_no", F.array_min(places))
-        .withColumn("first", F.coalesce(F.get("order", F.col("pick_no") - 1), F.array_min("slots")))
-    )
-
-
-def _overlaps(toolkits: DataFrame, orders: dict[str, list[int]]) -> dict[str, Overlaps]:
-    counts = (
-        _with_first_cover(toolkits, orders)
-        .withColumn("slot", F.explode("slots"))
-        .groupBy("category", "first", "slot")
-        .sum("users")
+        .withColumn("first_slot", F.element_at("order", F.col("pick_no")))
     )
-    overlaps: dict[str, Overlaps] = defaultdict(Counter)
-    for category, first, slot, users in counts.collect():
-        overlaps[category][first, slot] = users
-    return overlaps
 
 
-def _revise(guess: list[int], overlaps: Overlaps, coverage: Fraction) -> tuple[list[int], bool]:
+def _revise(counts: pd.DataFrame, coverage: Fraction) -> pd.DataFrame:
     """The greedy order that a pass suggests, and whether it is certain as far as the list goes."""
-    gains: Counter[int] = Counter()
-    for (_, slot), users in overlaps.items():
-        gains[slot] += users
-    uncovered = coverage * sum(overlaps[slot, slot] for slot in gains)
+    guess = counts.sort_values("pick_no").first_slot.unique().tolist()
+    shared = Counter(counts.set_index(["first_slot", "slot"]).users.to_dict())
+    gains = counts.groupby("slot").users.sum().to_dict()
+    uncovered = coverage * sum(shared[slot, slot] for slot in gains)
     order, is_final = [], True
     while gains:
         if uncovered > 0 and set(order) != set(guess[: len(order)]):
@@ -108,5 +104,6 @@ def _revise(guess: list[int], overlaps: Overlaps, coverage: Fraction) -> tuple[l
         order.append(best)
         uncovered -= gains.pop(best)
         for slot in gains:
-            gains[slot] -= overlaps[best, slot]
-    return order, is_final
+            gains[slot] -= shared[best, slot]
+    category = counts.category.iloc[0]
+    return pd.DataFrame([{"category": category, "order": order, "is_final": is_final}])

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from seatsweep.operators.activity import last_use
 from seatsweep.schema import SEAT_KEY
+from seatsweep.scratch import materialize
 from seatsweep.sources.tables import Tables
 
 PERCENTILES = (25, 50, 75, 90, 99)
@@ -56,11 +57,12 @@ def heavy_subscriptions(events: DataFrame, share: Fraction = HEAVY_SHARE) -> Dat
     """
     counter_bits = math.ceil(math.log2(_COUNTERS_PER_HEAVY / share))
     counter = F.shiftrightunsigned(F.xxhash64("subscription_id"), 64 - counter_bits)
-    counters = dict(events.groupBy(counter).count().collect())
-    total = sum(counters.values())
+    hashed = events.withColumn("counter", counter)
+    counters = materialize(hashed.groupBy("counter").count())
+    total = counters.agg(F.zeroifnull(F.sum("count"))).first()[0]
     threshold = math.ceil(share * total)
     return (
-        events.where(counter.isin([key for key, count in counters.items() if count >= threshold]))
+        hashed.join(counters.where(F.col("count") >= threshold), "counter", "left_semi")
         .groupBy("subscription_id")
         .agg(F.count("*").alias("estimated_events"))
         .where(F.col("estimated_events") >= threshold)

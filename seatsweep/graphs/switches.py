@@ -8,10 +8,11 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seatsweep.functions.frames import catalog_pairs
+from seatsweep.operators.overlaps import with_category_slots
 from seatsweep.schema import SEAT_KEY
 from seatsweep.scratch import materialize
 
@@ -43,11 +44,9 @@ def rank_tools(switches: DataFrame, tools: DataFrame, damping: float = DAMPING)
     proportional to the solution of ``x = 1 + damping * inflow(x)``, which needs no global sum
     until the very end.
     """
-    by_id = Window.partitionBy("category").orderBy("tool_id")
-    catalog = tools.select("tool_id", "category", (F.row_number().over(by_id) - 1).alias("slot"))
     switches = materialize(switches)
     outgoing = switches.groupBy(F.col("source").alias("tool_id")).agg(F.sum("users").alias("out"))
-    nodes = catalog.join(outgoing, "tool_id", "left")
+    nodes = with_category_slots(tools).join(outgoing, "tool_id", "left")
     link = F.struct("slot", (F.col("users") / F.col("out")).alias("share"))
     incoming = (
         switches.join(nodes, F.col("source") == F.col("tool_id"))
