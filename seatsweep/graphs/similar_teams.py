@@ -22,6 +22,7 @@ from seatsweep.scratch import materialize
 
 MIN_TOOLS = 5
 MIN_SIMILARITY = Fraction(3, 5)
+TEAMS_PER_SALT = 200
 
 # Signatures have this many tools, or fewer where a large stack would exceed the budget of them.
 _MAX_WIDTH = 4
@@ -43,9 +44,6 @@ def similar_teams(
     )
     stacks = materialize(teams.groupBy("tools").count())
 
-    def members(side: str) -> DataFrame:
-        return teams.toDF(f"team_{side}", f"tools_{side}")
-
     shared = F.size(F.array_intersect("tools_a", "tools_b"))
     either = F.size("tools_a") + F.size("tools_b") - shared
     similar = (
@@ -54,12 +52,32 @@ def similar_teams(
         .distinct()
     )
     twins = stacks.where(F.col("count") > 1).select("tools", "tools").toDF(*similar.columns)
+    stack_pairs = stack([similar, twins]).withColumns(
+        {"shared_tools": shared.cast("bigint"), "similarity": shared / either}
+    )
+    return _team_pairs(stack_pairs, teams, stacks)
+
+
+def _team_pairs(stack_pairs: DataFrame, teams: DataFrame, stacks: DataFrame) -> DataFrame:
+    """Spell pairs of stacks out as pairs of teams.
+
+    A stack that very many teams have is few bytes but much output, so Spark would not split it.
+    Its partners are therefore salted, and its teams repeated for each salt.
+    """
     team_a, team_b = F.col("team_a"), F.col("team_b")
+    salts = stacks.select("tools", F.ceil(F.col("count") / TEAMS_PER_SALT)).toDF("tools_b", "salts")
+    teams_b = (
+        teams.toDF("team_b", "tools_b")
+        .join(salts, "tools_b")
+        .select("team_b", "tools_b", F.explode(F.sequence(F.lit(1), "salts")).alias("salt"))
+    )
+    tasks = int(teams.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        stack([similar, twins])
-        .withColumns({"shared_tools": shared.cast("bigint"), "similarity": shared / either})
-        .join(members("a"), "tools_a")
-        .join(members("b"), "tools_b")
+        stack_pairs.join(salts, "tools_b")
+        .join(teams.toDF("team_a", "tools_a"), "tools_a")
+        .withColumn("salt", F.pmod(F.xxhash64(team_a), "salts") + 1)
+        .repartition(tasks, "tools_b", "salt")
+        .join(teams_b.hint("merge"), ["tools_b", "salt"])
         .where((F.col("similarity") < 1) | (team_a < team_b))
         .select(
             F.least(team_a, team_b).alias("team_a"),

@@ -4,15 +4,15 @@ from __future__ import annotations
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from seatsweep.functions.ordering import in_order, running_sum
+
 LinearModel = GeneralizedLinearRegressionModel
 
 # A slight ridge penalty keeps the fit stable when features repeat each other.
 _PENALTY = 1e-3
-# Risks closer together than one over this count as tied when their ranking is measured.
-_RISK_LEVELS = 10_000
 
 
 def feature_array(*features: Column) -> Column:
@@ -47,21 +47,18 @@ def risk(model: LinearModel | None) -> Column:
 def risk_quality(scored: DataFrame, score: str, outcome: str) -> DataFrame:
     """One row: how well a risk ranks (``auc``), and its mean against the share that came true.
 
-    The area under the ROC curve comes from a histogram of fixed size, not from sorting all rows.
+    The area under the ROC curve is exact, with ties counting half.
     """
-    hits, misses, outranked = F.col("hits"), F.col("misses"), F.col("outranked")
-    return (
-        scored.groupBy(F.floor(F.col(score) * _RISK_LEVELS).alias("level"))
-        .agg(
-            F.count_if(outcome).cast("double").alias("hits"),
-            F.count_if(~F.col(outcome)).cast("double").alias("misses"),
-            F.sum(score).alias("risk"),
-        )
-        .withColumn("outranked", F.sum(misses).over(Window.orderBy("level")) - misses / 2)
-        .agg(
-            F.zeroifnull(F.sum(hits + misses)).cast("bigint").alias("rows"),
-            F.try_divide(F.sum(hits * outranked), F.sum(hits) * F.sum(misses)).alias("auc"),
-            F.try_divide(F.sum("risk"), F.sum(hits + misses)).alias("mean_risk"),
-            F.try_divide(F.sum(hits), F.sum(hits + misses)).alias("observed_share"),
-        )
+    hits, misses = F.col("hits"), F.col("misses")
+    levels = scored.groupBy(score).agg(
+        F.count_if(outcome).cast("double").alias("hits"),
+        F.count_if(~F.col(outcome)).cast("double").alias("misses"),
+    )
+    ranked = in_order(levels, [score]).scan(misses_so_far=running_sum(misses)).rows
+    rows, right_pairs = F.sum(hits + misses), F.sum(hits * (F.col("misses_so_far") - misses / 2))
+    return ranked.agg(
+        F.zeroifnull(rows).cast("bigint").alias("rows"),
+        F.try_divide(right_pairs, F.sum(hits) * F.sum(misses)).alias("auc"),
+        F.try_divide(F.sum(F.col(score) * (hits + misses)), rows).alias("mean_risk"),
+        F.try_divide(F.sum(hits), rows).alias("observed_share"),
     )

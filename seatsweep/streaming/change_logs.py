@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from seatsweep.functions.dates import utc_date
 from seatsweep.functions.frames import sharing_key_with, stack
 from seatsweep.functions.money import total_money
-from seatsweep.functions.ordering import in_order, next_value
+from seatsweep.functions.ordering import in_order, next_value, running_sum
 from seatsweep.operators import seat_log
 from seatsweep.operators.subscription_log import latest_value
 from seatsweep.policy import CANCELLED, UNDER_REVIEW, has_status
@@ -173,10 +173,11 @@ class SpendSummary(StreamJob):
         corrected = _sum_by_day(stack([self.store.read(self.movements), _daily_movements(logs)]))
         movements, movement_files = self.write_now(self.movements, corrected)
 
-        # There is one row per day, after one without a day for the opening spend.
-        so_far = Window.orderBy("change_day")
-        summary = movements.withColumns(
-            {spend: F.sum(spend).over(so_far).cast(MONEY) for spend in _SPENDS}
+        # The opening spend has no day, so it comes first.
+        sums = {f"{spend}_so_far": running_sum(F.col(spend)) for spend in _SPENDS}
+        days = in_order(movements, ["change_day"]).scan(**sums).rows
+        summary = days.select(
+            "change_day", *(F.col(f"{spend}_so_far").cast(MONEY).alias(spend) for spend in _SPENDS)
         )
         return {
             self.table: Replace(summary.dropna(subset=["change_day"])),

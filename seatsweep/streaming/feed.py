@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seatsweep.functions.dates import SECONDS_PER_HOUR, utc_date, utc_hour
 from seatsweep.functions.frames import first_that_applies, mark_matches, not_yet_in, stack
+from seatsweep.functions.ordering import in_order, previous_value
 from seatsweep.operators import pings
 from seatsweep.policy import CANCELLED, has_status
 from seatsweep.schema import SEAT_KEY
@@ -133,8 +134,8 @@ class FeedHealth(StreamJob):
         )
 
     def changes(self, batch: DataFrame) -> Mapping[str, Change]:
-        # There is one row per hour, however busy the feed, so a single window holds them all.
-        second = F.unix_seconds("hour_start")
-        hours_apart = (second - F.lag(second).over(Window.orderBy(second))) / SECONDS_PER_HOUR
-        silent = F.zeroifnull(hours_apart.cast("bigint") - 1)
-        return {self.table: Replace(batch.withColumn("silent_hours_before", silent))}
+        hours = in_order(batch, ["hour_start"]).scan(last_heard=previous_value("hour_start")).rows
+        seconds_apart = F.unix_seconds("hour_start") - F.unix_seconds("last_heard")
+        silent = F.zeroifnull(F.floor(seconds_apart / SECONDS_PER_HOUR) - 1)
+        health = hours.select(*batch.columns, silent.alias("silent_hours_before"))
+        return {self.table: Replace(health)}

@@ -54,7 +54,8 @@ def test_switch_rank_solves_the_pagerank_equations(spark, request, company):
 
 
 @pytest.mark.parametrize(("similarity", "min_tools"), [(Fraction(3, 5), 5), (Fraction(1, 2), 2)])
-def test_no_similar_pair_is_missed_at_any_stack_size(spark, similarity, min_tools):
+def test_no_similar_pair_is_missed_at_any_stack_size(spark, monkeypatch, similarity, min_tools):
+    monkeypatch.setattr("seatsweep.graphs.similar_teams.TEAMS_PER_SALT", 2)
     random, stacks = Random(0), []
     for size in (3, 5, 6, 8, 12, 26, 34, 48, 60, 140, 190):
         family = random.sample(range(1, 400), size)
