@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +14,9 @@ from seatsweep.sources.folders import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+MAX_LOOKUP_ROWS = 500_000
+MAX_LOOKUP_BYTES = 8 << 20
+
 _short_lived: ContextVar[list[Folder] | None] = ContextVar("short_lived", default=None)
 
 
@@ -38,21 +41,50 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def temporary_folder(spark: SparkSession, purpose: str) -> Folder:
+    """A new, empty folder inside the shared one. It goes when the application ends."""
+    folder = Folder(spark, scratch_folder(spark, purpose))
+    folder.file_system.mkdirs(folder.location)
+    short_lived = _short_lived.get()
+    if short_lived is None:
+        folder.file_system.deleteOnExit(folder.location)
+    else:
+        short_lived.append(folder)
+    return folder
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows that are needed more than once. Their files go when the application ends.
 
     Unlike a checkpoint, Parquet lets later steps read only some columns, and tells Spark the true
     size of the rows, so that it broadcasts them exactly when they are small.
     """
-    spark = rows.sparkSession
-    folder = Folder(spark, scratch_folder(spark, "step"))
-    rows.write.parquet(folder.path)
-    short_lived = _short_lived.get()
-    if short_lived is None:
-        folder.file_system.deleteOnExit(folder.location)
-    else:
-        short_lived.append(folder)
-    return spark.read.schema(rows.schema).parquet(folder.path)
+    return _written_to(temporary_folder(rows.sparkSession, "step"), rows)
+
+
+def materialize_lookup(rows: DataFrame) -> DataFrame:
+    """Materialize rows that will be joined to a far wider table, such as one with whole texts.
+
+    Shuffling that table is dear, so the rows are marked for broadcast if their measured number
+    and size are within the limits above. Beyond those they are joined by a shuffle.
+    """
+    folder = temporary_folder(rows.sparkSession, "lookup")
+    lookup = _written_to(folder, rows)
+    size = folder.file_system.getContentSummary(folder.location).getLength()
+    is_small = size <= MAX_LOOKUP_BYTES and lookup.count() <= MAX_LOOKUP_ROWS
+    return lookup.hint("broadcast") if is_small else lookup
+
+
+def materialize_result(steps: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``steps`` returns, and remove at once what it materialized on the way."""
+    outside = copy_context()
+    with short_lived_intermediates():
+        return outside.run(materialize, steps())
+
+
+def _written_to(folder: Folder, rows: DataFrame) -> DataFrame:
+    rows.write.mode("append").parquet(folder.path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
