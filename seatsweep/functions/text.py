@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import unicodedata
+import uuid
 from functools import cache
 
 from pyspark.sql import Column
@@ -54,11 +55,17 @@ def json_fields(text: Column) -> Column:
 
 
 def _one_object(text: Column) -> Column:
-    # from_json ignores whatever follows the first value. Inside a list, it has to read on.
+    # from_json ignores whatever follows the first value. Inside a list it has to read on, up to a
+    # last element that no text can guess, and so cannot supply in order to close the list early.
+    end_mark = uuid.uuid4().hex
     is_closed = F.rtrim(text, F.lit(" \t\r\n")).endswith("}")
-    listed = F.concat(F.lit("["), F.when(is_closed, text), F.lit(",{}]"))
+    listed = F.concat(F.lit("["), F.when(is_closed, text), F.lit(f',{{"{end_mark}":null}}]'))
     objects = F.from_json(listed, "array<map<string,string>>", _STRICT_JSON)
-    return F.get(F.get(F.filter(F.array(objects), lambda found: F.size(found) == 2), 0), 0)
+
+    def was_read_whole(found: Column) -> Column:
+        return (F.size(found) == 2) & F.map_contains_key(F.get(found, 1), end_mark)
+
+    return F.get(F.get(F.filter(F.array(objects), was_read_whole), 0), 0)
 
 
 def loose_form(text: Column | str) -> Column:

@@ -1,5 +1,6 @@
 """Money, text and calendar helpers against Python's own exact arithmetic."""
 
+import json
 from datetime import date
 from decimal import ROUND_HALF_UP, Decimal
 
@@ -69,9 +70,27 @@ def test_json_fields_keep_their_text(spark):
 def test_anything_but_one_json_object_has_no_fields(spark):
     # Payloads that are made up, and broken on purpose, for this test.
     broken = [None, "", "null", "[{}]", '{"a": "b"} x', "{},{}", "{},{}]", "{'a': 1}", '{"a": 01}']
+    broken += ['{"a":"x"},{}] }', '{"a":1},{"b":null}]}']
     assert apply(spark, json_fields, broken) == dict.fromkeys(broken)
 
 
+json_objects = st.dictionaries(st.text('ab"\\}]é'), st.none() | st.text('x",:1\n')).map(json.dumps)
+json_scraps = st.sampled_from(["{}", ",{}]", ",", "[", "]", "{", "}", " ", '"', ":", "null"])
+
+
+@settings(deadline=None, max_examples=10)
+@given(st.lists(st.lists(json_objects | json_scraps, max_size=3).map("".join), min_size=20))
+def test_json_fields_agree_with_pythons_parser(spark, texts):
+    def fields(text):
+        try:
+            parsed = json.loads(text)
+        except ValueError:
+            return None
+        return list(parsed.items()) if isinstance(parsed, dict) else None
+
+    assert apply(spark, json_fields, texts) == {text: fields(text) for text in texts}
+
+
 def test_loose_matching_ignores_case_and_accents_only(spark):
     same, different = ["café", "cafe\u0301", "CAFE", "Çafè"], ["cafe ", "ca-fe", "cafø", "cafo"]
     forms = apply(spark, loose_form, same + different)
