@@ -4,59 +4,61 @@ A user needs one seat in every category in which they use a seat today, and any
 subscription in that category can provide it. A subscription is paid for whole or not at all. It
 holds the seats purchased, or as many as are in use on it if that is more.
 
-That is a knapsack problem per category. Taking subscriptions by price per seat until everyone
-fits is the best plan if the last could be bought in part, and settles nearly all of them. The
-closest calls, whose cost differs least from their seats' worth at that last price, are then
-decided together by dynamic programming. A small category is thus solved exactly, and in any
-category the plan costs less than one subscription more than the optimum.
+That is a knapsack problem per category, and it is solved exactly. Taking subscriptions by price
+per seat until everyone fits would be best if the last could be bought in part, so that plan can be
+beaten by at most the price of its spare seats. Spark settles every subscription whose reversal
+would cost more than that, and counts the rest by cost and size. Only those counts go to
+`knapsack`, so its input is bounded by the range of prices and sizes, not by the number of rows.
 """
 
 from __future__ import annotations
 
-import sys
 from dataclasses import dataclass
+from functools import cached_property
 
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from seatsweep.functions.frames import join_summary, stack
-from seatsweep.functions.ordering import in_order, next_value, running_sum
+from seatsweep.analytics.knapsack import decide_category
+from seatsweep.functions.frames import stack
+from seatsweep.functions.ordering import in_order, next_value, previous_value, running_sum
 from seatsweep.operators.activity import recent_use
 from seatsweep.policy import CANCELLED, IdleRule, has_status
 from seatsweep.schema import MONEY, SEAT_KEY, TEAM_TOOL_KEY
 from seatsweep.scratch import materialize
 from seatsweep.sources.tables import Tables
 
-CLOSE_CALLS = 256
-# Beyond this many seats to cover, the program counts them in bundles to keep its table small.
-MAX_SEAT_STEPS = 100_000
-
-# Send this module's task code along with the job, so that executors don't need the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+_KIND = ["category", "cents", "capacity"]
 
 
 @dataclass(frozen=True)
 class ConsolidationPlan:
     """What to do with each subscription, and where each active user sits afterwards.
 
-    ``action`` is CANCEL, POOL (kept, and takes in users of other teams) or KEEP. No plan can cost
-    less in a category than its ``category_cost_floor``.
+    ``action`` is CANCEL, POOL (kept, and takes in users of other teams) or KEEP. Even if
+    subscriptions could be bought in part, a category would cost its ``category_cost_floor``.
+    ``needs`` has each user's category and own kept subscription, null for those who must move.
     """
 
     decisions: DataFrame
-    placements: DataFrame
+    needs: DataFrame
+    spare_seats: DataFrame
+
+    @cached_property
+    def placements(self) -> DataFrame:
+        """One seat per active user and category: their own if it is kept, else a spare one."""
+        moves = F.isnull("subscription_id")
+        movers = self.needs.where(moves).withColumn("seats", F.lit(1))
+        moved = _fill(self.spare_seats, movers, party=["user_team_id", "user_id"])
+        stayers = self.needs.withColumn("moves", moves).where(~moves)
+        return stack([stayers, moved.withColumn("moves", F.lit(True))]).select(stayers.columns)
 
 
-def cheapest_consolidation_plan(
-    tables: Tables, rule: IdleRule, close_calls: int = CLOSE_CALLS
-) -> ConsolidationPlan:
+def cheapest_consolidation_plan(tables: Tables, rule: IdleRule) -> ConsolidationPlan:
     """Choose the subscriptions to keep across all teams, and reseat the users of the others."""
     live = tables.subscriptions.where(~has_status(CANCELLED)).join(tables.tools, "tool_id")
     active = materialize(
-        tables.seats.join(recent_use(tables.events, rule), SEAT_KEY)
+        tables.seats.join(recent_use(tables.events_between(rule.cutoff), rule), SEAT_KEY)
         .join(live, "subscription_id")
         .select(*SEAT_KEY, "category")
     )
@@ -70,129 +72,126 @@ def cheapest_consolidation_plan(
         F.greatest("seats_purchased", F.zeroifnull("count")).alias("capacity"),
     )
     demand = active.groupBy("category").agg(F.count_distinct("user_id").alias("demand"))
-    chosen = materialize(_choose(join_summary(offers, demand, "category", "left"), close_calls))
-    placements = _place(active, chosen.where("keep"), tables.users)
-
-    movers_team = F.when(F.col("moves"), F.col("user_team_id"))
-    headcounts = placements.groupBy("subscription_id").agg(
-        F.count("*").alias("users_after"),
-        F.count(movers_team).alias("users_moved_in"),
-        F.min(movers_team).alias("lowest_team"),
-        F.max(movers_team).alias("highest_team"),
+    chosen = materialize(_choose(offers.join(demand, "category", "left")))
+    needs, spare_seats = _after_cancelling(active, chosen.where("keep"), tables.users)
+
+    movers = needs.where(F.isnull("subscription_id")).groupBy("category", "user_team_id")
+    arrivals = (
+        _fill(spare_seats, movers.agg(F.count("*").alias("seats")), party=["user_team_id"])
+        .groupBy("subscription_id")
+        .agg(
+            F.sum("seats").alias("arrived"),
+            F.min("user_team_id").alias("lowest_team"),
+            F.max("user_team_id").alias("highest_team"),
+        )
     )
     pools = (F.col("lowest_team") != F.col("team_id")) | (F.col("highest_team") != F.col("team_id"))
     action = F.when(~F.col("keep"), "CANCEL").when(pools, "POOL").otherwise("KEEP")
     saving = F.when(~F.col("keep"), F.col("monthly_cost")).otherwise(0)
-    decisions = chosen.join(headcounts, "subscription_id", "left").select(
-        *offers.columns,
-        action.alias("action"),
-        F.zeroifnull("users_after").alias("users_after"),
-        F.zeroifnull("users_moved_in").alias("users_moved_in"),
-        saving.cast(MONEY).alias("monthly_saving"),
-        "category_cost_floor",
+    stayed, arrived = F.zeroifnull(F.col("capacity") - F.col("seats")), F.zeroifnull("arrived")
+    decisions = (
+        chosen.join(spare_seats.drop("category"), "subscription_id", "left")
+        .join(arrivals, "subscription_id", "left")
+        .select(
+            *offers.columns,
+            action.alias("action"),
+            (stayed + arrived).alias("users_after"),
+            arrived.alias("users_moved_in"),
+            saving.cast(MONEY).alias("monthly_saving"),
+            F.zeroifnull("cost_floor").cast(MONEY).alias("category_cost_floor"),
+        )
     )
-    return ConsolidationPlan(decisions, placements)
-
-
-def cheapest_cover(costs: np.ndarray, capacities: np.ndarray, need: int) -> np.ndarray | None:
-    """Which items give at least ``need`` capacity at least cost; None if all of them don't."""
-    best = np.full(need + 1, np.inf)
-    best[0] = 0
-    amounts = np.arange(need + 1)
-    improves = np.zeros((len(costs), need + 1), dtype=bool)
-    for item, (cost, capacity) in enumerate(zip(costs, capacities)):
-        with_item = best[np.maximum(amounts - capacity, 0)] + cost
-        improves[item] = with_item < best
-        best = np.minimum(best, with_item)
-    if np.isinf(best[need]):
-        return None
-    taken = np.zeros(len(costs), dtype=bool)
-    for item in reversed(range(len(costs))):
-        if improves[item, need]:
-            taken[item], need = True, max(need - capacities[item], 0)
-    return taken
-
-
-def _choose(offers: DataFrame, close_calls: int) -> DataFrame:
-    """Add ``keep`` and the cost floor. What costs nothing, or earns a credit, is always kept."""
-    cost, capacity = F.col("monthly_cost"), F.col("capacity")
-    price = F.when(cost <= 0, 0.0).otherwise(F.try_divide(cost.cast("double"), capacity))
-    needed = F.col("seats_so_far") - capacity < F.zeroifnull("demand")
-    greedy = materialize(
-        in_order(offers, [price.asc_nulls_last(), "subscription_id"], within=["category"])
+    return ConsolidationPlan(decisions, needs, spare_seats)
+
+
+def _choose(offers: DataFrame) -> DataFrame:
+    """Add ``keep`` and ``cost_floor``. What costs nothing, or earns a credit, is always kept."""
+    cents, capacity, seats_so_far = F.col("cents"), F.col("capacity"), F.col("seats_so_far")
+    price = F.when(cents <= 0, 0.0).otherwise(F.try_divide(cents, capacity))
+    cheapest_first = [price.asc_nulls_last(), capacity, cents, "subscription_id"]
+    offers = offers.withColumn("cents", (F.col("monthly_cost") * 100).cast("bigint"))
+    greedy = (
+        in_order(offers, cheapest_first, within=["category"])
         .scan(seats_so_far=running_sum(capacity))
-        .rows.withColumn("keep", (cost <= 0) | needed)
+        .rows.withColumn("keep", (cents <= 0) | (seats_so_far - capacity < F.zeroifnull("demand")))
     )
     spare = F.sum(capacity) - F.zeroifnull(F.max("demand"))
-    cost_floor = F.floor(F.sum(cost) - spare * F.max(price), 2).cast(MONEY)
+    cost_floor = F.floor(F.sum(cents) - spare * F.max(price)).cast(MONEY) / 100
     margins = materialize(
         greedy.where("keep")
         .groupBy("category")
         .agg(F.max(price).alias("last_price"), spare.alias("spare"), cost_floor.alias("cost_floor"))
     )
     greedy = greedy.join(margins, "category", "left")
-    closest = Window.partitionBy("category").orderBy(
-        F.abs(cost - F.col("last_price") * capacity), "subscription_id"
-    )
-    verdicts = (
-        greedy.where((cost > 0) & (capacity > 0) & F.isnotnull("demand"))
-        .withColumn("closeness", F.row_number().over(closest))
-        .where(F.col("closeness") <= close_calls)
-        .select("category", "subscription_id", cost.cast("double"), capacity, "keep", "spare")
-        .groupBy("category")
-        .applyInPandas(_decide_close_calls, "subscription_id bigint, verdict boolean")
-    )
-    return greedy.join(verdicts, "subscription_id", "left").select(
-        *offers.columns,
-        F.coalesce("verdict", "keep").alias("keep"),
-        F.zeroifnull("cost_floor").cast(MONEY).alias("category_cost_floor"),
+    # Subscriptions of one kind are neighbours in the order, and the first of them are the kept.
+    last_kept_seat = F.col("seats_before") + F.col("best_kept") * capacity
+    verdicts = _decide_open_kinds(greedy).select(*_KIND, last_kept_seat.alias("last_kept_seat"))
+    verdict = seats_so_far <= F.col("last_kept_seat")
+    return greedy.join(verdicts, _KIND, "left").withColumn("keep", F.coalesce(verdict, "keep"))
+
+
+def _decide_open_kinds(greedy: DataFrame) -> DataFrame:
+    """The ``best_kept`` number of each kind that a cheaper plan than the greedy one could alter."""
+    cents, capacity, last_price = F.col("cents"), F.col("capacity"), F.col("last_price")
+    excess = cents - last_price * capacity
+    penalty, room = F.abs(excess), F.col("spare") * last_price
+    # Of subscriptions of one size, a plan adds the cheapest first and drops the dearest first.
+    same_way = Window.partitionBy("category", "capacity", excess > 0).orderBy(penalty)
+    in_full = F.col("offered") * penalty
+    kinds = (
+        greedy.where((cents > 0) & (capacity > 0) & (penalty < room))
+        .groupBy(*_KIND, "last_price", "spare")
+        .agg(
+            F.count("*").alias("offered"),
+            F.count_if("keep").alias("kept"),
+            F.min(F.col("seats_so_far") - capacity).alias("seats_before"),
+        )
+        .withColumn("least_penalty", F.sum(in_full).over(same_way) - in_full + penalty)
+        .where(F.col("least_penalty") < room)
     )
+    schema = f"{kinds.schema.toNullable().toDDL()}, best_kept bigint"
+    return kinds.groupBy("category").applyInPandas(decide_category, schema)
 
 
-def _decide_close_calls(calls: pd.DataFrame) -> pd.DataFrame:
-    """Cover what the kept ones among a category's close calls must, more cheaply if possible."""
-    calls = calls.sort_values("subscription_id")
-    costs, capacities = calls["monthly_cost"].to_numpy(), calls["capacity"].to_numpy()
-    keep = calls["keep"].to_numpy()
-    need = max(int(capacities[keep].sum() - calls["spare"].iloc[0]), 0)
-    bundle = need // MAX_SEAT_STEPS + 1
-    better = cheapest_cover(costs, capacities // bundle, -(-need // bundle))
-    if better is not None and costs[better].sum() < costs[keep].sum():
-        keep = better
-    return pd.DataFrame({"subscription_id": calls["subscription_id"], "verdict": keep})
-
-
-def _place(active: DataFrame, kept: DataFrame, users: DataFrame) -> DataFrame:
-    """One seat per active user and category: their own if it is kept, else the next spare one.
-
-    Movers queue by team, so that colleagues end up together, and the spare seats form a second
-    queue. The nth mover gets the subscription that holds the nth spare seat.
-    """
+def _after_cancelling(
+    active: DataFrame, kept: DataFrame, users: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """Each user's needs with the kept subscription they have, if any, and the seats left spare."""
     homes = kept.select("subscription_id", F.col("subscription_id").alias("home"))
     needs = materialize(
         active.join(homes, "subscription_id", "left")
         .groupBy("category", "user_id")
         .agg(F.min("home").alias("subscription_id"))
         .join(users.select("user_id", F.col("team_id").alias("user_team_id")), "user_id")
-        .withColumn("moves", F.isnull("subscription_id"))
-    )
-    moves = F.col("moves")
-    stayers = needs.where(~moves)
-    spare = (
-        kept.join(stayers.groupBy("subscription_id").count(), "subscription_id", "left")
-        .withColumn("seats", F.col("capacity") - F.zeroifnull("count"))
-        .where(F.col("seats") > 0)
-        .select("category", "subscription_id", "seats", F.lit(False).alias("moves"))
     )
+    stayers = needs.groupBy("subscription_id").count()
+    spare = (F.col("capacity") - F.zeroifnull("count")).alias("seats")
+    with_stayers = kept.join(stayers, "subscription_id", "left")
+    return needs, with_stayers.select("category", "subscription_id", spare)
+
+
+def _fill(spare_seats: DataFrame, movers: DataFrame, party: list[str]) -> DataFrame:
+    """How many ``seats`` each party of movers gets on each subscription.
+
+    Parties queue by team, so that colleagues end up together, and the spare seats form a second
+    queue. Between two places at which either queue moves on, one party meets one subscription.
+    """
+    parties = movers.select("category", F.struct(*party).alias("party"), "seats")
+    both = stack([parties, spare_seats.where(F.col("seats") > 0)])
     queues = in_order(
-        stack([needs.where(moves).withColumn("seats", F.lit(1)), spare]),
-        ["user_team_id", "user_id", F.desc("seats"), "subscription_id"],
+        both.withColumn("moves", F.isnotnull("party")),
+        ["party", F.desc("seats"), "subscription_id"],
         within=["category", "moves"],
     ).scan(place=running_sum(F.col("seats")))
-    movers = (
-        in_order(queues.rows, ["place", F.desc("moves")], within=["category"])
-        .scan(host=next_value("subscription_id"))
-        .rows.where(moves)
-        .withColumn("subscription_id", F.col("host"))
+    merged = in_order(queues.rows, ["place", "moves"], within=["category"]).scan(
+        guest=next_value("party"), host=next_value("subscription_id"), start=previous_value("place")
+    )
+    meetings = merged.rows.select(
+        "category",
+        F.coalesce("party", "guest").alias("party"),
+        F.coalesce("subscription_id", "host").alias("subscription_id"),
+        (F.col("place") - F.zeroifnull("start")).alias("seats"),
+    )
+    return meetings.where(F.isnotnull("party") & (F.col("seats") > 0)).select(
+        "category", "party.*", "subscription_id", "seats"
     )
-    return stack([stayers, movers]).select(needs.columns)

@@ -1,38 +1,85 @@
 """The consolidation plan must seat everyone, and cost no more than the best by brute force."""
 
 from collections import Counter
-from itertools import product
+from decimal import Decimal
 from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from seatsweep.analytics.pooling import cheapest_consolidation_plan, cheapest_cover
+from seatsweep.analytics.knapsack import cheapest_counts
+from seatsweep.analytics.pooling import cheapest_consolidation_plan
 from seatsweep.operators.activity import seat_states
 from seatsweep.policy import SNAPSHOT_RULE as RULE
+from seatsweep.sources.tables import FrameTables
 from tests.builders import records, sorted_values, values
 
 
-def least_cost(costs, capacities, need):
-    """The optimum, by trying every total capacity that some set of the items reaches."""
-    cheapest = {0: 0}
-    for cost, capacity in zip(costs, capacities):
-        for reached, spent in list(cheapest.items()):
-            total = min(reached + capacity, need)
-            cheapest[total] = min(cheapest.get(total, spent + cost), spent + cost)
-    return cheapest[need]
+def least_cents(cents, capacities, need):
+    """The optimum, from the textbook table of the cheapest cover for every number of seats."""
+    cheapest = np.full(need + 1, np.inf)
+    cheapest[0] = 0
+    for cost, capacity in zip(cents, capacities):
+        reach = min(capacity, need)
+        without_it = np.concatenate([np.full(reach, cheapest[0]), cheapest[: need + 1 - reach]])
+        cheapest = np.minimum(cheapest, without_it + int(cost))
+    return int(cheapest[need])
 
 
-def test_the_knapsack_finds_the_cheapest_subset():
+def test_amending_the_greedy_choice_reaches_the_optimum():
+    random = np.random.default_rng(0)
+    for _ in range(500):
+        capacities, offered = random.integers(1, 30, 8), random.integers(1, 6, 8)
+        cents = 10 * capacities + random.integers(0, random.choice([1, 4, 200]), 8)
+        need = missing = random.integers(1, capacities @ offered + 1)
+        kept = np.zeros(8, int)
+        for kind in np.argsort(cents / capacities):
+            if missing > 0:
+                kept[kind] = min(offered[kind], -(-missing // capacities[kind]))
+                missing, price = missing - kept[kind] * capacities[kind], (cents / capacities)[kind]
+        best = cheapest_counts(cents, capacities, offered, kept, -missing, price)
+        assert ((0 <= best) & (best <= offered)).all() and best @ capacities >= need
+        assert best @ cents == least_cents(cents.repeat(offered), capacities.repeat(offered), need)
+
+
+def test_large_categories_are_solved_exactly(spark, make_tables):
+    def nearly_equal_prices(count, sizes):
+        return [(1000 * size + random.randrange(40), size) for size in random.choices(sizes, k=count)]
+
+    # Per category, its active users and the cents and seats of its subscriptions.
     random = Random(0)
-    subsets = np.array(list(product([0, 1], repeat=7)))
-    for need in range(50):
-        costs, capacities = (np.array(random.choices(range(1, 12), k=7)) for _ in range(2))
-        taken, enough = cheapest_cover(costs, capacities, need), subsets @ capacities >= need
-        assert (taken is not None) == enough.any()
-        if enough.any():
-            assert capacities[taken].sum() >= need
-            assert costs[taken].sum() == (subsets @ costs)[enough].min()
+    categories = [
+        (11, [(10_000, 10)] * 256 + [(1500, 1)]),
+        (20_003, nearly_equal_prices(3000, range(7, 60))),
+        (120_001, nearly_equal_prices(500, [1, 2, *range(300, 900, 50)])),
+    ]
+    offers = [(tool, *offer) for tool, (_, own) in enumerate(categories, 1) for offer in own]
+    unseated, subscriptions = [users for users, _ in categories], []
+    for team, (tool, cents, seats) in enumerate(offers):
+        used = min(seats, unseated[tool - 1])
+        unseated[tool - 1] -= used
+        subscriptions.append((team, tool, Decimal(cents) / 100, seats, str(used)))
+    given = make_tables(
+        tools=[{}] * 3,
+        subscriptions=records("team_id tool_id monthly_cost seats_purchased plan_name", *subscriptions),
+    )
+    holders = F.explode(F.sequence(F.lit(1), F.col("plan_name").cast("int"))).alias("holder")
+    seats = (
+        given.subscriptions.where("plan_name <> '0'")
+        .select("subscription_id", "team_id", holders)
+        .withColumn("user_id", F.col("subscription_id") * 1000 + F.col("holder"))
+    )
+    frames = {
+        "users": seats.select("user_id", "team_id"),
+        "subscription_seats": seats.select("subscription_id", "user_id"),
+        "usage_events": seats.withColumn("event_date", F.lit(RULE.as_of)),
+    }
+    plan = cheapest_consolidation_plan(FrameTables(spark, given.stored() | frames), RULE)
+    kept = plan.decisions.where("action <> 'CANCEL'").groupBy("tool_id")
+    totals = kept.agg(F.sum("users_after"), (100 * F.sum("monthly_cost")).cast("bigint"))
+    expected = [(users, least_cents(*zip(*own), users)) for users, own in categories]
+    assert [row[1:] for row in sorted_values(totals)] == expected and expected[0] == (11, 11_500)
 
 
 def test_a_cheap_price_per_seat_doesnt_win_if_the_subscription_is_too_big(make_tables):
@@ -55,12 +102,10 @@ def test_a_cheap_price_per_seat_doesnt_win_if_the_subscription_is_too_big(make_t
 
 
 @pytest.mark.usefixtures("many_partitions")
-@pytest.mark.parametrize(
-    ("company", "close_calls"), [("medium", 256), ("messy", 256), ("medium", 2)]
-)
-def test_every_active_user_keeps_a_tool_at_least_cost(request, company, close_calls):
+@pytest.mark.parametrize("company", ["large", "messy"])
+def test_every_active_user_keeps_a_tool_at_least_cost(request, company):
     tables = request.getfixturevalue(company)
-    plan = cheapest_consolidation_plan(tables, RULE, close_calls)
+    plan = cheapest_consolidation_plan(tables, RULE)
     decisions = plan.decisions.toPandas().set_index("subscription_id")
     kept = decisions[decisions.action != "CANCEL"]
     in_use = seat_states(tables.seats, tables.events, RULE).where("in_use")
@@ -78,7 +123,6 @@ def test_every_active_user_keeps_a_tool_at_least_cost(request, company, close_ca
 
     demand = Counter(category for category, _ in needs)
     for category, offers in decisions.groupby("category"):
-        best = least_cost(offers.monthly_cost, offers.capacity, demand[category])
-        assert (offers.category_cost_floor <= best).all()
-        allowance = 0 if len(offers) <= close_calls else offers.monthly_cost.max()
-        assert best <= offers.monthly_cost[offers.action != "CANCEL"].sum() <= best + allowance
+        best = least_cents(100 * offers.monthly_cost, offers.capacity, demand[category])
+        assert (100 * offers.category_cost_floor <= best).all()
+        assert 100 * offers.monthly_cost[offers.action != "CANCEL"].sum() == best
