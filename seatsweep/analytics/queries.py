@@ -17,7 +17,7 @@ from seatsweep.analytics import (
     waste,
 )
 from seatsweep.functions.dates import add_months, past_month_ends
-from seatsweep.operators.activity import seat_states, subscription_waste, tool_audiences
+from seatsweep.operators.activity import current_seat_states, subscription_waste, tool_audiences
 from seatsweep.policy import SNAPSHOT_RULE, IdleRule
 from seatsweep.sources.store import open_tables
 
@@ -92,12 +92,21 @@ def review_queue(spark: SparkSession, data_dir: str, rule: IdleRule = SNAPSHOT_R
     return review.review_queue(open_tables(spark, data_dir), rule)
 
 
+def review_outcomes(
+    spark: SparkSession, data_dir: str, rule: IdleRule = SNAPSHOT_RULE
+) -> DataFrame:
+    """What the reviews of flagged subscriptions saved, and how many seats in use they cut off."""
+    tables = open_tables(spark, data_dir)
+    changes = tables.read("subscription_changes")
+    return review.review_outcomes(subscription_waste(tables, rule), changes)
+
+
 def premature_flags(
     spark: SparkSession, data_dir: str, rule: IdleRule = SNAPSHOT_RULE
 ) -> DataFrame:
     """The flags that would not be raised if new seats were given time to be used."""
     tables = open_tables(spark, data_dir)
-    states = seat_states(tables.seats, tables.events, rule)
+    states = current_seat_states(tables, rule)
     return review.premature_flags(tables.subscriptions, states, rule)
 
 
@@ -132,7 +141,7 @@ def redundant_seats(
 ) -> DataFrame:
     """Seats that pay a second time for a tool their holder already has."""
     tables = open_tables(spark, data_dir)
-    states = seat_states(tables.seats, tables.events, rule)
+    states = current_seat_states(tables, rule)
     return people.redundant_seats(tables.subscriptions, states)
 
 
@@ -193,7 +202,7 @@ def overlap_consolidation(
 ) -> DataFrame:
     """What each team saves by keeping one tool per category."""
     tables = open_tables(spark, data_dir)
-    states = seat_states(tables.seats, tables.events, rule)
+    states = current_seat_states(tables, rule)
     return consolidation.overlap_consolidation(tables.subscriptions, tables.tools, states)
 
 
@@ -202,7 +211,7 @@ def overlap_shared_users(
 ) -> DataFrame:
     """Whether people with two overlapping tools need both."""
     tables = open_tables(spark, data_dir)
-    states = seat_states(tables.seats, tables.events, rule)
+    states = current_seat_states(tables, rule)
     return consolidation.overlap_shared_users(tables.subscriptions, tables.tools, states)
 
 
@@ -211,7 +220,7 @@ def standard_tool_shortlist(
 ) -> DataFrame:
     """The few tools per category that four in five of its users already have."""
     tables = open_tables(spark, data_dir)
-    audiences = tool_audiences(tables.events, tables.subscriptions, rule)
+    audiences = tool_audiences(tables.events_between(rule.cutoff), tables.subscriptions, rule)
     return shortlist.standard_tool_shortlist(audiences, tables.tools)
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from seatsweep.functions.frames import all_that_apply
 from seatsweep.operators import activity, lifecycle
 from seatsweep.operators.overlaps import OVERLAP_GROUP
+from seatsweep.operators.subscription_log import latest_value
 from seatsweep.policy import (
     ACTIVE,
     CANCELLED,
@@ -20,7 +21,7 @@ from seatsweep.policy import (
     has_status,
     mostly_idle,
 )
-from seatsweep.schema import SEAT_KEY
+from seatsweep.schema import COST, MONEY, SEAT_KEY, TEAM_TOOL_KEY
 from seatsweep.sources.tables import Tables
 
 RENEWAL_NOTICE_DAYS = 30
@@ -28,15 +29,7 @@ RENEWAL_NOTICE_DAYS = 30
 
 def review_queue(tables: Tables, rule: IdleRule) -> DataFrame:
     """What is under review after flagging, with real idle figures and the team's alternatives."""
-    utilization = (
-        activity.seat_last_used(tables.seats, tables.events)
-        .groupBy("subscription_id")
-        .agg(
-            F.count("*").alias("total_seats"),
-            F.count_if(rule.is_idle()).alias("idle_seats"),
-            F.max("last_used_date").alias("last_used_date"),
-        )
-    )
+    utilization = activity.utilization_and_last_use(tables.seats, tables.events, rule)
     waste = activity.with_waste(tables.subscriptions, utilization)
     # A team has at most one subscription per tool, so the catalog bounds this window.
     alternatives = F.count_if(has_status(ACTIVE)).over(Window.partitionBy(OVERLAP_GROUP))
@@ -60,6 +53,35 @@ def review_queue(tables: Tables, rule: IdleRule) -> DataFrame:
     )
 
 
+def review_outcomes(waste: DataFrame, changes: DataFrame) -> DataFrame:
+    """What reviewers decided about each subscription that is flagged, or that the audit would flag.
+
+    The last status in ``changes`` makes it CANCELLED or KEPT; otherwise it is still OPEN. The
+    saving counts cancellations and new prices, and ``used_seats_lost`` the people cut off.
+    """
+    decisions = changes.groupBy(TEAM_TOOL_KEY).agg(
+        latest_value("status").alias("decision"),
+        latest_value("monthly_cost").alias("new_cost"),
+        F.max(F.when(F.isnotnull("status"), F.col("changed_at"))).alias("decided_at"),
+    )
+    cancelled, kept = (F.col("decision") == status for status in (CANCELLED, ACTIVE))
+    cost_after = F.when(cancelled, 0).otherwise(F.coalesce("new_cost", "monthly_cost")).cast(COST)
+    used_seats = F.col("total_seats") - F.col("idle_seats")
+    return (
+        waste.where(has_status(UNDER_REVIEW) | deserves_review())
+        .join(decisions, TEAM_TOOL_KEY, "left")
+        .select(
+            "subscription_id",
+            F.when(cancelled, CANCELLED).when(kept, "KEPT").otherwise("OPEN").alias("outcome"),
+            F.when(cancelled | kept, F.col("decided_at")).alias("decided_at"),
+            F.col("monthly_cost").alias("cost_before"),
+            cost_after.alias("cost_after"),
+            (F.col("monthly_cost") - cost_after).cast(MONEY).alias("monthly_saving"),
+            F.when(cancelled, used_seats).otherwise(0).alias("used_seats_lost"),
+        )
+    )
+
+
 def premature_flags(subscriptions: DataFrame, states: DataFrame, rule: IdleRule) -> DataFrame:
     """Subscriptions that the audit flags only because of seats too new to have been used.
 

@@ -121,7 +121,8 @@ def seat_price_benchmark(subscriptions: DataFrame) -> DataFrame:
     prices = in_order(priced.groupBy("tool_id", "seat_price").count(), ["seat_price"], ["tool_id"])
     peers = prices.rows.groupBy("tool_id").agg(F.sum("count").alias("peers"))
     medians = (
-        join_summary(prices.scan(up_to=running_sum(F.col("count"))).rows, peers, "tool_id")
+        prices.scan(up_to=running_sum(F.col("count")))
+        .rows.join(peers, "tool_id")
         .where(2 * F.col("up_to") >= F.col("peers"))
         .groupBy("tool_id", "peers")
         .agg(F.min("seat_price").alias("median_price"))

@@ -16,13 +16,13 @@ from seatsweep.operators.onboarding import Terms
 from seatsweep.operators.provisioning import backdated_start
 from seatsweep.operators.seat_log import REMOVE, is_change
 from seatsweep.plans import audit as audits
-from seatsweep.plans import intake, loading, seats, subscriptions, transfers, usage
+from seatsweep.plans import intake, loading, nightly, seats, subscriptions, transfers, usage
 from seatsweep.policy import DEFAULT_IDLE_DAYS, IdleRule, utc_now
 from seatsweep.queries import named_queries
 from seatsweep.session import build_session
 from seatsweep.sources.jdbc import Database
 from seatsweep.sources.store import MissingTableError, StaleStoreError, Store, open_tables
-from seatsweep.sources.tables import Tables
+from seatsweep.sources.tables import FileTables, Tables
 from seatsweep.streaming import change_logs, feed, idleness
 
 PASSWORD_VARIABLE = "SEATSWEEP_DB_PASSWORD"
@@ -52,6 +52,8 @@ _ARGUMENTS = {
     "output": {"help": "new folder to write the result to"},
     "from_status": {"help": "reset only this status"},
     "month": {"type": date.fromisoformat, "help": "rebuild only the month of this day"},
+    "buckets": {"type": int, "help": "keep seats and events in this many buckets by seat"},
+    "first_night": {"type": date.fromisoformat, "help": "where a first run begins; default: as-of"},
     "table": {"help": "name of a table in the store"},
     "job": {"choices": STREAM_JOBS, "help": "the table to keep current"},
     "every": {"help": "keep running, with a batch this often, such as '1 minute'"},
@@ -59,6 +61,7 @@ _ARGUMENTS = {
     "url": {"help": "JDBC address"},
     "user": {"help": f"database user; the password is read from {PASSWORD_VARIABLE}"},
 }
+_REFUSALS = MissingTableError, StaleStoreError, loading.IntegrityError, transfers.MigrationError
 _COMMANDS: list[Callable[..., None]] = []
 
 
@@ -92,8 +95,21 @@ def audit(
 @command
 def audit_database(source: Tables, url: str, user: str, rule: IdleRule) -> None:
     """Flag the subscriptions in a relational database by the seats and events in files."""
-    database = Database(source.spark, url, user, os.environ.get(PASSWORD_VARIABLE, ""))
-    transfers.audit_database(database, source, rule).show()
+    transfers.audit_database(_database(source.spark, url, user), source, rule).show()
+
+
+@command
+def migrate(store: Store, url: str, user: str, folder: str, rule: IdleRule) -> None:
+    """Load an empty store from a relational database, verify it, and write reports on both."""
+    database = _database(store.spark, url, user)
+    transfers.migrate_from_database(database, store, rule, folder).show(vertical=True)
+
+
+@command
+def nights(store: Store, source: Tables, rule: IdleRule, first_night: date | None = None) -> None:
+    """Apply the source's change logs and pings, and flag, for each night not yet run."""
+    results = nightly.run_nights(store, source, rule, first_night or rule.as_of)
+    results.orderBy("night", ascending=False).show()
 
 
 @command
@@ -121,8 +137,10 @@ def reclaim(store: Store, rule: IdleRule) -> None:
 
 
 @command
-def load(store: Store, source: Tables, checks: str = "refuse") -> None:
-    """Create the store and fill it, unless it already has teams."""
+def load(store: Store, source: Tables, checks: str = "refuse", buckets: int | None = None) -> None:
+    """Create the store and fill it, unless it already has teams; optionally arrange it by seat."""
+    if buckets:
+        loading.arrange_by_seat(store, buckets)
     loading.load_if_empty(store, source, loading.Checks(checks))
 
 
@@ -218,7 +236,7 @@ def stream(job: str, store: Store, folder: str, rule: IdleRule, every: str | Non
 
 
 @command
-def query(name: str, source: Tables, rule: IdleRule, output: str | None = None) -> None:
+def query(name: str, source: FileTables, rule: IdleRule, output: str | None = None) -> None:
     """Run a named query without changing its input, and write the result or show its start."""
     function = named_queries()[name]
     options = {"rule": rule} if "rule" in inspect.signature(function).parameters else {}
@@ -249,10 +267,14 @@ def main(argv: Sequence[str] | None = None) -> None:
             arguments[name] = opened(spark, arguments[name])
     try:
         arguments.pop("run")(**arguments)
-    except (MissingTableError, StaleStoreError, loading.IntegrityError) as refusal:
+    except _REFUSALS as refusal:
         raise SystemExit(str(refusal)) from refusal
 
 
+def _database(spark: SparkSession, url: str, user: str) -> Database:
+    return Database(spark, url, user, os.environ.get(PASSWORD_VARIABLE, ""))
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("seatsweep", description="Audit software subscriptions.")
     commands = parser.add_subparsers(required=True, metavar="command")

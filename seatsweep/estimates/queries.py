@@ -25,7 +25,7 @@ def approx_tool_audience_overlap(
 ) -> DataFrame:
     """Roughly how many people in the whole company use two rival tools at once."""
     tables = open_tables(spark, data_dir)
-    users = tool_audiences(tables.events, tables.subscriptions, rule)
+    users = tool_audiences(tables.events_between(rule.cutoff), tables.subscriptions, rule)
     return audiences.tool_audience_overlap(users, tables.tools)
 
 

@@ -25,7 +25,8 @@ def sampled_waste_estimate(
     if not 0 < share <= 1:
         raise ValueError(f"share must be above 0 and at most 1, got {share}")
     is_drawn = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *SEAT_KEY), 11) < int(share * 2**53)
-    sample = seat_utilization(tables.seats.where(is_drawn), tables.events.where(is_drawn), rule)
+    events = tables.events_between(rule.cutoff)
+    sample = seat_utilization(tables.seats.where(is_drawn), events.where(is_drawn), rule)
     counts = stack(
         [
             sample.withColumnRenamed("total_seats", "sampled_seats"),

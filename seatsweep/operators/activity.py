@@ -40,6 +40,11 @@ def seat_states(seats: DataFrame, events: DataFrame, rule: IdleRule) -> DataFram
     return mark_matches(seats, recent_use(events, rule), SEAT_KEY, "in_use")
 
 
+def current_seat_states(tables: Tables, rule: IdleRule) -> DataFrame:
+    """`seat_states` straight from the tables, opening only the months since the cutoff."""
+    return seat_states(tables.seats, tables.events_between(rule.cutoff), rule)
+
+
 def count_seats(states: DataFrame) -> DataFrame:
     """``total_seats`` and ``idle_seats`` per subscription, from `seat_states`."""
     return states.groupBy("subscription_id").agg(
@@ -52,6 +57,19 @@ def seat_utilization(seats: DataFrame, events: DataFrame, rule: IdleRule) -> Dat
     return count_seats(seat_states(seats, events, rule))
 
 
+def utilization_and_last_use(seats: DataFrame, events: DataFrame, rule: IdleRule) -> DataFrame:
+    """`seat_utilization` with each subscription's ``last_used_date``, which takes the whole log."""
+    return (
+        seat_last_used(seats, events)
+        .groupBy("subscription_id")
+        .agg(
+            F.count("*").alias("total_seats"),
+            F.count_if(rule.is_idle()).alias("idle_seats"),
+            F.max("last_used_date").alias("last_used_date"),
+        )
+    )
+
+
 def with_waste(subscriptions: DataFrame, utilization: DataFrame) -> DataFrame:
     """Every subscription with its seat counts, 0 without seats, and ``wasted_spend``.
 
@@ -67,7 +85,7 @@ def with_waste(subscriptions: DataFrame, utilization: DataFrame) -> DataFrame:
 
 def subscription_waste(tables: Tables, rule: IdleRule) -> DataFrame:
     """`with_waste` straight from the tables. Most reports start from this frame."""
-    return with_waste(tables.subscriptions, seat_utilization(tables.seats, tables.events, rule))
+    return with_waste(tables.subscriptions, count_seats(current_seat_states(tables, rule)))
 
 
 def lifetime_use(seats: DataFrame, events: DataFrame) -> DataFrame:

@@ -139,24 +139,29 @@ def check_foreign_keys(
 ) -> DataFrame:
     """The ids that rows point to but no parent has, with the number of such rows.
 
-    Parents are looked for in ``tables`` itself unless given. Children are counted by id first,
-    so the join sees each id once however popular it is.
+    Parents are looked for in ``tables`` itself unless given. A table is scanned once for all its
+    foreign keys, and counted by id, so the join sees each id once however popular it is.
     """
     parents = parents or tables
-    return stack(
-        rows.dropna(subset=[field.name])
-        .groupBy(field.name)
-        .agg(F.count("*").alias("n_rows"))
-        .join(parents[field.parent].select(field.name), field.name, "left_anti")
-        .select(
-            F.lit(name).alias("table_name"),
-            F.lit(field.name).alias("column_name"),
-            F.col(field.name).alias("missing_id"),
-            "n_rows",
+    pointer = ["column_name", "missing_id"]
+
+    def orphans(name: str, fields: list[Field]) -> DataFrame:
+        known = stack(
+            parents[field.parent].select(F.lit(field.name), field.name).toDF(*pointer)
+            for field in fields
         )
-        for name, rows in tables.items()
-        for field in STORED_TABLES[name].foreign_keys
-    )
+        return (
+            tables[name]
+            .unpivot([], [field.name for field in fields], *pointer)
+            .dropna()
+            .groupBy(pointer)
+            .agg(F.count("*").alias("n_rows"))
+            .join(known, pointer, "left_anti")
+            .select(F.lit(name).alias("table_name"), *pointer, "n_rows")
+        )
+
+    foreign_keys = {name: STORED_TABLES[name].foreign_keys for name in tables}
+    return stack(orphans(name, fields) for name, fields in foreign_keys.items() if fields)
 
 
 def find_violations(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -33,7 +33,7 @@ def seat_utilization(
 ) -> DataFrame:
     """How many seats each subscription has assigned, and how many of those are idle."""
     tables = open_tables(spark, data_dir)
-    return activity.seat_utilization(tables.seats, tables.events, rule)
+    return activity.seat_utilization(tables.seats, tables.events_between(rule.cutoff), rule)
 
 
 def idle_subscriptions(

@@ -49,7 +49,7 @@ def onboard_teams(
 ) -> DataFrame:
     """Set up the roster's teams with their users, subscriptions and seats.
 
-    Returns the subscriptions added from this batch on, as stored, with their ``seats_stored``.
+    Returns the subscriptions that this batch added, as stored, with their ``seats_stored``.
     """
     onboarded = f"onboarding:{batch_name}"
     if store.mark(onboarded) is None:
@@ -60,15 +60,17 @@ def onboard_teams(
         )
         plan = plan_onboarding(store, roster, picks, terms, last_ids)
         name = F.lit(batch_name)
+        added = plan.new_rows[SUBSCRIPTIONS.name]
+        id_range = added.agg(F.min("subscription_id"), F.max("subscription_id")).first()
         store.commit(
             {
                 **{table: Append(rows) for table, rows in plan.new_rows.items()},
                 REJECTED_MEMBERS: Append(plan.refused_members.withColumn("batch_name", name)),
                 REJECTED_PICKS: Append(plan.refused_picks.withColumn("batch_name", name)),
             },
-            marks={onboarded: last_ids[SUBSCRIPTIONS]},
+            marks={onboarded: list(id_range)},
         )
-    is_new = F.col("subscription_id") > store.mark(onboarded)
+    is_new = F.col("subscription_id").between(*store.mark(onboarded))
     seats = store.seats.where(is_new).groupBy("subscription_id").count()
     return (
         store.subscriptions.where(is_new)

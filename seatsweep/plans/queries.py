@@ -13,18 +13,20 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seatsweep.functions.frames import stack
 from seatsweep.operators import activity, profiles
 from seatsweep.operators.onboarding import Terms
 from seatsweep.operators.provisioning import backdated_start
 from seatsweep.operators.seat_log import REMOVE, is_change
-from seatsweep.plans import audit, intake, loading, seats, subscriptions, transfers, usage
+from seatsweep.plans import audit, intake, loading, nightly, seats, subscriptions, transfers, usage
 from seatsweep.plans.drills import run_until
 from seatsweep.policy import SNAPSHOT_RULE, SNAPSHOT_TIME, IdleRule
-from seatsweep.schema import EVENTS, SEATS
+from seatsweep.schema import EVENTS, SEATS, STORED_TABLES
 from seatsweep.scratch import scratch_folder
 from seatsweep.sources.clustered import buckets_for, read_clustered
 from seatsweep.sources.jdbc import embedded_database
 from seatsweep.sources.store import Store, open_tables, scratch_store, working_copy
+from seatsweep.sources.tables import FrameTables
 
 
 def audit_run(spark: SparkSession, data_dir: str, rule: IdleRule = SNAPSHOT_RULE) -> DataFrame:
@@ -53,6 +55,50 @@ def audit_database(spark: SparkSession, data_dir: str, rule: IdleRule = SNAPSHOT
         return transfers.audit_database(database, tables, rule)
 
 
+def migrate_from_database(
+    spark: SparkSession, data_dir: str, rule: IdleRule = SNAPSHOT_RULE
+) -> DataFrame:
+    """Copy all tables to an embedded database, load a store from it, and report on both."""
+    with embedded_database(spark) as database:
+        transfers.copy_to_database(open_tables(spark, data_dir), database, STORED_TABLES.values())
+        reports = scratch_folder(spark, "reports")
+        return transfers.migrate_from_database(database, scratch_store(spark), rule, reports)
+
+
+def audit_clustered_store(
+    spark: SparkSession, data_dir: str, rule: IdleRule = SNAPSHOT_RULE
+) -> DataFrame:
+    """Audit a store arranged by seat at the end of last month, add the events since, and repeat."""
+    tables, store = open_tables(spark, data_dir), scratch_store(spark)
+    last_month = replace(rule, as_of=rule.as_of.replace(day=1) - timedelta(days=1))
+    is_old = F.col("event_date") <= F.lit(last_month.as_of)
+
+    def audited(run_rule: IdleRule) -> DataFrame:
+        opened = Store(spark, store.root)
+        audit.run_audit(opened, run_rule)
+        use = activity.utilization_and_last_use(opened.seats, opened.events, run_rule)
+        waste = activity.with_waste(opened.subscriptions, use).where(F.col("total_seats") > 0)
+        as_of = F.lit(run_rule.as_of).alias("as_of")
+        return waste.select(as_of, *use.columns, "wasted_spend", "status")
+
+    history = FrameTables(spark, {**tables.stored(), EVENTS.name: tables.events.where(is_old)})
+    loading.arrange_by_seat(store, buckets_for(tables.events))
+    loading.load_if_empty(store, history, loading.Checks.SKIP)
+    first = audited(last_month)
+    usage.append_events(store, tables.events.where(~is_old), f"after {last_month.as_of}")
+    return stack([first, audited(rule)])
+
+
+def nightly_audit_cycle(
+    spark: SparkSession, data_dir: str, rule: IdleRule = SNAPSHOT_RULE, nights: int = 28
+) -> DataFrame:
+    """The company after each night's changes and audit, for four weeks from the snapshot on."""
+    tables = open_tables(spark, data_dir)
+    last_night = replace(rule, as_of=rule.as_of + timedelta(days=nights))
+    first_night = rule.as_of + timedelta(days=1)
+    return nightly.run_nights(working_copy(tables), tables, last_night, first_night)
+
+
 def flag_idle_subscriptions(
     spark: SparkSession, data_dir: str, rule: IdleRule = SNAPSHOT_RULE
 ) -> DataFrame:

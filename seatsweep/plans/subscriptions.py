@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,18 +14,20 @@ from seatsweep.schema import SUBSCRIPTIONS
 from seatsweep.scratch import materialize
 from seatsweep.sources.store import Append, Replace, Store
 
-log = logging.getLogger(__name__)
-
 HISTORY = "subscription_history"
 REJECTED_CHANGES = "rejected_subscription_changes"
 
 
 @dataclass(frozen=True)
 class StatusUpdate:
-    """The stored table with ``previous_status`` and ``changed``, and how many rows changed."""
+    """The stored table with ``previous_status`` and ``changed``."""
 
     subscriptions: DataFrame
-    changed: int
+
+    @property
+    def changed(self) -> int:
+        """How many subscriptions got another status."""
+        return self.subscriptions.where("changed").count()
 
 
 def flag_idle_subscriptions(store: Store, rule: IdleRule) -> StatusUpdate:
@@ -88,9 +89,9 @@ def record_history(store: Store, changes: DataFrame) -> DataFrame:
 
 
 def _store_statuses(store: Store, updated: DataFrame) -> StatusUpdate:
-    before = store.subscriptions.select("subscription_id", F.col("status").alias("previous_status"))
-    store.commit({SUBSCRIPTIONS.name: Replace(updated.select(SUBSCRIPTIONS.columns))})
-    after = store.subscriptions.join(before, "subscription_id")
-    changed = after.where(lifecycle.status_changed()).count()
-    log.info("Changed the status of %d subscription(s)", changed)
-    return StatusUpdate(after.withColumn("changed", lifecycle.status_changed()), changed)
+    # The files keep the previous status as a column that the table doesn't list.
+    written = store.stage(
+        SUBSCRIPTIONS.name, updated.select(*SUBSCRIPTIONS.columns, "previous_status")
+    )
+    store.commit({SUBSCRIPTIONS.name: Replace(replace(written, schema=SUBSCRIPTIONS.schema))})
+    return StatusUpdate(written.read(store.spark).withColumn("changed", lifecycle.status_changed()))

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import logging
+from dataclasses import dataclass
 from datetime import date
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,22 +14,57 @@ from seatsweep.functions.dates import month_end, utc_date
 from seatsweep.functions.frames import stack
 from seatsweep.operators import activity, pings
 from seatsweep.operators.integrity import assign_keys, largest_id
-from seatsweep.schema import EVENTS, SCHEMAS, SEAT_KEY
+from seatsweep.schema import EVENTS, SCHEMAS, SEAT_KEY, SUBSCRIPTIONS, USERS
 from seatsweep.scratch import materialize
 from seatsweep.sources.csv_files import read_csv, write_csv
 from seatsweep.sources.folders import Folder
-from seatsweep.sources.store import Append, Replace, Store, Upsert
-from seatsweep.sources.tables import TableFiles
+from seatsweep.sources.store import Append, Change, Replace, Store, Upsert
 
 log = logging.getLogger(__name__)
 
-INGESTED_PINGS = "ingested_pings"
+INGESTED_PINGS = "usage_pings"
 REJECTED_PINGS = "rejected_pings"
 INGEST_LOG = "ingest_log"
 LAST_USED = "seat_last_used"
 MONTHLY_USAGE = "monthly_usage"
 
 _LOADED_FOLDERS = "usage_folders"
+_EVENT_IDS = "largest_event_id"
+
+
+@dataclass(frozen=True)
+class PingIntake:
+    """Raw pings with their ``reason``, the new ones among them, and what to commit for those."""
+
+    screened: DataFrame
+    fresh: DataFrame
+    changes: dict[str, Change]
+    marks: dict[str, Any]
+
+
+def take_in_pings(store: Store, feed: DataFrame) -> PingIntake:
+    """Turn the valid pings that no file or stream has delivered before into new usage events."""
+    parents = (
+        store.read(parent.name, only=feed.select(parent.primary_key).distinct())
+        for parent in (SUBSCRIPTIONS, USERS)
+    )
+    screened = materialize(pings.screen_pings(feed, *parents))
+    seen = store.read(INGESTED_PINGS) if INGESTED_PINGS in store else None
+    last_id, scanned = _largest_event_id(store)
+    order = ["first_received_at", *pings.PING_KEY]
+    fresh = assign_keys(pings.new_pings(screened, seen), "event_id", order, after=last_id)
+    changes = {
+        EVENTS.name: Append(fresh.select(EVENTS.columns)),
+        INGESTED_PINGS: Append(fresh.select(pings.PING_KEY)),
+    }
+    return PingIntake(screened, fresh, changes, {_EVENT_IDS: [last_id, scanned]})
+
+
+def append_events(store: Store, events: DataFrame, batch_name: str) -> None:
+    """Add events that already have their ids to the log, once per name, rewriting none."""
+    appended = f"events:{batch_name}"
+    if not store.mark(appended):
+        store.commit({EVENTS.name: Append(events.select(EVENTS.columns))}, marks={appended: True})
 
 
 def write_daily_files(feed: DataFrame, landing: str) -> None:
@@ -47,23 +84,15 @@ def ingest_usage_files(store: Store, landing: str) -> DataFrame:
     log.info("%d new folder(s) of pings", len(waiting))
     if waiting or INGEST_LOG not in store:
         paths = [f"{landing}/{folder}" for folder in waiting]
-        feed = read_csv(store.spark, SCHEMAS["usage_feed"], paths)
-        screened = materialize(pings.screen_pings(feed, store.subscriptions, store.users))
-        seen = store.read(INGESTED_PINGS) if INGESTED_PINGS in store else None
-        fresh = assign_keys(
-            pings.new_pings(screened, seen),
-            "event_id",
-            ["first_received_at", *pings.PING_KEY],
-            after=largest_id(store.events, "event_id"),
-        )
+        feed = materialize(read_csv(store.spark, SCHEMAS["usage_feed"], paths))
+        intake = take_in_pings(store, feed)
         store.commit(
             {
-                EVENTS.name: Append(fresh.select(EVENTS.columns)),
-                INGESTED_PINGS: Append(fresh),
-                REJECTED_PINGS: Append(screened.dropna(subset=["reason"])),
-                INGEST_LOG: Append(_daily_figures(screened, fresh)),
+                **intake.changes,
+                REJECTED_PINGS: Append(intake.screened.dropna(subset=["reason"])),
+                INGEST_LOG: Append(_daily_figures(intake.screened, intake.fresh)),
             },
-            marks={_LOADED_FOLDERS: loaded + waiting},
+            marks={**intake.marks, _LOADED_FOLDERS: loaded + waiting},
         )
     return store.read(INGEST_LOG)
 
@@ -98,18 +127,26 @@ def compact_usage_log(store: Store, month: date | None = None) -> DataFrame:
     Given any day of a ``month``, as after late events, only that month is read and replaced. That
     needs the table to exist with its monthly folders; otherwise it is built whole.
     """
-    events, kept = store.events, ()
-    folders = store.files(MONTHLY_USAGE).folders if MONTHLY_USAGE in store else ()
-    if month and folders and all("/part=" in folder for folder in folders):
-        first_day = month.replace(day=1)
-        events = events.where(F.col("event_date").between(first_day, month_end(month)))
-        kept = tuple(folder for folder in folders if not folder.endswith(f"={first_day}"))
-    months = activity.monthly_usage(events).hint("rebalance", "month_start")
-    built = store.stage(MONTHLY_USAGE, months, folder_per="month_start")
-    store.commit({MONTHLY_USAGE: Replace(TableFiles(built.schema, kept + built.folders))})
+    stored = store.files(MONTHLY_USAGE) if MONTHLY_USAGE in store else None
+    has_months = stored and stored.folders and not stored.where(lambda _, part: not part).folders
+    first_day = month.replace(day=1) if month and has_months else None
+    events = store.events_between(first_day, month_end(first_day)) if first_day else store.events
+    built = store.stage(MONTHLY_USAGE, activity.monthly_usage(events), folder_per="month_start")
+    if first_day:
+        built = stored.where(lambda _, part: part != first_day.isoformat()).followed_by(built)
+    store.commit({MONTHLY_USAGE: Replace(built)})
     return store.read(MONTHLY_USAGE)
 
 
+def _largest_event_id(store: Store) -> tuple[int, list[str]]:
+    """The log's largest id, and its writes. Only those not covered by the last mark are scanned."""
+    files = store.files(EVENTS.name)
+    known_id, scanned = store.mark(_EVENT_IDS, [None, []])
+    newer = files.where(lambda write, _: write not in scanned).read(store.spark)
+    found_id = largest_id(newer, "event_id")
+    return found_id if known_id is None else max(known_id, found_id), files.writes
+
+
 def _daily_figures(screened: DataFrame, fresh: DataFrame) -> DataFrame:
     day = utc_date(F.coalesce("received_at", "first_received_at")).alias("received_day")
     return (

@@ -37,13 +37,13 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A path inside the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    """A path that doesn't exist yet. What is written there goes when the application ends."""
+    return f"{temporary_folder(spark, purpose).path}/{purpose}"
 
 
 def temporary_folder(spark: SparkSession, purpose: str) -> Folder:
     """A new, empty folder inside the shared one. It goes when the application ends."""
-    folder = Folder(spark, scratch_folder(spark, purpose))
+    folder = Folder(spark, f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}")
     folder.file_system.mkdirs(folder.location)
     short_lived = _short_lived.get()
     if short_lived is None:

@@ -1,13 +1,20 @@
-"""Catalog tables laid out by seat, which do for the usage log what an index does in a database.
+"""Tables laid out by seat, which do for the usage log what an index does in a database.
 
-Both tables are bucketed by seat, so grouping and joining them by seat needs no shuffle. Every
-bucket is also a folder of its own, sorted by seat, so one seat is found in a few pages.
+Events and seats are both bucketed by seat, so grouping and joining them by seat needs no shuffle.
+A *clustered* table is a copy in which every bucket is also a folder of its own, sorted by seat, so
+that one seat is found in a few pages. A store keeps its growing tables merely *bucketed*.
 """
 
 from __future__ import annotations
 
+import hashlib
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from seatsweep.schema import ID, SEAT_KEY
 
@@ -47,19 +54,64 @@ def read_clustered(spark: SparkSession, table: str) -> DataFrame:
     return spark.table(table).drop("bucket", "age")
 
 
-def look_up_seat(
-    spark: SparkSession, table: str, buckets: int, subscription_id: int, user_id: int
-) -> DataFrame:
+def look_up_seat(spark: SparkSession, table: str, subscription_id: int, user_id: int) -> DataFrame:
     """One seat's rows, read from its own bucket alone."""
+    details = {row.col_name: row.data_type for row in spark.sql(f"DESC EXTENDED {table}").collect()}
     subscription, user = F.lit(subscription_id).cast(ID), F.lit(user_id).cast(ID)
     return (
         spark.table(table)
-        .where(F.col("bucket") == _bucket(subscription, user, buckets))
+        .where(F.col("bucket") == _bucket(subscription, user, int(details["Num Buckets"])))
         .where((F.col("subscription_id") == subscription) & (F.col("user_id") == user))
         .drop("bucket", "age")
     )
 
 
+@contextmanager
+def passing_table_name(spark: SparkSession) -> Iterator[str]:
+    """A name for an external table, since Spark knows of buckets only through its catalog.
+
+    The entry is dropped after the block. Its files stay, and so do frames that were read from it.
+    """
+    table = f"passing_{uuid.uuid4().hex}"
+    try:
+        yield table
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+
+
+def write_bucketed(rows: DataFrame, path: str, buckets: int, folders_by: Sequence[str]) -> None:
+    """Write a new folder for `read_bucketed`. Adaptive execution splits a flooded bucket."""
+    bucket = _bucket(*map(F.col, SEAT_KEY), buckets)
+    gathered = rows.withColumn("bucket", bucket).hint("rebalance", *folders_by, "bucket")
+    writer = gathered.drop("bucket").write.bucketBy(buckets, *SEAT_KEY).sortBy(*SEAT_KEY)
+    with passing_table_name(rows.sparkSession) as table:
+        writer.saveAsTable(table, format="parquet", partitionBy=folders_by or None, path=path)
+
+
+def read_bucketed(
+    spark: SparkSession, schema: StructType, home: str, folders: Sequence[str], buckets: int
+) -> DataFrame:
+    """Scan folders from `write_bucketed` so that Spark knows their rows to be grouped by seat.
+
+    They become partitions of one external catalog table per ``home`` folder and layout.
+    """
+    table = f"by_seat_{_short_hash(f'{home} {schema.simpleString()} {buckets}')}"
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {table} ({schema.toDDL()}, folder STRING) USING parquet "
+        f"PARTITIONED BY (folder) CLUSTERED BY ({', '.join(SEAT_KEY)}) INTO {buckets} BUCKETS "
+        "LOCATION {home}",
+        home=home,
+    )
+    paths = {f"f{_short_hash(folder)}": folder for folder in folders}
+    partitions = " ".join(f"PARTITION (folder = '{name}') LOCATION {{{name}}}" for name in paths)
+    spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {partitions}", **paths)
+    return spark.table(table).where(F.col("folder").isin(*paths)).drop("folder")
+
+
+def _short_hash(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()[:24]
+
+
 def _bucket(subscription_id: Column, user_id: Column, buckets: int) -> Column:
     # Spark assigns buckets with this same formula, so each folder holds exactly one.
     return F.pmod(F.hash(subscription_id, user_id), F.lit(buckets))

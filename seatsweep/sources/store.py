@@ -5,6 +5,7 @@ writes every change to a new folder, and one small version file, published last,
 folders make up each table::
 
     <root>/<table>/<random name>/part-*.parquet
+    <root>/usage_events/<random name>/part=<month>/part-*.parquet
     <root>/_versions/<number>.json
 
 A stopped job leaves only folders that no version lists. Nothing is overwritten or deleted. Jobs
@@ -24,11 +25,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from seatsweep.schema import STORED_TABLES
+from seatsweep.schema import EVENTS, SEATS, STORED_TABLES
 from seatsweep.scratch import scratch_folder
 from seatsweep.session import map_concurrently
 from seatsweep.sources.folders import Folder
-from seatsweep.sources.tables import DELETED, REVISION, ParquetTables, TableFiles, Tables
+from seatsweep.sources.tables import REVISION, FileTables, ParquetTables, TableFiles, event_month
+
+# The mark of a store that is arranged by seat, and the tables that it then keeps in buckets.
+SEAT_BUCKETS = "seat_buckets"
+BUCKETED_TABLES = (SEATS.name, EVENTS.name)
 
 
 class MissingTableError(LookupError):
@@ -57,10 +62,11 @@ class Append:
 class Upsert:
     """Swap all rows of each key in ``rows`` for the given ones, writing nothing else.
 
-    A row with the optional column ``_deleted`` set removes its key instead.
+    A row with the optional column ``_deleted`` set removes its key instead. Files that are already
+    written must have a ``_revision`` above the store's version then, and at most that of the commit.
     """
 
-    rows: DataFrame
+    rows: DataFrame | TableFiles
     key: Sequence[str]
 
 
@@ -84,6 +90,7 @@ class _Version:
                 "schema": files.schema.jsonValue(),
                 "folders": [relative(folder) for folder in files.folders],
                 "key": files.key,
+                "buckets": files.buckets,
             }
             for name, files in self.tables.items()
         }
@@ -100,14 +107,15 @@ class _Version:
                 StructType.fromJson(entry["schema"]),
                 tuple(map(absolute, entry["folders"])),
                 tuple(entry["key"]),
+                entry.get("buckets", 0),
             )
             for name, entry in content["tables"].items()
         }
         return cls(content["number"], tables, content["marks"])
 
 
-class Store(Tables):
-    """The store at ``root`` as of its opening or its own last commit. It starts out empty."""
+class Store(FileTables):
+    """The store at ``root`` as of its opening, `refresh` or last commit. It starts out empty."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
@@ -123,6 +131,11 @@ class Store(Tables):
         """The number of commits that led to this state."""
         return self._current.number
 
+    def refresh(self) -> None:
+        """Take in what other writers have committed."""
+        with self._committing:
+            self._current = self._latest()
+
     def files(self, name: str) -> TableFiles:
         if name not in self:
             raise MissingTableError(f"The store at {self.root} has no table {name!r}")
@@ -140,15 +153,15 @@ class Store(Tables):
         """Write rows for a later commit. Readers of the store don't see them until then.
 
         With ``folder_per``, each value of that column gets a folder ``part=<value>`` of its own.
+        The usage log always gets one per month, so that reports on recent use skip its history.
         """
-        path = f"{self.root}/{name}/{uuid.uuid4().hex}"
-        schema = rows.drop(REVISION, DELETED).schema
-        if folder_per is None:
-            rows.write.parquet(path)
-            return TableFiles(schema, (path,))
-        rows.withColumn("part", F.col(folder_per)).write.partitionBy("part").parquet(path)
-        parts = Folder(self.spark, path).matching("part=*")
-        return TableFiles(schema, tuple(f"{path}/{part}" for part in parts))
+        part = F.col(folder_per) if folder_per else None
+        return TableFiles.write(
+            rows,
+            f"{self.root}/{name}/{uuid.uuid4().hex}",
+            part=event_month() if name == EVENTS.name else part,
+            buckets=self.mark(SEAT_BUCKETS, 0) if name in BUCKETED_TABLES else 0,
+        )
 
     def commit(self, changes: Mapping[str, Change], marks: Mapping[str, Any] | None = None) -> None:
         """Write the changes side by side, then publish them and the marks as one new version."""
@@ -159,23 +172,19 @@ class Store(Tables):
             self._publish(tables, marks or {})
 
     def compact(self, name: str, newest: int | None = None) -> None:
-        """Rewrite a table that many commits have scattered, or its ``newest`` folders, as one.
+        """Rewrite a table that many commits have scattered, or its ``newest`` writes, as one.
 
         An upserted table is always rewritten whole, because its folders override each other.
         """
         files = self.files(name)
-        split = 0 if newest is None or files.key else -newest
-        merged = self.stage(name, replace(files, folders=files.folders[split:]).read(self.spark))
-        compacted = TableFiles(files.schema, files.folders[:split] + merged.folders)
-        self.commit({name: Replace(compacted)})
+        kept = set() if newest is None or files.key else set(files.writes[:-newest])
+        merged = self.stage(name, files.where(lambda write, _: write not in kept).read(self.spark))
+        older = replace(files.where(lambda write, _: write in kept), key=())
+        self.commit({name: Replace(older.followed_by(merged))})
 
     def unused_folders(self) -> list[str]:
         """The data folders that this version doesn't need, which may go while no job is running."""
-        in_use = {
-            folder.partition("/part=")[0]
-            for files in self._current.tables.values()
-            for folder in files.folders
-        }
+        in_use = {write for files in self._current.tables.values() for write in files.writes}
         written = (
             f"{self.root}/{table}/{folder}"
             for table in Folder(self.spark, self.root).matching("[!_]*")
@@ -184,10 +193,12 @@ class Store(Tables):
         return [folder for folder in written if folder not in in_use]
 
     def _changed(self, name: str, change: Change) -> TableFiles:
-        rows, key = change.rows, ()
-        if isinstance(change, Upsert):
-            revision = F.lit(self.version + 1).cast("bigint")
-            rows, key = rows.withColumn(REVISION, revision), tuple(change.key)
+        rows, key = change.rows, tuple(change.key) if isinstance(change, Upsert) else ()
+        # A row appended to an upserted table must outrank an earlier deletion of its key.
+        if isinstance(change, Append) and name in self:
+            key = self.files(name).key
+        if key and isinstance(rows, DataFrame):
+            rows = rows.withColumn(REVISION, F.lit(self.version + 1).cast("bigint"))
         written = rows if isinstance(rows, TableFiles) else self.stage(name, rows)
         if isinstance(change, Replace):
             return written
@@ -196,7 +207,7 @@ class Store(Tables):
             raise ValueError(
                 f"{name} holds {before.schema.simpleString()}, not {written.schema.simpleString()}"
             )
-        return TableFiles(before.schema, before.folders + written.folders, key or before.key)
+        return before.followed_by(replace(written, key=key))
 
     def _publish(self, tables: Mapping[str, TableFiles], marks: Mapping[str, Any]) -> None:
         """Add a version on top of the latest, unless others have changed these tables or marks."""
@@ -229,18 +240,18 @@ class Store(Tables):
         return _Version.from_json(self._versions.read_text(f"{number}.json"), self.root)
 
 
-def open_tables(spark: SparkSession, path: str) -> Tables:
+def open_tables(spark: SparkSession, path: str) -> FileTables:
     """The tables at ``path``, which is either a store or a plain folder of Parquet tables."""
     store = Store(spark, path)
     return store if store.version else ParquetTables(spark, path)
 
 
 def scratch_store(spark: SparkSession) -> Store:
-    """A new, empty store in the shared folder."""
+    """A new, empty store in the shared folder, which goes when the application ends."""
     return Store(spark, scratch_folder(spark, "store"))
 
 
-def working_copy(source: Tables) -> Store:
+def working_copy(source: FileTables) -> Store:
     """A scratch store that starts as the six tables of ``source``, which it never changes.
 
     The copy lists the source's files instead of rewriting them, so it costs nothing at any size.

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, replace
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
@@ -20,6 +22,7 @@ from seatsweep.schema import (
     TOOLS,
     USERS,
 )
+from seatsweep.sources.clustered import read_bucketed, write_bucketed
 from seatsweep.sources.folders import Folder
 
 # Bookkeeping columns of upserted rows: the commit that wrote them, and whether they delete a key.
@@ -28,16 +31,62 @@ DELETED = "_deleted"
 _BOOKKEEPING = [StructField(REVISION, ID), StructField(DELETED, BooleanType())]
 
 
+def event_month() -> Column:
+    """The part of the stored usage log that an event belongs to, such as 202406."""
+    return F.year("event_date") * 100 + F.month("event_date")
+
+
+def split_folder(folder: str) -> tuple[str, str | None]:
+    """The folder that one write made, and which part of it this is, if it has parts."""
+    parent, _, name = folder.rpartition("/")
+    return (parent, name.removeprefix("part=")) if name.startswith("part=") else (folder, None)
+
+
 @dataclass(frozen=True)
 class TableFiles:
     """A table as a list of Parquet folders that never change.
 
     With a ``key``, the rows most recently upserted for a key stand in for all its earlier rows.
+    With ``buckets``, every folder is bucketed by seat.
     """
 
     schema: StructType
     folders: tuple[str, ...] = ()
     key: tuple[str, ...] = ()
+    buckets: int = 0
+
+    @classmethod
+    def write(cls, rows: DataFrame, path: str, part: Column | None, buckets: int) -> TableFiles:
+        """Write a new folder, with a folder ``part=<value>`` inside for each value of ``part``."""
+        schema, folders_by = rows.drop(REVISION, DELETED).schema, []
+        if part is not None:
+            rows, folders_by = rows.withColumn("part", part), ["part"]
+        if buckets:
+            write_bucketed(rows, path, buckets, folders_by)
+        elif folders_by:
+            rows.hint("rebalance", "part").write.partitionBy("part").parquet(path)
+        else:
+            rows.write.parquet(path)
+        if part is None:
+            return cls(schema, (path,), buckets=buckets)
+        parts = Folder(rows.sparkSession, path).matching("part=*")
+        return cls(schema, tuple(f"{path}/{name}" for name in parts), buckets=buckets)
+
+    @property
+    def writes(self) -> list[str]:
+        """The folders that the table's writes made, oldest first."""
+        return list(dict.fromkeys(split_folder(folder)[0] for folder in self.folders))
+
+    def where(self, wanted: Callable[[str, str | None], bool]) -> TableFiles:
+        """Only the folders whose write and part are ``wanted``."""
+        folders = tuple(folder for folder in self.folders if wanted(*split_folder(folder)))
+        return replace(self, folders=folders)
+
+    def followed_by(self, later: TableFiles) -> TableFiles:
+        """The folders of both, which count as bucketed only if they all are, in the same way."""
+        counts = {files.buckets for files in (self, later) if files.folders}
+        buckets = counts.pop() if len(counts) == 1 else 0
+        return TableFiles(self.schema, self.folders + later.folders, later.key or self.key, buckets)
 
     def read(self, spark: SparkSession, only: DataFrame | None = None) -> DataFrame:
         """Scan the table with its declared schema, or ``only`` the rows with some distinct keys."""
@@ -45,9 +94,12 @@ class TableFiles:
             blanks = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
             return spark.range(0).select(*blanks).where(F.lit(False))
         schema = StructType(self.schema.fields + (_BOOKKEEPING if self.key else []))
-        rows = spark.read.schema(schema).parquet(*self.folders)
-        if only is not None:
-            rows = rows.join(only, only.columns, "left_semi").select(schema.names)
+        if self.buckets:
+            home = self.writes[0].rpartition("/")[0]
+            rows = read_bucketed(spark, schema.toNullable(), home, self.folders, self.buckets)
+        else:
+            rows = spark.read.schema(schema).parquet(*self.folders)
+        rows = _narrowed(rows, only)
         if not self.key:
             return rows
         newest_first = Window.partitionBy(*self.key).orderBy(F.desc_nulls_last(REVISION))
@@ -61,17 +113,20 @@ class TableFiles:
 class Tables(ABC):
     """Named tables. A frame that was read keeps its rows, whatever is committed afterwards."""
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(self, spark: SparkSession) -> None:
         self.spark = spark
-        self.root = Folder(spark, root).path
 
     @abstractmethod
-    def files(self, name: str) -> TableFiles:
-        """Where the table's rows lie."""
-
     def read(self, name: str, only: DataFrame | None = None) -> DataFrame:
         """Scan any table by name, or ``only`` its rows with some distinct keys."""
-        return self.files(name).read(self.spark, only)
+
+    def events_between(self, first: date, last: date | None = None) -> DataFrame:
+        """The events dated from ``first`` on, up to and including ``last`` if that is given."""
+        events = self._events_around(first, last).where(F.col("event_date") >= F.lit(first))
+        return events if last is None else events.where(F.col("event_date") <= F.lit(last))
+
+    def _events_around(self, first: date, last: date | None) -> DataFrame:
+        return self.events
 
     def stored(self) -> dict[str, DataFrame]:
         """The six stored tables by name, parents first."""
@@ -102,7 +157,44 @@ class Tables(ABC):
         return self.read(EVENTS.name)
 
 
-class ParquetTables(Tables):
+class FrameTables(Tables):
+    """Tables from any source that Spark reads, given as frames by name."""
+
+    def __init__(self, spark: SparkSession, frames: Mapping[str, DataFrame]) -> None:
+        super().__init__(spark)
+        self._frames = frames
+
+    def read(self, name: str, only: DataFrame | None = None) -> DataFrame:
+        return _narrowed(self._frames[name], only)
+
+
+class FileTables(Tables):
+    """Tables that are Parquet folders under ``root``."""
+
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        super().__init__(spark)
+        self.root = Folder(spark, root).path
+
+    @abstractmethod
+    def files(self, name: str) -> TableFiles:
+        """Where the table's rows lie."""
+
+    def read(self, name: str, only: DataFrame | None = None) -> DataFrame:
+        return self.files(name).read(self.spark, only)
+
+    def _events_around(self, first: date, last: date | None) -> DataFrame:
+        """Leave out the folders of other months, so that their files are not even listed."""
+
+        def may_overlap(_: str, month: str | None) -> bool:
+            if month is None:
+                return True
+            is_later = last is not None and int(month) > last.year * 100 + last.month
+            return int(month) >= first.year * 100 + first.month and not is_later
+
+        return self.files(EVENTS.name).where(may_overlap).read(self.spark)
+
+
+class ParquetTables(FileTables):
     """A read-only folder with one ``<table>.parquet`` file or folder per table or raw input."""
 
     def files(self, name: str) -> TableFiles:
@@ -112,3 +204,7 @@ class ParquetTables(Tables):
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Scan one table of a Parquet folder with its declared schema."""
     return ParquetTables(spark, folder).read(name)
+
+
+def _narrowed(rows: DataFrame, only: DataFrame | None) -> DataFrame:
+    return rows if only is None else rows.join(only, only.columns, "left_semi").select(rows.columns)

@@ -159,6 +159,20 @@ def test_onboarding_keeps_the_store_sound_and_happens_once(messy):
     assert refused.count() + new_users.count() == roster.distinct().count()
 
 
+def test_repeating_an_onboarding_batch_returns_only_its_own_subscriptions(make_tables, store):
+    def onboard(team):
+        inputs = make_tables(
+            team_roster=[{"team_name": team, "member_no": 0}],
+            tool_picks=[{"team_name": team, "tool_name": "PlanA", "seat_price": "5.00"}],
+        )
+        roster, picks = inputs.read("team_roster"), inputs.read("tool_picks")
+        added = intake.onboard_teams(store, roster, picks, team, Terms(SNAPSHOT_TIME, RULE.as_of))
+        return values(added, "team_name")
+
+    for team in ("Spring", "Autumn", "Spring"):
+        assert onboard(team) == [(team,)]
+
+
 def test_onboarding_gives_a_reason_for_everything_it_refuses(make_tables, store):
     members = [("A B", 0), ("A B", 1), ("ab", 0), ("A B", None), ("x" * 101, 2)]
     inputs = make_tables(

@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 
 from seatsweep import scratch
 from seatsweep.session import map_concurrently
+from seatsweep.sources.folders import Folder
 from seatsweep.sources.store import Append, Replace, StaleStoreError, Store, Upsert, open_tables
 from tests.builders import frame, sorted_values
+from tests.comparison import plan_of
 
 
 def test_a_reopened_store_has_the_latest_tables_and_marks(spark, store):
@@ -106,6 +108,30 @@ def test_intermediates_go_to_the_shared_folder_and_short_lived_ones_go_again(spa
     assert kept.exists() and kept.parent == Path(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_a_scratch_store_is_set_to_go_when_the_application_ends(spark, store):
+    holder = Folder(spark, store.root.rpartition("/")[0])
+    assert holder.file_system.cancelDeleteOnExit(holder.location)
+
+
+def test_a_result_outlives_the_steps_that_led_to_it(spark):
+    def steps():
+        step = scratch.materialize(spark.range(3))
+        folders.append(folder_of(step))
+        return step.where("id > 0")
+
+    folders = []
+    assert sorted_values(scratch.materialize_result(steps)) == [(1,), (2,)]
+    assert not folders[0].exists()
+
+
+@pytest.mark.usefixtures("many_partitions")
+@pytest.mark.parametrize("n_rows", [3, 4])
+def test_a_lookup_is_broadcast_only_within_its_limit(spark, monkeypatch, n_rows):
+    monkeypatch.setattr(scratch, "MAX_LOOKUP_ROWS", 3)
+    joined = spark.range(9).join(scratch.materialize_lookup(spark.range(n_rows)), "id")
+    assert ("BroadcastHashJoin" in plan_of(joined)) == (n_rows == 3) and joined.count() == n_rows
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = Mock()
     cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
