@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
-from typing import ClassVar
+from contextlib import contextmanager, suppress
+from typing import Any, ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -14,13 +14,16 @@ from seatsweep.functions.frames import sharing_key_with, stack
 from seatsweep.policy import IdleRule
 from seatsweep.schema import SCHEMAS
 from seatsweep.scratch import materialize, short_lived_intermediates
-from seatsweep.sources.store import Change, Replace, Store
+from seatsweep.sources.store import Change, Replace, StaleStoreError, Store
 from seatsweep.sources.tables import TableFiles
 
 # The folders of this many batches are merged into one, then this many of those, and so on. A table
 # thus stays quick to read however long its stream runs.
 MERGED_AT_ONCE = 32
 
+# A batch is worked out afresh if another job changed its tables meanwhile, this often in all.
+COMMIT_ATTEMPTS = 5
+
 # By default Spark would pass over a file that was written a week before the newest it has seen.
 _ANY_FILE = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
 
@@ -32,6 +35,10 @@ class StreamJob(ABC):
 
     Each batch's changes are committed together with its number. A batch that Spark delivers
     again after a stop is recognised by that number, so every row takes effect exactly once.
+    Each batch sees what other jobs have committed up to its start.
+
+    Stored tables are far larger than a batch. Jobs read them with `rows_for`, so that the batch's
+    keys are broadcast when they are few, and the stored table is scanned but not shuffled.
     """
 
     inputs: ClassVar[tuple[str, ...]]
@@ -43,6 +50,8 @@ class StreamJob(ABC):
     def __init__(self, store: Store, rule: IdleRule | None = None) -> None:
         self.store = store
         self.rule = rule or IdleRule()
+        # What `changes` wants committed along with the current batch.
+        self.marks: dict[str, Any] = {}
 
     def opening_tables(self) -> Mapping[str, Change]:
         """What to store once, before the first batch."""
@@ -84,6 +93,10 @@ class StreamJob(ABC):
         files = self.store.stage(name, rows)
         return files.read(self.store.spark), files
 
+    def rows_for(self, rows: DataFrame, name: str, key: Sequence[str]) -> DataFrame:
+        """The rows of a stored table whose ``key`` occurs in ``rows``."""
+        return self.store.read(name, only=rows.select(*key).distinct())
+
     def stored_for(self, rows: DataFrame, name: str, key: Sequence[str]) -> DataFrame:
         """What earlier batches appended to a table shaped like ``rows``, for the same keys."""
         return sharing_key_with(self.store.read_or_empty(name, like=rows), rows, key)
@@ -110,16 +123,28 @@ class StreamJob(ABC):
         # A stream's session turns adaptive execution off; the union moves the batch to ours.
         batch = TableFiles(batch.schema).read(self.store.spark).union(batch)
         with short_lived_intermediates():
-            changes = self.changes(materialize(batch) if self.is_stateful else batch)
-            self.store.commit(changes, marks={self._last_batch: number})
+            changes = self._apply(materialize(batch) if self.is_stateful else batch, number)
         self._compact([name for name in changes if not isinstance(changes[name], Replace)], number)
 
+    def _apply(self, batch: DataFrame, number: int) -> Mapping[str, Change]:
+        for _ in range(COMMIT_ATTEMPTS):
+            self.store.refresh()
+            if number <= self.store.mark(self._last_batch):
+                raise StaleStoreError(f"Another stream is writing {self.table}")
+            with suppress(StaleStoreError):
+                changes = self.changes(batch)
+                self.store.commit(changes, marks={**self.marks, self._last_batch: number})
+                return changes
+        raise StaleStoreError(f"Other jobs keep changing the tables behind {self.table}")
+
     def _compact(self, growing: Sequence[str], number: int) -> None:
         batches = number + 1
         while batches % MERGED_AT_ONCE == 0:
             batches //= MERGED_AT_ONCE
             for name in growing:
-                self.store.compact(name, newest=MERGED_AT_ONCE)
+                # Losing to another writer only leaves the table in more folders.
+                with suppress(StaleStoreError):
+                    self.store.compact(name, newest=MERGED_AT_ONCE)
 
 
 @contextmanager

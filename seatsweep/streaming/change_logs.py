@@ -19,10 +19,10 @@ from seatsweep.functions.ordering import in_order, next_value, running_sum
 from seatsweep.operators import seat_log
 from seatsweep.operators.subscription_log import latest_value
 from seatsweep.policy import CANCELLED, UNDER_REVIEW, has_status
-from seatsweep.schema import DATE, MONEY, SEAT_KEY, SEATS, SUBSCRIPTIONS, TEAM_TOOL_KEY
+from seatsweep.schema import DATE, MONEY, SEAT_KEY, SEATS, SUBSCRIPTIONS, TEAM_TOOL_KEY, USERS
 from seatsweep.scratch import materialize
 from seatsweep.sources.store import Append, Change, Replace, Upsert
-from seatsweep.sources.tables import DELETED
+from seatsweep.sources.tables import DELETED, TableFiles
 from seatsweep.streaming.base import StreamJob
 
 ACTIVATION_PERIOD = timedelta(hours=168)
@@ -39,27 +39,32 @@ _SPENDS = {
 class LastSeatFlags(StreamJob):
     """Records each removal of a subscription's last seat, and puts the subscription under review.
 
-    If a late assignment shows that it never was empty, the record goes and its status returns.
+    If a late assignment shows that it never was empty, the record goes. The status that the flag
+    replaced then returns, unless someone has decided about the subscription in the meantime.
     """
 
     inputs = ("seat_changes",)
     table = "last_seat_removals"
     log = "streamed_seat_changes"
+    replaced = "statuses_before_last_seat_flags"
     opening_seats = "seats_before_seat_stream"
     opening_subscriptions = "subscriptions_before_seat_stream"
 
     def opening_tables(self) -> Mapping[str, Change]:
+        no_statuses = self.store.subscriptions.select("subscription_id", "status").schema
         return {
+            self.replaced: Replace(TableFiles(no_statuses)),
             self.opening_seats: Replace(self.store.files(SEATS.name)),
             self.opening_subscriptions: Replace(self.store.files(SUBSCRIPTIONS.name)),
         }
 
     def changes(self, batch: DataFrame) -> Mapping[str, Change]:
-        known = self.store.read(self.opening_subscriptions)
-        screened = seat_log.screen_seat_changes(batch, known, self.store.users)
+        known = self.rows_for(batch, self.opening_subscriptions, _SUBSCRIPTION)
+        users = self.rows_for(batch, USERS.name, ["user_id"])
+        screened = seat_log.screen_seat_changes(batch, known, users)
         new, new_files = self.write_now(self.log, screened.where(F.isnull("reason")).drop("reason"))
 
-        seats = self.store.read(self.opening_seats)
+        seats = self.rows_for(new, self.opening_seats, _SUBSCRIPTION)
         log = stack([self.stored_for(new, self.log, _SUBSCRIPTION), new])
         removals = materialize(
             seat_log.last_seat_removals(seats, seat_log.effective_changes(seats, log))
@@ -68,26 +73,34 @@ class LastSeatFlags(StreamJob):
         earlier_records = touched.withColumn(DELETED, F.lit(True))
         return {
             self.table: Upsert(stack([removals, earlier_records]), _SUBSCRIPTION),
-            SUBSCRIPTIONS.name: Upsert(self._new_statuses(removals, touched), _SUBSCRIPTION),
             self.log: Append(new_files),
+            **self._status_changes(removals, touched),
         }
 
-    def _new_statuses(self, removals: DataFrame, touched: DataFrame) -> DataFrame:
-        """The subscriptions that gained a record or lost their last one, with their new status."""
+    def _status_changes(self, removals: DataFrame, touched: DataFrame) -> Mapping[str, Change]:
+        """Flag the subscriptions that gained a record, and restore those that lost their last."""
         records = removals.withColumn("is_current", F.lit(True))
         if self.table in self.store:
             records = stack([records, self.store.read(self.table, only=touched)])
-        now, before = F.count("is_current"), F.count_if(F.isnull("is_current"))
-        status = F.when(F.col("gained"), UNDER_REVIEW).otherwise(F.col("status"))
-        return (
+        now, before, is_flagged = F.col("now"), F.col("before"), has_status(UNDER_REVIEW)
+        replaced = self.store.read(self.replaced, only=touched).toDF("subscription_id", "replaced")
+        # A second record under the stream's own flag changes nothing, nor what that flag replaced.
+        flags = (now > before) & ((before == 0) | ~is_flagged)
+        moved = materialize(
             records.groupBy(_SUBSCRIPTION)
-            .agg((now > before).alias("gained"), (now == 0).alias("lost_all"))
-            .where(F.col("gained") | F.col("lost_all"))
-            .join(self.store.read(self.opening_subscriptions), _SUBSCRIPTION)
-            .select("subscription_id", status.alias("status"))
-            .join(self.store.read(SUBSCRIPTIONS.name, only=touched).drop("status"), _SUBSCRIPTION)
-            .select(SUBSCRIPTIONS.columns)
+            .agg(F.count("is_current"), F.count_if(F.isnull("is_current")))
+            .toDF("subscription_id", "now", "before")
+            .join(self.store.read(SUBSCRIPTIONS.name, only=touched), _SUBSCRIPTION)
+            .where(flags | ((now == 0) & is_flagged))
+            .join(replaced, _SUBSCRIPTION, "left")
         )
+        status = F.when(flags, UNDER_REVIEW).otherwise(F.col("replaced"))
+        updated = moved.withColumn("status", status).select(SUBSCRIPTIONS.columns)
+        remembered = moved.where(flags).select("subscription_id", "status")
+        return {
+            SUBSCRIPTIONS.name: Upsert(updated, _SUBSCRIPTION),
+            self.replaced: Upsert(remembered, _SUBSCRIPTION),
+        }
 
 
 class SeatActivation(StreamJob):

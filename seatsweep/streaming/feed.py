@@ -11,28 +11,28 @@ from seatsweep.functions.dates import SECONDS_PER_HOUR, utc_date, utc_hour
 from seatsweep.functions.frames import first_that_applies, mark_matches, not_yet_in, stack
 from seatsweep.functions.ordering import in_order, previous_value
 from seatsweep.operators import pings
+from seatsweep.plans.usage import INGESTED_PINGS, take_in_pings
 from seatsweep.policy import CANCELLED, has_status
-from seatsweep.schema import SEAT_KEY
+from seatsweep.schema import SEAT_KEY, SEATS, SUBSCRIPTIONS
 from seatsweep.scratch import materialize
 from seatsweep.sources.store import Append, Change, Replace, Upsert
 from seatsweep.streaming.base import StreamJob
 
 
 class UsageIngest(StreamJob):
-    """Stores each valid ping once, however much later it is resent, and quarantines the rest."""
+    """Adds each valid ping to the usage log once, however much later it is resent.
+
+    The next audit of the store counts it as use. Other rows are quarantined with a reason.
+    """
 
     inputs = ("usage_feed",)
-    table = "usage_pings"
+    table = INGESTED_PINGS
     quarantine = "rejected_usage_pings"
 
     def changes(self, batch: DataFrame) -> Mapping[str, Change]:
-        store = self.store
-        screened = materialize(pings.screen_pings(batch, store.subscriptions, store.users))
-        seen = self.result() if self.table in store else None
-        return {
-            self.table: Append(pings.new_pings(screened, seen).select(pings.PING_KEY)),
-            self.quarantine: Append(screened.dropna(subset=["reason"])),
-        }
+        intake = take_in_pings(self.store, batch)
+        self.marks = intake.marks
+        return {**intake.changes, self.quarantine: Append(intake.screened.dropna(subset="reason"))}
 
 
 class DailyToolUsage(StreamJob):
@@ -53,7 +53,8 @@ class DailyToolUsage(StreamJob):
         return pings.dated_pings(rows).withColumn("reason", reason)
 
     def changes(self, batch: DataFrame) -> Mapping[str, Change]:
-        tool_ids = self.store.subscriptions.select("subscription_id", "tool_id")
+        pinged = self.rows_for(batch, SUBSCRIPTIONS.name, ["subscription_id"])
+        tool_ids = pinged.select("subscription_id", "tool_id")
         usable = materialize(batch.join(tool_ids, "subscription_id"))
         day = ["tool_id", "event_date"]
         on_time = usable.where(F.col("reason").isNull())
@@ -94,8 +95,8 @@ class UnseatedUsage(StreamJob):
         )
         reason = first_that_applies({CANCELLED: has_status(CANCELLED), "NO_SEAT": ~F.col("seated")})
         judged = (
-            mark_matches(received, self.store.seats, SEAT_KEY, "seated")
-            .join(self.store.subscriptions, "subscription_id")
+            mark_matches(received, self.rows_for(batch, SEATS.name, SEAT_KEY), SEAT_KEY, "seated")
+            .join(self.rows_for(batch, SUBSCRIPTIONS.name, ["subscription_id"]), "subscription_id")
             .select(*received.columns, reason.alias("reason"))
         )
         suspect, suspect_files = self.write_now(self.evidence, judged.dropna(subset=["reason"]))

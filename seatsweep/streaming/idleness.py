@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from seatsweep.functions.frames import stack
 from seatsweep.functions.money import cost_of_seats
 from seatsweep.operators import activity, pings
 from seatsweep.policy import deserves_review
-from seatsweep.schema import DATE, SEAT_KEY
+from seatsweep.schema import DATE, SEAT_KEY, SEATS, SUBSCRIPTIONS
 from seatsweep.scratch import materialize
 from seatsweep.sources.store import Change, Replace, Upsert
 from seatsweep.sources.tables import DELETED
@@ -38,7 +39,8 @@ class SeatLastUsed(StreamJob):
         )
 
     def changes(self, batch: DataFrame) -> Mapping[str, Change]:
-        return {self.table: Upsert(batch.join(self.store.seats, SEAT_KEY, "left_semi"), SEAT_KEY)}
+        seats = self.rows_for(batch, SEATS.name, SEAT_KEY)
+        return {self.table: Upsert(batch.join(seats, SEAT_KEY, "left_semi"), SEAT_KEY)}
 
 
 class IdleWaste(StreamJob):
@@ -54,10 +56,10 @@ class IdleWaste(StreamJob):
     depends_on_rule = True
 
     def opening_tables(self) -> Mapping[str, Change]:
-        seats = self.store.seats.select(SEAT_KEY)
-        states = materialize(activity.seat_states(seats, self.store.events, self.rule))
+        states = activity.current_seat_states(self.store, self.rule)
+        states = materialize(states.select(*SEAT_KEY, "in_use"))
         return {
-            self.table: Replace(self._report(activity.count_seats(states))),
+            self.table: Replace(_report(activity.count_seats(states), self.store.subscriptions)),
             self.idle_seats: Replace(states.where(~F.col("in_use")).select(SEAT_KEY)),
         }
 
@@ -74,54 +76,56 @@ class IdleWaste(StreamJob):
             .join(gains, "subscription_id")
             .select("subscription_id", "total_seats", still_idle)
         )
+        subscriptions = self.rows_for(woken, SUBSCRIPTIONS.name, ["subscription_id"])
         return {
-            self.table: Upsert(self._report(counts), ["subscription_id"]),
+            self.table: Upsert(_report(counts, subscriptions), ["subscription_id"]),
             self.idle_seats: Upsert(woken.withColumn(DELETED, F.lit(True)), SEAT_KEY),
         }
 
-    def _report(self, counts: DataFrame) -> DataFrame:
-        return counts.join(self.store.subscriptions, "subscription_id").select(
-            *counts.columns,
-            cost_of_seats(F.col("idle_seats")).alias("wasted_spend"),
-            deserves_review().alias("would_flag"),
-        )
-
 
 class IdleAlerts(StreamJob):
     """Keeps an alert for every silence of a seat that outlasted the idle threshold.
 
-    The state is each seat's set of days with use, which the calendar bounds. Whenever a seat has
-    new events its alerts are derived afresh, so a late event corrects or withdraws them.
+    The state is a table of each seat's `activity.usage_stretches`: two dates per idle period with
+    use, and nothing for use without a seat. Whenever a seat has new events its alerts are derived
+    afresh, so a late event corrects or withdraws them.
     """
 
     inputs = ("usage_events",)
     table = "idle_alerts"
+    stretches = "seat_usage_stretches"
     depends_on_rule = True
-    is_stateful = True
-    output_mode = "update"
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        return (
-            rows.where(F.col("event_date") <= self.rule.as_of)
-            .groupBy(SEAT_KEY)
-            .agg(F.sort_array(F.collect_set("event_date")).alias("days"))
-        )
+        return rows.where(F.col("event_date") <= self.rule.as_of).select(*SEAT_KEY, "event_date")
 
     def changes(self, batch: DataFrame) -> Mapping[str, Change]:
-        def silence(day: Column, index: Column) -> Column:
-            return F.struct(
-                day.alias("last_used_date"),
-                F.date_add(day, self.rule.idle_days + 1).alias("idle_from"),
-                F.get("days", index + 1).alias("resumed_on"),
-            )
-
-        def went_idle(gap: Column) -> Column:
-            silent_until = F.coalesce(F.date_sub(gap["resumed_on"], 1), F.lit(self.rule.as_of))
-            return gap["idle_from"] <= silent_until
-
-        alerts = (
-            batch.join(self.store.seats, SEAT_KEY, "left_semi")
-            .select(*SEAT_KEY, F.inline_outer(F.filter(F.transform("days", silence), went_idle)))
-            .withColumn(DELETED, F.isnull("idle_from"))
+        seats = materialize(self.rows_for(batch, SEATS.name, SEAT_KEY).select(SEAT_KEY))
+        if self.stretches in self.store:
+            ends = F.explode(F.array("first_date", "last_date")).alias("event_date")
+            known = self.store.read(self.stretches, only=seats).select(*SEAT_KEY, ends)
+            batch = stack([batch, known])
+        stretches = materialize(
+            activity.usage_stretches(batch, self.rule.idle_days).join(seats, SEAT_KEY)
         )
-        return {self.table: Upsert(alerts, SEAT_KEY)}
+        idle_from = F.date_add("last_date", self.rule.idle_days + 1)
+        silent_until = F.coalesce(F.date_sub("next_date", 1), F.lit(self.rule.as_of))
+        alerts = stretches.where(idle_from <= silent_until).select(
+            *SEAT_KEY,
+            F.col("last_date").alias("last_used_date"),
+            idle_from.alias("idle_from"),
+            F.col("next_date").alias("resumed_on"),
+        )
+        earlier_alerts = seats.withColumn(DELETED, F.lit(True))
+        return {
+            self.table: Upsert(stack([alerts, earlier_alerts]), SEAT_KEY),
+            self.stretches: Upsert(stretches.drop("next_date"), SEAT_KEY),
+        }
+
+
+def _report(counts: DataFrame, subscriptions: DataFrame) -> DataFrame:
+    return counts.join(subscriptions, "subscription_id").select(
+        *counts.columns,
+        cost_of_seats(F.col("idle_seats")).alias("wasted_spend"),
+        deserves_review().alias("would_flag"),
+    )

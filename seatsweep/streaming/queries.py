@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
-from datetime import date
+from dataclasses import replace
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from seatsweep.functions.dates import utc_date
+from seatsweep.functions.frames import stack
+from seatsweep.operators.activity import subscription_waste
+from seatsweep.plans.audit import run_audit
 from seatsweep.policy import SNAPSHOT_RULE, IdleRule
-from seatsweep.sources.store import open_tables
+from seatsweep.scratch import scratch_folder
+from seatsweep.sources.store import Store, open_tables, working_copy
 from seatsweep.streaming import change_logs, feed, idleness
 from seatsweep.streaming.replay import replay
 
@@ -20,6 +27,29 @@ def stream_usage_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay(feed.UsageIngest, open_tables(spark, data_dir)).result()
 
 
+def audit_streamed_usage(
+    spark: SparkSession, data_dir: str, rule: IdleRule = FEED_END_RULE
+) -> DataFrame:
+    """Stream the feed into a store's usage log, with an audit two weeks before its end and at it."""
+    tables, landing = open_tables(spark, data_dir), scratch_folder(spark, "landing")
+    root, midway = working_copy(tables).root, replace(rule, as_of=rule.as_of - timedelta(weeks=2))
+    is_early = utc_date("received_at") <= F.lit(midway.as_of)
+    standings = []
+    for audit_rule, arrives in ((midway, is_early), (rule, ~is_early)):
+        delivery = tables.read("usage_feed").where(arrives)
+        delivery.write.parquet(f"{landing}/usage_feed/{audit_rule.as_of}")
+        feed.UsageIngest(Store(spark, root)).start(landing).awaitTermination()
+        store = Store(spark, root)
+        run_audit(store, audit_rule)
+        events = store.events.groupBy("subscription_id").count()
+        standing = subscription_waste(store, audit_rule).join(events, "subscription_id", "left")
+        standings.append(standing.withColumn("as_of", F.lit(audit_rule.as_of)))
+    stored_events = F.zeroifnull("count").alias("stored_events")
+    return stack(standings).select(
+        "as_of", "subscription_id", stored_events, "total_seats", "idle_seats", "status"
+    )
+
+
 def stream_daily_tool_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pings and users per tool and day, from the pings that came within a week."""
     return replay(feed.DailyToolUsage, open_tables(spark, data_dir)).result()

@@ -10,7 +10,7 @@ from seatsweep.scratch import scratch_folder
 from seatsweep.session import map_concurrently
 from seatsweep.sources.folders import Folder
 from seatsweep.sources.store import Store, working_copy
-from seatsweep.sources.tables import Tables
+from seatsweep.sources.tables import FileTables
 from seatsweep.streaming.base import StreamJob
 
 DELIVERIES = 3
@@ -18,7 +18,7 @@ DELIVERIES = 3
 
 def replay(
     job_type: type[StreamJob],
-    tables: Tables,
+    tables: FileTables,
     rule: IdleRule | None = None,
     deliveries: int = DELIVERIES,
 ) -> StreamJob:

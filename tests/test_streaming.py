@@ -5,10 +5,12 @@ from datetime import date
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
+from seatsweep.plans.subscriptions import flag_idle_subscriptions
 from seatsweep.policy import SNAPSHOT_RULE as RULE
 from seatsweep.policy import IdleRule
-from seatsweep.sources.store import Store, Upsert
+from seatsweep.sources.store import Append, Replace, Store, Upsert
 from seatsweep.streaming import base, change_logs, feed, idleness
 from seatsweep.streaming.replay import split_by_arrival
 from tests.builders import records, sorted_values, utc, values, write_rows
@@ -93,6 +95,66 @@ def test_a_late_assignment_withdraws_the_last_seat_flag(deliver):
     assert after(*assignments) == ([(1,)], ["CANCELLED", "UNDER_REVIEW", "ACTIVE"])
 
 
+def test_a_withdrawn_flag_respects_what_others_have_decided(deliver, store):
+    def decide(subscription_id, status):
+        store.refresh()
+        chosen = F.when(F.col("subscription_id") == subscription_id, status)
+        decided = store.subscriptions.withColumn("status", chosen.otherwise(F.col("status")))
+        store.commit({"subscriptions": Replace(decided)})
+
+    def after(*changes):
+        job = deliver(change_logs.LastSeatFlags, seat_changes=records(SEAT_CHANGE, *changes))
+        statuses = dict(values(job.store.subscriptions, "subscription_id status"))
+        return statuses[4], statuses[7]
+
+    assert after() == ("CANCELLED", "ACTIVE")
+    decide(4, "ACTIVE")
+    emptied = after((1, 4, 1, "REMOVE", "2024-07-02"), (2, 7, 5, "REMOVE", "2024-07-02"))
+    assert emptied == ("UNDER_REVIEW", "UNDER_REVIEW")
+    decide(7, "CANCELLED")
+    withdrawn = after((3, 4, 2, "ASSIGN", "2024-07-01"), (4, 7, 6, "ASSIGN", "2024-07-01"))
+    assert withdrawn == ("ACTIVE", "CANCELLED")
+
+
+def test_a_running_ingest_sees_new_users_and_its_pings_reach_the_audit(make_tables, store, tmp_path):
+    def land(name, *seats):
+        pings = records("subscription_id user_id", *seats)
+        write_rows(tmp_path / name, "usage_feed", [{**p, "event_date": "2024-06-30"} for p in pings])
+        (tmp_path / name).rename(tmp_path / "usage_feed" / name)
+        running.processAllAvailable()
+        store.refresh()
+
+    (tmp_path / "usage_feed").mkdir()
+    job = feed.UsageIngest(Store(store.spark, store.root))
+    running = job.start(str(tmp_path), every="100 milliseconds")
+    try:
+        land("first.parquet", (7, 5))
+        assert flag_idle_subscriptions(store, RULE).changed == 2
+        store.commit({"users": Append(make_tables(users=[{"user_id": 50}]).users)})
+        land("second.parquet", (8, 50))
+    finally:
+        running.stop()
+    new_events = store.events.where("event_id > 11")
+    assert sorted_values(new_events, "event_id user_id") == [(12, 5), (13, 50)]
+    under_review = store.subscriptions.where("status = 'UNDER_REVIEW'")
+    assert sorted_values(under_review, "subscription_id") == [(1,), (3,), (6,)]
+
+
+def test_a_batch_that_loses_to_another_writer_is_worked_out_again(
+    make_tables, deliver, store, monkeypatch
+):
+    def overtaken(job, batch):
+        planned = changes(job, batch)
+        if rivals:
+            Store(store.spark, store.root).commit({"usage_events": Append(rivals.pop().events)})
+        return planned
+
+    changes, rivals = feed.UsageIngest.changes, [make_tables(usage_events=[{"event_id": 12}])]
+    monkeypatch.setattr(feed.UsageIngest, "changes", overtaken)
+    job = deliver(feed.UsageIngest, usage_feed=events("2024-07-01"))
+    assert sorted_values(job.store.events, "event_id user_id")[-2:] == [(12, 1), (13, 4)]
+
+
 def test_a_late_change_corrects_its_day_and_those_after(deliver):
     def after(*changes):
         log = records("change_id team_id tool_id monthly_cost status changed_at", *changes)
