@@ -19,7 +19,7 @@ from seatsweep.models import (
 )
 from seatsweep.models.training import risk_quality
 from seatsweep.models.usage_outlook import Outlook
-from seatsweep.operators.activity import seat_states, subscription_waste
+from seatsweep.operators.activity import current_seat_states, subscription_waste
 from seatsweep.policy import SNAPSHOT_RULE, IdleRule
 from seatsweep.scratch import scratch_folder
 from seatsweep.sources.store import Replace, Store, open_tables, scratch_store
@@ -32,9 +32,10 @@ def predict_idle_seats(
     data_dir: str,
     rule: IdleRule = SNAPSHOT_RULE,
     model_path: str | None = None,
+    training_periods: int | None = None,
 ) -> DataFrame:
     """Each used seat's risk of going idle as it looked two months ago, and whether it did."""
-    tables, outlook = open_tables(spark, data_dir), Outlook.backtest(rule)
+    tables, outlook = open_tables(spark, data_dir), Outlook.backtest(rule, training_periods)
     path = model_path or scratch_folder(spark, "idle-model")
     return usage_outlook.predict_idle_seats(tables.seats, tables.events, outlook, path)
 
@@ -73,14 +74,16 @@ def segment_users(
 ) -> DataFrame:
     """Seat holders in five groups of similar habits, so that each can get its own policy."""
     tables = open_tables(spark, data_dir)
-    users = segments.segment_users(seat_states(tables.seats, tables.events, rule), tables.events)
+    users = segments.segment_users(current_seat_states(tables, rule), tables.events)
     _keep(store, "user_segments", segments.describe_segments(users))
     return users
 
 
-def recommend_replacement_tools(spark: SparkSession, data_dir: str) -> DataFrame:
+def recommend_replacement_tools(
+    spark: SparkSession, data_dir: str, rule: IdleRule = SNAPSHOT_RULE
+) -> DataFrame:
     """Another tool for everyone whose subscription is under review."""
-    return replacements.recommend_replacement_tools(open_tables(spark, data_dir))
+    return replacements.recommend_replacement_tools(open_tables(spark, data_dir), rule)
 
 
 def detect_scripted_usage(

@@ -6,10 +6,12 @@ allows, is learned in one pass, and every suggestion can be explained from it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seatsweep.policy import UNDER_REVIEW, has_status
+from seatsweep.functions.frames import mark_matches
+from seatsweep.operators.activity import tool_audiences
+from seatsweep.policy import UNDER_REVIEW, IdleRule, has_status
 from seatsweep.schema import SEAT_KEY
 from seatsweep.scratch import materialize
 from seatsweep.sources.tables import Tables
@@ -18,15 +20,19 @@ from seatsweep.sources.tables import Tables
 PRIOR_USERS = 20
 
 
-def recommend_replacement_tools(tables: Tables) -> DataFrame:
+def recommend_replacement_tools(tables: Tables, rule: IdleRule) -> DataFrame:
     """For every seat on a subscription under review, the best other tool of the same category.
 
-    The suggestion is null where nobody uses another tool of that category.
+    No tool is suggested on which the same user has a seat under review. The suggestion is null
+    where nobody uses any other. ``already_uses`` says that the user has used it since the cutoff.
     """
     flagged = tables.subscriptions.where(has_status(UNDER_REVIEW))
     seats = tables.seats.join(flagged, "subscription_id").select(*SEAT_KEY, "tool_id")
     toolkits = user_toolkits(tables.events, tables.subscriptions)
-    best = best_rivals(seats.select("user_id", "tool_id").distinct(), toolkits, tables.tools)
+    best = best_rivals(seats.select("user_id", "tool_id"), toolkits, tables.tools)
+    suggested = ["recommended_tool_id", "user_id"]
+    recent = tool_audiences(tables.events_between(rule.cutoff), tables.subscriptions, rule)
+    best = mark_matches(best, recent.toDF(*suggested).distinct(), suggested, "already_uses")
     return seats.join(best, ["user_id", "tool_id"], "left").select(
         *seats.columns, "recommended_tool_id", "recommended_tool_name", "score", "already_uses"
     )
@@ -44,46 +50,71 @@ def user_toolkits(events: DataFrame, subscriptions: DataFrame) -> DataFrame:
 
 
 def best_rivals(requests: DataFrame, toolkits: DataFrame, tools: DataFrame) -> DataFrame:
-    """For each distinct ``user_id`` and ``tool_id`` to replace, the rival with the best score.
+    """For each ``user_id`` and ``tool_id`` to replace, the best rival that isn't to be replaced too.
 
     The score is the share of a tool's users who also use the rival, averaged over the tools in
-    the user's toolkit. For a user without any, it is the rival's share of all users.
+    the user's toolkit. For a user without any, it is the rival's share of all users. All rivals of
+    a category are scored together as one array, so a request makes one row per tool of its user.
     """
     toolkits = materialize(toolkits)
     together = materialize(
         toolkits.withColumn("own", F.explode("toolkit"))
-        .withColumn("rival", F.explode("toolkit"))
-        .groupBy("own", "rival")
+        .withColumn("tool_id", F.explode("toolkit"))
+        .groupBy("own", "tool_id")
         .agg(F.count("*").alias("both"))
+        .join(tools, "tool_id")
     )
-    audiences = together.where(F.col("own") == F.col("rival"))
-    rivals = audiences.join(tools, F.col("rival") == F.col("tool_id")).select(
-        "category", "rival", "tool_name", (F.col("both") / toolkits.count()).alias("popularity")
+    audiences = together.where(F.col("own") == F.col("tool_id"))
+    rival = F.struct("tool_id", "tool_name", (F.col("both") / toolkits.count()).alias("popularity"))
+    line_ups = audiences.groupBy("category").agg(F.sort_array(F.collect_list(rival)).alias("rivals"))
+    own_tools = audiences.select("own", (1 / (F.col("both") + PRIOR_USERS)).alias("weight"))
+    shares = (
+        together.groupBy("own", "category")
+        .agg(F.map_from_entries(F.collect_list(F.struct("tool_id", "both"))).alias("both"))
+        .join(line_ups, "category")
+        .join(own_tools, "own")
+        .select("own", "category", F.transform("rivals", _observed_share).alias("shares"))
     )
-    share = (F.zeroifnull("both") + PRIOR_USERS * F.col("popularity")) / (
-        F.zeroifnull("audience") + PRIOR_USERS
+    wishes = (
+        requests.join(tools, "tool_id")
+        .groupBy("user_id", "category")
+        .agg(F.collect_set("tool_id").alias("leaving"))
     )
-    suggestion = F.struct(
-        F.col("rival").alias("recommended_tool_id"),
-        F.col("tool_name").alias("recommended_tool_name"),
-        "score",
-        "already_uses",
+    evidence = (
+        wishes.join(toolkits, "user_id")
+        .select("user_id", "category", F.explode("toolkit").alias("own"))
+        .join(own_tools, "own")
+        .join(materialize(shares), ["own", "category"], "left")
+        .groupBy("user_id", "category")
+        .agg(
+            F.collect_list("shares").alias("shares"),
+            F.count("*").alias("own_tools"),
+            F.avg(PRIOR_USERS * F.col("weight")).alias("prior"),
+        )
     )
     return (
-        requests.join(toolkits, "user_id", "left")
-        .join(tools.select("tool_id", "category"), "tool_id")
-        .join(rivals, "category")
-        .where(F.col("rival") != F.col("tool_id"))
-        .withColumn("own", F.explode_outer("toolkit"))
-        .join(audiences.select("own", F.col("both").alias("audience")), "own", "left")
-        .join(together, ["own", "rival"], "left")
-        .groupBy("user_id", "tool_id", "rival", "tool_name")
-        .agg(
-            # Sums of doubles depend on their order; cutting the noise off keeps ties ties.
-            F.round(F.avg(share), 9).alias("score"),
-            F.bool_or(F.col("own").eqNullSafe(F.col("rival"))).alias("already_uses"),
+        wishes.join(evidence, ["user_id", "category"], "left")
+        .join(line_ups, "category")
+        .withColumn("best", F.array_min(F.transform("rivals", _ranked)))
+        .select(
+            "user_id",
+            F.explode(F.when(F.isnotnull("best"), F.col("leaving"))).alias("tool_id"),
+            F.col("best.rival.tool_id").alias("recommended_tool_id"),
+            F.col("best.rival.tool_name").alias("recommended_tool_name"),
+            (-F.col("best.rank")).alias("score"),
         )
-        .groupBy("user_id", "tool_id")
-        .agg(F.min_by(suggestion, F.struct(-F.col("score"), "rival")).alias("best"))
-        .select("user_id", "tool_id", "best.*")
     )
+
+
+def _observed_share(rival: Column) -> Column:
+    return F.zeroifnull(F.col("both")[rival["tool_id"]]) * F.col("weight")
+
+
+def _ranked(rival: Column, place: Column) -> Column:
+    """The rival under its negated score, so that the best sorts first; null if it is leaving."""
+    observed = F.aggregate("shares", F.lit(0.0), lambda total, shares: total + shares[place])
+    prior = F.coalesce("prior", F.lit(1.0)) * rival["popularity"]
+    # Sums of doubles depend on their order; cutting the noise off keeps ties ties.
+    score = F.round(F.zeroifnull(observed / F.col("own_tools")) + prior, 9)
+    is_staying = ~F.array_contains("leaving", rival["tool_id"])
+    return F.when(is_staying, F.struct((-score).alias("rank"), rival.alias("rival")))

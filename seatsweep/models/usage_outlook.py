@@ -27,46 +27,71 @@ _GIVEN_UP_AFTER = 6
 
 @dataclass(frozen=True)
 class Outlook:
-    """Predict the ``period_days`` after ``today``, having learned from the periods before it."""
+    """Predict the ``period_days`` after ``today``, having learned from the periods before it.
+
+    Those are all periods of the log that have an earlier one to be judged from, or only the latest
+    ``training_periods`` of them if that is given.
+    """
 
     today: date
     period_days: int
-    training_periods: int = 2
+    training_periods: int | None = None
 
     @classmethod
-    def backtest(cls, rule: IdleRule) -> Outlook:
+    def backtest(cls, rule: IdleRule, training_periods: int | None = None) -> Outlook:
         """Predict the rule's own window from the day before it, so that the truth is known."""
-        return cls(rule.cutoff - timedelta(days=1), rule.idle_days + 1)
-
-    @property
-    def viewpoints(self) -> list[date]:
-        """Today, and the start of each training period."""
-        periods_back = range(self.training_periods + 1)
-        return [self.today - timedelta(self.period_days * back) for back in periods_back]
+        return cls(rule.cutoff - timedelta(days=1), rule.idle_days + 1, training_periods)
 
 
 def usage_snapshots(events: DataFrame, outlook: Outlook) -> DataFrame:
-    """Each user's past on each subscription as seen from every ``viewpoint``, in one shuffle.
+    """Each user's past on each subscription, seen from today and from each training ``viewpoint``.
 
     Only ``used_next``, whether they used it in the period that followed, looks ahead. For someone
-    who had not used it yet, the counts of days are null.
+    who had not used it yet, the counts of days are null. The log is reduced to one row per seat
+    and period first, so further viewpoints cost no further pass over it.
     """
-
-    def snapshot(viewpoint: date) -> Column:
-        ago = F.datediff(F.lit(viewpoint), "event_date")
-        return F.struct(
-            F.lit(viewpoint).alias("viewpoint"),
-            F.min(F.when(ago >= 0, ago)).alias("days_since_use"),
-            F.max(F.when(ago >= 0, ago)).alias("days_since_first_use"),
-            F.count_if(ago >= 0).alias("events"),
-            bit_mask(F.when(ago.between(0, 63), ago)).alias("recent_days"),
-            F.bool_or(ago.between(-outlook.period_days, -1)).alias("used_next"),
+    length = outlook.period_days
+    ago = F.datediff(F.lit(outlook.today), "event_date")
+    day_of_period = F.pmod(ago, length)
+    # A period is named by how many days before today it ends; the one to predict is negative.
+    periods = materialize(
+        events.where(F.col("event_date") <= outlook.today + timedelta(length))
+        .groupBy(*SEAT_KEY, (ago - day_of_period).alias("end"))
+        .agg(
+            F.min(ago).alias("latest"),
+            F.max(ago).alias("earliest"),
+            F.count("*").alias("events"),
+            bit_mask(F.when(day_of_period < 64, day_of_period)).alias("days"),
         )
+    )
+    # The calendar bounds this list.
+    past_ends = sorted(end for (end,) in periods.select("end").distinct().collect() if end >= 0)
+    backs = [0, *(end + length for end in past_ends[:-1][: outlook.training_periods])]
 
+    back, past = F.col("back"), F.col("past")
+
+    def with_days_of(mask: Column, period: Column) -> Column:
+        shift = period["end"] - back
+        shifted = F.when(shift < 64, F.call_function("shiftleft", period["days"], shift))
+        return mask.bitwiseOR(F.zeroifnull(shifted))
+
+    zero = F.lit(0).cast("bigint")
+    summary = F.struct("end", "latest", "earliest", "events", "days")
     return (
-        events.groupBy(SEAT_KEY)
-        .agg(F.array(*map(snapshot, outlook.viewpoints)).alias("snapshots"))
-        .select(*SEAT_KEY, F.inline("snapshots"))
+        periods.groupBy(SEAT_KEY)
+        .agg(F.collect_list(summary).alias("periods"), F.max("end").alias("oldest"))
+        .withColumn("back", F.explode(F.lit(backs)))
+        .where(back <= F.col("oldest") + length)
+        .withColumn("past", F.filter("periods", lambda period: period["end"] >= back))
+        .select(
+            *SEAT_KEY,
+            F.date_sub(F.lit(outlook.today), back).alias("viewpoint"),
+            (F.array_min(past["latest"]) - back).alias("days_since_use"),
+            (F.array_max(past["earliest"]) - back).alias("days_since_first_use"),
+            F.aggregate(past["events"], zero, lambda total, more: total + more).alias("events"),
+            F.aggregate(past, zero, with_days_of).alias("recent_days"),
+            F.array_contains("periods.end", back - length).alias("used_next"),
+        )
         .transform(_with_habit)
     )
 

@@ -1,5 +1,6 @@
 """The models on held-out data, against the simple rule that each has to beat."""
 
+from collections import Counter
 from random import Random
 
 import numpy as np
@@ -9,10 +10,11 @@ from pyspark.sql import functions as F
 
 from seatsweep.models import queries, replacements
 from seatsweep.models.cancellations import predict_cancellations
+from seatsweep.models.usage_outlook import Outlook, usage_snapshots
 from seatsweep.operators.activity import subscription_waste
 from seatsweep.policy import SNAPSHOT_RULE as RULE
 from seatsweep.sources.store import Replace, scratch_store, working_copy
-from tests.builders import days_ago, frame, sorted_values, values
+from tests.builders import days_ago, frame, records, sorted_values, values
 from tests.comparison import assert_matches_sql
 
 
@@ -71,6 +73,16 @@ def test_predictions_dont_see_the_period_they_predict(spark, medium, query, colu
     np.testing.assert_allclose(with_future, without, atol=1e-6)
 
 
+@pytest.mark.parametrize(("training_periods", "viewpoints"), [(None, 8), (2, 3)])
+def test_every_period_with_a_past_is_learned_from(spark, training_periods, viewpoints):
+    log = [(1, 1, days_ago(ago)) for ago in range(5, 80, 10)]
+    events = frame(spark, "subscription_id long, user_id long, event_date date", log)
+    snapshots = usage_snapshots(events, Outlook(days_ago(0), 10, training_periods))
+    found = sorted_values(snapshots, "viewpoint days_since_use events recent_days used_next")
+    masks = [sum(1 << ago for ago in range(5, min(80 - 10 * n, 64), 10)) for n in range(viewpoints)]
+    assert found[::-1] == [(days_ago(10 * n), 5, 8 - n, mask, n > 0) for n, mask in enumerate(masks)]
+
+
 def test_cancel_risk_beats_the_idle_share_and_reports_its_quality(spark, large):
     store = scratch_store(spark)
     scored = queries.predict_cancellations(spark, large.root, store=store).toPandas()
@@ -146,6 +158,47 @@ def test_every_flagged_seat_gets_at_most_one_rival_of_its_category(spark, messy)
     suggestions = [row[2:] for row in rows if row[3] is not None]
     assert suggestions
     assert all(old != new and category[old] == category[new] for old, new in suggestions)
+    assert not {(row[1], row[2]) for row in rows} & {(row[1], row[3]) for row in rows}
+
+
+def test_no_flagged_tool_is_suggested_and_only_recent_use_counts_as_use(spark, make_tables):
+    tables = make_tables(
+        tools=[{"category": "chat"}] * 3,
+        subscriptions=[{"status": "UNDER_REVIEW"}, {"status": "UNDER_REVIEW"}, {}],
+        subscription_seats=records("subscription_id user_id", (1, 1), (2, 1), (1, 2), (2, 2)),
+        usage_events=records(
+            "subscription_id user_id event_date",
+            *((flagged, user, "2024-06-01") for flagged in (1, 2) for user in (1, 2, 3)),
+            (3, 1, "2024-04-30"),
+            (3, 2, "2024-05-01"),
+        ),
+    )
+    result = queries.recommend_replacement_tools(spark, tables.root)
+    assert sorted_values(result, "user_id recommended_tool_id already_uses") == [
+        *[(1, 3, False)] * 2,
+        *[(2, 3, True)] * 2,
+    ]
+
+
+def test_suggestions_beat_popularity_on_the_generated_company(spark, large):
+    category = dict(values(large.tools, "tool_id category"))
+    toolkits = sorted_values(replacements.user_toolkits(large.events, large.subscriptions))
+    random, hidden = Random(0), {}
+    for user, toolkit in toolkits[::5]:
+        if len(toolkit) > 1:
+            toolkit.remove(hidden.setdefault(user, random.choice(sorted(toolkit))))
+    # Each user asks to replace a made-up tool that has the category of the hidden one.
+    made_up = large.tools.withColumn("tool_id", -1 - F.col("tool_id"))
+    best = replacements.best_rivals(
+        frame(spark, "user_id long, tool_id long", [(u, -1 - tool) for u, tool in hidden.items()]),
+        frame(spark, "user_id long, toolkit array<long>", toolkits),
+        large.tools.union(made_up),
+    )
+    audiences = Counter(tool for _, toolkit in toolkits for tool in toolkit)
+    most_popular = {category[tool]: tool for tool, _ in reversed(audiences.most_common())}
+    found = sum(hidden[user] == tool for user, tool in values(best, "user_id recommended_tool_id"))
+    guessed = sum(most_popular.get(category[tool]) == tool for tool in hidden.values())
+    assert found > guessed + 0.1 * len(hidden)
 
 
 def test_scripts_are_told_from_busy_people(spark, make_tables):
