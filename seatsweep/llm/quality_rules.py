@@ -14,7 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seatsweep.llm.calibration import ScoreHistogram
+from seatsweep.functions.frames import join_summary
+from seatsweep.llm.calibration import ScoreHistogram, agreed_labels
 from seatsweep.llm.text_statistics import STATISTICS, quality_features, text_statistics
 from seatsweep.scratch import materialize
 
@@ -24,13 +25,16 @@ class QualityRules:
     """The fixed rules, and the size of the forest.
 
     The forest is grown on at most ``trees * rows_per_tree`` documents, drawn by hash from all that
-    pass the fixed rules. ``default_threshold`` applies if those lack good or bad labels.
+    pass the fixed rules and are not labelled bad. It sees each rate in steps of ``resolution`` from
+    the median, so that a rare but slight deviation, such as one repeated line, isolates nothing.
+    ``default_threshold`` applies if there are not both good and bad labels to calibrate with.
     """
 
     min_words: int = 50
     max_repeat_percent: int = 50
     trees: int = 100
     rows_per_tree: int = 256
+    resolution: float = 0.2
     default_threshold: float = 0.65
 
 
@@ -48,19 +52,27 @@ def apply_quality_rules(
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     statistics = text_statistics(docs).withColumn("base_failed", too_short | repetitive)
     features = list(quality_features().values())
+    known_bad = agreed_labels(labels).where(~F.col("is_good"))
     sample = (
-        statistics.where(~F.col("base_failed"))
+        join_summary(statistics.where(~F.col("base_failed")), known_bad, "doc_id", "left_anti")
         .orderBy(F.xxhash64("doc_id", *STATISTICS))
         .limit(rules.trees * rules.rows_per_tree)
         .select(features)
         .collect()
     )
     points = np.array(sample, float).reshape(-1, len(features))
-    forest = IsolationForest(points, rules.trees, rules.rows_per_tree)
+    usual = np.median(points, axis=0) if len(points) else 0.0
+
+    def in_steps(rates: np.ndarray) -> np.ndarray:
+        return np.trunc((rates - usual) / rules.resolution)
+
+    forest = IsolationForest(in_steps(points), rules.trees, rules.rows_per_tree)
 
     @F.arrow_udf("double")
     def anomaly(rows: pa.Array) -> pa.Array:
-        return pa.array(forest.anomaly(rows.flatten().to_numpy().reshape(len(rows), -1)))
+        rates = rows.flatten().to_numpy().reshape(len(rows), -1)
+        distinct, index = np.unique(in_steps(rates), axis=0, return_inverse=True)
+        return pa.array(forest.anomaly(distinct)[index])
 
     scored = materialize(statistics.withColumn("anomaly", anomaly(F.array(features))))
     passed, normality = ~F.col("base_failed"), -F.col("anomaly")
@@ -82,26 +94,37 @@ class IsolationForest:
         shape = trees, 2 << self._height
         self._feature = np.zeros(shape, np.int64)
         self._split = np.full(shape, np.inf)
-        self._path = np.zeros(shape)
+        self._depth, self._remaining = np.zeros((2, *shape))
+        self._low, self._high = np.zeros((2, *shape, points.shape[1]))
         for tree in range(trees):
             self._grow(tree, 1, points[random.choice(len(points), size, replace=False)], random)
 
     def anomaly(self, points: np.ndarray) -> np.ndarray:
-        """Near 1 for points that few splits isolate, and about a half or less for usual ones."""
+        """Near 1 for points that few splits isolate, and about a half or less for usual ones.
+
+        A point outside the range of its leaf's sample is isolated by one more split. That catches
+        deviations of a kind that the sample didn't have, and for which no tree has a split.
+        """
         rows, total = np.arange(len(points)), np.zeros(len(points))
-        for feature, split, path in zip(self._feature, self._split, self._path):
+        for tree, (feature, split) in enumerate(zip(self._feature, self._split)):
             node = np.ones(len(points), np.int64)
             for _ in range(self._height):
                 node = 2 * node + (points[rows, feature[node]] > split[node])
-            total += path[node]
-        return 2.0 ** (-np.maximum(total / len(self._path), 1) / self._usual_path)
+            leaf = tree, node
+            is_inside = ((points >= self._low[leaf]) & (points <= self._high[leaf])).all(axis=1)
+            remaining = self._remaining[leaf]
+            total += self._depth[leaf] + np.where(is_inside, remaining, np.minimum(remaining, 1))
+        return 2.0 ** (-np.maximum(total / len(self._split), 1) / self._usual_path)
 
     def _grow(self, tree: int, node: int, points: np.ndarray, random: np.random.Generator) -> None:
         depth = node.bit_length() - 1
         varying = np.flatnonzero((points != points[:1]).any(axis=0))
         if depth == self._height or not len(varying):
             # Below a leaf every split is infinite, so its points end in its leftmost descendant.
-            self._path[tree, node << (self._height - depth)] = depth + _mean_path(len(points))
+            leaf = tree, node << (self._height - depth)
+            self._depth[leaf], self._remaining[leaf] = depth, _mean_path(len(points))
+            self._low[leaf] = points.min(axis=0, initial=np.inf)
+            self._high[leaf] = points.max(axis=0, initial=-np.inf)
             return
         feature = varying[random.integers(len(varying))]
         values = points[:, feature]
