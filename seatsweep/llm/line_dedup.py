@@ -10,8 +10,6 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 from itertools import pairwise
 
 import numpy as np
@@ -31,7 +29,8 @@ from seatsweep.llm.batches import (
     text_hash,
     whole_text,
 )
-from seatsweep.scratch import materialize, materialize_lookup, temporary_folder
+from seatsweep.scratch import materialize, materialize_lookup, scratch_folder
+from seatsweep.sources.clustered import passing_table_name
 from seatsweep.sources.folders import Folder
 
 MIN_KEY_CHARS = 10
@@ -93,7 +92,7 @@ class LineIndex:
     def _read(self, run: range) -> DataFrame:
         if _name(run) not in self._folder:
             self._compact(run)
-        with self._table_name() as table:
+        with passing_table_name(self._spark) as table:
             self._spark.sql(
                 f"CREATE TABLE {table} ({_RUN}) USING parquet CLUSTERED BY (line_hash) "
                 f"SORTED BY (line_hash) INTO {self._buckets} BUCKETS LOCATION {{path}}",
@@ -110,21 +109,12 @@ class LineIndex:
     def _write(self, run: range, hashes: DataFrame) -> None:
         draft = f"draft-{uuid.uuid4().hex}"
         writer = hashes.repartition(self._buckets, "line_hash").write
-        with self._table_name() as table:
+        with passing_table_name(self._spark) as table:
             writer.bucketBy(self._buckets, "line_hash").sortBy("line_hash").saveAsTable(
                 table, format="parquet", path=f"{self._folder.path}/{draft}"
             )
         self._folder.publish(draft, _name(run))
 
-    @contextmanager
-    def _table_name(self) -> Iterator[str]:
-        """Spark knows of buckets only through its catalog. Dropping the entry keeps the files."""
-        table = f"line_run_{uuid.uuid4().hex}"
-        try:
-            yield table
-        finally:
-            self._spark.sql(f"DROP TABLE IF EXISTS {table}")
-
 
 def dedup_batch(
     docs: DataFrame, index: LineIndex, batch: int, min_key_chars: int = MIN_KEY_CHARS
@@ -146,7 +136,7 @@ def dedup_lines(docs: DataFrame, min_key_chars: int = MIN_KEY_CHARS, batches: in
     a ``doc_id`` count as one document, and rows without one neither lose nor claim any line.
     """
     spark = docs.sparkSession
-    index = LineIndex(spark, temporary_folder(spark, "line-index").path)
+    index = LineIndex(spark, scratch_folder(spark, "line-index"))
     lines = materialize(keyed_lines(docs, min_key_chars))
     shares = [number / batches for number in range(batches)]
     starts = lines.agg(F.percentile_approx("doc_id", shares, 100)).first()[0] or []

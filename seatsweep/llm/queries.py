@@ -20,7 +20,7 @@ from seatsweep.llm.quality_rules import apply_quality_rules
 from seatsweep.llm.sharding import write_shards
 from seatsweep.llm.text_statistics import text_statistics
 from seatsweep.llm.tokenizing import tokenize_pieces
-from seatsweep.scratch import temporary_folder
+from seatsweep.scratch import scratch_folder
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT_ID = 2
@@ -54,7 +54,7 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 
 def warc_revisits(spark: SparkSession, folder: str) -> DataFrame:
     """Archive all pages with each payload stored once, read that back, and resolve the revisits."""
-    path = f"{temporary_folder(spark, 'archives').path}/pages"
+    path = scratch_folder(spark, "archives")
     captures = warc.page_captures(read_corpus_table(spark, folder, "pages"))
     warc.write_archives(warc.deduplicate(captures), path)
     return warc.resolve_revisits(warc.read_archives(spark, path, payloads=False))
@@ -70,7 +70,7 @@ def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
 
 def hash_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Write the documents as shards of bounded size, and list the shard that each is found in."""
-    path = f"{temporary_folder(spark, 'shards').path}/documents"
+    path = scratch_folder(spark, "shards")
     shards = write_shards(read_corpus_table(spark, folder, "documents"), path)
     return shards.select("doc_id", "n_bytes", "shard_id", "shard_depth", "shard_bytes", "oversized")
 
