@@ -44,17 +44,21 @@ _MATCH = "item_id long, item_shingles long, shared_shingles long"
 class LeakRule:
     """A document leaks an item if it holds ``percent`` of the item's distinct word shingles.
 
+    It must also hold ``min_shared`` of them, or all if the item has fewer. With a low ``percent``,
+    that keeps a stock phrase from matching a short item.
+
     The benchmark is broadcast in blocks of ``block_bytes`` of text (plus at most one item), and
     each block costs one scan of the corpus. Documents are never shuffled.
     """
 
     shingle_words: int = 5
     percent: int = 80
+    min_shared: int = 1
     block_bytes: int = 16 << 20
 
     def needed(self, sizes: np.ndarray) -> np.ndarray:
         """How many shingles a document must share with items of the given sizes."""
-        return -(-self.percent * sizes // 100)
+        return np.maximum(-(-self.percent * sizes // 100), np.minimum(sizes, self.min_shared))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:

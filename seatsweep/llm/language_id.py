@@ -71,12 +71,15 @@ def identify_languages(docs: DataFrame, model: LanguageCrf) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, model: LanguageCrf, min_score: float = MIN_SCORE) -> DataFrame:
-    """The rows, unchanged, to which `identify_languages` gives a language with ``min_score``."""
+    """The rows, unchanged, to which `identify_languages` gives a language with ``min_score``.
+
+    A model that knows no language has nothing to judge by, and keeps every text with a letter.
+    """
     name = private_name()
 
     def judge(texts: pa.Array) -> Columns:
-        scores = _identify(texts, model)["score"]
-        return {name: (scores > 0) & (scores >= min_score)}
+        is_clear = _identify(texts, model)["score"] >= min_score if model.languages else True
+        return {name: has_letter(texts) & is_clear}
 
     return with_text_columns(docs, judge, f"{name} boolean").where(F.col(name)).drop(name)
 

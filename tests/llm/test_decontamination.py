@@ -48,6 +48,14 @@ def test_exactly_the_threshold_counts_whatever_the_case_and_punctuation(spark):
     assert sorted_values(found, f"{COLUMNS} containment") == [(1, 7, 10, 8, 0.8)]
 
 
+def test_a_remnant_must_be_both_a_share_of_the_item_and_long_enough(spark):
+    short, long = prose(1, 14).split(), prose(2, 54).split()
+    texts = [" ".join(words) for words in (short[:12], short[:11], long[:19], long[:18])]
+    items = benchmark(spark, enumerate([" ".join(short), " ".join(long)]))
+    found = find_leaks(documents(spark, enumerate(texts)), items, LeakRule(percent=30, min_shared=8))
+    assert sorted_values(found, COLUMNS) == [(0, 0, 10, 8), (2, 1, 50, 15)]
+
+
 def test_nulls_repeats_and_clashing_columns(spark):
     item = prose(1, 9)
     rows = [(1, item), (1, item), (1, "clean"), (None, item), (None, None), (2, "too short")]

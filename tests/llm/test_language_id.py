@@ -126,5 +126,6 @@ def test_odd_texts_repeats_and_clashing_columns(spark, model, unseen_words):
 )
 def test_learning_from_next_to_nothing(spark, labelled, expected):
     model = fit_language_model(frame(spark, "doc_id long, text string, lang string", labelled))
-    found = identify_languages(documents(spark, {1: "some text"}), model)
-    assert values(found, "lang_pred score") == [expected]
+    docs = documents(spark, {1: "some text", 2: "42"})
+    assert values(identify_languages(docs, model), "lang_pred score") == [expected, ("und", 0)]
+    assert values(keep_identified(docs, model), "doc_id") == [(1,)]
