@@ -12,7 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seatsweep.llm.decontamination import drop_leaks
+from seatsweep.llm.decontamination import LeakRule, drop_leaks
 from seatsweep.llm.jaccard_join import drop_near_duplicates
 from seatsweep.llm.language_id import fit_language_model, keep_identified
 from seatsweep.llm.line_dedup import drop_repeated_lines
@@ -20,6 +20,10 @@ from seatsweep.llm.packing import pack_pieces
 from seatsweep.llm.queries import WINDOW_TOKENS, is_held_out, read_corpus_table, token_pieces
 from seatsweep.scratch import materialize_result
 
+# Line dedup comes first and may cut lines out of a quoted item, so what is left of one must count
+# too: three tenths of its shingles, and at least as many as twelve words in a row have.
+LEAK_REMNANTS = LeakRule(percent=30, min_shared=8)
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are null, have no letter, or are not clearly in a labelled language."""
@@ -37,8 +41,8 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that contain an item of the ``benchmark`` table in ``sf_dir``."""
-    return drop_leaks(docs, read_corpus_table(spark, sf_dir, "benchmark"))
+    """Drop documents that contain an item of ``sf_dir``'s ``benchmark``, or much of one."""
+    return drop_leaks(docs, read_corpus_table(spark, sf_dir, "benchmark"), LEAK_REMNANTS)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
