@@ -19,7 +19,7 @@ from seatsweep.functions.ordering import in_order, position
 from seatsweep.llm.batches import private_name
 from seatsweep.llm.packing_plan import Recipe, plan_sequences
 from seatsweep.llm.tokenizing import TOKEN_ID
-from seatsweep.scratch import materialize, materialize_lookup
+from seatsweep.scratch import materialize
 
 # Lengths are rounded up to at most this many classes, which bounds the plan and its broadcast.
 LENGTH_CLASSES = 512
@@ -62,7 +62,7 @@ def pack_pieces(pieces: DataFrame, window: int, depth: int = 3) -> DataFrame:
         .withColumn("offset", F.sum("length").over(in_sequence) - F.col("length"))
         .select(piece, "sequence_id", "offset")
     )
-    return pieces.join(materialize_lookup(placed), piece).drop(piece)
+    return pieces.join(placed, piece).drop(piece)
 
 
 def assemble_sequences(packed: DataFrame, window: int, pad_id: int) -> DataFrame:
