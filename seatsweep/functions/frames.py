@@ -8,6 +8,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from seatsweep.scratch import materialize
+
+ROWS_PER_BLOCK = 100
+
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; a column that a frame lacks is null."""
@@ -65,6 +69,30 @@ def sharing_key_with(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> D
     return join_summary(rows, keys, list(key), "left_semi").select(*rows.columns)
 
 
+def join_in_blocks(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """An inner join in which a key that many rows share on both sides is spread over many tasks.
+
+    Such a key is few bytes but a square of output, so Spark would not split it. Its left rows are
+    dealt into blocks, and its right rows are repeated for each block.
+    """
+    crowded = materialize(
+        left.groupBy(key)
+        .agg(F.ceil(F.count("*") / ROWS_PER_BLOCK).alias("_blocks"))
+        .where(F.col("_blocks") > 1)
+    )
+    blocks = F.coalesce("_blocks", F.lit(1))
+    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def in_blocks(rows: DataFrame, block: Column) -> DataFrame:
+        placed = rows.join(crowded, key, "left").select(*rows.columns, block.alias("_block"))
+        return placed.repartition(tasks, key, "_block")
+
+    dealt = in_blocks(left, F.pmod(F.xxhash64(*left.columns), blocks) + 1)
+    repeated = in_blocks(right, F.explode(F.sequence(F.lit(1), blocks)))
+    # A broadcast would leave the work wherever the other side happens to lie.
+    return dealt.join(repeated.hint("merge"), [key, "_block"]).drop("_block")
+
+
 def catalog_pairs(rows: DataFrame, within: Sequence[str], lower: str) -> DataFrame:
     """Each unordered pair in a group, with columns suffixed ``_a`` (smaller ``lower``) and ``_b``.
 

@@ -16,14 +16,13 @@ from itertools import takewhile
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seatsweep.functions.frames import stack
+from seatsweep.functions.frames import join_in_blocks, stack
 from seatsweep.policy import ACTIVE, has_status
 from seatsweep.scratch import materialize
 
 MIN_TOOLS = 5
 MIN_SIMILARITY = Fraction(3, 5)
 TEAMS_PER_SALT = 200
-STACKS_PER_SALT = 100
 
 # Signatures have this many tools, or fewer where a large stack would exceed the budget of them.
 _MAX_WIDTH = 4
@@ -110,38 +109,13 @@ def _candidates(stacks: DataFrame, similarity: Fraction, min_tools: int) -> Data
     smaller = signatures("tools_b", F.explode(F.sequence(narrowest, own_width)), size)
     size_a, size_b = F.size("tools_a"), F.size("tools_b")
     return (
-        join_on_signature(larger, smaller)
+        join_in_blocks(larger, smaller, "signature")
         .where((size_b < size_a) | ((size_b == size_a) & (F.col("tools_b") < F.col("tools_a"))))
         .where(size_b >= _at_least(similarity, size_a))
         .drop("signature")
     )
 
 
-def join_on_signature(left: DataFrame, right: DataFrame) -> DataFrame:
-    """An inner join in which a signature that many stacks share is spread over many tasks.
-
-    Such a signature is few bytes but a square of output, so Spark would not split it. Its left
-    rows are dealt into blocks, and its right rows are repeated for each block.
-    """
-    crowded = materialize(
-        left.groupBy("signature")
-        .agg(F.ceil(F.count("*") / STACKS_PER_SALT).alias("salts"))
-        .where(F.col("salts") > 1)
-    )
-    salts = F.coalesce("salts", F.lit(1))
-    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-    def salted(rows: DataFrame, salt: Column) -> DataFrame:
-        with_salts = rows.join(crowded, "signature", "left")
-        dealt = with_salts.select(*rows.columns, salt.alias("salt"))
-        return dealt.repartition(tasks, "signature", "salt")
-
-    dealt = salted(left, F.pmod(F.xxhash64(*left.columns), salts) + 1)
-    repeated = salted(right, F.explode(F.sequence(F.lit(1), salts)))
-    # Spark cannot foresee how many signatures there are, so it must not choose to broadcast them.
-    return dealt.join(repeated.hint("merge"), ["signature", "salt"]).drop("salt")
-
-
 def _with_signatures(stacks: DataFrame, max_width: int) -> DataFrame:
     """One row per way to pick ``width`` tools in order while skipping ``unshared`` at most."""
     rows = stacks.withColumns({"at": F.lit(-1), "signature": F.col("width").cast("bigint")})

@@ -9,9 +9,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from seatsweep.functions.frames import join_in_blocks
 from seatsweep.graphs import queries
 from seatsweep.graphs.clusters import with_components
-from seatsweep.graphs.similar_teams import join_on_signature, similar_teams
+from seatsweep.graphs.similar_teams import similar_teams
 from tests.builders import frame, sorted_values, values
 
 
@@ -57,7 +58,7 @@ def test_switch_rank_solves_the_pagerank_equations(spark, request, company):
 @pytest.mark.parametrize(("similarity", "min_tools"), [(Fraction(3, 5), 5), (Fraction(1, 2), 2)])
 def test_no_similar_pair_is_missed_at_any_stack_size(spark, monkeypatch, similarity, min_tools):
     monkeypatch.setattr("seatsweep.graphs.similar_teams.TEAMS_PER_SALT", 2)
-    monkeypatch.setattr("seatsweep.graphs.similar_teams.STACKS_PER_SALT", 2)
+    monkeypatch.setattr("seatsweep.functions.frames.ROWS_PER_BLOCK", 2)
     random, stacks = Random(0), []
     for size in (3, 5, 6, 8, 12, 26, 34, 48, 60, 140, 190):
         family = random.sample(range(1, 400), size)
@@ -82,6 +83,6 @@ def test_thousands_of_stacks_on_one_signature_are_spread_over_tasks(spark, confi
         spark.range(3000).select(F.floor(F.col("id") / 3000), "id").toDF("signature", side)
         for side in "ab"
     )
-    joined = join_on_signature(left, right).withColumn("task", F.spark_partition_id())
+    joined = join_in_blocks(left, right, "signature").withColumn("task", F.spark_partition_id())
     pairs = [count for _, count in values(joined.groupBy("task").count())]
     assert sum(pairs) == 3000**2 and max(pairs) < sum(pairs) / 5
