@@ -16,6 +16,7 @@ at the least.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from seatsweep.functions.frames import join_summary, stack
+from seatsweep.functions.frames import join_in_blocks, join_summary, stack
 from seatsweep.graphs.clusters import with_components
 from seatsweep.llm.batches import (
     Columns,
@@ -42,6 +43,8 @@ from seatsweep.scratch import materialize, materialize_lookup, materialize_resul
 _SLICE_MARGIN = 15
 # A ranked token is its frequency level, followed by this many bits of its hash.
 _HASH_BITS = 58
+# Further hubs are tried while the last ones linked to this share of the crowded families.
+_HUB_YIELD = 0.1
 _FINGERPRINT = ["set_key", "set_check"]
 
 
@@ -164,7 +167,8 @@ def _ranked_sets(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> D
     wanted = materialize_lookup(nodes.select("doc_id", "node", F.col("set_check").alias("wanted")))
     texts = docs.select(document_id(), "text").join(wanted, "doc_id")
     sets = _shingle_sets(texts, similarity, 100, "node", "wanted")
-    sets = materialize(sets.where(F.col("set_check") == F.col("wanted")).select("node", "tokens"))
+    sets = sets.where(F.col("set_check") == F.col("wanted")).select("node", "tokens")
+    sets = materialize(sets.dropDuplicates(["node"]))
     cells = sets.select("node", F.explode("tokens").alias("token"))
     levels = (
         cells.groupBy("token")
@@ -175,16 +179,22 @@ def _ranked_sets(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> D
     ranked = level_bits + F.shiftrightunsigned("token", 64 - _HASH_BITS)
     tokens = F.col("tokens")
     median = tokens[F.shiftright(F.size(tokens), 1)]
+    typical = F.filter(tokens, lambda token: F.shiftright(token, _HASH_BITS) == F.col("level"))
     return materialize(
         join_summary(cells, levels, "token", "left")
         .select("node", ranked.alias("token"))
         .repartition("node")
         .groupBy("node")
         .agg(F.sort_array(F.array_distinct(F.collect_list("token"))).alias("tokens"))
-        .withColumn("typical", F.shiftleft(F.shiftright(median, _HASH_BITS), _HASH_BITS))
-        .withColumn("n_rare", F.size(F.filter(tokens, lambda token: token < F.col("typical"))))
-        .withColumns({"family": tokens[F.col("n_rare")], "n_tokens": F.size(tokens)})
-        .drop("typical")
+        .withColumn("level", F.shiftright(median, _HASH_BITS))
+        .withColumn("typical", typical)
+        .select(
+            "node",
+            "tokens",
+            F.col("typical")[0].alias("family"),
+            F.size(tokens).alias("n_tokens"),
+            (F.size(tokens) - 2 * F.size("typical")).alias("oddness"),
+        )
     )
 
 
@@ -199,7 +209,7 @@ def _links(sets: DataFrame, similarity: Similarity) -> DataFrame:
         F.when(F.lit(False), F.struct(*GROUP_CONTENT)).alias("right"),
     )
     opened = [open_groups(alone, similarity.percent), *_links_across(matrix, similarity.percent)]
-    return stack([materialize(spokes.toDF("a", "b")), *(each.select("a", "b") for each in opened)])
+    return stack([spokes.toDF("a", "b"), *(links.select("a", "b") for links in opened)])
 
 
 def _groups_needed(similarity: Similarity) -> Column:
@@ -208,32 +218,43 @@ def _groups_needed(similarity: Similarity) -> Column:
 
 
 def _spokes(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """In each family too large for one group, every ``node`` that links to its ``hub``.
+    """In the families too large for one group, each ``node`` that links to a ``hub``.
 
-    The hub is the member with the fewest rare tokens, so usually the text that was copied.
+    A family's first hub has most of its typical tokens and fewest others, so it is usually the
+    text that was copied. More are drawn at random from the unlinked members while that pays.
     """
-    centrality = F.struct("n_rare", -F.col("n_tokens"), "node")
-    hubs = (
-        sets.groupBy("family")
-        .agg(F.min(centrality)["node"].alias("node"), _groups_needed(similarity).alias("parts"))
-        .where(F.col("parts") > 1)
-    )
-    hub_sets = sets.join(materialize_lookup(hubs.select("node")), "node").select(
-        "family", F.col("node").alias("hub"), F.col("tokens").alias("hub_tokens")
-    )
     shared = F.size(F.array_intersect("tokens", "hub_tokens")).cast("long")
     both_sizes = F.col("n_tokens").cast("long") + F.size("hub_tokens")
     is_similar = (100 + similarity.percent) * shared >= similarity.percent * both_sizes
-    members = sets.join(materialize_lookup(hub_sets), "family")
-    return materialize_lookup(members.where(is_similar).select("node", "hub"))
+    found = [sets.select("node", F.col("node").alias("hub")).limit(0)]
+    for attempt in count():
+        rank = F.xxhash64("node", F.lit(attempt)) if attempt else "oddness"
+        hubs = materialize_lookup(
+            sets.groupBy("family")
+            .agg(F.min(F.struct(rank, "node"))["node"], F.count("*"), _groups_needed(similarity))
+            .toDF("family", "node", "members", "parts")
+            .where((F.col("parts") > 1) & (F.col("members") > 1))
+        )
+        crowd = hubs.agg(F.sum("members")).first()[0]
+        if not crowd:
+            break
+        hub_sets = sets.join(hubs.select("node"), "node").select(
+            "family", F.col("node").alias("hub"), F.col("tokens").alias("hub_tokens")
+        )
+        members = sets.join(materialize_lookup(hub_sets), "family")
+        found.append(materialize(members.where(is_similar).select("node", "hub")))
+        sets = sets.join(found[-1], "node", "left_anti")
+        if attempt and found[-1].count() < _HUB_YIELD * crowd:
+            break
+    return stack(found)
 
 
 def _grouped(sets: DataFrame, spokes: DataFrame, similarity: Similarity) -> DataFrame:
     """Give each set its group: a ``cluster``, and a ``part`` of bounded size within it.
 
-    A cluster is a family or, under the family's negated name, those of it that link to its hub.
+    A cluster is all that link to one hub, under a negative name, or the rest of a family.
     """
-    cluster = F.when(F.col("hub").isNull(), F.col("family")).otherwise(F.bitwise_not("family"))
+    cluster = F.coalesce(F.bitwise_not("hub"), "family")
     members = sets.join(spokes, "node", "left").withColumn("cluster", cluster)
     sizes = members.groupBy("cluster").agg(_groups_needed(similarity).alias("parts"))
     large = materialize_lookup(sizes.where(F.col("parts") > 1))
@@ -249,16 +270,17 @@ def _links_across(matrix: DataFrame, percent: int) -> list[DataFrame]:
     """Links between different groups. Clusters are paired first, and only then their parts."""
     zipped = F.arrays_zip("token", "reach", "smallest")
     cells = matrix.select(*GROUP_KEY, F.inline(zipped))
-    by_cluster = cells.groupBy("token", "cluster").agg(
-        F.max("reach").alias("reach"), F.min("smallest").alias("smallest"), F.count("*").alias("n")
+    by_cluster = materialize(
+        cells.groupBy("token", "cluster")
+        .agg(F.max("reach"), F.min("smallest"), F.count("*"))
+        .toDF("token", "cluster", "reach", "smallest", "parts")
     )
     a, b = F.col("cluster_a"), F.col("cluster_b")
-    sizes_fit = (F.col("reach_a") >= F.col("smallest_b")) & (F.col("reach_b") >= F.col("smallest_a"))
-    meets_itself = (a == b) & ~_is_connected("cluster_a") & (F.col("n_a") > 1)
+    sizes_fit = F.expr("reach_a >= smallest_b AND reach_b >= smallest_a")
+    meets_itself = (a == b) & ~_is_connected("cluster_a") & (F.col("parts_a") > 1)
     clusters = ["cluster_a", "cluster_b"]
     meetings = materialize(
-        _side(by_cluster, "a")
-        .join(_side(by_cluster, "b"), "token")
+        join_in_blocks(_side(by_cluster, "a"), _side(by_cluster, "b"), "token")
         .where(((a < b) | meets_itself) & sizes_fit)
         .select("token", *clusters)
     )

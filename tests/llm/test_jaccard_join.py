@@ -48,9 +48,11 @@ def test_a_flood_of_near_copies_opens_few_groups_without_any_broadcast(spark, mo
     opened, open_groups, random = [], jaccard_join.open_groups, Random(0)
     monkeypatch.setattr(jaccard_join, "open_groups", counting)
     monkeypatch.setattr("seatsweep.scratch.MAX_LOOKUP_BYTES", 0)
-    flood = {doc_id: edited(prose(1, 200), 2, random) for doc_id in range(3000)}
+    flood = {doc_id: f"{edited(prose(1, 200), 2, random)} v{doc_id}" for doc_id in range(3000)}
+    # Having no token of its own, this abridged copy could be taken for the original.
+    flood[-1] = " ".join(prose(1, 200).split()[:175])
     found = similar_components(documents(spark, flood), Similarity(3, 90, group_members=10))
-    assert sorted_values(found.groupBy("component_id").count()) == [(0, 3000)]
+    assert sorted_values(found.groupBy("component_id").count()) == [(-1, 1), (0, 3000)]
     assert sum(opened) < 100
 
 
