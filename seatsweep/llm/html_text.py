@@ -17,6 +17,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from itertools import takewhile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -52,13 +53,17 @@ _FURNITURE_WORDS = frozenset(
     "pagination popup promo related replies reply share sidebar social sponsor sponsored "
     "subscribe widget".split()
 )
+# What is named like this holds other people's headlines and paragraphs, and never the article's.
+_RIVAL_WORDS = frozenset("comment comments header related replies reply".split())
+_ARTICLE_WORDS = frozenset("article entry post story".split())
+_CONTROLS = frozenset("button input select textarea".split())
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _DESCRIBES_LAYOUT = re.compile(r"(?:^|\s)(?:has|with|no|tag|category)[-_]\S*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
-# A further part of the article has at least this share of the largest density sum.
-MIN_PART_SHARE = 0.3
-# A block of several links with more than this share of its text in them is a list of links.
+# A further part of the article is marked up like its heart, or has this share of its density sum.
+MIN_PART_SHARE = 0.5
+# A container or list with more than this share of its text in links only points elsewhere.
 MAX_LINK_SHARE = 0.7
 # How much more a density sum counts inside an element that calls itself the main content.
 DECLARED_CONTENT_WEIGHT = 4
@@ -91,16 +96,17 @@ def main_text(html: str) -> str:
     # The page's own markup, where present, says how far the article can reach.
     article = next((element for element in path if element.tag == "article"), None)
     scope = next((element for element in path if element.declares_content), body)
-    parts = {article} if article else _dense_parts(scope, heart, threshold)
+    parts = {article} if article else {*_dense_parts(scope, heart, threshold), *_opening(heart)}
     return " ".join("".join(_text_runs(body, parts, threshold)).split())
 
 
 class _Element:
     """A node of the page, with the counts of everything below it."""
 
-    chars = link_chars = tags = links = 0
+    chars = link_chars = tags = links = paragraphs = 0
     density = density_sum = 0.0
-    is_furniture = declares_content = has_headline = has_paragraph = False
+    is_furniture = may_wrap = declares_content = has_headline = has_control = False
+    style_class = ""
 
     def __init__(self, tag: str, parent: _Element | None) -> None:
         self.tag = tag
@@ -115,12 +121,14 @@ class _Element:
     def describe(self, attributes: dict[str, str]) -> None:
         """Note what the element's tag and attributes say about it."""
         role = attributes.get("role", "").lower()
-        names = f"{attributes.get('class', '')} {attributes.get('id', '')}"
+        self.style_class = attributes.get("class", "")
+        names = f"{self.style_class} {attributes.get('id', '')}"
         words = {word.lower() for word in _NAME_WORD.findall(_DESCRIBES_LAYOUT.sub(" ", names))}
         marks = (words & _FURNITURE_WORDS) | ({self.tag} & _FURNITURE_TAGS)
-        if self.in_content:
+        if self.in_content or words & _ARTICLE_WORDS:
             marks -= {"header"}
-        self.is_furniture = bool(marks) or role in _FURNITURE_ROLES
+        self.is_furniture = (bool(marks) or role in _FURNITURE_ROLES) and self.tag != "main"
+        self.may_wrap = self.tag in ("article", "div", "form") and not marks & _RIVAL_WORDS
         self.declares_content = self.tag in ("article", "main") or role == "main"
         self.in_content |= self.declares_content
         self.is_unseen |= "hidden" in attributes or attributes.get("aria-hidden") == "true"
@@ -128,15 +136,25 @@ class _Element:
 
     @property
     def is_skipped(self) -> bool:
-        """Whether it can't be content. A wrapper around a headline and paragraphs always can."""
-        wraps_article = self.has_headline and self.has_paragraph and self.tag != "header"
-        return self.is_unseen or (self.is_furniture and not wraps_article)
+        """Whether it is unseen, furniture that doesn't wrap an article, or a prompt to click."""
+        if self.is_furniture:
+            return self.is_unseen or not (self.may_wrap and self.has_headline and self.paragraphs)
+        return self.is_unseen or (self.has_control and self.paragraphs < 2 and not self.has_headline)
 
     @property
     def weighted_sum(self) -> float:
         """The density sum by which candidates for the article are compared."""
         return self.density_sum * (DECLARED_CONTENT_WEIGHT if self.in_content else 1)
 
+    @property
+    def is_headline(self) -> bool:
+        """Whether it is a sign that an article begins."""
+        return self.tag == "h1" or self.declares_content
+
+    def content(self) -> Iterator[_Element]:
+        """The child elements that can be content."""
+        return (child for child in self.children if not (isinstance(child, str) or child.is_skipped))
+
     def lineage(self) -> Iterator[_Element]:
         """The element and all that enclose it, innermost first."""
         element = self
@@ -172,6 +190,8 @@ class _TreeBuilder(HTMLParser):
             self.handle_endtag(self._current.block.tag)
         if tag in ("br", "hr"):
             self.handle_data(" ")
+        if tag in _CONTROLS and self._current.tag == "div" and not self._current.in_content:
+            self._current.has_control = True
         if tag in _VOID:
             return
         element = _Element(tag, self._current)
@@ -236,28 +256,44 @@ def _measure(elements: list[_Element]) -> None:
             parent.tags += element.tags + 1
             parent.links += element.links + (element.tag == "a")
             parent.density_sum += element.density
-            parent.has_headline |= element.has_headline or element.tag in ("h1", "main")
-            parent.has_paragraph |= element.has_paragraph or element.tag == "p"
+            parent.has_headline |= element.has_headline or element.is_headline
+            parent.paragraphs += element.paragraphs + (element.tag == "p")
             best, rival = element.densest, parent.densest
             if best and (not rival or best.weighted_sum >= rival.weighted_sum):
                 parent.densest = best
 
 
-def _dense_parts(scope: _Element, heart: _Element, threshold: float) -> set[_Element]:
-    """The heart, the headline, and the densest container of each branch above the threshold."""
-    parts, pending = {heart}, [scope]
+def _dense_parts(scope: _Element, heart: _Element, threshold: float) -> Iterator[_Element]:
+    """The heart, and the containers that go with it in the branches that reach the threshold."""
+    yield heart
+    markup = heart.tag, heart.style_class
+    is_distinctive = heart.tag == "section" or bool(heart.style_class)
+    pending = [scope]
     while pending:
         element = pending.pop()
-        if element.tag == "h1" and not element.link_chars:
-            parts.add(element)
-        elif element.density >= threshold or element.has_headline:
-            best = element.densest
-            is_dense = best and element.density >= threshold
-            if is_dense and best.density_sum >= MIN_PART_SHARE * heart.density_sum:
-                parts.add(best)
-            below = (child for child in element.children if not isinstance(child, str))
-            pending.extend(child for child in below if not child.is_skipped)
-    return parts
+        best = element.densest
+        if best and element.density >= threshold:
+            is_twin = is_distinctive and (best.tag, best.style_class) == markup
+            if is_twin or best.density_sum >= MIN_PART_SHARE * heart.density_sum:
+                yield best
+            pending.extend(element.content())
+
+
+def _opening(heart: _Element) -> Iterator[_Element]:
+    """The nearest headline before a heart that has none, and the paragraphs from there on."""
+    for inner in heart.lineage():
+        if inner.has_headline or not inner.parent:
+            return
+        earlier = takewhile(lambda sibling: sibling is not inner, inner.parent.content())
+        opening: list[_Element] = []
+        for element in earlier:
+            while element.tag != "h1" and element.has_headline:
+                element = next(e for e in element.content() if e.has_headline or e.is_headline)
+            if element.tag == "h1" and not element.link_chars:
+                opening = [element]
+            elif opening and element.tag == "p":
+                opening.append(element)
+        yield from opening
 
 
 def _text_runs(body: _Element, parts: set[_Element], threshold: float) -> Iterator[str]:
@@ -277,6 +313,7 @@ def _text_runs(body: _Element, parts: set[_Element], threshold: float) -> Iterat
 
 
 def _is_link_list(element: _Element, threshold: float) -> bool:
-    mostly_links = element.links > 1 and element.link_chars > MAX_LINK_SHARE * element.chars
-    is_list = element.tag in _BLOCKS and element.tag != "p"
-    return is_list and mostly_links and element.density <= threshold
+    is_list = element.tag in ("dl", "ol", "table", "ul") and element.links > 1
+    is_box = element.tag in _CONTAINERS and element.tag != "td" and not element.has_headline
+    mostly_links = element.link_chars > MAX_LINK_SHARE * element.chars
+    return (is_list or is_box) and mostly_links and element.density <= threshold

@@ -13,6 +13,7 @@ from tests.builders import frame, sorted_values
 from tests.llm.corpora import generated, generated_folder, prose, with_clashes
 
 FIRST, SECOND, THIRD, NOISE = (prose(seed, 60) for seed in range(4))
+LEAD = " ".join(FIRST.split()[:4])
 STORY = f"<p>{FIRST}</p><p>Short.</p><p>{SECOND} <a href=/x>a link</a></p>"
 EXPECTED = f"Title {FIRST} Short. {SECOND} a link"
 LINKS = "".join(f"<li><a href=/{n}>Some other page {n}</a>" for n in range(12))
@@ -31,6 +32,14 @@ LAYOUTS = {
     f"<ul>{LINKS}</ul><form><label>Mail</label><button>Send</button></form>"
     f"<p hidden>{NOISE}</p><div style='display: none'>{NOISE}</div></article>",
     "headline apart": f"<div><ul>{LINKS}</ul></div><div><h1>Title</h1><div>{STORY}</div></div>",
+    "lead apart": f"<div><h1>Site</h1></div><div><div class=post-header><h1>Title</h1></div>"
+    f"<p>{LEAD}</p><div>{STORY.replace(LEAD, '')}</div></div>",
+    "sections": f"<div><ul>{LINKS}</ul></div><div><h1>Title</h1><section><p>{FIRST}</p></section>"
+    f"<section>{STORY.partition('</p>')[2]}</section></div>",
+    "unnamed prompts": f"<div><p>{NOISE} {NOISE}</p><button>Accept</button></div>"
+    f"<div><h1>Title</h1><div><a href=/buy>Buy our things</a></div>{STORY}</div>",
+    "unnamed comments": f"<div><h1>Title</h1>{STORY}</div><div><h3>3 thoughts</h3>"
+    + f"<div><a href=/u>A reader</a> <i>today</i><p>{NOISE[:150]}</p><a href=/r>Answer</a></div>" * 3,
     "wrapped in a form": f"<form><div class=sidebar-left><div><h1>Title</h1>{STORY}</div></div>",
     "teasers": f"<article><h1>Title</h1>{STORY}</article>"
     + "<article><h2><a href=/y>Read on</a></h2><p>A few words.</p></article>" * 3,
