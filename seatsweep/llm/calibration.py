@@ -15,7 +15,7 @@ CELLS = 20_000
 
 
 def agreed_labels(labels: DataFrame) -> DataFrame:
-    """``doc_id`` and ``is_good``, for the ids whose non-null ``quality`` is always 0 or always 1."""
+    """``doc_id`` and ``is_good``, for ids whose non-null ``quality`` is always 0 or always 1."""
     return (
         labels.where(F.col("doc_id").isNotNull() & F.col("quality").isin(0, 1))
         .groupBy(F.col("doc_id").cast("long").alias("doc_id"))

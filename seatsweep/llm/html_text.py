@@ -59,6 +59,8 @@ _ARTICLE_WORDS = frozenset("article entry post story".split())
 _CONTROLS = frozenset("button input select textarea".split())
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _DESCRIBES_LAYOUT = re.compile(r"(?:^|\s)(?:has|with|no|tag|category)[-_]\S*")
+# Python refuses to read a number this long, which names no character anyway.
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{1000,};?")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 # A further part of the article is marked up like its heart, or has this share of its density sum.
@@ -137,9 +139,11 @@ class _Element:
     @property
     def is_skipped(self) -> bool:
         """Whether it is unseen, furniture that doesn't wrap an article, or a prompt to click."""
+        if self.is_unseen:
+            return True
         if self.is_furniture:
-            return self.is_unseen or not (self.may_wrap and self.has_headline and self.paragraphs)
-        return self.is_unseen or (self.has_control and self.paragraphs < 2 and not self.has_headline)
+            return not (self.may_wrap and self.has_headline and self.paragraphs)
+        return self.has_control and self.paragraphs < 2 and not self.has_headline
 
     @property
     def weighted_sum(self) -> float:
@@ -153,7 +157,7 @@ class _Element:
 
     def content(self) -> Iterator[_Element]:
         """The child elements that can be content."""
-        return (child for child in self.children if not (isinstance(child, str) or child.is_skipped))
+        return (node for node in self.children if not (isinstance(node, str) or node.is_skipped))
 
     def lineage(self) -> Iterator[_Element]:
         """The element and all that enclose it, innermost first."""
@@ -170,7 +174,7 @@ class _TreeBuilder(HTMLParser):
     def parse(cls, html: str) -> list[_Element]:
         """All elements in page order, starting with the body, which encloses everything."""
         builder = cls()
-        builder.feed(html.removeprefix("﻿"))
+        builder.feed(_ENDLESS_REFERENCE.sub("\ufffd", html.removeprefix("\ufeff")))
         # What is left over and opens a tag or a comment was cut off, and is not text.
         if not re.match(r"<[a-zA-Z/!?]", builder.rawdata):
             builder.close()

@@ -37,12 +37,14 @@ def fit_language_model(
     from the whole table, and of each an excerpt of ``excerpt_chars`` from a hashed position.
     Without any such row, the model knows no language.
     """
-    rows = labelled.select(document_id(), F.col("lang").cast("string"), "text").dropna(subset="lang")
+    lang = F.col("lang").cast("string")
+    rows = labelled.select(document_id(), lang, "text").where(lang.isNotNull())
     sizes = materialize_lookup(rows.groupBy("lang").count())
     quota = -(-max_documents // max(sizes.count(), 1))
     draw = F.xxhash64("doc_id", "text")
     spare_chars = F.greatest(F.length("text") - excerpt_chars, F.lit(0))
-    excerpt = F.substring(whole_text(), F.pmod(draw, spare_chars + 1).cast("int") + 1, excerpt_chars)
+    start = F.pmod(draw, spare_chars + 1).cast("int") + 1
+    excerpt = F.substring(whole_text(), start, excerpt_chars)
     by_draw = Window.partitionBy("lang").orderBy("draw", "text")
     sample = (
         rows.join(sizes, "lang")

@@ -119,7 +119,7 @@ class LineIndex:
 def dedup_batch(
     docs: DataFrame, index: LineIndex, batch: int, min_key_chars: int = MIN_KEY_CHARS
 ) -> DataFrame:
-    """Like `dedup_lines`, for a corpus that arrives in batches: earlier batches keep their lines."""
+    """Like `dedup_lines`, for a corpus that arrives in batches: earlier ones keep their lines."""
     return _without_lines(docs, index.add(batch, keyed_lines(docs, min_key_chars)))
 
 
@@ -144,7 +144,8 @@ def dedup_lines(docs: DataFrame, min_key_chars: int = MIN_KEY_CHARS, batches: in
     repeated = []
     for batch, (start, end) in enumerate(pairwise(edges)):
         part = lines if start is None else lines.where(F.col("doc_id") >= start)
-        repeated.append(index.add(batch, part if end is None else part.where(F.col("doc_id") < end)))
+        part = part if end is None else part.where(F.col("doc_id") < end)
+        repeated.append(index.add(batch, part))
     return _without_lines(docs, stack(repeated))
 
 

@@ -66,7 +66,7 @@ def pack_pieces(pieces: DataFrame, window: int, depth: int = 3) -> DataFrame:
 
 
 def assemble_sequences(packed: DataFrame, window: int, pad_id: int) -> DataFrame:
-    """One row per ``sequence_id``: ``n_tokens``, the padded ``ids``, and its ``pieces`` in order."""
+    """One row per ``sequence_id``: ``n_tokens``, padded ``ids``, and its ``pieces`` in order."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "length", "doc_id", "start", "ids")))
     sequences = packed.groupBy("sequence_id").agg(
         F.sum("length").alias("n_tokens"), pieces.alias("pieces")

@@ -106,8 +106,8 @@ def score_quality(
     histogram = ScoreHistogram.of(ranked, F.col("strength"), MAX_STRENGTH, labels)
     if labels is not None:
         reject = histogram.calibrated_share() if histogram.has_both_labels else 0.0
-    log_odds = F.col("strength") - histogram.quantile(reject) + math.log(pass_mark / (1 - pass_mark))
-    score = 1 / (1 + F.exp(-log_odds))
+    even_odds = histogram.quantile(reject) - math.log(pass_mark / (1 - pass_mark))
+    score = 1 / (1 + F.exp(even_odds - F.col("strength")))
     predicted = (score >= pass_mark).cast("int")
     return ranked.select("doc_id", score.alias("score"), predicted.alias("predicted"), "strength")
 

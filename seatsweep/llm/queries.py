@@ -95,7 +95,7 @@ def jaccard_join(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sequence_packing(spark: SparkSession, folder: str) -> DataFrame:
-    """Where each piece of each document lies in the packed sequences, with a checksum of its ids."""
+    """Where each piece of a document lies in the packed sequences, with a checksum of its ids."""
     pieces = token_pieces(read_corpus_table(spark, folder, "documents"))
     checksum = F.crc32("ids").alias("ids_crc32")
     summaries = pieces.select("doc_id", "start", "length", checksum, "doc_tokens")

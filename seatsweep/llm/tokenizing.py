@@ -121,11 +121,12 @@ class Encoder:
         return self._entries[places + np.cumsum(is_new) - is_new]
 
     def _ids_of_word(self, word: str) -> bytes:
-        """Most words are letters and then punctuation, and their letters go straight to the model."""
+        """Most words are letters and then punctuation, and the letters go straight to the model."""
         letters = word.rstrip(_MARKS)
         if letters.strip(_LETTERS):
             return self._ids_of_text(word)
-        stem, marks, known = letters.translate(self._spelling), word[len(letters) :], self._fragments
+        stem, marks = letters.translate(self._spelling), word[len(letters) :]
+        known = self._fragments
         if stem not in known:
             known[stem] = _packed([token.id for token in self._tokenizer.model.tokenize(stem)])
         if marks not in known:

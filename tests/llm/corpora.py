@@ -20,7 +20,7 @@ ODD_TEXTS = [
     "one",
     "Two  words",
     "two words\n",
-    "ÄÖ É İ ß 😀 no break here\x1cstill \x00 J̌",
+    "ÄÖ É İ ß 😀 no\u00a0break\u2003here\x1cstill \x00 J\u030c",
     "漢字、かな。“quoted” — «text»",
     "12 345 6.78 !!",
     "same same same same same same same",

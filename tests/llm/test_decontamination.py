@@ -52,7 +52,8 @@ def test_a_remnant_must_be_both_a_share_of_the_item_and_long_enough(spark):
     short, long = prose(1, 14).split(), prose(2, 54).split()
     texts = [" ".join(words) for words in (short[:12], short[:11], long[:19], long[:18])]
     items = benchmark(spark, enumerate([" ".join(short), " ".join(long)]))
-    found = find_leaks(documents(spark, enumerate(texts)), items, LeakRule(percent=30, min_shared=8))
+    rule = LeakRule(percent=30, min_shared=8)
+    found = find_leaks(documents(spark, enumerate(texts)), items, rule)
     assert sorted_values(found, COLUMNS) == [(0, 0, 10, 8), (2, 1, 50, 15)]
 
 
@@ -78,6 +79,7 @@ def test_empty_tables_have_no_leaks(spark):
 
 
 def test_the_generated_corpus(spark):
-    texts, items = generated("documents", "doc_id", "text"), generated("benchmark", "item_id", "text")
+    texts = generated("documents", "doc_id", "text")
+    items = generated("benchmark", "item_id", "text")
     found = sorted_values(queries.benchmark_leaks(spark, generated_folder()), COLUMNS)
     assert found and found == brute_force.leaks(texts, items, 80)

@@ -39,7 +39,7 @@ LAYOUTS = {
     "unnamed prompts": f"<div><p>{NOISE} {NOISE}</p><button>Accept</button></div>"
     f"<div><h1>Title</h1><div><a href=/buy>Buy our things</a></div>{STORY}</div>",
     "unnamed comments": f"<div><h1>Title</h1>{STORY}</div><div><h3>3 thoughts</h3>"
-    + f"<div><a href=/u>A reader</a> <i>today</i><p>{NOISE[:150]}</p><a href=/r>Answer</a></div>" * 3,
+    + f"<div><a href=/u>Reader</a> <i>today</i><p>{NOISE[:150]}</p><a href=/r>Answer</a></div>" * 3,
     "wrapped in a form": f"<form><div class=sidebar-left><div><h1>Title</h1>{STORY}</div></div>",
     "teasers": f"<article><h1>Title</h1>{STORY}</article>"
     + "<article><h2><a href=/y>Read on</a></h2><p>A few words.</p></article>" * 3,
@@ -68,9 +68,10 @@ def test_a_second_dense_part_passes_the_threshold_of_the_body_path():
         ("<p>before<!-- never closed <p>after", "before"),
         ("<![odd]><p>text</div></span>", "text"),
         ("<nav>menu</nav><footer>end</footer>", ""),
+        ("&#" + "9" * 5000, "\ufffd"),
         ("<div>" * 20_000 + "deep", "deep"),
     ],
-    ids=range(8),
+    ids=range(9),
 )
 def test_references_spaces_and_broken_markup(page, expected):
     assert main_text(page) == expected
@@ -102,9 +103,10 @@ def test_the_generated_pages():
 
 
 def test_density_alone_finds_the_generated_articles(spark):
-    expected = dict(sorted_values(queries.html_main_text(spark, generated_folder()), "page_id text"))
-    same = [
-        main_text(re.sub(r"<(/?)(?:article|nav|footer|div)\b[^>]*>", r"<\1div>", page)) == expected[n]
-        for n, page in generated("pages", "page_id", "html").items()
-    ]
+    def anonymous(page):
+        return re.sub(r"<(/?)(?:article|nav|footer|div)\b[^>]*>", r"<\1div>", page)
+
+    pages = generated("pages", "page_id", "html")
+    expected = sorted_values(queries.html_main_text(spark, generated_folder()), "page_id text")
+    same = [main_text(anonymous(pages[page_id])) == text for page_id, text in expected]
     assert sum(same) > 0.95 * len(same)

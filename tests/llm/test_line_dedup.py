@@ -22,8 +22,8 @@ from tests.llm.corpora import ODD_TEXTS, documents, with_clashes
 @pytest.mark.parametrize("batches", [1, 5])
 def test_each_long_line_stays_only_in_its_first_document(spark, batches):
     random = Random(0)
-    pool = ["nine char", "ten chars.", " TEN chars.\r", "é" * 9, "é" * 10, "É" * 10, "", "\xa0" * 10]
-    pool += [f"line number {n}" for n in range(150)]
+    pool = ["nine char", "ten chars.", " TEN chars.\r", "é" * 9, "é" * 10, "É" * 10, ""]
+    pool += ["\xa0" * 10, *(f"line number {n}" for n in range(150))]
     texts = [*ODD_TEXTS, *ODD_TEXTS, *("\n".join(random.choices(pool, k=6)) for _ in range(100))]
     texts += ["\n".join(f"one of very many lines, {n}" for n in range(50_000))] * 2
     texts = dict(zip(random.sample(range(-500, 500), len(texts)), texts))

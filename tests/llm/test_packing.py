@@ -35,7 +35,7 @@ def test_remembering_words_doesnt_change_any_id(name, monkeypatch):
     monkeypatch.setattr(tokenizing, "MAX_REMEMBERED_WORDS", 50)
     encoder = tokenizing.Encoder(tokenizer_file(name).read_text(encoding="utf-8"))
     encode = plain_encoder(name)
-    parts = ["The", "ÿßÉ", "'s", "'", "...", ",", " ", "\n", "\xa0", "́", "Σ", "7", "J̌"]
+    parts = ["The", "ÿßÉ", "'s", "'", "...", ",", " ", "\n", "\xa0", "\u0301", "Σ", "7", "J\u030c"]
     part = st.sampled_from([*parts, "<|endoftext|>"]) | st.characters(codec="utf-8")
 
     @settings(deadline=None, max_examples=300)

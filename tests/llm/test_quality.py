@@ -36,7 +36,8 @@ def test_statistics_equal_plain_counts(spark):
     texts = [*ODD_TEXTS, prose(1, 100_000, vocabulary=50)]
     texts += ["".join(random.choices(parts, k=random.randrange(60))) for _ in range(500)]
     found = text_statistics(documents(spark, dict(enumerate(texts))))
-    assert sorted_values(found, "doc_id n_words word_chars n_symbols n_dup_lines n_repeat_words") == [
+    columns = "doc_id n_words word_chars n_symbols n_dup_lines n_repeat_words"
+    assert sorted_values(found, columns) == [
         (doc_id, *brute_force.rule_statistics(text)) for doc_id, text in enumerate(texts)
     ]
 
@@ -58,7 +59,8 @@ def test_base_rules_at_their_edges_with_odd_rows_and_labels(spark):
     rows += [(None, prose(8, 80))] * 2
     docs = with_clashes(documents(spark, rows), "n_words kept anomaly base_failed")
     known = [(100, 1), (100, 1), (101, None), (102, 0), (102, 1), (None, 0), (3, 0), (6, 0)]
-    judged = sorted_values(apply_quality_rules(docs, labels(spark, known)), "doc_id base_failed kept")
+    judged = apply_quality_rules(docs, labels(spark, known))
+    judged = sorted_values(judged, "doc_id base_failed kept")
     assert [row for row in judged if row[1:] != (False, True)] == [
         (1, True, False),
         (3, False, False),

@@ -38,7 +38,8 @@ def test_only_oversized_buckets_split(spark, limit):
 
 
 def test_each_shard_is_one_file_whatever_nulls_repeats_and_clashes(spark, tmp_path):
-    rows = [(None, "aaaaaa"), (None, "bbbbbb"), (None, None), *[(1, "again")] * 3, (2, "ten bytes.")]
+    rows = [(None, "aaaaaa"), (None, "bbbbbb"), (None, None)]
+    rows += [(1, "again")] * 3 + [(2, "ten bytes.")]
     docs = with_clashes(documents(spark, rows), "hash slot shard bytes shard_id n_bytes")
     written = write_shards(docs, str(tmp_path / "shards"), max_bytes=10)
     assert sorted_values(written, "doc_id text slot") == sorted_values(docs, "doc_id text slot")

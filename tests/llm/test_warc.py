@@ -121,7 +121,8 @@ def test_a_record_of_sixteen_megabytes_still_ends_in_a_zero_byte():
 
 def test_plain_archives_are_read_and_damaged_ones_refused():
     # An archive that is made up, and then damaged on purpose, for this test.
-    archive = b"WARC/1.0\r\nwarc-type: request\r\nNote: a\r\n b\r\nContent-Length: 2\r\n\r\nhi\r\n\r\n"
+    archive = b"WARC/1.0\r\nwarc-type: request\r\nNote: a\r\n b\r\nContent-Length: 2\r\n\r\n"
+    archive += b"hi\r\n\r\n"
     ((headers, block),) = read_records(archive)
     assert (headers["note"], block) == ("a b", b"hi")
     for damaged in (archive[:-5], archive + b"junk"):

@@ -38,7 +38,7 @@ def test_shingle_sets_overlap_like_sets_of_word_tuples(batch, width):
 
 
 def test_punctuation_of_several_scripts_separates_words():
-    words = Words.without_punctuation(pa.array(["“Été”—c’est l'an 2…«oui» 漢字、かな"]))
+    words = Words.without_punctuation(pa.array(["“Été”—c’est\u00a0l'an 2…«oui» 漢字、かな"]))
     spelled = words.spelled(np.arange(len(words.starts))).to_pylist()
     assert spelled == ["Été", "c", "est", "l", "an", "2", "oui", "漢字", "かな"]
 
@@ -62,4 +62,4 @@ def test_invalid_bytes_reach_tasks_as_replacement_characters(spark):
     # Text that is corrupted on purpose for this test.
     docs = frame(spark, "text binary", [(b"a\xe2",)])
     seen = batches.with_text_columns(docs, lambda part: {"seen": part}, "seen string")
-    assert values(seen, "seen") == [("a�",)]
+    assert values(seen, "seen") == [("a\ufffd",)]
