@@ -36,7 +36,7 @@ def cheapest_counts(
     spare: int,
     price: float,
 ) -> np.ndarray:
-    """How many of each kind to keep, at least cost, giving up at most ``spare`` of ``kept``'s seats.
+    """The cheapest numbers of each kind that hold at most ``spare`` seats fewer than ``kept``.
 
     ``kept`` must be greedy: all that cost less than ``price`` per seat, and none that cost more.
     """

@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from pathlib import Path
 
+from seatsweep.queries import PACKAGES
+
 _PACKAGE = Path(__file__).parent
 
 
@@ -16,5 +18,6 @@ def sql_definitions() -> dict[str, str]:
     terms = (_PACKAGE / "shared_terms.sql").read_text(encoding="utf-8")
     return {
         path.stem: f"{terms}SELECT * FROM (\n{path.read_text(encoding='utf-8')})"
-        for path in sorted(_PACKAGE.glob("*/sql/*.sql"))
+        for package in PACKAGES
+        for path in sorted(_PACKAGE.glob(f"{package}/sql/*.sql"))
     }

@@ -50,7 +50,7 @@ def user_toolkits(events: DataFrame, subscriptions: DataFrame) -> DataFrame:
 
 
 def best_rivals(requests: DataFrame, toolkits: DataFrame, tools: DataFrame) -> DataFrame:
-    """For each ``user_id`` and ``tool_id`` to replace, the best rival that isn't to be replaced too.
+    """For each ``user_id`` and ``tool_id`` to replace, the best rival that the user isn't leaving.
 
     The score is the share of a tool's users who also use the rival, averaged over the tools in
     the user's toolkit. For a user without any, it is the rival's share of all users. All rivals of
@@ -66,7 +66,8 @@ def best_rivals(requests: DataFrame, toolkits: DataFrame, tools: DataFrame) -> D
     )
     audiences = together.where(F.col("own") == F.col("tool_id"))
     rival = F.struct("tool_id", "tool_name", (F.col("both") / toolkits.count()).alias("popularity"))
-    line_ups = audiences.groupBy("category").agg(F.sort_array(F.collect_list(rival)).alias("rivals"))
+    rivals = F.sort_array(F.collect_list(rival)).alias("rivals")
+    line_ups = audiences.groupBy("category").agg(rivals)
     own_tools = audiences.select("own", (1 / (F.col("both") + PRIOR_USERS)).alias("weight"))
     shares = (
         together.groupBy("own", "category")

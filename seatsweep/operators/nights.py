@@ -73,7 +73,11 @@ def nightly_seat_counts(
 
 
 def nightly_subscriptions(
-    subscriptions: DataFrame, counts: DataFrame, emptied: DataFrame, edits: DataFrame, nights: Nights
+    subscriptions: DataFrame,
+    counts: DataFrame,
+    emptied: DataFrame,
+    edits: DataFrame,
+    nights: Nights,
 ) -> DataFrame:
     """Every subscription as each night leaves it, with ``newly_flagged`` and ``changed``.
 

@@ -92,11 +92,12 @@ def audit_clustered_store(
 def nightly_audit_cycle(
     spark: SparkSession, data_dir: str, rule: IdleRule = SNAPSHOT_RULE, nights: int = 28
 ) -> DataFrame:
-    """The company after each night's changes and audit, for four weeks from the snapshot on."""
+    """The company after each night since the snapshot: one run on time, and the rest caught up."""
     tables = open_tables(spark, data_dir)
-    last_night = replace(rule, as_of=rule.as_of + timedelta(days=nights))
-    first_night = rule.as_of + timedelta(days=1)
-    return nightly.run_nights(working_copy(tables), tables, last_night, first_night)
+    root, first_night = working_copy(tables).root, rule.as_of + timedelta(days=1)
+    for last_night in (first_night, rule.as_of + timedelta(days=nights)):
+        nightly.run_nights(Store(spark, root), tables, replace(rule, as_of=last_night), first_night)
+    return Store(spark, root).read(nightly.RESULTS)
 
 
 def flag_idle_subscriptions(

@@ -23,6 +23,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Buckets that were written sorted are merged as they are.
+    "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
     # Unlike the older encoding, this one has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Streams keep state per seat, which is more than executors' heaps should hold.

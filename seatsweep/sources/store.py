@@ -63,7 +63,7 @@ class Upsert:
     """Swap all rows of each key in ``rows`` for the given ones, writing nothing else.
 
     A row with the optional column ``_deleted`` set removes its key instead. Files that are already
-    written must have a ``_revision`` above the store's version then, and at most that of the commit.
+    written need a ``_revision`` above the store's version then, and at most that of the commit.
     """
 
     rows: DataFrame | TableFiles

@@ -16,7 +16,7 @@ from seatsweep.policy import SNAPSHOT_RULE, IdleRule
 from seatsweep.scratch import scratch_folder
 from seatsweep.sources.store import Store, open_tables, working_copy
 from seatsweep.streaming import change_logs, feed, idleness
-from seatsweep.streaming.replay import replay
+from seatsweep.streaming.replay import replay, split_by_arrival
 
 # The live report looks at the day on which the recorded feed ends, four weeks after the snapshot.
 FEED_END_RULE = IdleRule(date(2024, 7, 28))
@@ -30,15 +30,16 @@ def stream_usage_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_streamed_usage(
     spark: SparkSession, data_dir: str, rule: IdleRule = FEED_END_RULE
 ) -> DataFrame:
-    """Stream the feed into a store's usage log, with an audit two weeks before its end and at it."""
+    """Stream the feed into a store's usage log, and audit two weeks before its end and at it."""
     tables, landing = open_tables(spark, data_dir), scratch_folder(spark, "landing")
     root, midway = working_copy(tables).root, replace(rule, as_of=rule.as_of - timedelta(weeks=2))
     is_early = utc_date("received_at") <= F.lit(midway.as_of)
     standings = []
     for audit_rule, arrives in ((midway, is_early), (rule, ~is_early)):
-        delivery = tables.read("usage_feed").where(arrives)
-        delivery.write.parquet(f"{landing}/usage_feed/{audit_rule.as_of}")
-        feed.UsageIngest(Store(spark, root)).start(landing).awaitTermination()
+        deliveries = split_by_arrival(tables.read("usage_feed").where(arrives), parts=2)
+        for number, delivery in enumerate(deliveries):
+            delivery.write.parquet(f"{landing}/usage_feed/{audit_rule.as_of}-{number}")
+            feed.UsageIngest(Store(spark, root)).start(landing).awaitTermination()
         store = Store(spark, root)
         run_audit(store, audit_rule)
         events = store.events.groupBy("subscription_id").count()

@@ -80,7 +80,8 @@ def test_every_period_with_a_past_is_learned_from(spark, training_periods, viewp
     snapshots = usage_snapshots(events, Outlook(days_ago(0), 10, training_periods))
     found = sorted_values(snapshots, "viewpoint days_since_use events recent_days used_next")
     masks = [sum(1 << ago for ago in range(5, min(80 - 10 * n, 64), 10)) for n in range(viewpoints)]
-    assert found[::-1] == [(days_ago(10 * n), 5, 8 - n, mask, n > 0) for n, mask in enumerate(masks)]
+    expected = [(days_ago(10 * n), 5, 8 - n, mask, n > 0) for n, mask in enumerate(masks)]
+    assert found == expected[::-1]
 
 
 def test_cancel_risk_beats_the_idle_share_and_reports_its_quality(spark, large):

@@ -6,8 +6,6 @@ from contextlib import suppress
 from datetime import date, timedelta
 from decimal import Decimal
 
-import pytest
-
 from seatsweep.plans import nightly, seats, subscriptions
 from seatsweep.plans.drills import run_until
 from seatsweep.policy import IdleRule
@@ -97,7 +95,9 @@ def test_single_nights_a_stop_and_a_rerun_end_in_the_same_state(messy):
 
 def test_a_reviewer_overrides_an_emptying_and_ignored_changes_are_kept(make_tables, store):
     logs = make_tables(
-        seat_changes=records("subscription_id user_id change_type", (4, 1, "REMOVE"), (4, 99, "ASSIGN")),
+        seat_changes=records(
+            "subscription_id user_id change_type", (4, 1, "REMOVE"), (4, 99, "ASSIGN")
+        ),
         subscription_changes=records(
             "team_id tool_id status", (1, 4, "ACTIVE"), (2, 6, "x" * 21), (None, 1, "CANCELLED")
         ),

@@ -45,7 +45,7 @@ def test_amending_the_greedy_choice_reaches_the_optimum():
 
 def test_large_categories_are_solved_exactly(spark, make_tables):
     def nearly_equal_prices(count, sizes):
-        return [(1000 * size + random.randrange(40), size) for size in random.choices(sizes, k=count)]
+        return [(1000 * n + random.randrange(40), n) for n in random.choices(sizes, k=count)]
 
     # Per category, its active users and the cents and seats of its subscriptions.
     random = Random(0)
@@ -60,10 +60,8 @@ def test_large_categories_are_solved_exactly(spark, make_tables):
         used = min(seats, unseated[tool - 1])
         unseated[tool - 1] -= used
         subscriptions.append((team, tool, Decimal(cents) / 100, seats, str(used)))
-    given = make_tables(
-        tools=[{}] * 3,
-        subscriptions=records("team_id tool_id monthly_cost seats_purchased plan_name", *subscriptions),
-    )
+    columns = "team_id tool_id monthly_cost seats_purchased plan_name"
+    given = make_tables(tools=[{}] * 3, subscriptions=records(columns, *subscriptions))
     holders = F.explode(F.sequence(F.lit(1), F.col("plan_name").cast("int"))).alias("holder")
     seats = (
         given.subscriptions.where("plan_name <> '0'")

@@ -116,10 +116,10 @@ def test_a_withdrawn_flag_respects_what_others_have_decided(deliver, store):
     assert withdrawn == ("ACTIVE", "CANCELLED")
 
 
-def test_a_running_ingest_sees_new_users_and_its_pings_reach_the_audit(make_tables, store, tmp_path):
-    def land(name, *seats):
-        pings = records("subscription_id user_id", *seats)
-        write_rows(tmp_path / name, "usage_feed", [{**p, "event_date": "2024-06-30"} for p in pings])
+def test_a_running_ingest_sees_new_users_and_feeds_the_audit(make_tables, store, tmp_path):
+    def land(name, seat):
+        pings = records("subscription_id user_id event_date", (*seat, "2024-06-30"))
+        write_rows(tmp_path / name, "usage_feed", pings)
         (tmp_path / name).rename(tmp_path / "usage_feed" / name)
         running.processAllAvailable()
         store.refresh()
