@@ -65,10 +65,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
     """One row per document and benchmark item (``item_id``, ``text``) that it contains.
 
     Returns ``doc_id``, ``text_hash``, ``item_id``, ``item_shingles``, ``shared_shingles`` and
-    ``containment``. Case, punctuation and spacing are ignored. A null or empty text, or one
-    shorter than a shingle, matches nothing on either side. Null ids are reported as they are.
-    A repeated document row repeats its matches; a repeated item row counts once. Other columns
-    are ignored, and an empty table on either side gives no rows.
+    ``containment``. Case, punctuation and spacing are ignored, and texts of any length are searched
+    whole. A null or empty text, or one shorter than a shingle, matches nothing on either side.
+    Null ids are reported as they are. A repeated document row repeats its matches; a repeated
+    item row counts once. Other columns are ignored, and an empty table gives no rows.
     """
     leaks = stack(_search(docs, block, rule) for block in _blocks(benchmark, rule.block_bytes))
     return leaks.withColumn("containment", F.col("shared_shingles") / F.col("item_shingles"))
@@ -111,15 +111,15 @@ class _SizePartition:
         hashes = sets.values[ranges(sets.bounds[items], sketch_sizes)]
         order = np.argsort(hashes)
         self._items = items
-        self._hashes = hashes[order]
+        self.hashes = hashes[order]
         self._holders = np.repeat(np.arange(len(items)), sketch_sizes)[order]
         self._hits_needed = sketch_sizes - may_lack
         self.smallest_document = rule.needed(sizes.min())
 
     def candidates(self, docs: np.ndarray, hashes: np.ndarray) -> Iterator[tuple[int, int]]:
         """(document, item) pairs with enough hits, given distinct (document, hash) pairs."""
-        firsts = np.searchsorted(self._hashes, hashes)
-        counts = np.searchsorted(self._hashes, hashes, "right") - firsts
+        firsts = np.searchsorted(self.hashes, hashes)
+        counts = np.searchsorted(self.hashes, hashes, "right") - firsts
         pairs = np.repeat(docs, counts) * len(self._items) + self._holders[ranges(firsts, counts)]
         pairs, hits = np.unique(pairs, return_counts=True)
         docs, holders = np.divmod(pairs, len(self._items))
@@ -143,7 +143,8 @@ class _ItemIndex:
         # A sparse table over the low bits turns away most of a document's hashes in one step.
         self._slot_mask = (1 << (len(sets.values).bit_length() + 3)) - 1
         self._is_slot_used = np.zeros(self._slot_mask + 1, bool)
-        self._is_slot_used[sets.values.view(np.int64) & self._slot_mask] = True
+        for partition in self._partitions:
+            self._is_slot_used[partition.hashes.view(np.int64) & self._slot_mask] = True
 
     def search(self, texts: pa.Array) -> tuple[np.ndarray, Columns]:
         """The verified matches in a batch of documents."""

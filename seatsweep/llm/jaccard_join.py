@@ -70,10 +70,10 @@ def similar_components(docs: DataFrame, similarity: Similarity = Similarity()) -
     """Per row: ``doc_id``, ``n_shingles``, ``component_id`` and ``text_hash``.
 
     ``component_id`` is the smallest ``doc_id`` that links lead to, its own included. Words are
-    split at ASCII white space, with A-Z in lower case. A text shorter than a shingle is one
-    shingle. A null text, one without words, and a row without an id link with nothing; the last
-    has no component. Rows that share an id are judged each by its own text. Other columns are
-    ignored, and an empty table gives no rows.
+    split at ASCII white space, with A-Z in lower case. A long text counts whole, and one shorter
+    than a shingle is one shingle. A null text, one without words, and a row without an id link
+    with nothing; the last has no component. Rows that share an id are judged each by its own text.
+    Other columns are ignored, and an empty table gives no rows.
     """
     return materialize_result(lambda: _components(docs, similarity))
 

@@ -64,9 +64,10 @@ def fit_language_model(
 def identify_languages(docs: DataFrame, model: LanguageCrf) -> DataFrame:
     """Add ``lang_pred``, the language of most words, and ``score``, their expected share.
 
-    Only ``text`` is read. A text that is null or has no letter is ``und`` with score 0, and so is
-    every text if the model knows no language. A tie goes to the first language in sort order.
-    Every row is kept; columns with the new names are replaced.
+    Only ``text`` is read, whole at any length. A text that is null or has no letter is ``und`` with
+    score 0, and so is every text if the model knows no language. A tie goes to the first language
+    in sort order. Every row is kept, repeated or not, so an empty table gives none. Columns with
+    the new names are replaced.
     """
     schema = "lang_pred string, score double"
     return with_text_columns(docs, lambda texts: _identify(texts, model), schema)

@@ -134,6 +134,7 @@ def dedup_lines(docs: DataFrame, min_key_chars: int = MIN_KEY_CHARS, batches: in
     Every row is returned, with ``text`` shortened and with ``n_lines`` (before) and ``n_dropped``
     added or replaced. A null or empty text is one empty line and stays as it is. Rows that share
     a ``doc_id`` count as one document, and rows without one neither lose nor claim any line.
+    Texts and lines may have any length, and an empty table gives no rows.
     """
     spark = docs.sparkSession
     index = LineIndex(spark, scratch_folder(spark, "line-index"))

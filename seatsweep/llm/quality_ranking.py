@@ -97,7 +97,8 @@ def score_quality(
     ``reject`` is the share of the corpus to predict as bad, or labels from which to calibrate that
     share; labels of only one kind reject nothing. A document at that quantile of strength scores
     ``pass_mark``, and ``predicted`` is 1 from there on. Equal texts score alike, so a tie is never
-    split. A null or empty text is scored like any other, and an empty table gives no rows.
+    split. Null, empty and very long texts, and rows with null or repeated ids, are scored like any
+    other. Other columns are ignored, and an empty table gives no rows.
     """
     raw = sum(float(weight) * feature for weight, feature in zip(weights, _features(), strict=True))
     strength = F.least(F.greatest(raw, F.lit(-MAX_STRENGTH)), F.lit(MAX_STRENGTH))

@@ -45,8 +45,9 @@ def apply_quality_rules(
 
     A document is kept if it passes the fixed rules and its anomaly is at most the threshold that
     misjudges the fewest rows of ``labels`` (``doc_id``, ``quality`` 0 or 1). Null and conflicting
-    labels are ignored. A null or empty text has no words and fails. Equal texts get equal
-    verdicts, whatever their ids. Other columns are ignored, and an empty table gives no rows.
+    labels are ignored. A null or empty text has no words and fails; a long one is counted whole.
+    Equal texts get equal verdicts, whether their ids differ, repeat or are null. Other columns are
+    ignored, and an empty table gives no rows.
     """
     too_short = F.col("n_words") < rules.min_words
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")

@@ -47,7 +47,8 @@ _HTTP_HEAD = (
 def page_captures(pages: DataFrame, fetched_at: datetime | None = None) -> DataFrame:
     """A response for each row of ``page_id``, ``url`` and ``html``, fetched now unless told when.
 
-    The payload is the html in UTF-8, and empty for null. Other columns are ignored.
+    The payload is the whole html in UTF-8, and empty for null. Null ids and urls stay null, and
+    other columns are ignored.
     """
 
     @F.arrow_udf("string")

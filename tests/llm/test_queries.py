@@ -12,9 +12,9 @@ import corpus_pipeline
 from seatsweep.llm import definitions, queries
 from seatsweep.scratch import materialize
 from seatsweep.session import map_concurrently
-from tests.builders import sorted_values, values
+from tests.builders import frame, sorted_values, values
 from tests.comparison import plan_of
-from tests.llm.corpora import generated, generated_folder
+from tests.llm.corpora import generated, generated_folder, prose, with_clashes
 
 TABLES = ["documents", "pages", "benchmark", "labels"]
 QUERIES = [
@@ -81,3 +81,18 @@ def test_each_stage_of_the_pipeline_removes_what_was_planted_for_it(spark, tmp_p
     pieces = corpus_pipeline.STAGES[-1][1](spark, docs, folder).toPandas()
     assert set(pieces.doc_id) == texts.keys()
     assert (pieces.ids.map(len) == 4 * pieces.length).all()
+
+
+def test_the_stages_take_odd_rows_and_keep_clashing_columns(spark):
+    book, twice, nameless = prose(1, 150_000), prose(2, 60), prose(3, 60)
+    rows = [(1, book, "en"), *[(2, twice, None)] * 2, *[(None, nameless, "en")] * 2]
+    rows += [(3, None, "en"), (4, "", "en")]
+    docs = frame(spark, "doc_id long, text string, lang string", rows)
+    docs = with_clashes(docs, "score count n_dropped document text_hash node length ids a.b")
+    columns = docs.columns
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = materialize(stage(spark, docs, generated_folder()))
+        assert docs.columns == columns
+    assert sorted_values(docs, "doc_id text") == [*[(None, nameless)] * 2, (1, book), (2, twice)]
+    pieces = corpus_pipeline.STAGES[-1][1](spark, docs, generated_folder()).toPandas()
+    assert pieces.length.sum() == pieces.doc_tokens[pieces.start == 0].sum() > 150_000
