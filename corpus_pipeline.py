@@ -3,15 +3,20 @@
 Each stage takes what the one before it kept. Its result is written as Parquet to the shared
 folder and read again, so a lost executor never sends the job back to an earlier stage. All stages
 but the last return the columns they were given, and an empty corpus passes through them all.
+Texts of any length are handled whole. Of a repeated row one copy stays, in the third stage. A row
+without a ``doc_id`` is never taken for a duplicate, but is filtered and packed like any other.
+
+Usage: ``spark-submit corpus_pipeline.py <folder of tables> <new output folder>``
 """
 
 from __future__ import annotations
 
-from functools import partial
+import sys
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seatsweep import build_session
 from seatsweep.llm.decontamination import LeakRule, drop_leaks
 from seatsweep.llm.jaccard_join import drop_near_duplicates
 from seatsweep.llm.language_id import fit_language_model, keep_identified
@@ -60,8 +65,21 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` table in the folder ``sf_dir``."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize_result(partial(stage, spark, docs, sf_dir))
-    return docs
+    """Apply all stages to the ``documents`` table in the folder ``sf_dir``.
+
+    A stage's files are removed as soon as the next stage has written its own.
+    """
+
+    def after(n_stages: int) -> DataFrame:
+        if n_stages == 0:
+            return read_corpus_table(spark, sf_dir, "documents")
+        _, stage = STAGES[n_stages - 1]
+        return materialize_result(lambda: stage(spark, after(n_stages - 1), sf_dir))
+
+    return after(len(STAGES))
+
+
+if __name__ == "__main__":
+    if len(sys.argv) != 3:
+        sys.exit(__doc__)
+    run(build_session(), sys.argv[1]).write.parquet(sys.argv[2])
