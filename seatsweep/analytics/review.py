@@ -54,7 +54,7 @@ def review_queue(tables: Tables, rule: IdleRule) -> DataFrame:
 
 
 def review_outcomes(waste: DataFrame, changes: DataFrame) -> DataFrame:
-    """What reviewers decided about each subscription that is flagged, or that the audit would flag.
+    """What was decided about each subscription that is flagged, or that the audit would flag.
 
     The last status in ``changes`` makes it CANCELLED or KEPT; otherwise it is still OPEN. The
     saving counts cancellations and new prices, and ``used_seats_lost`` the people cut off.

@@ -134,7 +134,7 @@ def compact_usage_log(store: Store, month: date | None = None) -> DataFrame:
     built = store.stage(MONTHLY_USAGE, activity.monthly_usage(events), folder_per="month_start")
     if first_day:
         built = stored.where(lambda _, part: part != first_day.isoformat()).followed_by(built)
-    store.commit({MONTHLY_USAGE: Replace(built)})
+    store.commit({MONTHLY_USAGE: Replace(built.where(lambda _, part: part is not None))})
     return store.read(MONTHLY_USAGE)
 
 

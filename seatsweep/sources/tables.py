@@ -67,10 +67,9 @@ class TableFiles:
             rows.hint("rebalance", "part").write.partitionBy("part").parquet(path)
         else:
             rows.write.parquet(path)
-        if part is None:
-            return cls(schema, (path,), buckets=buckets)
-        parts = Folder(rows.sparkSession, path).matching("part=*")
-        return cls(schema, tuple(f"{path}/{name}" for name in parts), buckets=buckets)
+        # A write without rows is listed too, so that the newest n writes are those of n commits.
+        parts = Folder(rows.sparkSession, path).matching("part=*") if folders_by else []
+        return cls(schema, tuple(f"{path}/{name}" for name in parts) or (path,), buckets=buckets)
 
     @property
     def writes(self) -> list[str]:

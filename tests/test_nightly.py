@@ -93,7 +93,7 @@ def test_single_nights_a_stop_and_a_rerun_end_in_the_same_state(messy):
     assert state(Store(messy.spark, root)) == simulate(messy, 28, idle_days=20)
 
 
-def test_a_reviewer_overrides_an_emptying_and_ignored_changes_are_kept(make_tables, store):
+def test_a_decision_overrides_an_emptying_and_ignored_changes_are_kept(make_tables, store):
     logs = make_tables(
         seat_changes=records(
             "subscription_id user_id change_type", (4, 1, "REMOVE"), (4, 99, "ASSIGN")

@@ -26,7 +26,7 @@ def shuffled_bytes(spark):
     """All that the session's tasks have written to shuffles so far."""
     context = spark.sparkContext._jsc.sc()
     context.listenerBus().waitUntilEmpty()
-    return context.statusStore().executorSummary("driver").totalShuffleWrite()
+    return context.statusStore().executorList(True).head().totalShuffleWrite()
 
 
 @pytest.mark.parametrize(
