@@ -63,12 +63,18 @@ _DESCRIBES_LAYOUT = re.compile(r"(?:^|\s)(?:has|with|no|tag|category)[-_]\S*")
 _ENDLESS_REFERENCE = re.compile(r"&#[0-9]{1000,};?")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
-# A further part of the article is marked up like its heart, or has this share of its density sum.
-MIN_PART_SHARE = 0.5
+# A further part of the article is marked up like its heart, is a run of paragraphs, or has this
+# many characters and this share of the heart's density sum.
+MIN_PART_CHARS = 250
+MIN_PART_SHARE = 0.3
+# A box with a headline is a wrapper's article if it has this share of the wrapper's text.
+MIN_STORY_SHARE = 0.2
 # A container or list with more than this share of its text in links only points elsewhere.
 MAX_LINK_SHARE = 0.7
-# How much more a density sum counts inside an element that calls itself the main content.
-DECLARED_CONTENT_WEIGHT = 4
+# How much more a density sum counts under a headline, or in what calls itself the main content.
+LIKELY_CONTENT_WEIGHT = 4
+# Paragraphs under a name or date of at most this length, with no heading, are a reader's remark.
+MAX_SIGNATURE_CHARS = 40
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -92,7 +98,7 @@ def main_text(html: str) -> str:
     elements = _TreeBuilder.parse(html)
     _measure(elements)
     body = elements[0]
-    heart = body.densest
+    heart = _unwrapped(body.densest)
     path = list(heart.lineage())
     threshold = min(element.density for element in path)
     # The page's own markup, where present, says how far the article can reach.
@@ -107,7 +113,7 @@ class _Element:
 
     chars = link_chars = tags = links = paragraphs = 0
     density = density_sum = 0.0
-    is_furniture = may_wrap = declares_content = has_headline = has_control = False
+    is_furniture = may_wrap = declares_content = has_headline = is_titled = has_control = False
     style_class = ""
 
     def __init__(self, tag: str, parent: _Element | None) -> None:
@@ -148,13 +154,28 @@ class _Element:
     @property
     def weighted_sum(self) -> float:
         """The density sum by which candidates for the article are compared."""
-        return self.density_sum * (DECLARED_CONTENT_WEIGHT if self.in_content else 1)
+        is_likely = self.in_content or self.is_titled
+        return self.density_sum * (LIKELY_CONTENT_WEIGHT if is_likely else 1)
 
     @property
     def is_headline(self) -> bool:
         """Whether it is a sign that an article begins."""
         return self.tag == "h1" or self.declares_content
 
+    @property
+    def own_paragraphs(self) -> int:
+        """How many of its children are paragraphs."""
+        return sum(child.tag == "p" for child in self.content())
+
+    @property
+    def is_remark(self) -> bool:
+        """Whether it has the shape of a reader's comment: a short signature, then paragraphs."""
+        first = next(self.content(), None)
+        if first is None or self.has_headline or self.declares_content or not self.paragraphs:
+            return False
+        is_label = first.tag == "div" or first.tag not in _BLOCKS
+        return is_label and 0 < first.chars <= MAX_SIGNATURE_CHARS and not first.paragraphs
+
     def content(self) -> Iterator[_Element]:
         """The child elements that can be content."""
         return (node for node in self.children if not (isinstance(node, str) or node.is_skipped))
@@ -259,7 +280,8 @@ def _measure(elements: list[_Element]) -> None:
             parent.link_chars += element.link_chars
             parent.tags += element.tags + 1
             parent.links += element.links + (element.tag == "a")
-            parent.density_sum += element.density
+            parent.density_sum += 0 if element.is_remark else element.density
+            parent.is_titled |= element.tag == "h1" and not element.link_chars
             parent.has_headline |= element.has_headline or element.is_headline
             parent.paragraphs += element.paragraphs + (element.tag == "p")
             best, rival = element.densest, parent.densest
@@ -267,20 +289,36 @@ def _measure(elements: list[_Element]) -> None:
                 parent.densest = best
 
 
+def _unwrapped(heart: _Element) -> _Element:
+    """Beside a very short article, a wrapper of several boxes has the larger sum. Look inside."""
+    while not heart.own_paragraphs and heart.tag != "article":
+        titled = [box for box in heart.content() if box.has_headline or box.declares_content]
+        stories = [box for box in titled if box.tag in _CONTAINERS and box.paragraphs]
+        if not stories:
+            break
+        story = max(stories, key=lambda box: box.chars)
+        if not story.in_content and story.chars < MIN_STORY_SHARE * heart.chars:
+            break
+        heart = story
+    return heart
+
+
 def _dense_parts(scope: _Element, heart: _Element, threshold: float) -> Iterator[_Element]:
     """The heart, and the containers that go with it in the branches that reach the threshold."""
     yield heart
     markup = heart.tag, heart.style_class
     is_distinctive = heart.tag == "section" or bool(heart.style_class)
-    pending = [scope]
+    around, pending = set(heart.lineage()), [scope]
     while pending:
         element = pending.pop()
         best = element.densest
-        if best and element.density >= threshold:
+        if best and element is not heart and element.density >= threshold:
             is_twin = is_distinctive and (best.tag, best.style_class) == markup
-            if is_twin or best.density_sum >= MIN_PART_SHARE * heart.density_sum:
+            is_dense = best.density_sum >= MIN_PART_SHARE * heart.density_sum
+            is_prose = best.own_paragraphs > 1 or (is_dense and best.chars >= MIN_PART_CHARS)
+            if (is_twin or is_prose) and best not in around and not best.is_remark:
                 yield best
-            pending.extend(element.content())
+            pending.extend(child for child in element.content() if not child.is_remark)
 
 
 def _opening(heart: _Element) -> Iterator[_Element]:

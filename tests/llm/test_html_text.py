@@ -52,6 +52,12 @@ def test_only_the_article_is_kept(layout):
     assert main_text(f"<!DOCTYPE html><html>{head}<body><!-- no -->{LAYOUTS[layout]}") == EXPECTED
 
 
+def test_a_very_short_article_isnt_lost_among_unnamed_boxes():
+    box = f"<div>{NOISE[:90]}</div>"
+    page = f"{box}{box}<div><h1>Title</h1><p>{FIRST[:120]}</p></div>{box}"
+    assert main_text(page) == f"Title {FIRST[:120]}".strip()
+
+
 def test_a_second_dense_part_passes_the_threshold_of_the_body_path():
     halves = [f"<div><div><p>{one}</p><p>{THIRD}</p></div></div>" for one in (FIRST, SECOND)]
     page = f"<div><ul>{LINKS}</ul></div>".join(halves)
