@@ -10,7 +10,7 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -19,6 +19,17 @@ Columns = Mapping[str, Any]
 
 # Array code needs some tens of bytes per byte of text, so Spark's batches are cut to this size.
 SLICE_BYTES = 1 << 20
+BATCH_BYTES = 4 * SLICE_BYTES
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have Spark send tasks `BATCH_BYTES` at a time, unless the session names its own size.
+
+    Its default of 64 MB is held several times over outside the heap, for every running task.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
 
 
 def document_id() -> Column:
@@ -58,6 +69,7 @@ def with_text_columns(
     rows: DataFrame, compute: Callable[[pa.Array], Columns], schema: str, text: str = "text"
 ) -> DataFrame:
     """Add the columns that ``compute`` derives from texts, replacing any with the same names."""
+    use_small_batches(rows.sparkSession)
     fields = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(fields)
 
@@ -82,6 +94,7 @@ def flat_map_texts(
 
     ``expand`` takes texts and returns the index of the text behind each new row, and the rows.
     """
+    use_small_batches(docs.sparkSession)
     source = docs.select(*carried, whole_text())
     fields = StructType(source.schema.fields[:-1] + StructType.fromDDL(schema).fields)
     arrow_schema = to_arrow_schema(fields)
@@ -101,6 +114,7 @@ def map_batches(
     rows: DataFrame, compute: Callable[[pa.RecordBatch], Columns], schema: str
 ) -> DataFrame:
     """Replace each Arrow batch of ``rows`` by the columns that ``compute`` makes of it."""
+    use_small_batches(rows.sparkSession)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
     return rows.mapInArrow(
         lambda batches: (_to_batch(compute(batch), arrow_schema) for batch in batches), schema

@@ -17,7 +17,7 @@ from seatsweep.llm.words import Lists, Words, bounds_of, ranges
 
 TOKEN_ID = np.dtype("<u4")
 # A task forgets the words it has encoded when they are this many, which bounds its memory.
-MAX_REMEMBERED_WORDS = 1_000_000
+MAX_REMEMBERED_WORDS = 250_000
 
 _LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
 _MARKS = string.punctuation.replace("'", "")

@@ -24,7 +24,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from seatsweep.functions.frames import join_summary
-from seatsweep.llm.batches import SLICE_BYTES, whole_text
+from seatsweep.llm.batches import BATCH_BYTES, use_small_batches, whole_text
 from seatsweep.llm.warc_format import (
     capture_record,
     gzip_member,
@@ -55,6 +55,7 @@ def page_captures(pages: DataFrame, fetched_at: datetime | None = None) -> DataF
     def digest(payloads: pa.Array) -> pa.Array:
         return pa.array([sha1_base32(payload.as_py()) for payload in payloads], pa.string())
 
+    use_small_batches(pages.sparkSession)
     payload = whole_text("html").cast("binary")
     return pages.select(
         F.col("page_id").cast("long"),
@@ -158,6 +159,7 @@ def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> Data
         captures = (capture for archive in archives for capture in read_captures(archive))
         return _in_batches(captures, arrow_schema, sized_by="payload")
 
+    use_small_batches(spark)
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}").load(path)
     return files.select("content").mapInArrow(parse, StructType(fields))
 
@@ -193,7 +195,7 @@ def _in_batches(
     for row in rows:
         pending.append(row)
         size += 512 + len(row[sized_by] or b"")
-        if size >= 4 * SLICE_BYTES:
+        if size >= BATCH_BYTES:
             yield pa.RecordBatch.from_pylist(pending, schema)
             pending, size = [], 0
     yield pa.RecordBatch.from_pylist(pending, schema)
