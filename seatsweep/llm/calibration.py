@@ -1,4 +1,4 @@
-"""Thresholds and quantiles of scores, from exact histograms over all rows."""
+"""What the quality models share: labels, bounded samples and thresholds from exact histograms."""
 
 from __future__ import annotations
 
@@ -25,6 +25,16 @@ def agreed_labels(labels: DataFrame) -> DataFrame:
     )
 
 
+def hash_sample(rows: DataFrame, size: int) -> DataFrame:
+    """At most ``size`` distinct rows, those that hash lowest, whatever the partitioning.
+
+    The rows are first thinned to about twice as many, or every task would hand in ``size``.
+    """
+    draw = F.shiftrightunsigned(F.xxhash64(*rows.columns), 2)
+    ceiling = min((2 * size << 62) // max(rows.count(), 1), 1 << 62)
+    return rows.where(draw < ceiling).distinct().orderBy(draw).limit(size)
+
+
 @dataclass(frozen=True)
 class ScoreHistogram:
     """Ascending ``cuts`` between occupied cells, and how many rows of each kind lie below each."""

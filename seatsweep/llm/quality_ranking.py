@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seatsweep.llm.calibration import ScoreHistogram, agreed_labels
+from seatsweep.llm.calibration import ScoreHistogram, agreed_labels, hash_sample
 from seatsweep.llm.text_statistics import quality_features
 from seatsweep.scratch import materialize, materialize_lookup
 
@@ -35,7 +35,7 @@ def preferences_from_labels(labels: DataFrame, max_pairs: int = MAX_PAIRS) -> Da
 
     def draw(is_good: bool) -> np.ndarray:
         ids = agreed.where(F.col("is_good") == is_good).select("doc_id")
-        return ids.orderBy(F.xxhash64("doc_id")).limit(max_pairs).toArrow()["doc_id"].to_numpy()
+        return np.sort(hash_sample(ids, max_pairs).toArrow()["doc_id"].to_numpy())
 
     good, bad = draw(True), draw(False)
     possible = len(good) * len(bad)
@@ -54,8 +54,7 @@ def fit_ranker(
     left out, and rows that share an id count with their mean features. Without pairs all weights
     are zero.
     """
-    sample = preferences.select("winner", "loser").orderBy(F.xxhash64("winner", "loser"))
-    pairs = materialize_lookup(sample.limit(max_pairs))
+    pairs = materialize_lookup(hash_sample(preferences.select("winner", "loser"), max_pairs))
     ids = pairs.select(F.explode(F.array("winner", "loser")).alias("doc_id"))
     features = _features()
     means = F.array(*(F.avg(feature) for feature in features)).alias("features")

@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seatsweep.functions.frames import join_summary
-from seatsweep.llm.calibration import ScoreHistogram, agreed_labels
-from seatsweep.llm.text_statistics import STATISTICS, quality_features, text_statistics
+from seatsweep.llm.calibration import ScoreHistogram, agreed_labels, hash_sample
+from seatsweep.llm.text_statistics import quality_features, text_statistics
 from seatsweep.scratch import materialize
 
 
@@ -54,14 +54,9 @@ def apply_quality_rules(
     statistics = text_statistics(docs).withColumn("base_failed", too_short | repetitive)
     features = list(quality_features().values())
     known_bad = agreed_labels(labels).where(~F.col("is_good"))
-    sample = (
-        join_summary(statistics.where(~F.col("base_failed")), known_bad, "doc_id", "left_anti")
-        .orderBy(F.xxhash64("doc_id", *STATISTICS))
-        .limit(rules.trees * rules.rows_per_tree)
-        .select(features)
-        .collect()
-    )
-    points = np.array(sample, float).reshape(-1, len(features))
+    ordinary = join_summary(statistics.where("NOT base_failed"), known_bad, "doc_id", "left_anti")
+    sample = hash_sample(ordinary, rules.trees * rules.rows_per_tree).select(features).collect()
+    points = np.array(sorted(sample), float).reshape(-1, len(features))
     usual = np.median(points, axis=0) if len(points) else 0.0
 
     def in_steps(rates: np.ndarray) -> np.ndarray:

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from seatsweep.llm import queries
+from seatsweep.llm.calibration import hash_sample
 from seatsweep.llm.quality_ranking import (
     fit_bradley_terry,
     fit_ranker,
@@ -42,6 +43,11 @@ def test_statistics_equal_plain_counts(spark):
     ]
 
 
+def test_a_sample_has_its_size_whatever_the_partitioning(spark):
+    one, many = (values(hash_sample(spark.range(0, 50_000, 1, parts), 100)) for parts in (1, 9))
+    assert one == many and len(one) == 100
+
+
 def test_the_forest_isolates_outliers_also_where_its_sample_is_constant():
     cloud = np.column_stack([np.random.default_rng(0).normal(size=(2000, 2)), np.zeros(2000)])
     forest = IsolationForest(cloud, trees=50, rows_per_tree=128)
