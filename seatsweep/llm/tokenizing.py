@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import string
 import struct
+from collections.abc import Callable
 from functools import cached_property
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -30,9 +30,11 @@ def tokenize_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, window: i
     ``doc_tokens`` and ``ids``, as little-endian unsigned 32-bit integers. A null or empty text is
     just ``end_id``. A special token spelled out in a text is ordinary text. Repeated rows and rows
     without an id are encoded like any other, and other columns are ignored. ``tokenizer_file``
-    is a ``tokenizers`` definition; it is sent along with the job, so executors need no copy.
+    is a ``tokenizers`` definition; it is broadcast, so executors need no copy.
     """
-    encoder = Encoder(Path(tokenizer_file).read_text(encoding="utf-8"))
+    # A broadcast is loaded once per worker. Every tokenizer loaded leaves megabytes behind.
+    shared = docs.sparkSession.sparkContext.broadcast(Tokenizer.from_file(tokenizer_file))
+    encoder = Encoder(lambda: shared.value)
 
     def cut(texts: pa.Array) -> tuple[np.ndarray, Columns]:
         encoded = encoder.encode(texts)
@@ -56,8 +58,8 @@ class Encoder:
     tried out on a probe. Any other tokenizer is given whole texts.
     """
 
-    def __init__(self, definition: str) -> None:
-        self._definition = definition
+    def __init__(self, load: Callable[[], Tokenizer]) -> None:
+        self._load = load
         self._forget()
 
     def encode(self, texts: pa.Array) -> Lists:
@@ -76,7 +78,7 @@ class Encoder:
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
-        tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer = self._load()
         tokenizer.encode_special_tokens = True
         tokenizer.no_truncation()
         tokenizer.no_padding()

@@ -33,7 +33,7 @@ def plain_encoder(name=queries.TOKENIZER_FILE):
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_remembering_words_doesnt_change_any_id(name, monkeypatch):
     monkeypatch.setattr(tokenizing, "MAX_REMEMBERED_WORDS", 50)
-    encoder = tokenizing.Encoder(tokenizer_file(name).read_text(encoding="utf-8"))
+    encoder = tokenizing.Encoder(lambda: Tokenizer.from_file(str(tokenizer_file(name))))
     encode = plain_encoder(name)
     parts = ["The", "ÿßÉ", "'s", "'", "...", ",", " ", "\n", "\xa0", "\u0301", "Σ", "7", "J\u030c"]
     part = st.sampled_from([*parts, "<|endoftext|>"]) | st.characters(codec="utf-8")
