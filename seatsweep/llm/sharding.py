@@ -4,37 +4,30 @@ A shard is all documents whose hash starts with the same bits. The corpus begins
 and a bucket splits on one more bit only while it is over the limit. When documents are added,
 only the shards that overflow change.
 
-The directory is a table indexed by hash prefix, in pages: the first covers enough bits for nearly
-all shards, and a further page exists only below slots that still overflow. It is built and used
-with DataFrame operations alone and never passes through the application's own process.
+The directory is a table indexed by as many hash bits as the shallowest shard has, and each entry
+lists the few shards below that prefix. No shard spans two entries, so one shuffle both takes texts
+to their entry and gathers their shards, however large the directory is. It is built and used with
+DataFrame operations alone.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seatsweep.functions.frames import join_summary
+from seatsweep.functions.frames import join_summary, stack
 from seatsweep.llm.batches import document_id, private_name
 from seatsweep.scratch import materialize, materialize_lookup
 
 SHARD_BYTES = 16 << 20
 # Leaves room in a long for the leading one of a shard id.
 HASH_BITS = 62
-# A page covers this many bits more than even buckets would need, since buckets are uneven.
+# A task that writes shards gets about this much text at most, or one directory entry if larger.
+TASK_BYTES = 128 << 20
+# A pass looks at this many bits more than even buckets would need, since buckets are uneven.
 _SPARE_BITS = 4
 
 
-@dataclass(frozen=True)
-class _Page:
-    """For each occupied ``slot`` of ``depth`` bits, its ``shard``; null if it needs more bits."""
-
-    depth: int
-    slots: DataFrame
-
-
 def assign_shards(docs: DataFrame, max_bytes: int = SHARD_BYTES) -> DataFrame:
     """Add each document's size ``n_bytes`` (its text in UTF-8) and its shard.
 
@@ -45,64 +38,104 @@ def assign_shards(docs: DataFrame, max_bytes: int = SHARD_BYTES) -> DataFrame:
     are placed by their text, and a null text weighs nothing. Columns with the names of the new
     ones are replaced. An empty table has no shards.
     """
-    if max_bytes < 1:
-        raise ValueError("max_bytes must be positive")
-    size = F.zeroifnull(F.octet_length("text")).cast("long")
-    key = F.xxhash64(document_id(), F.when(F.col("doc_id").isNull(), F.col("text")))
-    bits = F.shiftrightunsigned(key, 64 - HASH_BITS)
-    entries = materialize(docs.select(bits.alias("hash"), size.alias("bytes")))
-
-    names = []
-    for page in _build_directory(entries, max_bytes):
-        names.append(name := private_name())
-        slots = page.slots.select(F.struct("slot", "shard").alias(name))
-        docs = docs.join(slots, _prefix(bits, page.depth) == F.col(name)["slot"], "left")
-    shard = F.coalesce(*(F.col(name)["shard"] for name in names))
-    columns = {
-        "n_bytes": size,
-        "shard_id": shard["bucket"],
-        "shard_depth": shard["depth"],
-        "shard_bytes": shard["bytes"],
-        "oversized": shard["bytes"] > max_bytes,
-    }
-    return docs.withColumns(columns).drop(*names)
+    return _Directory(docs, max_bytes).look_up(docs)
+
+
+def gather_shards(docs: DataFrame, max_bytes: int = SHARD_BYTES) -> DataFrame:
+    """`assign_shards`, with all rows of a shard in one partition. Texts are shuffled once."""
+    directory = _Directory(docs, max_bytes)
+    usual_tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(usual_tasks, -(-directory.total_bytes // TASK_BYTES))
+    return directory.look_up(docs.repartition(tasks, _prefix(_hash(), directory.depth)))
 
 
 def write_shards(docs: DataFrame, path: str, max_bytes: int = SHARD_BYTES) -> DataFrame:
     """Write one Parquet file per shard under the new folder ``path``, and return what it holds."""
-    assigned = assign_shards(docs, max_bytes)
-    assigned.repartition("shard_id").write.partitionBy("shard_id").parquet(path)
-    return docs.sparkSession.read.schema(assigned.schema).parquet(path)
+    gathered = gather_shards(docs, max_bytes)
+    gathered.write.partitionBy("shard_id").parquet(path)
+    return docs.sparkSession.read.schema(gathered.schema).parquet(path)
+
+
+class _Directory:
+    """The shards of a corpus, listed under the first ``depth`` bits of their prefixes."""
+
+    def __init__(self, docs: DataFrame, max_bytes: int) -> None:
+        if max_bytes < 1:
+            raise ValueError("max_bytes must be positive")
+        self._max_bytes = max_bytes
+        sizes = materialize(docs.select(_hash().alias("hash"), _size().alias("bytes")))
+        self.total_bytes: int = sizes.agg(F.zeroifnull(F.sum("bytes"))).first()[0]
+        shards = _find_shards(sizes, self.total_bytes, max_bytes)
+        self.depth: int = shards.agg(F.zeroifnull(F.min("shard.depth"))).first()[0]
+        ancestor = _shifted(F.col("shard.bucket"), F.col("shard.depth") - self.depth)
+        by_prefix = shards.groupBy((ancestor - (1 << self.depth)).alias("prefix"))
+        self._entries = materialize_lookup(by_prefix.agg(F.collect_set("shard").alias("shards")))
+
+    def look_up(self, docs: DataFrame) -> DataFrame:
+        """The documents with the columns that `assign_shards` adds."""
+        entry, found = private_name(), private_name()
+        entries = self._entries.select(F.struct("*").alias(entry))
+        marked_hash = _hash() + (1 << HASH_BITS)
+
+        def holds_document(shard: Column) -> Column:
+            return _shifted(marked_hash, HASH_BITS - shard["depth"]) == shard["bucket"]
+
+        shard = F.col(found)
+        columns = {
+            "n_bytes": _size(),
+            "shard_id": shard["bucket"],
+            "shard_depth": shard["depth"],
+            "shard_bytes": shard["bytes"],
+            "oversized": shard["bytes"] > self._max_bytes,
+        }
+        return (
+            docs.join(entries, _prefix(_hash(), self.depth) == F.col(entry)["prefix"], "left")
+            .withColumn(found, F.filter(F.col(entry)["shards"], holds_document)[0])
+            .withColumns(columns)
+            .drop(entry, found)
+        )
+
+
+def _size() -> Column:
+    return F.zeroifnull(F.octet_length("text")).cast("long")
+
+
+def _hash() -> Column:
+    key = F.xxhash64(document_id(), F.when(F.col("doc_id").isNull(), F.col("text")))
+    return F.shiftrightunsigned(key, 64 - HASH_BITS)
 
 
 def _prefix(bits: Column, depth: int) -> Column:
     return F.shiftright(bits, HASH_BITS - depth)
 
 
-def _build_directory(entries: DataFrame, max_bytes: int) -> list[_Page]:
-    pages: list[_Page] = []
-    depth = 0
-    fullest = entries.agg(F.zeroifnull(F.sum("bytes"))).first()[0]
+def _shifted(bits: Column, places: Column) -> Column:
+    return F.call_function("shiftright", bits, places)
+
+
+def _find_shards(sizes: DataFrame, total_bytes: int, max_bytes: int) -> DataFrame:
+    """Every ``shard``, once or more. A further pass reads only the slots that still overflow."""
+    found, depth, fullest = [], 0, total_bytes
     while fullest is not None:
-        page_depth = min(HASH_BITS, depth + (fullest // max_bytes).bit_length() + _SPARE_BITS)
-        entries = entries.withColumn("slot", _prefix(F.col("hash"), page_depth))
-        slots = materialize_lookup(_split_buckets(entries, depth, page_depth, max_bytes))
-        pages.append(_Page(page_depth, slots))
+        slot_depth = min(HASH_BITS, depth + (fullest // max_bytes).bit_length() + _SPARE_BITS)
+        sizes = sizes.withColumn("slot", _prefix(F.col("hash"), slot_depth))
+        slots = materialize(_split_buckets(sizes, depth, slot_depth, max_bytes))
+        found.append(slots.select("shard").dropna())
         overflowing = slots.where(F.col("shard").isNull())
         fullest = overflowing.agg(F.max("slot_bytes")).first()[0]
-        entries, depth = entries.join(overflowing, "slot", "left_semi"), page_depth
-    return pages
+        sizes, depth = sizes.join(overflowing, "slot", "left_semi"), slot_depth
+    return stack(found)
 
 
-def _split_buckets(entries: DataFrame, depth: int, page_depth: int, max_bytes: int) -> DataFrame:
+def _split_buckets(sizes: DataFrame, depth: int, slot_depth: int, max_bytes: int) -> DataFrame:
     """Follow each slot's bits from ``depth`` on, to the first bucket that need not split."""
-    slots = entries.groupBy("slot").agg(
+    slots = sizes.groupBy("slot").agg(
         F.sum("bytes").alias("slot_bytes"), F.min("hash").alias("low"), F.max("hash").alias("high")
     )
-    marked_slot = F.col("slot") + (1 << page_depth)
+    marked_slot = F.col("slot") + (1 << slot_depth)
     paths = slots.withColumn(
-        "depth", F.explode(F.sequence(F.lit(depth), F.lit(page_depth)))
-    ).withColumn("bucket", F.call_function("shiftright", marked_slot, page_depth - F.col("depth")))
+        "depth", F.explode(F.sequence(F.lit(depth), F.lit(slot_depth)))
+    ).withColumn("bucket", _shifted(marked_slot, slot_depth - F.col("depth")))
     settled = (
         paths.groupBy("bucket")
         .agg(F.sum("slot_bytes").alias("bytes"), (F.min("low") == F.max("high")).alias("one_key"))

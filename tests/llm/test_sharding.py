@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from seatsweep.llm.sharding import assign_shards, write_shards
+from seatsweep.llm.sharding import assign_shards, gather_shards, write_shards
 from tests.builders import sorted_values, values
 from tests.comparison import plan_of
 from tests.llm.corpora import ODD_TEXTS, documents, with_clashes
@@ -37,6 +37,19 @@ def test_only_oversized_buckets_split(spark, limit):
     assert not re.search("Python|Pandas|MapInArrow|NestedLoop", plan_of(assigned))
 
 
+@pytest.mark.usefixtures("many_partitions")
+def test_texts_are_shuffled_once_when_the_directory_is_too_large_to_broadcast(spark, monkeypatch):
+    monkeypatch.setattr("seatsweep.scratch.MAX_LOOKUP_BYTES", 0)
+    monkeypatch.setattr("seatsweep.llm.sharding.TASK_BYTES", 5000)
+    gathered = gather_shards(documents(spark, {n: "x" * 50 for n in range(2000)}), 1000)
+    plan = plan_of(gathered)
+    assert "Broadcast" not in plan
+    assert len(re.findall(r"\) Exchange\nInput .*\btext#", plan)) == 1
+    rows = gathered.select("shard_id", F.spark_partition_id().alias("task")).toPandas()
+    assert len(rows) == 2000 and rows.task.nunique() > 15
+    assert (rows.groupby("shard_id").task.nunique() == 1).all()
+
+
 def test_each_shard_is_one_file_whatever_nulls_repeats_and_clashes(spark, tmp_path):
     rows = [(None, "aaaaaa"), (None, "bbbbbb"), (None, None)]
     rows += [(1, "again")] * 3 + [(2, "ten bytes.")]
