@@ -2,8 +2,8 @@
 
 A *capture* is one fetch of a page, a row of `CAPTURE`. It is a ``response``, which holds its
 payload, or a ``revisit``, which only names the payload's digest. Only headers are shuffled by
-digest, and they are reduced to one per digest and task first, so a payload may repeat any number
-of times.
+digest, so a payload may repeat any number of times. Payloads stay where they are read while the
+revisits are few enough to broadcast, and are otherwise shuffled once, evenly, by their own header.
 
 To deduplicate existing archives::
 
@@ -24,7 +24,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from seatsweep.functions.frames import join_summary
-from seatsweep.llm.batches import BATCH_BYTES, use_small_batches, whole_text
+from seatsweep.llm.batches import BATCH_BYTES, private_name, use_small_batches, whole_text
 from seatsweep.llm.warc_format import (
     capture_record,
     gzip_member,
@@ -39,6 +39,7 @@ CAPTURE = (
     "page_id long, url string, date string, record_type string, http_head binary, "
     "payload binary, payload_bytes long, payload_digest string"
 )
+_HEADER = ("page_id", "date", "url", "record_type", "payload_digest")
 _HTTP_HEAD = (
     "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 )
@@ -78,22 +79,15 @@ def deduplicate(captures: DataFrame, min_payload_bytes: int = 0) -> DataFrame:
     revisits without any response stay as they are. Rows that agree in page id, date, url and
     payload are one capture listed twice, and are treated alike.
     """
-    capture = F.struct("page_id", "date", "url")
-    is_response = F.col("record_type") == "response"
-    may_be_original = is_response & (F.col("payload_bytes") >= min_payload_bytes)
-    originals = (
-        captures.groupBy("payload_digest")
-        .agg(F.max(F.when(may_be_original, capture)).alias("original"), F.count("*").alias("n"))
-        .where((F.col("n") > 1) & F.col("original").isNotNull())
-        .drop("n")
-    )
-    revisits = F.col("original").isNotNull() & ~(is_response & (capture == F.col("original")))
-    joined = captures.drop("original").join(materialize_lookup(originals), "payload_digest", "left")
-    return joined.withColumns(
+    header, name = F.struct(*_HEADER), private_name()
+    revisits = _revisit_headers(captures, min_payload_bytes)
+    revisits = materialize_lookup(revisits.select(header.alias(name), "original").distinct())
+    joined = captures.drop("original").join(revisits, header == F.col(name), "left")
+    is_revisit = F.col("original").isNotNull()
+    return joined.drop(name).withColumns(
         {
-            "record_type": F.when(revisits, "revisit").otherwise(F.col("record_type")),
-            "payload": F.when(~revisits, F.col("payload")),
-            "original": F.when(revisits, F.col("original")),
+            "record_type": F.when(is_revisit, "revisit").otherwise(F.col("record_type")),
+            "payload": F.when(~is_revisit, F.col("payload")),
         }
     )
 
@@ -183,6 +177,21 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
     return everything.select(*columns, "refers_to", "url")
 
 
+def _revisit_headers(captures: DataFrame, min_payload_bytes: int) -> DataFrame:
+    """The headers of the captures whose payload another one keeps, each with that ``original``."""
+    headers = materialize(captures.select(*_HEADER, "payload_bytes"))
+    capture = F.struct("page_id", "date", "url")
+    is_response = F.col("record_type") == "response"
+    may_be_original = is_response & (F.col("payload_bytes") >= min_payload_bytes)
+    originals = (
+        headers.groupBy("payload_digest")
+        .agg(F.max(F.when(may_be_original, capture)).alias("original"), F.count("*").alias("n"))
+        .where((F.col("n") > 1) & F.col("original").isNotNull())
+    )
+    is_original = is_response & (capture == F.col("original"))
+    return join_summary(headers, originals, "payload_digest").where(~is_original)
+
+
 def _warc_date(moment: datetime | None) -> str:
     return (moment or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 

@@ -7,6 +7,7 @@ import zlib
 from datetime import UTC, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from seatsweep.llm import queries, warc
 from seatsweep.llm.warc_format import REVISIT_PROFILE, gzip_member, read_records
@@ -109,6 +110,16 @@ def test_old_revisits_follow_a_new_original_and_orphans_stay(spark, deduplicated
     ]
 
 
+@pytest.mark.usefixtures("many_partitions")
+def test_copies_of_one_payload_are_spread_over_tasks_without_a_broadcast(spark, monkeypatch):
+    monkeypatch.setattr("seatsweep.scratch.MAX_LOOKUP_BYTES", 0)
+    pages = [(n, f"http://a.example/{n}", "copy" if n % 2 else f"page {n}") for n in range(1400)]
+    unique = warc.deduplicate(captures(spark, pages)).withColumn("task", F.spark_partition_id())
+    rows = unique.select("task", "record_type", "original.page_id").toPandas()
+    assert rows.page_id[rows.record_type == "revisit"].tolist() == [1399] * 699
+    assert rows.task.value_counts().max() < len(pages) / 5
+
+
 def test_small_payloads_can_be_left_alone(spark):
     revisits = warc.deduplicate(captures(spark), 1).where("record_type = 'revisit'")
     assert sorted_values(revisits, "page_id") == [(None,), (1,), (3,)]
