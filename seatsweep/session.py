@@ -15,13 +15,15 @@ Result = TypeVar("Result")
 
 MAX_CONCURRENT_ACTIONS = 8
 
+_SPLIT_HOT_KEYS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     # A company-wide subscription is a hot join key; split it even at the price of a shuffle.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    _SPLIT_HOT_KEYS: "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Buckets that were written sorted are merged as they are.
     "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
@@ -47,6 +49,12 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def split_hot_keys(spark: SparkSession) -> None:
+    """Have a caller's own session split hot join keys too, unless it has chosen otherwise."""
+    if spark.conf.get(_SPLIT_HOT_KEYS, None) is None:
+        spark.conf.set(_SPLIT_HOT_KEYS, SETTINGS[_SPLIT_HOT_KEYS])
+
+
 def map_concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> dict[Item, Result]:

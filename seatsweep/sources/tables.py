@@ -22,6 +22,7 @@ from seatsweep.schema import (
     TOOLS,
     USERS,
 )
+from seatsweep.session import split_hot_keys
 from seatsweep.sources.clustered import read_bucketed, write_bucketed
 from seatsweep.sources.folders import Folder
 
@@ -114,6 +115,7 @@ class Tables(ABC):
 
     def __init__(self, spark: SparkSession) -> None:
         self.spark = spark
+        split_hot_keys(spark)
 
     @abstractmethod
     def read(self, name: str, only: DataFrame | None = None) -> DataFrame:
